@@ -1,0 +1,115 @@
+"""A single pruned decision tree that a person can read."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from fractions import Fraction
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from foldwise.models.tree_growth import Binning, Grove, grow_large_nodes
+from foldwise.models.tree_nodes import LEAF, GrowthRule, Nodes
+from foldwise.session import cached, small_table
+from foldwise.sources.datasets import BENIGN, MALIGNANT, is_malignant
+
+
+@dataclass(frozen=True)
+class DecisionTree:
+    """A node and all below it. Rows whose feature is below the threshold go to the first child."""
+
+    n_benign: int
+    n_malignant: int
+    feature_no: int | None = None
+    threshold: float | None = None
+    children: tuple[DecisionTree, ...] = ()
+
+    @classmethod
+    def fit(
+        cls,
+        samples: DataFrame,
+        n_features: int,
+        min_split: int = 20,
+        min_leaf: int = 7,
+        max_depth: int = 30,
+        complexity: float = 0.01,
+        n_bins: int = 256,
+    ) -> DecisionTree:
+        """Grow by Gini impurity, then prune by cost and complexity.
+
+        A subtree is kept if, per split, it saves ``complexity`` times the errors of the root. A
+        node with fewer errors than that is not even tried, so the tree stays small at any scale.
+        """
+        counts = samples.agg(F.count_if(~is_malignant()), F.count_if(is_malignant())).collect()[0]
+        if not min(counts):
+            return cls(*counts)
+        price = Fraction(str(complexity)) * min(counts)
+        rule = GrowthRule(n_features, min_split, min_leaf, max(float(price), 1), max_depth)
+        nodes = Nodes.leaves(np.zeros(1, np.uint64), 0, *counts)
+        binning = Binning.fit(samples, n_features, n_bins)
+        if len(nodes.splittable(np.arange(1), rule)):
+            with cached(binning.training_rows(samples.select("diagnosis", "features"))) as rows:
+                grow_large_nodes(rows, [Grove(nodes, rule, bagged=False)], binning, small=0)
+
+        def pruned(i: int) -> DecisionTree:
+            leaf = cls(int(nodes.benign[i]), int(nodes.malignant[i]))
+            if nodes.feature[i] == LEAF:
+                return leaf
+            feature, children = int(nodes.feature[i]), (nodes.left[i], nodes.left[i] + 1)
+            threshold = float(binning.thresholds[feature][nodes.cut[i]])
+            below = tuple(map(pruned, children))
+            tree = cls(leaf.n_benign, leaf.n_malignant, feature + 1, threshold, below)
+            return tree if leaf.errors - tree.errors >= price * tree.n_splits else leaf
+
+        return pruned(0)
+
+    @property
+    def predicted(self) -> str:
+        """The commoner diagnosis in this node; benign in a tie."""
+        return MALIGNANT if self.n_malignant > self.n_benign else BENIGN
+
+    @property
+    def errors(self) -> int:
+        """The training rows that the leaves get wrong."""
+        if not self.children:
+            return min(self.n_benign, self.n_malignant)
+        return sum(child.errors for child in self.children)
+
+    @property
+    def n_splits(self) -> int:
+        """The number of nodes with children."""
+        return bool(self.children) + sum(child.n_splits for child in self.children)
+
+    def transform(self, samples: DataFrame) -> DataFrame:
+        """Add ``predicted``."""
+        return samples.withColumn("predicted", self._rule())
+
+    def node_table(self, spark: SparkSession) -> DataFrame:
+        """One row per node. The root is ``node_id`` 1; node i has the children 2i and 2i + 1."""
+        total = self.n_benign + self.n_malignant
+        rows = [
+            (
+                *(node_id, node.feature_no, node.threshold, node.n_benign, node.n_malignant),
+                *((node.n_benign + node.n_malignant) / total, node.predicted),
+            )
+            for node_id, node in (self._walk(1) if total else [])
+        ]
+        return small_table(
+            spark,
+            rows,
+            "node_id bigint, feature_no int, threshold double, n_benign bigint, "
+            "n_malignant bigint, row_share double, predicted string",
+        )
+
+    def _walk(self, node_id: int) -> Iterator[tuple[int, DecisionTree]]:
+        yield node_id, self
+        for side, child in enumerate(self.children):
+            yield from child._walk(2 * node_id + side)
+
+    def _rule(self) -> Column:
+        if not self.children:
+            return F.lit(self.predicted)
+        below = F.element_at("features", self.feature_no) < self.threshold
+        return F.when(below, self.children[0]._rule()).otherwise(self.children[1]._rule())

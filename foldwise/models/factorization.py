@@ -1,0 +1,447 @@
+"""Matrix factorisation: a rating is the dot product of a user's and a movie's vector.
+
+The loss of one rating is its squared error plus, for each of the two vectors, an L1 cost times its
+summed absolute values and an L2 cost times its summed squares. There are no bias terms.
+
+The ratings are cut into blocks twice, by user and by movie, and both copies stay where they are.
+An iteration is two cogroups: user blocks improve their vectors by coordinate descent and send them
+to the movie blocks that need them, and then the movie blocks do the same. Only vectors are
+shuffled. A user or movie with too many ratings for one block is cut into pieces, whose small
+summaries are added up, so no task grows with a hot key.
+
+Many fits, such as every setting and fold of a grid search, share the same blocks and the same
+shuffles. MLlib's ALS cannot do that, and has neither L1 costs nor 64-bit ids.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import ExitStack
+from dataclasses import asdict, astuple, dataclass, fields
+from itertools import groupby, product
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from foldwise.functions.vectors import dot
+from foldwise.models.factor_blocks import (
+    ERRORS,
+    RETURNED,
+    Block,
+    Letter,
+    TrainingSet,
+    error_sums,
+    receive,
+    starting_vectors,
+)
+from foldwise.operators.batches import as_vectors, pack_arrays, unpack_arrays
+from foldwise.operators.evaluation import mark_best
+from foldwise.operators.joins import lookup
+from foldwise.operators.sampling import assign_folds
+from foldwise.session import cached, materialize, parallelism, session_settings, small_table
+from foldwise.sources.outputs import publish_together
+
+USER, MOVIE = "user", "movie"
+_OTHER = {USER: MOVIE, MOVIE: USER}
+_NO_FOLD = -1
+
+# Under its full L1 cost a small random coordinate drops to zero at once and can never recover, so
+# the cost is phased in over the first iterations.
+_L1_WARM_UP = 8
+_ITERATIONS_PER_CHECKPOINT = 5
+
+# The partitions of a half-step are fixed, so there is nothing to plan anew between them, and their
+# shuffle files are of no use once a checkpoint is written.
+_ITERATION_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+_MAIL_SCHEMA = "slot int, fit int, sender int, kind int, ids binary, values binary"
+_MAIL_ARROW = pa.schema(
+    [(name, pa.int32()) for name in ("slot", "fit", "sender", "kind")]
+    + [("ids", pa.binary()), ("values", pa.binary())]
+)
+
+
+@dataclass(frozen=True, order=True)
+class FactorSetting:
+    """The length of the vectors and the four costs per rating."""
+
+    dim: int = 10
+    l1_user: float = 0.0
+    l1_movie: float = 0.0
+    l2_user: float = 0.1
+    l2_movie: float = 0.1
+
+    def __post_init__(self) -> None:
+        if self.dim < 1 or min(astuple(self)) < 0:
+            raise ValueError("dim must be positive and costs must not be negative")
+
+    @classmethod
+    def from_row(cls, row: Row) -> FactorSetting:
+        """The setting in a row of a tuning table."""
+        return cls(**{name: row[name] for name in SETTING_COLUMNS})
+
+
+SETTING_COLUMNS = tuple(field.name for field in fields(FactorSetting))
+_SETTING_SCHEMA = "dim int, l1_user double, l1_movie double, l2_user double, l2_movie double"
+
+
+def setting_grid(
+    dims: Sequence[int], l2_costs: Sequence[float], l1_costs: Sequence[float] = (0.0,)
+) -> tuple[FactorSetting, ...]:
+    """Every combination, with users and movies taking their costs independently."""
+    return tuple(FactorSetting(*v) for v in product(dims, l1_costs, l1_costs, l2_costs, l2_costs))
+
+
+L2_GRID = setting_grid(dims=(10, 20, 30), l2_costs=(0.01, 0.1))
+L1_L2_GRID = setting_grid(dims=(10, 20), l2_costs=(0.01, 0.1), l1_costs=(0.0, 0.1))
+
+
+@dataclass(frozen=True)
+class TaskLimits:
+    """How much one task holds. The limits change how work is cut up, not its result."""
+
+    ratings: int = 2_000_000
+    vector_bytes: int = 128 << 20
+
+
+@dataclass(frozen=True)
+class FactorModel:
+    """A table ``side, id, n_ratings, factors`` with a row for every user and every movie."""
+
+    setting: FactorSetting
+    vectors: DataFrame
+
+    @classmethod
+    def fit(
+        cls,
+        ratings: DataFrame,
+        setting: FactorSetting = FactorSetting(),
+        iterations: int = 20,
+        seed: int = 1,
+        limits: TaskLimits = TaskLimits(),
+    ) -> FactorModel:
+        """Learn the vectors from all of ``ratings``."""
+        matrix = _Matrix.of(ratings.withColumn("fold", F.lit(0)), 1, limits)
+        (wave,) = matrix.waves([_Fit(setting, _NO_FOLD, (iterations,))], seed)
+        learned = matrix.run(wave, wave.vectors, "side string, id bigint, factors array<double>")
+        vectors = matrix.counts.join(learned.dropDuplicates(["side", "id"]), ["side", "id"])
+        return cls(setting, materialize(vectors.select("side", "id", "n_ratings", "factors")))
+
+    def side(self, side: str) -> DataFrame:
+        """``<side>_id, <side>_factors``, for ``"user"`` or ``"movie"``."""
+        own = self.vectors.where(F.col("side") == side)
+        return own.select("id", "factors").toDF(f"{side}_id", f"{side}_factors")
+
+    def transform(self, pairs: DataFrame) -> DataFrame:
+        """Add ``prediction``, which is null unless both the user and the movie are known."""
+        joined = lookup(lookup(pairs, self.side(MOVIE), "movie_id"), self.side(USER), "user_id")
+        prediction = dot(F.col("user_factors"), F.col("movie_factors"))
+        return joined.select(*pairs.columns, prediction.alias("prediction"))
+
+    def save(self, folder: str) -> None:
+        """Write the model to an unused folder."""
+        setting = small_table(self.vectors.sparkSession, [astuple(self.setting)], _SETTING_SCHEMA)
+        publish_together({"setting": setting, "vectors": self.vectors}, folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> FactorModel:
+        """Read a model written by ``save``."""
+        setting = FactorSetting.from_row(spark.read.parquet(f"{folder}/setting").collect()[0])
+        return cls(setting, spark.read.parquet(f"{folder}/vectors"))
+
+
+def learning_curves(
+    train: DataFrame,
+    test: DataFrame,
+    iterations: dict[FactorSetting, Collection[int]],
+    seed: int = 1,
+    limits: TaskLimits = TaskLimits(),
+) -> DataFrame:
+    """Train each setting once, and measure it after each of its listed ``iterations``.
+
+    Returns the setting's columns, ``iteration, n_train, train_rmse, n_test, test_rmse``. Test rows
+    whose user or movie is not in ``train`` are not counted.
+    """
+    ratings = train.withColumn("fold", F.lit(1)).unionByName(test.withColumn("fold", F.lit(0)))
+    fits = [_Fit(setting, 0, tuple(sorted(stops))) for setting, stops in iterations.items()]
+    return _measure(ratings, fits, seed, limits).drop("fold")
+
+
+def tune_factors(
+    ratings: DataFrame,
+    grid: Sequence[FactorSetting],
+    iterations: int = 20,
+    folds: int = 5,
+    seed: int = 1,
+    limits: TaskLimits = TaskLimits(),
+) -> DataFrame:
+    """Cross-validate every setting: its columns, ``n_scored``, ``mean_rmse`` and ``is_best``.
+
+    A fold's rows are scored if their user and their movie both occur in the other folds.
+    """
+    dealt = assign_folds(ratings.select("row_id", "user_id", "movie_id", "rating"), folds, "row_id")
+    fits = [_Fit(setting, fold, (iterations,)) for fold in range(folds) for setting in grid]
+    results = (
+        _measure(dealt, fits, seed, limits)
+        .groupBy(*SETTING_COLUMNS)
+        .agg(F.sum("n_test").alias("n_scored"), F.avg("test_rmse").alias("mean_rmse"))
+    )
+    return mark_best_setting(results)
+
+
+def mark_best_setting(results: DataFrame) -> DataFrame:
+    """Mark the lowest ``mean_rmse``. Ties go to the smaller values, in column order."""
+    return mark_best(results, [F.col("mean_rmse").asc_nulls_last(), *SETTING_COLUMNS])
+
+
+def within_grid(results: DataFrame, grid: Sequence[FactorSetting]) -> DataFrame:
+    """The part of a tuning table that belongs to ``grid``, with its own best setting marked."""
+    settings = small_table(results.sparkSession, map(astuple, grid), _SETTING_SCHEMA)
+    return mark_best_setting(results.join(settings, list(SETTING_COLUMNS), "left_semi"))
+
+
+def best_setting(results: DataFrame) -> FactorSetting:
+    """The marked setting of a tuning table."""
+    return FactorSetting.from_row(results.where("is_best").collect()[0])
+
+
+@dataclass(frozen=True)
+class _Fit:
+    """One setting, trained without one fold and measured after the iterations in ``stops``."""
+
+    setting: FactorSetting
+    fold: int
+    stops: tuple[int, ...]
+
+    def __post_init__(self) -> None:
+        if min(self.stops) < 1:
+            raise ValueError("a fit needs at least one iteration")
+
+    def costs(self, side: str, iteration: int) -> tuple[float, float]:
+        warm_up = min(_L1_WARM_UP, max(self.stops) // 2)
+        phase = min(max(iteration - 1, 0) / warm_up, 1.0) if warm_up else 1.0
+        return phase * getattr(self.setting, f"l1_{side}"), getattr(self.setting, f"l2_{side}")
+
+
+def _measure(ratings: DataFrame, fits: Sequence[_Fit], seed: int, limits: TaskLimits) -> DataFrame:
+    """Run the fits and return their errors at each stop."""
+    matrix = _Matrix.of(ratings, len(fits), limits)
+    sums = [F.sum(F.col("sums")[i]) for i in range(4)]
+    results = []
+    for wave in matrix.waves(fits, seed):
+        by_block = matrix.run(wave, wave.errors, "fit int, iteration int, sums array<double>")
+        for number, iteration, *totals in by_block.groupBy("fit", "iteration").agg(*sums).collect():
+            fit, errors = wave.fits[number], []
+            for count, squared in (totals[:2], totals[2:]):
+                errors += [int(count), math.sqrt(squared / count) if count else None]
+            results.append((*astuple(fit.setting), fit.fold, iteration, *errors))
+    return small_table(
+        ratings.sparkSession,
+        results,
+        f"{_SETTING_SCHEMA}, fold int, iteration int, "
+        "n_train bigint, train_rmse double, n_test bigint, test_rmse double",
+    )
+
+
+@dataclass(frozen=True)
+class _Wave:
+    """Fits that are trained at the same time, and the functions that their tasks run.
+
+    With fewer blocks than cores the fits are shared out over several lanes. A task, or slot, is
+    one block in one lane.
+    """
+
+    fits: tuple[_Fit, ...]
+    lanes: tuple[tuple[int, ...], ...]
+    n_blocks: int
+    mean: float
+    seed: int
+
+    def half_step(
+        self, slot: int, block: Block, mail: pa.Table, side: str, iteration: int
+    ) -> pa.Table:
+        """Improve one side's vectors for every fit in the slot's lane."""
+        lane, here = divmod(slot, self.n_blocks)
+        outbox, training = [], {}
+        for number, own, partners, letters in self._open(slot, block, mail, side, iteration):
+            fit = self.fits[number]
+            if iteration <= max(fit.stops):
+                if fit.fold not in training:
+                    training = {fit.fold: TrainingSet.without(block, fit.fold)}
+                costs = fit.costs(side, iteration)
+                letters += training[fit.fold].step(own, partners, costs, self.n_blocks)
+            else:
+                letters = [letter for letter in letters if letter.kind == ERRORS]
+            outbox += [
+                (lane * self.n_blocks + to, number, here, kind, ids.tobytes(), values.tobytes())
+                for to, kind, ids, values in letters
+            ]
+        if not outbox:
+            return _MAIL_ARROW.empty_table()
+        return pa.table(list(map(list, zip(*outbox))), schema=_MAIL_ARROW)
+
+    def errors(self, slot: int, block: Block, mail: pa.Table) -> pa.Table:
+        """After the last iteration: a user block's error sums for every fit and stop."""
+        rows = [
+            {"fit": number, "iteration": letter.ids[0], "sums": letter.values.view(np.float64)}
+            for number, _, _, letters in self._open(slot, block, mail, USER, self.iterations + 1)
+            for letter in letters
+            if letter.kind == ERRORS
+        ]
+        schema = {"fit": pa.int32(), "iteration": pa.int32(), "sums": pa.list_(pa.float64())}
+        return pa.Table.from_pylist(rows, pa.schema(schema))
+
+    def vectors(self, slot: int, block: Block, mail: pa.Table) -> pa.Table:
+        """After the last iteration of a single fit: the vectors that a user block holds."""
+        ((_, own, _, letters),) = self._open(slot, block, mail, USER, self.iterations + 1)
+        movies = [(MOVIE, ids, values) for _, kind, ids, values in letters if kind == RETURNED]
+        return pa.concat_tables(
+            pa.table(
+                {
+                    "side": pa.repeat(side, len(ids)),
+                    "id": ids,
+                    "factors": as_vectors(values.reshape(len(own), len(ids)).T.astype(float)),
+                }
+            )
+            for side, ids, values in [(USER, block.owner_ids, own), *movies]
+        )
+
+    @property
+    def iterations(self) -> int:
+        return max(max(fit.stops) for fit in self.fits)
+
+    def _open(self, slot: int, block: Block, mail: pa.Table, side: str, iteration: int) -> Iterator:
+        """For each fit in the lane: its number, both sides' vectors, and letters to pass on."""
+        lane, here = divmod(slot, self.n_blocks)
+        inbox = defaultdict(list)
+        for _, number, sender, kind, ids, values in zip(*mail.to_pydict().values()):
+            content = np.frombuffer(ids, np.int64), np.frombuffer(values, np.float32)
+            inbox[number].append(Letter(sender, kind, *content))
+        sent_in = iteration - 1 if side == USER else iteration
+        for number in self.lanes[lane]:
+            fit = self.fits[number]
+            letters = sorted(inbox.pop(number, []), key=lambda letter: letter.block)
+            costs = fit.costs(_OTHER[side], sent_in)
+            own, partners, replies = receive(block, here, letters, fit.setting.dim, costs)
+            if sent_in == 0:
+                start = starting_vectors(block.partner_ids, fit.setting.dim, self.mean, self.seed)
+                partners[:, :-1] = start
+            elif side == USER and sent_in in fit.stops:
+                sums = error_sums(block, own, partners, fit.fold)
+                replies.append(Letter(here, ERRORS, np.array([sent_in]), sums))
+            yield number, own, partners, replies
+
+
+@dataclass(frozen=True)
+class _Matrix:
+    """Ratings that know their user's and their movie's block."""
+
+    ratings: DataFrame
+    counts: DataFrame
+    n_blocks: int
+    mean: float
+    dims_per_task: int
+
+    @classmethod
+    def of(cls, ratings: DataFrame, n_fits: int, limits: TaskLimits) -> _Matrix:
+        ratings = ratings.select("row_id", "user_id", "movie_id", "rating", "fold")
+        ratings = ratings.toDF("row_id", USER, MOVIE, "rating", "fold")
+        counts = materialize(
+            ratings.unpivot("rating", [USER, MOVIE], "side", "id")
+            .groupBy("side", "id")
+            .agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum"))
+        )
+        totals = counts.groupBy("side").agg(F.count("*"), F.sum("n_ratings"), F.sum("rating_sum"))
+        most_ids, size, rating_sum = max((row[1:] for row in totals.collect()), default=(1, 1, 0.0))
+
+        cores_per_fit = math.ceil(parallelism(ratings.sparkSession) / n_fits)
+        n_blocks = max(math.ceil(size / limits.ratings), cores_per_fit, 2)
+        block_size = math.ceil(size / n_blocks)
+        # No id may fill more than a quarter of a block, so at most four per block are cut up.
+        pieces = F.ceil(F.col("n_ratings") / math.ceil(block_size / 4)).alias("pieces")
+        for side in (USER, MOVIE):
+            cut = counts.where(F.col("side") == side).select(F.col("id").alias(side), pieces)
+            ratings = ratings.join(F.broadcast(cut.where("pieces > 1")), side, "left")
+            piece = F.pmod(F.xxhash64("row_id"), F.coalesce("pieces", F.lit(1)))
+            block = ((F.pmod(F.xxhash64(side), F.lit(n_blocks)) + piece) % n_blocks).cast("int")
+            marks = {f"{side}_block": block, f"{side}_is_piece": F.col("pieces").isNotNull()}
+            ratings = ratings.withColumns(marks).drop("pieces")
+        dims_per_task = limits.vector_bytes // (4 * min(block_size, most_ids))
+        return cls(ratings, counts, n_blocks, rating_sum / size, dims_per_task)
+
+    def waves(self, fits: Sequence[_Fit], seed: int) -> Iterator[_Wave]:
+        """Cut the fits into lanes of equal work that fit a task, enough at once for all cores."""
+        at_once = max(parallelism(self.ratings.sparkSession) // self.n_blocks, 1)
+        dims = np.array([fit.setting.dim for fit in fits])
+        n_lanes = at_once * math.ceil(dims.sum() / (at_once * max(self.dims_per_task, 1)))
+        lane_of = (np.cumsum(dims) - dims / 2) * n_lanes // dims.sum()
+        lanes = [tuple(lane) for _, lane in groupby(range(len(fits)), lane_of.__getitem__)]
+        for first in range(0, len(lanes), at_once):
+            own = tuple(lanes[first : first + at_once])
+            yield _Wave(tuple(fits), own, self.n_blocks, self.mean, seed)
+
+    def run(self, wave: _Wave, finish: Callable, schema: str) -> DataFrame:
+        """Train a wave, then apply ``finish`` to every user block and its last letters."""
+        spark = self.ratings.sparkSession
+        n_slots = len(wave.lanes) * self.n_blocks
+
+        def deliver(mail: DataFrame, side: str, task: Callable, returns: str, *args) -> DataFrame:
+            def run_task(key: tuple, packed: pa.Table, letters: pa.Table) -> pa.Table:
+                block = Block(**unpack_arrays(packed["block"][0]))
+                return task(key[0].as_py(), block, letters, *args)
+
+            addressed = mail.repartitionById(n_slots, "slot").groupBy("slot")
+            homes = blocks[side].toDF("home", "block").groupBy("home")
+            return homes.cogroup(addressed).applyInArrow(run_task, returns)
+
+        with ExitStack() as stack:
+            blocks = {
+                side: stack.enter_context(cached(self._blocks(side, len(wave.lanes))))
+                for side in (USER, MOVIE)
+            }
+            blocks[USER].union(blocks[MOVIE]).count()
+            stack.enter_context(session_settings(spark, _ITERATION_SETTINGS))
+            mail = small_table(spark, [], _MAIL_SCHEMA)
+            for iteration in range(1, wave.iterations + 1):
+                for side in (USER, MOVIE):
+                    mail = deliver(mail, side, wave.half_step, _MAIL_SCHEMA, side, iteration)
+                if iteration % _ITERATIONS_PER_CHECKPOINT == 0 and iteration < wave.iterations:
+                    mail = materialize(mail)
+            return materialize(deliver(mail, USER, finish, schema))
+
+    def _blocks(self, side: str, n_lanes: int) -> DataFrame:
+        """``slot, block``: one packed row for each slot, in the partition of that number."""
+        other, spark = _OTHER[side], self.ratings.sparkSession
+        rows = self.ratings.select(
+            F.col(f"{side}_block").alias("number"),
+            F.col(side).alias("owner"),
+            F.col(other).alias("partner"),
+            F.col(f"{other}_block").alias("partner_block"),
+            F.col(f"{side}_is_piece").alias("is_piece"),
+            F.col("rating").cast("float"),
+            F.col("fold").cast("smallint"),
+            "row_id",
+        )
+        # A block without ratings must still exist, because it passes letters on.
+        placeholders = spark.range(self.n_blocks).select(F.col("id").cast("int").alias("number"))
+
+        def build(key: tuple, ratings: pa.Table) -> pa.Table:
+            packed = pack_arrays(**asdict(Block.of(ratings.drop_null())))
+            return pa.table({"number": pa.array(key), "block": [packed]})
+
+        packed = materialize(
+            rows.unionByName(placeholders, allowMissingColumns=True)
+            .repartitionById(self.n_blocks, "number")
+            .groupBy("number")
+            .applyInArrow(build, "number int, block binary")
+        )
+        n_slots = n_lanes * self.n_blocks
+        slots = F.sequence("number", F.lit(n_slots - 1), F.lit(self.n_blocks))
+        return packed.select(F.explode(slots).alias("slot"), "block").repartitionById(n_slots, "slot")

@@ -1,0 +1,285 @@
+"""Nearest neighbours and distance joins on a ``features`` column.
+
+Points are grouped into cells around pivots and packed into shards of bounded size. A query only
+visits the cells whose border lies within its search radius. A batch of queries meets a shard in
+one matrix product, and only the pairs that matter leave the task.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+
+from foldwise.operators.batches import as_matrix, as_vectors, pack, runs, sum_over_batches, unpack
+from foldwise.operators.joins import lookup
+from foldwise.session import materialize, parallelism, small_table
+
+SHARD_POINTS = 4096
+# Pivots and the distances between them travel with every task, which bounds their number.
+MAX_CELLS = 4096
+
+_PIVOT_REFINEMENTS = 2
+_PAIRS_PER_STEP = 1 << 18
+# Distances that differ by less than this are all reported, so that callers can settle ties.
+_TIE_MARGIN = 1e-8
+
+
+def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """All squared distances, by a matrix product: fast, but off by up to ``_rounding_error``."""
+    left = np.column_stack([a, np.einsum("nf,nf->n", a, a), np.ones(len(a))])
+    right = np.column_stack([-2 * b, np.ones(len(b)), np.einsum("nf,nf->n", b, b)])
+    return left @ right.T
+
+
+def _rounding_error(a: np.ndarray, b: np.ndarray) -> float:
+    return 1e-12 * a.shape[1] * (np.abs(a).max() + np.abs(b).max()) ** 2
+
+
+def _steps(n_rows: int, n_partners: int) -> Iterator[slice]:
+    size = max(_PAIRS_PER_STEP // n_partners, 1)
+    return (slice(start, start + size) for start in range(0, n_rows, size))
+
+
+def _nearest_pivot(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    steps = _steps(len(vectors), len(pivots))
+    return np.concatenate([_squared_distances(vectors[s], pivots).argmin(axis=1) for s in steps])
+
+
+def _packed(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """The rows that share their integer ``keys`` as one binary value, called ``name``."""
+
+    def pack_group(group: pa.Table) -> pa.Table:
+        content = pack(group.drop_columns(keys).combine_chunks())
+        return group.select(keys).slice(0, 1).append_column(name, pa.array([content]))
+
+    tasks = max(rows.rdd.getNumPartitions(), parallelism(rows.sparkSession))
+    schema = ", ".join([*(f"{key} int" for key in keys), f"{name} binary"])
+    return materialize(rows.repartition(tasks, *keys).groupBy(*keys).applyInArrow(pack_group, schema))
+
+
+@dataclass(frozen=True)
+class _Search:
+    """Which pairs of a batch of queries and a shard of points are wanted."""
+
+    k: int | None = None
+    differ_in: tuple[str, str] | None = None
+
+    def measure(self, queries: pa.Table, points: pa.Table) -> Iterator[tuple]:
+        """Step by step: the queries' slice, rough squared distances, and a safe limit for each."""
+        a, b = as_matrix(queries["features"]), as_matrix(points["features"])
+        radius, error = queries["_radius"].to_numpy(), _rounding_error(a, b)
+        if self.differ_in:
+            ours, theirs = queries[self.differ_in[0]].to_numpy(), points[self.differ_in[1]].to_numpy()
+        for step in _steps(len(a), len(b)):
+            squared = _squared_distances(a[step], b)
+            if self.differ_in:
+                np.putmask(squared, ours[step, None] == theirs, np.inf)
+            limit = (radius[step] + _TIE_MARGIN) ** 2 + error
+            if self.k is not None and self.k <= len(b):
+                full = np.flatnonzero(np.count_nonzero(squared < limit[:, None], axis=1) >= self.k)
+                kth = np.partition(squared[full], self.k - 1, axis=1)[:, self.k - 1]
+                tighter = (np.sqrt(np.maximum(kth, 0) + error) + _TIE_MARGIN) ** 2 + error
+                limit[full] = np.minimum(limit[full], tighter)
+            yield step, squared, limit
+
+    def narrow(self, queries: pa.Table, points: pa.Table) -> Iterator[pa.Table]:
+        """The queries, each with a radius that is sure to hold its ``k`` nearest points."""
+        limits = np.concatenate([limit for _, _, limit in self.measure(queries, points)])
+        yield queries.drop_columns("_radius").append_column("_radius", pa.array(np.sqrt(limits)))
+
+    def match(self, queries: pa.Table, points: pa.Table) -> Iterator[pa.Table]:
+        """The wanted pairs, with distances taken from the differences, so that copies are at 0."""
+        a, b = as_matrix(queries["features"]), as_matrix(points["features"])
+        ours, theirs = queries.drop_columns(["features", "_radius"]), points.drop_columns("features")
+        for step, squared, limit in self.measure(queries, points):
+            query, point = np.divmod(np.flatnonzero(squared < limit[:, None]), len(b))
+            query += step.start
+            distance = np.sqrt(np.square(a[query] - b[point]).sum(axis=1))
+            yield pa.table(
+                [*ours.take(query).columns, *theirs.take(point).columns, distance],
+                names=[*ours.column_names, *theirs.column_names, "distance"],
+            )
+
+
+@dataclass(frozen=True)
+class PointIndex:
+    """Points arranged for distance searches.
+
+    Results hold the other columns of the query and of the point, whose names must differ, and
+    their ``distance``.
+    """
+
+    pivots: np.ndarray
+    sizes: np.ndarray
+    shards: DataFrame
+    point_schema: StructType
+
+    @classmethod
+    def build(cls, points: DataFrame, key: str, shard_points: int = SHARD_POINTS) -> PointIndex:
+        """Index ``points``, whose column ``key`` is unique."""
+        spark, points = points.sparkSession, materialize(points)
+        pivots = _choose_pivots(points, key, shard_points)
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                cells = _nearest_pivot(as_matrix(batch["features"]), pivots)
+                yield batch.append_column("_cell", pa.array(cells, pa.int32()))
+
+        schema = StructType([*points.schema, StructField("_cell", IntegerType())])
+        placed = points.mapInArrow(place, schema)
+        counts = sorted(placed.groupBy("_cell").count().collect())
+        cells, sizes = np.array(counts, int).reshape(-1, 2).T
+        layout = zip(cells, range(len(cells)), -(-sizes // shard_points))
+        layout = small_table(spark, layout, "_cell int, cell int, _shards int")
+        shard = F.pmod(F.xxhash64(key), F.col("_shards")).cast("int").alias("shard")
+        sharded = placed.join(F.broadcast(layout), "_cell").select("cell", shard, *points.columns)
+        shards = _packed(sharded, ["cell", "shard"], "points")
+        return cls(pivots[cells], sizes, shards, points.drop("features").schema)
+
+    def nearest(
+        self,
+        queries: DataFrame,
+        k: int,
+        differ_in: tuple[str, str] | None = None,
+        reach: float = 1.0,
+    ) -> DataFrame:
+        """Pairs that include each query's ``k`` nearest points and all points tied with them.
+
+        A first look into one nearby shard bounds the ``k``-th distance, and every cell within that
+        radius is then searched. With ``reach`` below 1, only cells within that share of the radius
+        are, which may miss some neighbours. ``differ_in`` names a query column and a point column
+        that must not be equal, such as their folds.
+        """
+        search = _Search(k, differ_in)
+        roomy = np.flatnonzero(self.sizes >= min(4 * k, self.sizes.max(initial=0)))
+        pivots = self.pivots[roomy]
+
+        def first_look(vectors: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return np.arange(len(vectors)), roomy[_nearest_pivot(vectors, pivots)]
+
+        unbounded = queries.withColumn("_radius", F.lit(math.inf))
+        first_shards = self.shards.where(F.col("shard") == 0)
+        bounded = _visit(unbounded, first_look, first_shards, search.narrow, unbounded.schema)
+        return self._pairs(materialize(bounded), search, reach)
+
+    def within(self, queries: DataFrame, radius: float) -> DataFrame:
+        """Every pair of a query and a point at most ``radius`` apart."""
+        pairs = self._pairs(queries.withColumn("_radius", F.lit(float(radius))), _Search(), 1.0)
+        return pairs.where(F.col("distance") <= radius)
+
+    def _pairs(self, queries: DataFrame, search: _Search, reach: float) -> DataFrame:
+        pivots = self.pivots
+
+        def cells_in_reach(vectors: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """A cell lies beyond the plane halfway between its pivot and the query's nearest."""
+            error, found = 4 * _rounding_error(vectors, pivots), []
+            for step in _steps(len(vectors), len(pivots)):
+                squared = _squared_distances(vectors[step], pivots)
+                spans = _squared_distances(pivots[squared.argmin(axis=1)], pivots)
+                excess = squared - squared.min(axis=1, keepdims=True) - error
+                to_border = excess / (2 * np.sqrt(np.maximum(spans, 0) + error) + 1e-300)
+                row, cell = np.nonzero(to_border <= reach * radius[step, None] + _TIE_MARGIN)
+                found.append((row + step.start, cell))
+            return tuple(map(np.concatenate, zip(*found)))
+
+        ours = queries.drop("features", "_radius").schema
+        schema = StructType([*ours, *self.point_schema, StructField("distance", DoubleType())])
+        return _visit(queries, cells_in_reach, self.shards, search.match, schema)
+
+
+def _choose_pivots(points: DataFrame, key: str, shard_points: int) -> np.ndarray:
+    """Some points picked by hash, moved towards the middle of their cells."""
+    count = points.count()
+    wanted = min(max(4 * count // shard_points, math.isqrt(count) // 4, 1), MAX_CELLS)
+    picked = points.orderBy(F.xxhash64(key)).limit(wanted).select("features").collect()
+    pivots = np.unique(np.array([row["features"] for row in picked]), axis=0)
+    for _ in range(_PIVOT_REFINEMENTS if len(pivots) > 1 else 0):
+
+        def cell_sums(batch: pa.RecordBatch, pivots: np.ndarray = pivots) -> np.ndarray:
+            vectors = as_matrix(batch["features"])
+            cells = _nearest_pivot(vectors, pivots)
+            columns = [*vectors.T, None]
+            return np.column_stack([np.bincount(cells, values, len(pivots)) for values in columns])
+
+        sums = sum_over_batches(points.select("features"), cell_sums, np.add(pivots.shape, (0, 1)))
+        sums = sums[sums[:, -1] > 0]
+        pivots = sums[:, :-1] / sums[:, -1:]
+    return pivots
+
+
+def _visit(
+    queries: DataFrame, route: Callable, shards: DataFrame, work: Callable, schema: StructType
+) -> DataFrame:
+    """Send packed queries to the cells that ``route`` names, and run ``work`` on each shard there."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            rows, cells = route(as_matrix(batch["features"]), batch["_radius"].to_numpy())
+            for cell, at in runs(cells):
+                parcel = pack(batch.take(rows[at]))
+                yield pa.record_batch({"cell": pa.array([cell], pa.int32()), "queries": [parcel]})
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for parcel, shard in zip(batch["queries"], batch["points"]):
+                for result in work(unpack(parcel), unpack(shard)):
+                    yield from filter(len, result.to_batches())
+
+    parcels = queries.mapInArrow(send, "cell int, queries binary")
+    tiles = lookup(parcels, shards, "cell", "inner", probe_share=1.0)
+    return tiles.select("queries", "points").mapInArrow(meet, schema.toNullable())
+
+
+def distance_sums(
+    points: DataFrame, key: str, weights: Sequence[Column], block_points: int = SHARD_POINTS
+) -> DataFrame:
+    """``<key>, sums``: each point's distances to all points, summed under each of ``weights``.
+
+    A weight of 1 or 0 picks out a class. Every pair adds to the result, so the arithmetic is
+    quadratic, but no pair is ever emitted: each two blocks meet once, in a matrix product that is
+    reduced to row and column sums on the spot.
+    """
+    spark = points.sparkSession
+    n_blocks = max(math.ceil(points.count() / block_points), parallelism(spark)) | 1
+    rows = points.select(key, "features", F.array(*weights).cast("array<double>").alias("weights"))
+    number = F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int")
+    blocks = _packed(rows.withColumn("number", number), ["number"], "block")
+    # On a ring with an odd number of blocks, meeting the next half of it meets every other once.
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(n_blocks // 2))).alias("ahead")
+    meetings = blocks.select("number", "block", ahead).withColumn(
+        "number", (F.col("number") + F.col("ahead")) % n_blocks
+    )
+    partners = blocks.toDF("number", "partner")
+    tiles = lookup(meetings, partners, "number", "inner", probe_share=1.0)
+
+    def reduce_tile(left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        a, b = as_matrix(left["features"]), as_matrix(right["features"])
+        a_weights, b_weights = as_matrix(left["weights"]), as_matrix(right["weights"])
+        a_sums, b_sums = np.zeros(a_weights.shape), np.zeros(b_weights.shape)
+        error = _rounding_error(a, b)
+        for step in _steps(len(a), len(b)):
+            squared = _squared_distances(a[step], b)
+            row, column = np.divmod(np.flatnonzero(squared <= 1e3 * error), len(b))
+            squared[row, column] = np.square(a[step][row] - b[column]).sum(axis=1)
+            distances = np.sqrt(squared, out=squared)
+            a_sums[step] = distances @ b_weights
+            b_sums += distances.T @ a_weights[step]
+        return a_sums, b_sums
+
+    def reduce_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ahead, block, partner in zip(batch["ahead"], batch["block"], batch["partner"]):
+                sides = unpack(block), unpack(partner)
+                for side, sums in zip(sides[: 2 if ahead.as_py() else 1], reduce_tile(*sides)):
+                    yield from side.select([key]).append_column("sums", as_vectors(sums)).to_batches()
+
+    schema = f"{key} {rows.schema[key].dataType.simpleString()}, sums array<double>"
+    totals = F.array(*[F.sum(F.col("sums")[i]) for i in range(len(weights))])
+    return tiles.mapInArrow(reduce_tiles, schema).groupBy(key).agg(totals.alias("sums"))
