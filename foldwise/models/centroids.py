@@ -3,24 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.vectors import array_argmin, euclidean, vector_literal
 from foldwise.models.scaling import feature_values
+from foldwise.operators.kmeans import lloyd, pick_points
 from foldwise.session import small_table
 from foldwise.sources.datasets import BENIGN, MALIGNANT, is_malignant, likelier_diagnosis
 from foldwise.sources.outputs import publish
 
-_CONCURRENT_FITS = 6
-
 
 class Centre(NamedTuple):
     """A numbered point, and the diagnosis that it stands for, if any."""
@@ -99,34 +96,22 @@ def fit_kmeans(
     samples: DataFrame,
     ks: Sequence[int],
     max_iterations: int = 100,
-    starts: int = 3,
-    tolerance: float = 1e-2,
+    starts: int = 4,
+    tolerance: float = 1e-4,
     seed: int = 3,
 ) -> dict[int, Centres]:
     """K-means centres for each ``k``: of several starts, the one with the least squared distance.
 
-    A fit ends when no centre moves by more than ``tolerance``. Fits run side by side, because a
-    single one leaves the cluster idle between its iterations. There are fewer than ``k`` centres
-    if there are fewer distinct samples.
+    All fits share their scans, and each ends when its cost falls by no more than the share
+    ``tolerance``. There are fewer than ``k`` centres if there are fewer distinct samples.
     """
-    if samples.isEmpty():
+    pool = pick_points(samples, starts * max(ks), seed)
+    if not len(pool):
         return dict.fromkeys(ks, Centres(()))
-    points = samples.select(array_to_vector("features").alias("features"))
-
-    def fit(k: int, start: int) -> tuple[float, Centres]:
-        if k == 1:
-            return 0.0, Centres.of_groups(samples, F.lit(1))
-        model = KMeans(k=k, maxIter=max_iterations, tol=tolerance, seed=seed + start).fit(points)
-        found = enumerate(sorted(centre.tolist() for centre in model.clusterCenters()), start=1)
-        return model.summary.trainingCost, Centres(tuple(Centre(*item) for item in found))
-
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        inherit = inheritable_thread_target(samples.sparkSession)
-        tries = {
-            k: [pool.submit(inherit(fit), k, start) for start in range(starts if k > 1 else 1)]
-            for k in ks
-        }
-        return {
-            k: min((done.result() for done in futures), key=lambda result: result[0])[1]
-            for k, futures in tries.items()
-        }
+    firsts = [np.roll(pool, -k * start, axis=0)[:k] for k in ks for start in range(starts)]
+    fits = iter(lloyd(samples, firsts, max_iterations, tolerance))
+    best = {k: min(islice(fits, starts), key=lambda fit: fit.cost).centres.tolist() for k in ks}
+    return {
+        k: Centres(tuple(Centre(*item) for item in enumerate(sorted(centres), start=1)))
+        for k, centres in best.items()
+    }

@@ -261,7 +261,6 @@ class _Wave:
     fits: tuple[_Fit, ...]
     lanes: tuple[tuple[int, ...], ...]
     n_blocks: int
-    mean: float
     seed: int
 
     def half_step(
@@ -330,9 +329,9 @@ class _Wave:
             letters = sorted(inbox.pop(number, []), key=lambda letter: letter.block)
             costs = fit.costs(_OTHER[side], sent_in)
             own, partners, replies = receive(block, here, letters, fit.setting.dim, costs)
-            if sent_in == 0:
-                start = starting_vectors(block.partner_ids, fit.setting.dim, self.mean, self.seed)
-                partners[:, :-1] = start
+            if iteration == 1:
+                movies, ids = (partners, block.partner_ids) if side == USER else (own, block.owner_ids)
+                movies[:, : len(ids)] = starting_vectors(ids, fit.setting.dim, self.seed)
             elif side == USER and sent_in in fit.stops:
                 sums = error_sums(block, own, partners, fit.fold)
                 replies.append(Letter(here, ERRORS, np.array([sent_in]), sums))
@@ -346,20 +345,16 @@ class _Matrix:
     ratings: DataFrame
     counts: DataFrame
     n_blocks: int
-    mean: float
     dims_per_task: int
 
     @classmethod
     def of(cls, ratings: DataFrame, n_fits: int, limits: TaskLimits) -> _Matrix:
         ratings = ratings.select("row_id", "user_id", "movie_id", "rating", "fold")
         ratings = ratings.toDF("row_id", USER, MOVIE, "rating", "fold")
-        counts = materialize(
-            ratings.unpivot("rating", [USER, MOVIE], "side", "id")
-            .groupBy("side", "id")
-            .agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum"))
-        )
-        totals = counts.groupBy("side").agg(F.count("*"), F.sum("n_ratings"), F.sum("rating_sum"))
-        most_ids, size, rating_sum = max((row[1:] for row in totals.collect()), default=(1, 1, 0.0))
+        ids = ratings.unpivot([], [USER, MOVIE], "side", "id")
+        counts = materialize(ids.groupBy("side", "id").agg(F.count("*").alias("n_ratings")))
+        totals = counts.groupBy("side").agg(F.count("*"), F.sum("n_ratings")).collect()
+        most_ids, size = max((row[1:] for row in totals), default=(1, 1))
 
         cores_per_fit = math.ceil(parallelism(ratings.sparkSession) / n_fits)
         n_blocks = max(math.ceil(size / limits.ratings), cores_per_fit, 2)
@@ -374,7 +369,7 @@ class _Matrix:
             marks = {f"{side}_block": block, f"{side}_is_piece": F.col("pieces").isNotNull()}
             ratings = ratings.withColumns(marks).drop("pieces")
         dims_per_task = limits.vector_bytes // (4 * min(block_size, most_ids))
-        return cls(ratings, counts, n_blocks, rating_sum / size, dims_per_task)
+        return cls(ratings, counts, n_blocks, dims_per_task)
 
     def waves(self, fits: Sequence[_Fit], seed: int) -> Iterator[_Wave]:
         """Cut the fits into lanes of equal work that fit a task, enough at once for all cores."""
@@ -385,7 +380,7 @@ class _Matrix:
         lanes = [tuple(lane) for _, lane in groupby(range(len(fits)), lane_of.__getitem__)]
         for first in range(0, len(lanes), at_once):
             own = tuple(lanes[first : first + at_once])
-            yield _Wave(tuple(fits), own, self.n_blocks, self.mean, seed)
+            yield _Wave(tuple(fits), own, self.n_blocks, seed)
 
     def run(self, wave: _Wave, finish: Callable, schema: str) -> DataFrame:
         """Train a wave, then apply ``finish`` to every user block and its last letters."""

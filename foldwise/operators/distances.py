@@ -17,41 +17,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from foldwise.operators.batches import as_matrix, as_vectors, pack, runs, sum_over_batches, unpack
+from foldwise.operators.batches import as_matrix, as_vectors, pack, runs, unpack
+from foldwise.operators.geometry import nearest_centre, rounding_error, squared_distances
 from foldwise.operators.joins import lookup
+from foldwise.operators.kmeans import lloyd, pick_points
 from foldwise.session import materialize, parallelism, small_table
 
 SHARD_POINTS = 4096
-# Pivots and the distances between them travel with every task, which bounds their number.
+# The pivots travel with every task, so their number is bounded.
 MAX_CELLS = 4096
 
 _PIVOT_REFINEMENTS = 2
-_PAIRS_PER_STEP = 1 << 18
 # Distances that differ by less than this are all reported, so that callers can settle ties.
 _TIE_MARGIN = 1e-8
 
 
-def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """All squared distances, by a matrix product: fast, but off by up to ``_rounding_error``."""
-    left = np.column_stack([a, np.einsum("nf,nf->n", a, a), np.ones(len(a))])
-    right = np.column_stack([-2 * b, np.ones(len(b)), np.einsum("nf,nf->n", b, b)])
-    return left @ right.T
-
-
-def _rounding_error(a: np.ndarray, b: np.ndarray) -> float:
-    return 1e-12 * a.shape[1] * (np.abs(a).max() + np.abs(b).max()) ** 2
-
-
-def _steps(n_rows: int, n_partners: int) -> Iterator[slice]:
-    size = max(_PAIRS_PER_STEP // n_partners, 1)
-    return (slice(start, start + size) for start in range(0, n_rows, size))
-
-
-def _nearest_pivot(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    steps = _steps(len(vectors), len(pivots))
-    return np.concatenate([_squared_distances(vectors[s], pivots).argmin(axis=1) for s in steps])
-
-
 def _packed(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
     """The rows that share their integer ``keys`` as one binary value, called ``name``."""
 
@@ -74,11 +54,10 @@ class _Search:
     def measure(self, queries: pa.Table, points: pa.Table) -> Iterator[tuple]:
         """Step by step: the queries' slice, rough squared distances, and a safe limit for each."""
         a, b = as_matrix(queries["features"]), as_matrix(points["features"])
-        radius, error = queries["_radius"].to_numpy(), _rounding_error(a, b)
+        radius, error = queries["_radius"].to_numpy(), rounding_error(a, b)
         if self.differ_in:
             ours, theirs = queries[self.differ_in[0]].to_numpy(), points[self.differ_in[1]].to_numpy()
-        for step in _steps(len(a), len(b)):
-            squared = _squared_distances(a[step], b)
+        for step, squared in squared_distances(a, b):
             if self.differ_in:
                 np.putmask(squared, ours[step, None] == theirs, np.inf)
             limit = (radius[step] + _TIE_MARGIN) ** 2 + error
@@ -125,11 +104,11 @@ class PointIndex:
     def build(cls, points: DataFrame, key: str, shard_points: int = SHARD_POINTS) -> PointIndex:
         """Index ``points``, whose column ``key`` is unique."""
         spark, points = points.sparkSession, materialize(points)
-        pivots = _choose_pivots(points, key, shard_points)
+        pivots = _choose_pivots(points, shard_points)
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
-                cells = _nearest_pivot(as_matrix(batch["features"]), pivots)
+                cells = nearest_centre(as_matrix(batch["features"]), pivots)
                 yield batch.append_column("_cell", pa.array(cells, pa.int32()))
 
         schema = StructType([*points.schema, StructField("_cell", IntegerType())])
@@ -162,7 +141,7 @@ class PointIndex:
         pivots = self.pivots[roomy]
 
         def first_look(vectors: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            return np.arange(len(vectors)), roomy[_nearest_pivot(vectors, pivots)]
+            return np.arange(len(vectors)), roomy[nearest_centre(vectors, pivots)]
 
         unbounded = queries.withColumn("_radius", F.lit(math.inf))
         first_shards = self.shards.where(F.col("shard") == 0)
@@ -179,10 +158,9 @@ class PointIndex:
 
         def cells_in_reach(vectors: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             """A cell lies beyond the plane halfway between its pivot and the query's nearest."""
-            error, found = 4 * _rounding_error(vectors, pivots), []
-            for step in _steps(len(vectors), len(pivots)):
-                squared = _squared_distances(vectors[step], pivots)
-                spans = _squared_distances(pivots[squared.argmin(axis=1)], pivots)
+            error, found = 4 * rounding_error(vectors, pivots), []
+            for step, squared in squared_distances(vectors, pivots):
+                ((_, spans),) = squared_distances(pivots[squared.argmin(axis=1)], pivots)
                 excess = squared - squared.min(axis=1, keepdims=True) - error
                 to_border = excess / (2 * np.sqrt(np.maximum(spans, 0) + error) + 1e-300)
                 row, cell = np.nonzero(to_border <= reach * radius[step, None] + _TIE_MARGIN)
@@ -194,24 +172,12 @@ class PointIndex:
         return _visit(queries, cells_in_reach, self.shards, search.match, schema)
 
 
-def _choose_pivots(points: DataFrame, key: str, shard_points: int) -> np.ndarray:
+def _choose_pivots(points: DataFrame, shard_points: int) -> np.ndarray:
     """Some points picked by hash, moved towards the middle of their cells."""
     count = points.count()
-    wanted = min(max(4 * count // shard_points, math.isqrt(count) // 4, 1), MAX_CELLS)
-    picked = points.orderBy(F.xxhash64(key)).limit(wanted).select("features").collect()
-    pivots = np.unique(np.array([row["features"] for row in picked]), axis=0)
-    for _ in range(_PIVOT_REFINEMENTS if len(pivots) > 1 else 0):
-
-        def cell_sums(batch: pa.RecordBatch, pivots: np.ndarray = pivots) -> np.ndarray:
-            vectors = as_matrix(batch["features"])
-            cells = _nearest_pivot(vectors, pivots)
-            columns = [*vectors.T, None]
-            return np.column_stack([np.bincount(cells, values, len(pivots)) for values in columns])
-
-        sums = sum_over_batches(points.select("features"), cell_sums, np.add(pivots.shape, (0, 1)))
-        sums = sums[sums[:, -1] > 0]
-        pivots = sums[:, :-1] / sums[:, -1:]
-    return pivots
+    wanted = min(max(2 * count // shard_points, math.isqrt(count) // 8, 1), MAX_CELLS)
+    picked = pick_points(points, wanted)
+    return lloyd(points, [picked], _PIVOT_REFINEMENTS)[0].centres if count else picked
 
 
 def _visit(
@@ -263,10 +229,9 @@ def distance_sums(
         a, b = as_matrix(left["features"]), as_matrix(right["features"])
         a_weights, b_weights = as_matrix(left["weights"]), as_matrix(right["weights"])
         a_sums, b_sums = np.zeros(a_weights.shape), np.zeros(b_weights.shape)
-        error = _rounding_error(a, b)
-        for step in _steps(len(a), len(b)):
-            squared = _squared_distances(a[step], b)
-            row, column = np.divmod(np.flatnonzero(squared <= 1e3 * error), len(b))
+        error = rounding_error(a, b)
+        for step, squared in squared_distances(a, b):
+            row, column = np.divmod(np.flatnonzero(squared <= 1e5 * error), len(b))
             squared[row, column] = np.square(a[step][row] - b[column]).sum(axis=1)
             distances = np.sqrt(squared, out=squared)
             a_sums[step] = distances @ b_weights

@@ -42,7 +42,8 @@ from foldwise.sources.tables import N_FEATURES
 N_NEIGHBORS = 11
 DEFAULT_MTRY = 5
 # The share of the safe search radius within which the approximate neighbour search looks.
-APPROXIMATE_REACH = 0.25
+# This one finds about 98% of the true neighbours.
+APPROXIMATE_REACH = 0.4
 
 _PREDICTION_COLUMNS = ("sample_id", "diagnosis", "p_malignant", "predicted")
 
@@ -111,11 +112,11 @@ def kmeans_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     run = Run.over_tables(spark, "kmeans_clusters", out_dir, data_dir, "biopsies")
     samples = read_scaled_samples(spark, data_dir)
-    assigned = fit_kmeans(samples, [2], tolerance=1e-4)[2].transform(samples)
+    assigned = fit_kmeans(samples, [2], tolerance=1e-9)[2].transform(samples)
     first = assigned.agg(F.min_by("centre_no", "sample_id")).collect()[0][0]
     cluster = F.when(F.col("centre_no") == first, 1).otherwise(2)
     means = run.saved("centres", Centres, lambda: Centres.of_groups(assigned, cluster))
-    distance = F.element_at(means.distances(), cluster)
+    distance = F.try_element_at(means.distances(), cluster)
     return assigned.select("sample_id", cluster.alias("cluster_no"), distance.alias("distance"))
 
 
