@@ -1,4 +1,4 @@
-"""Every job that reads the input tables, by name."""
+"""Every job by name, as the command line offers them."""
 
 from __future__ import annotations
 
@@ -7,26 +7,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from foldwise.plans.biopsies import classify, explore, lab, samples, study
+from foldwise.plans.biopsies import classify, explore, lab, samples
+from foldwise.plans.biopsies import study as biopsy_study
 from foldwise.plans.ratings import baselines, factors, incremental, ingest, profile, splits
+from foldwise.plans.ratings import study as rating_study
 from foldwise.streaming import lab as lab_streams
 from foldwise.streaming import ratings as rating_streams
 
-_MODULES = (
-    *(ingest, incremental, profile, splits, baselines, factors),
-    *(samples, explore, classify, lab, study),
-    *(rating_streams, lab_streams),
-)
+_RATING_MODULES = (ingest, incremental, profile, splits, baselines, factors, rating_study)
+_BIOPSY_MODULES = (samples, explore, classify, lab, biopsy_study)
 
 
-def table_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions whose first two parameters are ``spark`` and ``data_dir``."""
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The modules' public functions that start from a session, other than their readers."""
     return {
         name: function
-        for module in _MODULES
+        for module in (*_RATING_MODULES, *_BIOPSY_MODULES, rating_streams, lab_streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith(("_", "read_"))
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and "spark" in inspect.signature(function).parameters
     }

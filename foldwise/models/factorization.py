@@ -18,14 +18,16 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import ExitStack
-from dataclasses import asdict, astuple, dataclass, fields
+from dataclasses import astuple, dataclass, fields, replace
+from functools import partial
 from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, GroupedData, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from foldwise.functions.vectors import dot
 from foldwise.models.factor_blocks import (
@@ -54,12 +56,8 @@ _NO_FOLD = -1
 _L1_WARM_UP = 8
 _ITERATIONS_PER_CHECKPOINT = 5
 
-# The partitions of a half-step are fixed, so there is nothing to plan anew between them, and their
-# shuffle files are of no use once a checkpoint is written.
-_ITERATION_SETTINGS = {
-    "spark.sql.adaptive.enabled": "false",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+# Shuffle files are of no use once the next checkpoint is written, and would soon fill the disks.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _MAIL_SCHEMA = "slot int, fit int, sender int, kind int, ids binary, values binary"
 _MAIL_ARROW = pa.schema(
@@ -87,6 +85,21 @@ class FactorSetting:
         """The setting in a row of a tuning table."""
         return cls(**{name: row[name] for name in SETTING_COLUMNS})
 
+    @property
+    def stretch(self) -> float:
+        """How much longer the L2 costs make movie vectors than equal costs would."""
+        return (self.l2_user / self.l2_movie) ** 0.25 if self.l2_user and self.l2_movie else 1.0
+
+    def balanced(self) -> FactorSetting:
+        """The setting with equal L2 costs that makes the same predictions at every iteration.
+
+        Stretching all movie vectors while shrinking all user vectors changes no dot product. It
+        only trades the two sides' costs against each other.
+        """
+        s = self.stretch
+        costs = self.l1_user / s, self.l1_movie * s, self.l2_user / s**2, self.l2_movie * s**2
+        return FactorSetting(self.dim, *(float(np.float32(cost)) for cost in costs))
+
 
 SETTING_COLUMNS = tuple(field.name for field in fields(FactorSetting))
 _SETTING_SCHEMA = "dim int, l1_user double, l1_movie double, l2_user double, l2_movie double"
@@ -231,17 +244,21 @@ class _Fit:
 
 
 def _measure(ratings: DataFrame, fits: Sequence[_Fit], seed: int, limits: TaskLimits) -> DataFrame:
-    """Run the fits and return their errors at each stop."""
-    matrix = _Matrix.of(ratings, len(fits), limits)
+    """Run the fits, equivalent ones only once, and return their errors at each stop."""
+    equivalents = defaultdict(list)
+    for fit in fits:
+        equivalents[replace(fit, setting=fit.setting.balanced())].append(fit)
+    matrix = _Matrix.of(ratings, len(equivalents), limits)
     sums = [F.sum(F.col("sums")[i]) for i in range(4)]
     results = []
-    for wave in matrix.waves(fits, seed):
+    for wave in matrix.waves(list(equivalents), seed):
         by_block = matrix.run(wave, wave.errors, "fit int, iteration int, sums array<double>")
         for number, iteration, *totals in by_block.groupBy("fit", "iteration").agg(*sums).collect():
-            fit, errors = wave.fits[number], []
+            errors = []
             for count, squared in (totals[:2], totals[2:]):
                 errors += [int(count), math.sqrt(squared / count) if count else None]
-            results.append((*astuple(fit.setting), fit.fold, iteration, *errors))
+            for fit in equivalents[wave.fits[number]]:
+                results.append((*astuple(fit.setting), fit.fold, iteration, *errors))
     return small_table(
         ratings.sparkSession,
         results,
@@ -331,7 +348,8 @@ class _Wave:
             own, partners, replies = receive(block, here, letters, fit.setting.dim, costs)
             if iteration == 1:
                 movies, ids = (partners, block.partner_ids) if side == USER else (own, block.owner_ids)
-                movies[:, : len(ids)] = starting_vectors(ids, fit.setting.dim, self.seed)
+                start = starting_vectors(ids, fit.setting.dim, self.seed)
+                movies[:, : len(ids)] = fit.setting.stretch * start
             elif side == USER and sent_in in fit.stops:
                 sums = error_sums(block, own, partners, fit.fold)
                 replies.append(Letter(here, ERRORS, np.array([sent_in]), sums))
@@ -340,15 +358,16 @@ class _Wave:
 
 @dataclass(frozen=True)
 class _Matrix:
-    """Ratings that know their user's and their movie's block."""
+    """The ratings as packed blocks, ``side, number, block``, and each id's number of ratings."""
 
-    ratings: DataFrame
+    blocks: DataFrame
     counts: DataFrame
     n_blocks: int
     dims_per_task: int
 
     @classmethod
     def of(cls, ratings: DataFrame, n_fits: int, limits: TaskLimits) -> _Matrix:
+        """Cut the ratings into enough blocks to bound their size and to keep all cores busy."""
         ratings = ratings.select("row_id", "user_id", "movie_id", "rating", "fold")
         ratings = ratings.toDF("row_id", USER, MOVIE, "rating", "fold")
         ids = ratings.unpivot([], [USER, MOVIE], "side", "id")
@@ -359,84 +378,86 @@ class _Matrix:
         cores_per_fit = math.ceil(parallelism(ratings.sparkSession) / n_fits)
         n_blocks = max(math.ceil(size / limits.ratings), cores_per_fit, 2)
         block_size = math.ceil(size / n_blocks)
-        # No id may fill more than a quarter of a block, so at most four per block are cut up.
-        pieces = F.ceil(F.col("n_ratings") / math.ceil(block_size / 4)).alias("pieces")
-        for side in (USER, MOVIE):
-            cut = counts.where(F.col("side") == side).select(F.col("id").alias(side), pieces)
-            ratings = ratings.join(F.broadcast(cut.where("pieces > 1")), side, "left")
-            piece = F.pmod(F.xxhash64("row_id"), F.coalesce("pieces", F.lit(1)))
-            block = ((F.pmod(F.xxhash64(side), F.lit(n_blocks)) + piece) % n_blocks).cast("int")
-            marks = {f"{side}_block": block, f"{side}_is_piece": F.col("pieces").isNotNull()}
-            ratings = ratings.withColumns(marks).drop("pieces")
-        dims_per_task = limits.vector_bytes // (4 * min(block_size, most_ids))
-        return cls(ratings, counts, n_blocks, dims_per_task)
+        blocks = _pack_blocks(_assign_blocks(ratings, counts, n_blocks, block_size), n_blocks)
+        return cls(blocks, counts, n_blocks, limits.vector_bytes // (4 * min(block_size, most_ids)))
 
     def waves(self, fits: Sequence[_Fit], seed: int) -> Iterator[_Wave]:
         """Cut the fits into lanes of equal work that fit a task, enough at once for all cores."""
-        at_once = max(parallelism(self.ratings.sparkSession) // self.n_blocks, 1)
+        at_once = max(parallelism(self.blocks.sparkSession) // self.n_blocks, 1)
         dims = np.array([fit.setting.dim for fit in fits])
         n_lanes = at_once * math.ceil(dims.sum() / (at_once * max(self.dims_per_task, 1)))
         lane_of = (np.cumsum(dims) - dims / 2) * n_lanes // dims.sum()
         lanes = [tuple(lane) for _, lane in groupby(range(len(fits)), lane_of.__getitem__)]
         for first in range(0, len(lanes), at_once):
-            own = tuple(lanes[first : first + at_once])
-            yield _Wave(tuple(fits), own, self.n_blocks, seed)
+            yield _Wave(tuple(fits), tuple(lanes[first : first + at_once]), self.n_blocks, seed)
 
     def run(self, wave: _Wave, finish: Callable, schema: str) -> DataFrame:
         """Train a wave, then apply ``finish`` to every user block and its last letters."""
-        spark = self.ratings.sparkSession
+        spark = self.blocks.sparkSession
         n_slots = len(wave.lanes) * self.n_blocks
 
-        def deliver(mail: DataFrame, side: str, task: Callable, returns: str, *args) -> DataFrame:
+        def homes(side: str) -> DataFrame:
+            slots = F.sequence("number", F.lit(n_slots - 1), F.lit(self.n_blocks))
+            own = self.blocks.where(F.col("side") == side)
+            return own.select(F.explode(slots).alias("home"), "block").repartitionById(n_slots, "home")
+
+        def deliver(mail: DataFrame, to: GroupedData, task: Callable, returns: str) -> DataFrame:
             def run_task(key: tuple, packed: pa.Table, letters: pa.Table) -> pa.Table:
-                block = Block(**unpack_arrays(packed["block"][0]))
-                return task(key[0].as_py(), block, letters, *args)
+                return task(key[0].as_py(), Block(**unpack_arrays(packed["block"][0])), letters)
 
             addressed = mail.repartitionById(n_slots, "slot").groupBy("slot")
-            homes = blocks[side].toDF("home", "block").groupBy("home")
-            return homes.cogroup(addressed).applyInArrow(run_task, returns)
-
-        with ExitStack() as stack:
-            blocks = {
-                side: stack.enter_context(cached(self._blocks(side, len(wave.lanes))))
-                for side in (USER, MOVIE)
-            }
-            blocks[USER].union(blocks[MOVIE]).count()
-            stack.enter_context(session_settings(spark, _ITERATION_SETTINGS))
+            return to.cogroup(addressed).applyInArrow(run_task, returns)
+
+        with cached(homes(USER)) as users, cached(homes(MOVIE)) as movies:
+            users.union(movies).count()
+            sides = {USER: users.groupBy("home"), MOVIE: movies.groupBy("home")}
             mail = small_table(spark, [], _MAIL_SCHEMA)
-            for iteration in range(1, wave.iterations + 1):
-                for side in (USER, MOVIE):
-                    mail = deliver(mail, side, wave.half_step, _MAIL_SCHEMA, side, iteration)
-                if iteration % _ITERATIONS_PER_CHECKPOINT == 0 and iteration < wave.iterations:
-                    mail = materialize(mail)
-            return materialize(deliver(mail, USER, finish, schema))
-
-    def _blocks(self, side: str, n_lanes: int) -> DataFrame:
-        """``slot, block``: one packed row for each slot, in the partition of that number."""
-        other, spark = _OTHER[side], self.ratings.sparkSession
-        rows = self.ratings.select(
-            F.col(f"{side}_block").alias("number"),
+            with session_settings(spark, _DROP_SHUFFLE_FILES):
+                for iteration in range(1, wave.iterations + 1):
+                    for side, blocks in sides.items():
+                        step = partial(wave.half_step, side=side, iteration=iteration)
+                        mail = deliver(mail, blocks, step, _MAIL_SCHEMA)
+                    if iteration % _ITERATIONS_PER_CHECKPOINT == 0 and iteration < wave.iterations:
+                        mail = materialize(mail)
+                return materialize(deliver(mail, sides[USER], finish, schema))
+
+
+def _assign_blocks(ratings: DataFrame, counts: DataFrame, n_blocks: int, size: int) -> DataFrame:
+    """Add each rating's user block and movie block, and whether that id is cut into pieces."""
+    # No id may fill more than a quarter of a block, so at most four ids per block are broadcast.
+    pieces = F.ceil(F.col("n_ratings") / math.ceil(size / 4)).alias("pieces")
+    for side in (USER, MOVIE):
+        cut = counts.where(F.col("side") == side).select(F.col("id").alias(side), pieces)
+        ratings = ratings.join(F.broadcast(cut.where("pieces > 1")), side, "left")
+        piece = F.pmod(F.xxhash64("row_id"), F.coalesce("pieces", F.lit(1)))
+        block = ((F.pmod(F.xxhash64(side), F.lit(n_blocks)) + piece) % n_blocks).cast("int")
+        marks = {f"{side}_block": block, f"{side}_is_piece": F.col("pieces").isNotNull()}
+        ratings = ratings.withColumns(marks).drop("pieces")
+    return ratings
+
+
+def _pack_blocks(ratings: DataFrame, n_blocks: int) -> DataFrame:
+    """Shuffle every rating to its two blocks, and index each block as one row."""
+    sides = list(_OTHER.items())
+    copies = [
+        F.struct(
+            (F.col(f"{side}_block") + position * n_blocks).alias("task"),
             F.col(side).alias("owner"),
             F.col(other).alias("partner"),
             F.col(f"{other}_block").alias("partner_block"),
             F.col(f"{side}_is_piece").alias("is_piece"),
-            F.col("rating").cast("float"),
-            F.col("fold").cast("smallint"),
-            "row_id",
-        )
-        # A block without ratings must still exist, because it passes letters on.
-        placeholders = spark.range(self.n_blocks).select(F.col("id").cast("int").alias("number"))
-
-        def build(key: tuple, ratings: pa.Table) -> pa.Table:
-            packed = pack_arrays(**asdict(Block.of(ratings.drop_null())))
-            return pa.table({"number": pa.array(key), "block": [packed]})
-
-        packed = materialize(
-            rows.unionByName(placeholders, allowMissingColumns=True)
-            .repartitionById(self.n_blocks, "number")
-            .groupBy("number")
-            .applyInArrow(build, "number int, block binary")
         )
-        n_slots = n_lanes * self.n_blocks
-        slots = F.sequence("number", F.lit(n_slots - 1), F.lit(self.n_blocks))
-        return packed.select(F.explode(slots).alias("slot"), "block").repartitionById(n_slots, "slot")
+        for position, (side, other) in enumerate(sides)
+    ]
+    shared = "row_id", F.col("rating").cast("float"), F.col("fold").cast("smallint")
+    rows = ratings.select(F.inline(F.array(*copies)), *shared)
+    rows = rows.repartitionById(2 * n_blocks, "task").drop("task")
+    schema = to_arrow_schema(rows.schema)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        position, number = divmod(TaskContext.get().partitionId(), n_blocks)
+        own = pa.Table.from_batches((batch.cast(schema) for batch in batches), schema)
+        address = {"side": [sides[position][0]], "number": pa.array([number], pa.int32())}
+        yield pa.record_batch({**address, "block": [pack_arrays(**vars(Block.of(own)))]})
+
+    return materialize(rows.mapInArrow(build, "side string, number int, block binary"))

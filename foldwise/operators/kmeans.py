@@ -40,6 +40,7 @@ def lloyd(
     points: DataFrame, starts: Sequence[np.ndarray], max_iterations: int, tolerance: float = 0.0
 ) -> list[Clustering]:
     """Improve each start until its cost falls by no more than the share ``tolerance``."""
+    points = points.select("features")
     fits = [Clustering(start, np.inf) for start in starts]
     moving = list(range(len(fits)))
     for _ in range(max_iterations):
@@ -65,7 +66,7 @@ def _step(points: DataFrame, sets: Sequence[np.ndarray]) -> list[Clustering]:
         return np.hstack(sums).T
 
     shape = ends[-1], sets[0].shape[1] + 2
-    totals = sum_over_batches(points.select("features"), cluster_sums, shape)
+    totals = sum_over_batches(points, cluster_sums, shape)
     moved = []
     for centres, own in zip(sets, np.split(totals, ends[:-1])):
         sums, squares, sizes = own[:, :-2], own[:, -2], own[:, -1:]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ from foldwise.session import materialize, small_table
 # Whiskers reach the furthest value within this many interquartile ranges of the box.
 WHISKER_REACH = 1.5
 
+_SKETCH_BITS = 14
+_SKETCH_LANES = 512
+
 _SUMMARY_SCHEMA = (
     "column_name string, n_values bigint, n_missing bigint, min_value double, q1 double, "
     "median double, mean double, q3 double, max_value double"
@@ -165,6 +168,21 @@ def boxplot_stats(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     )
 
 
+def approx_distinct(rows: DataFrame, key: str, counted: Mapping[str, str]) -> DataFrame:
+    """Per ``key``: the exact ``n_rows``, and an estimate of each counted column's distinct values.
+
+    An estimate is exact up to 16,384 and has a standard error of 0.8% beyond. It depends only on
+    the set of values. Sketches are merged in two levels, so that no task receives them all.
+    """
+    lane = (F.spark_partition_id() % _SKETCH_LANES).alias("_lane")
+    sketches = [F.theta_sketch_agg(c, _SKETCH_BITS).alias(name) for name, c in counted.items()]
+    estimates = [
+        F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name) for name in counted
+    ]
+    lanes = rows.select("*", lane).groupBy(key, "_lane").agg(F.count("*").alias("n_rows"), *sketches)
+    return lanes.groupBy(key).agg(F.sum("n_rows").alias("n_rows"), *estimates)
+
+
 def approx_quartiles(
     rows: DataFrame, keys: Sequence[str], value: str, rank_error: float = 0.0005
 ) -> DataFrame:

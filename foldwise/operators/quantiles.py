@@ -1,8 +1,8 @@
 """Exact quantiles without sorting or shuffling the values.
 
-A sketch tells between which two values a wanted rank must lie. The next scan counts the values up
-to that bracket and looks only inside it. Each scan narrows a bracket about two hundred times, and
-the last one lists the few values left. A million values take two scans and a trillion take five.
+Each scan counts the values of a span in narrow bins, and keeps only the bins in which a wanted rank
+lies. Once a span holds few values they are counted one by one. Only counts are shuffled, and evenly
+spread values take three scans for a hundred million of them and four for a hundred billion.
 """
 
 from __future__ import annotations
@@ -11,17 +11,17 @@ import math
 from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.functions.vectors import vector_literal
 from foldwise.session import small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-_SKETCH_STEPS = 1000
-_LISTED_VALUES = 10_000
+_BINS = 4096
+_FEW_VALUES = 25_000
 
 
 @dataclass(frozen=True)
@@ -36,23 +36,15 @@ class Distribution:
     quantiles: tuple[float, ...]
 
 
-@dataclass(frozen=True)
-class _Bracket:
-    """``ranks`` lie from ``low`` to ``high``, with at most ``room`` values strictly between."""
+class _Span(NamedTuple):
+    """A group's ``size`` values from ``low`` to ``high``, which follow ``before`` smaller ones."""
 
-    ranks: tuple[int, ...]
+    group: Hashable
     low: float
     high: float
-    room: int
-
-    @classmethod
-    def around(cls, ranks: Sequence[int], before: int, count: int, sketch: Sequence[float]):
-        """The bracket of ``ranks`` among ``count`` sketched values that follow ``before`` others."""
-        steps = len(sketch) - 1
-        first = max(steps * (min(ranks) - before - 1) // count - 1, 0)
-        last = min(steps * (max(ranks) - before) // count + 2, steps)
-        room = min(count * (last - first + 1) // steps + 2, count)
-        return cls(tuple(ranks), sketch[first], sketch[last], room)
+    size: int
+    before: int
+    ranks: list[int]
 
 
 def exact_quantiles(
@@ -60,33 +52,26 @@ def exact_quantiles(
     group: Column | str,
     value: Column | str,
     probabilities: Sequence[float] = QUARTILES,
-    listed_values: int = _LISTED_VALUES,
+    few_values: int = _FEW_VALUES,
 ) -> dict[Hashable, Distribution]:
     """Describe the finite, non-null ``value`` in each of a few groups, such as one per column.
 
     Quantile p is interpolated linearly at position ``1 + p * (n - 1)`` of the sorted values. At
-    most ``listed_values`` values per quantile are ever brought together.
+    most ``few_values`` values per rank ever meet in one task.
     """
     values = rows.select(group, value).toDF("group", "value")
     values = values.withColumn("value", F.col("value").cast("double"))
-    figures = [F.count, F.min, F.max, F.avg, F.stddev_samp, _sketch]
+    figures = F.count, F.min, F.max, F.avg, F.stddev_samp
     overview = values.groupBy("group").agg(*[figure("value") for figure in figures]).collect()
 
-    brackets = {
-        (key, slot): _Bracket.around(_position(p, count)[:2], 0, count, sketch)
-        for key, count, *_, sketch in overview
-        for slot, p in enumerate(probabilities)
-    }
-    at_rank: dict[tuple[Hashable, int], float] = {}
-    while brackets:
-        seen = _look_inside(values, brackets, listed_values)
-        narrower = {}
-        for (key, slot), bracket in brackets.items():
-            found, rest = _settle(bracket, seen[key][f"slot_{slot}"])
-            at_rank.update({(key, rank): x for rank, x in found.items()})
-            if rest:
-                narrower[key, slot] = rest
-        brackets = narrower
+    def ranks(count: int) -> list[int]:
+        return sorted({rank for p in probabilities for rank in _position(p, count)[:2]})
+
+    spans = [_Span(key, low, high, n, 0, ranks(n)) for key, n, low, high, *_ in overview]
+    at_rank = {}
+    while spans:
+        at_rank |= {(s.group, rank): s.low for s in spans if s.low == s.high for rank in s.ranks}
+        spans = _narrow(values, [span for span in spans if span.low < span.high], few_values)
 
     def interpolated(key: Hashable, count: int, p: float) -> float:
         below, above, share = _position(p, count)
@@ -94,7 +79,7 @@ def exact_quantiles(
 
     return {
         key: Distribution(count, *rest, tuple(interpolated(key, count, p) for p in probabilities))
-        for key, count, *rest, _ in overview
+        for key, count, *rest in overview
     }
 
 
@@ -122,48 +107,32 @@ def _position(p: float, count: int) -> tuple[int, int, float]:
     return math.floor(exact), math.ceil(exact), float(exact % 1)
 
 
-def _sketch(value: Column | str) -> Column:
-    steps = vector_literal(step / _SKETCH_STEPS for step in range(_SKETCH_STEPS + 1))
-    return F.percentile_approx(value, steps, 2 * _SKETCH_STEPS)
-
-
-def _look_inside(values: DataFrame, brackets: dict, listed_values: int) -> dict[Hashable, Row]:
-    """One scan that counts up to each bracket, and lists or sketches what lies inside it."""
-    slots = sorted({slot for _, slot in brackets})
-    limits = {key: dict.fromkeys(slots) for key, _ in brackets}
-    for (key, slot), bracket in brackets.items():
-        limits[key][slot] = (bracket.low, bracket.high, bracket.room <= listed_values)
-    schema = f"group {values.schema['group'].dataType.simpleString()}" + "".join(
-        f", limits_{slot} struct<low: double, high: double, listed: boolean>" for slot in slots
+def _narrow(values: DataFrame, spans: Sequence[_Span], few_values: int) -> list[_Span]:
+    """One scan that replaces each span by those of its bins that hold a wanted rank."""
+    if not spans:
+        return []
+    wanted = small_table(
+        values.sparkSession,
+        [(number, *span) for number, span in enumerate(spans)],
+        f"span int, group {values.schema['group'].dataType.simpleString()}, "
+        "low double, high double, size bigint, before bigint, ranks array<bigint>",
+    )
+    value, low, high, size = map(F.col, ("value", "low", "high", "size"))
+    # Halving first keeps the difference of two huge values finite.
+    along = F.try_divide(value / 2 - low / 2, high / 2 - low / 2)
+    cell = F.coalesce(F.when(size > few_values, F.floor(along * _BINS)), value)
+    bins = (
+        values.join(F.broadcast(wanted), "group")
+        .where(value.between(low, high))
+        .groupBy("span", cell)
+        .agg(F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("size"))
+    )
+    passed = F.sum(size).over(Window.partitionBy("span").orderBy(low)) - size
+    inside = F.filter("ranks", lambda rank: (rank - F.col("before")).between(1, size))
+    kept = (
+        bins.join(F.broadcast(wanted.select("span", "group", "before", "ranks")), "span")
+        .withColumn("before", F.col("before") + passed)
+        .withColumn("ranks", inside)
+        .where(F.size("ranks") > 0)
     )
-    wanted = [(key, *by_slot.values()) for key, by_slot in limits.items()]
-
-    def seen(slot: int) -> Column:
-        value, limit = F.col("value"), F.col(f"limits_{slot}")
-        inside = (value > limit["low"]) & (value < limit["high"])
-        return F.struct(
-            F.count_if(value <= limit["low"]).alias("before"),
-            F.count_if(inside).alias("inside"),
-            F.collect_list(F.when(inside & limit["listed"], value)).alias("listed"),
-            _sketch(F.when(inside & ~limit["listed"], value)).alias("sketch"),
-        ).alias(f"slot_{slot}")
-
-    joined = values.join(F.broadcast(small_table(values.sparkSession, wanted, schema)), "group")
-    return {row["group"]: row for row in joined.groupBy("group").agg(*map(seen, slots)).collect()}
-
-
-def _settle(bracket: _Bracket, seen: Row) -> tuple[dict[int, float], _Bracket | None]:
-    """The values now known by rank, and a narrower bracket for any other ranks."""
-    found, pending, listed = {}, [], sorted(seen["listed"])
-    for rank in bracket.ranks:
-        if rank <= seen["before"]:
-            found[rank] = bracket.low
-        elif rank > seen["before"] + seen["inside"]:
-            found[rank] = bracket.high
-        elif listed:
-            found[rank] = listed[rank - seen["before"] - 1]
-        else:
-            pending.append(rank)
-    if not pending:
-        return found, None
-    return found, _Bracket.around(pending, seen["before"], seen["inside"], seen["sketch"])
+    return [_Span(*row) for row in kept.select(*_Span._fields).collect()]

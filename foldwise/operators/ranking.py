@@ -9,26 +9,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.operators.joins import lookup
-from foldwise.session import materialize, small_table
+from foldwise.session import materialize, small_table, store
 
 
 def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """The rows sorted into consecutive ranges, stored so that each keeps its range and serial."""
+    """The rows sorted into consecutive ranges. Store them, so that ranges and serials stay put."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     marks = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    return materialize(ranged.withColumns(marks))
+    return ranged.withColumns(marks)
 
 
 def with_positions(
     rows: DataFrame, order: Sequence[Column | str], name: str, within: str | None = None
 ) -> DataFrame:
-    """Add each row's position in ``order``, counted from 0.
+    """Set the column ``name`` to each row's position in ``order``, counted from 0.
 
     ``within`` names a column of a few non-null values, such as a class, each of which is counted
     apart. Only one count per range and value is collected.
     """
     keys = [within, "_range"] if within else ["_range"]
-    ranged = _sorted_ranges(rows, [*keys[:-1], *order])
+    ranged = store(_sorted_ranges(rows, [*keys[:-1], *order]).drop(name))
     sizes = ranged.groupBy(*keys).agg(F.min("_serial"), F.count("*")).collect()
     seen, offsets = Counter(), []
     for *group, part, first_serial, size in sorted(sizes):
@@ -36,7 +36,7 @@ def with_positions(
         seen[tuple(group)] += size
     schema = ranged.select(*keys, F.col("_serial").alias("_offset")).schema.toDDL()
     return ranged.join(F.broadcast(small_table(rows.sparkSession, offsets, schema)), keys).select(
-        *rows.columns, (F.col("_serial") + F.col("_offset")).alias(name)
+        *rows.drop(name).columns, (F.col("_serial") + F.col("_offset")).alias(name)
     )
 
 
@@ -44,7 +44,7 @@ def with_running_totals(
     rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]
 ) -> DataFrame:
     """Add the sum of each integer amount over the rows up to and including this one."""
-    ranged = _sorted_ranges(rows.withColumns(dict(amounts)), order)
+    ranged = materialize(_sorted_ranges(rows.withColumns(dict(amounts)), order))
     sums = ranged.groupBy("_range").agg(*[F.sum(name).alias(name) for name in amounts]).collect()
     seen, offsets = defaultdict(int), []
     for part in sorted(sums):

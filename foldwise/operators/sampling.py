@@ -22,7 +22,7 @@ from foldwise.functions.hashing import poisson_count, ticket, uniform_bits
 from foldwise.operators.joins import lookup
 from foldwise.operators.quantiles import exact_quantiles, quantiles_of_counts
 from foldwise.operators.ranking import with_positions
-from foldwise.session import materialize, spread
+from foldwise.session import materialize, spread, store
 
 _LAST_TICKET = 16**32 - 1
 # A target with up to this many distinct values, such as star ratings, is counted in one scan.
@@ -78,13 +78,14 @@ class Draw:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Draw:
-        """Part the result of a split by ``drawn``, and look for cold values in ``keys``."""
-        every_key = rows.unpivot("drawn", list(keys), "column", "value")
-        unseen = materialize(
-            every_key.groupBy("column", "value")
-            .agg(F.bool_and("drawn").alias("unseen"))
+        """Part the result of a split by ``drawn``, and look for cold values in ``keys``, of one type."""
+        by_key = (
+            rows.groupBy(F.col(key).alias("value"))
+            .agg(F.bool_and("drawn").alias("unseen"), F.lit(key).alias("column"))
             .where("unseen")
+            for key in keys
         )
+        unseen = materialize(reduce(DataFrame.union, by_key))
         columns = rows.drop("drawn").columns
         drawn = rows.where("drawn")
         for key in keys:
@@ -93,7 +94,7 @@ class Draw:
         cold = reduce(or_, (F.col(f"_unseen_{key}").isNotNull() for key in keys))
         return cls(
             rows.where(~F.col("drawn")).select(*columns),
-            materialize(drawn.select(*columns, cold.alias("cold"))),
+            store(drawn.select(*columns, cold.alias("cold"))),
         )
 
     def drop_cold_rows(self) -> tuple[DataFrame, DataFrame]:
@@ -110,9 +111,8 @@ def assign_folds(
     rows: DataFrame, folds: int, key: str, strata: str | None = None, salt: str = "fold"
 ) -> DataFrame:
     """Add ``fold``, from 0, by dealing each stratum's rows out in ticket order."""
-    ticketed = rows.withColumn("_ticket", ticket(key, salt))
-    numbered = with_positions(ticketed, ["_ticket"], "_number", within=strata)
-    return numbered.select(*rows.columns, (F.col("_number") % folds).cast("int").alias("fold"))
+    numbered = with_positions(rows.withColumn("fold", ticket(key, salt)), ["fold"], "fold", strata)
+    return numbered.withColumn("fold", (F.col("fold") % folds).cast("int"))
 
 
 def bootstrap_weights(
@@ -160,7 +160,7 @@ def _with_drawn(
         for name, size in sizes.items()
     }
     drawn = _is_drawn(rows, stratum, spans, salt, keys) if spans else F.lit(False)
-    return materialize(spread(rows, keys[-1]).withColumn("drawn", drawn))
+    return store(spread(rows, keys[-1]).withColumn("drawn", drawn))
 
 
 def _is_drawn(

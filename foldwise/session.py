@@ -60,6 +60,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, for a long table that is read often: as Parquet, beside the checkpoints.
+
+    That takes longer to set up, but is several times smaller, and readers skip unused columns.
+    """
+    spark = frame.sparkSession
+    shared_folder(spark)
+    path = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for several passes. Lost parts are computed again."""

@@ -5,12 +5,12 @@ import importlib.util
 
 import pytest
 
-from foldwise.jobs import table_jobs
+from foldwise.jobs import all_jobs
 from tests.compare import assert_matches_sql
 
 
 def _statements():
-    for name, job in table_jobs().items():
+    for name, job in all_jobs().items():
         module = f"{job.__module__}_sql"
         if importlib.util.find_spec(module):
             sql = getattr(importlib.import_module(module), name.upper(), None)
