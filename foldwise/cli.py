@@ -20,7 +20,7 @@ _PATH_OPTIONS = {
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each path that the job takes."""
-    parser = argparse.ArgumentParser(prog="foldwise", description="Run one job and show its result.")
+    parser = argparse.ArgumentParser(prog="foldwise", description="Run a job and show its result.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_UNIFORM_BITS = 48
+UNIFORM_BITS = 48
 # A Poisson(1) count beyond this one is rarer than 2 ** -48.
 _LARGEST_COUNT = 16
 
@@ -21,13 +21,13 @@ def ticket(key: Column | str, salt: str, seed: int = 1) -> Column:
 
 def uniform_bits(*keys: Column) -> Column:
     """An integer spread evenly below 2 ** 48, the input of ``poisson_count``."""
-    return F.shiftrightunsigned(F.xxhash64(*keys), 64 - _UNIFORM_BITS)
+    return F.shiftrightunsigned(F.xxhash64(*keys), 64 - UNIFORM_BITS)
 
 
 def poisson_count(bits: Column) -> Column:
     """A Poisson(1) count: how often one of n rows comes up in n draws with replacement."""
     chances = accumulate(math.exp(-1) / math.factorial(k) for k in range(_LARGEST_COUNT))
-    limits = [int(chance * 2**_UNIFORM_BITS) for chance in chances]
+    limits = [int(chance * 2**UNIFORM_BITS) for chance in chances]
     count = F.when(bits < limits[0], 0)
     for k, limit in enumerate(limits[1:], start=1):
         count = count.when(bits < limit, k)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.operators.evaluation import mark_best, rmse
-from foldwise.operators.joins import lookup
+from foldwise.operators.joins import lookup, lookups
 from foldwise.session import materialize, small_table
 from foldwise.sources.outputs import publish_together
 
@@ -97,19 +97,21 @@ class GenreMeans:
         )
         return cls(materialize(groups), catalog)
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Give each row the ``genre_mean`` of its movie's group; null if that has no ratings."""
+    def by_movie(self) -> DataFrame:
+        """The lookup table, on ``movie_id``, that ``prediction`` needs."""
         means = self.groups.select("genres", F.col("mean_rating").alias("genre_mean"))
-        untagged = means.where(F.col("genres").isNull()).agg(F.max("genre_mean")).collect()[0][0]
         tagged = lookup(self.catalog.where(F.col("genres").isNotNull()), means, "genres")
-        by_movie = materialize(tagged.select("movie_id", "genre_mean", F.lit(True).alias("_tagged")))
-        mean = F.when(F.col("_tagged"), F.col("genre_mean")).otherwise(untagged)
-        return lookup(rows, by_movie, "movie_id").withColumn("genre_mean", mean).drop("_tagged")
+        return tagged.select("movie_id", "genre_mean", F.lit(True).alias("has_genres"))
+
+    def prediction(self) -> Column:
+        """The mean of the movie's group, or null if that group has no ratings."""
+        untagged = self.groups.where(F.col("genres").isNull()).agg(F.max("mean_rating"))
+        return F.when(F.col("has_genres"), F.col("genre_mean")).otherwise(untagged.collect()[0][0])
 
 
 @dataclass(frozen=True)
 class BiasModel:
-    """``mu + b_i + b_u``, with tables ``movie_id, n_ratings, b_i`` and ``user_id, n_ratings, b_u``."""
+    """``mu + b_i + b_u``, from ``movie_id, n_ratings, b_i`` and ``user_id, n_ratings, b_u``."""
 
     mu: float | None
     lam: float
@@ -123,14 +125,15 @@ class BiasModel:
 
     def transform(self, pairs: DataFrame) -> DataFrame:
         """Add ``prediction`` to rows with a ``user_id`` and a ``movie_id``."""
-        scored = lookup(pairs, self.movies.select("movie_id", "b_i"), "movie_id")
-        scored = lookup(scored, self.users.select("user_id", "b_u"), "user_id")
+        movies, users = self.movies.drop("n_ratings"), self.users.drop("n_ratings")
+        scored = lookups(pairs, movie_id=movies, user_id=users)
         prediction = F.lit(self.mu) + F.col("b_i") + F.col("b_u")
         return scored.select(*pairs.columns, prediction.alias("prediction"))
 
     def save(self, folder: str) -> None:
         """Write the model to an unused folder."""
-        summary = small_table(self.users.sparkSession, [(self.mu, self.lam)], "mu double, lam double")
+        spark = self.users.sparkSession
+        summary = small_table(spark, [(self.mu, self.lam)], "mu double, lam double")
         publish_together({"summary": summary, "movies": self.movies, "users": self.users}, folder)
 
     @classmethod
@@ -155,9 +158,10 @@ class BiasPath:
         """Fit all ``lams`` side by side: the user table has one effect column for each."""
         movies = MovieEffects.fit(ratings)
         count = F.count("*")
+        deviations = (F.sum(F.col("rating") - movies.prediction(lam)) for lam in lams)
         effects = [
-            shrunk_mean(F.sum(F.col("rating") - movies.prediction(lam)), count, lam).alias(f"b_u_{i}")
-            for i, lam in enumerate(lams)
+            shrunk_mean(deviation, count, lam).alias(f"b_u_{i}")
+            for i, (deviation, lam) in enumerate(zip(deviations, lams))
         ]
         rows = movies.attach(ratings.select("user_id", "movie_id", "rating"))
         if len(lams) > _NARROW_PATH:
@@ -177,12 +181,13 @@ class BiasPath:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Give each row its movie's totals and its user's effects."""
-        return lookup(self.movies.attach(rows), self.users.drop("n_ratings"), "user_id")
+        return lookups(rows, movie_id=self.movies.totals, user_id=self.users.drop("n_ratings"))
 
     def only(self, lams: Sequence[float]) -> BiasPath:
         """The path cut down to some of its shrinkages, which makes its user table narrower."""
         effects = [self.user_effect(lam).alias(f"b_u_{i}") for i, lam in enumerate(lams)]
-        return BiasPath(tuple(lams), self.movies, self.users.select("user_id", "n_ratings", *effects))
+        users = self.users.select("user_id", "n_ratings", *effects)
+        return BiasPath(tuple(lams), self.movies, users)
 
     def at(self, lam: float) -> BiasModel:
         """The model at one of the fitted shrinkages."""
@@ -230,7 +235,7 @@ def cross_validate_bias(ratings: DataFrame, folds: int, lam: float = DEFAULT_LAM
     fold = F.col("fold")
     error = F.col("rating") - F.col("by_movie")[fold] - F.col("by_user")[fold]
     scores = (
-        lookup(with_movies, users, "user_id")
+        lookups(ratings, movie_id=movies, user_id=users)
         .groupBy("fold")
         .agg(
             F.count_if(error.isNull()).alias("n_cold"),

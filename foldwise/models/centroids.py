@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.vectors import array_argmin, euclidean, vector_literal
 from foldwise.models.scaling import feature_values
 from foldwise.operators.kmeans import lloyd, pick_points
-from foldwise.session import small_table
+from foldwise.session import collect_few, small_table
 from foldwise.sources.datasets import BENIGN, MALIGNANT, is_malignant, likelier_diagnosis
 from foldwise.sources.outputs import publish
 
@@ -38,7 +38,8 @@ class Centres:
         """The mean of the samples for each value of ``number``."""
         values = feature_values(samples.withColumn("_number", number), "_number")
         vectors: dict[int, list[float]] = {}
-        for group, _, mean in sorted(values.groupBy("_number", "feature_no").avg("value").collect()):
+        means = values.groupBy("_number", "feature_no").avg("value")
+        for group, _, mean in sorted(collect_few(means, "coordinates of centres", 1_000_000)):
             vectors.setdefault(group, []).append(mean)
         return cls(tuple(Centre(*item) for item in vectors.items()))
 
@@ -55,9 +56,9 @@ class Centres:
         return self._with_diagnoses(dict(votes.collect()))
 
     def transform(self, samples: DataFrame) -> DataFrame:
-        """Add the nearest ``centre_no`` (ties: lower), its ``distance`` and ``predicted`` diagnosis.
+        """Add the nearest ``centre_no``, its ``distance`` and its diagnosis as ``predicted``.
 
-        All three are null without centres or without features.
+        Ties go to the lower number. All three are null without centres or without features.
         """
         position = array_argmin(F.col("_distances"))
 

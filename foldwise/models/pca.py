@@ -59,6 +59,11 @@ class PrincipalComponents:
         schema = "component int, sd double, variance_share double, cumulative_share double"
         return small_table(spark, rows, schema)
 
+    def loading_table(self, spark: SparkSession, k: int) -> DataFrame:
+        """``component, feature_no, loading`` for the first ``k`` components."""
+        rows = ((c + 1, f + 1, value) for (f, c), value in np.ndenumerate(self.loadings[:, :k]))
+        return small_table(spark, rows, "component int, feature_no int, loading double")
+
     def transform(self, samples: DataFrame, k: int) -> DataFrame:
         """Replace ``features`` by the scores on the first ``k`` components."""
         loadings = self.loadings[:, :k]

@@ -10,8 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.models.tree_growth import Binning, Grove, grow_large_nodes
-from foldwise.models.tree_nodes import LEAF, GrowthRule, Nodes
+from foldwise.models.trees.growth import Binning, Grove, grow_large_nodes
+from foldwise.models.trees.nodes import LEAF, GrowthRule, Nodes
 from foldwise.session import cached, small_table
 from foldwise.sources.datasets import BENIGN, MALIGNANT, is_malignant
 
@@ -111,5 +111,5 @@ class DecisionTree:
     def _rule(self) -> Column:
         if not self.children:
             return F.lit(self.predicted)
-        below = F.element_at("features", self.feature_no) < self.threshold
+        below = F.get("features", self.feature_no - 1) < self.threshold
         return F.when(below, self.children[0]._rule()).otherwise(self.children[1]._rule())

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.session import materialize, parallelism
+
 # Partial sums are added up in groups of this size, level by level.
 _FAN_IN = 64
 
@@ -39,6 +41,18 @@ def unpack(packed: pa.BinaryScalar) -> pa.Table:
     return pa.ipc.open_stream(packed.as_py()).read_all()
 
 
+def pack_groups(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """``<key>, <name>``: the rows of each key, which must be of bounded number, as one value."""
+
+    def pack_group(group: pa.Table) -> pa.Table:
+        content = pack(group.drop_columns(key).combine_chunks())
+        return pa.table({key: group[key][:1], name: [content]})
+
+    tasks = max(rows.rdd.getNumPartitions(), parallelism(rows.sparkSession))
+    schema = f"{key} {rows.schema[key].dataType.simpleString()}, {name} binary"
+    return materialize(rows.repartition(tasks, key).groupBy(key).applyInArrow(pack_group, schema))
+
+
 def pack_arrays(**arrays: np.ndarray) -> bytes:
     """Named one-dimensional arrays of any lengths as one binary value."""
     return pack(pa.table({name: as_vectors(array[None]) for name, array in arrays.items()}))

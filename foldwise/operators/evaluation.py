@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 
@@ -93,3 +93,9 @@ def mark_best(
     """Add ``is_best`` to a table with one row per setting: true for the first in ``order``."""
     place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     return results.withColumn("is_best", place == 1)
+
+
+def best_row(results: DataFrame) -> Row:
+    """The one row that ``mark_best`` marked."""
+    (best,) = results.where("is_best").collect()
+    return best

@@ -6,23 +6,24 @@ from collections.abc import Iterator
 
 import numpy as np
 
-# This many distances at a time fit a processor's cache.
-_PAIRS_PER_STEP = 1 << 17
+# The distances of one step fit a processor's cache.
+_BYTES_PER_STEP = 1 << 20
 
 
 def squared_distances(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """Slices of ``a`` with their squared distances to all of ``b``, to within ``rounding_error``."""
-    left = np.column_stack([a, np.einsum("nf,nf->n", a, a), np.ones(len(a))])
-    right = np.vstack([-2 * b.T, np.ones(len(b)), np.einsum("nf,nf->n", b, b)])
-    size = max(_PAIRS_PER_STEP // len(b), 1)
+    """Slices of ``a`` with their squared distances to all of ``b``, up to ``rounding_error``."""
+    left = np.column_stack([a, np.einsum("nf,nf->n", a, a), np.ones(len(a), a.dtype)])
+    right = np.vstack([-2 * b.T, np.ones(len(b), b.dtype), np.einsum("nf,nf->n", b, b)])
+    size = max(_BYTES_PER_STEP // (len(b) * b.itemsize), 1)
     for start in range(0, len(a), size):
         step = slice(start, start + size)
         yield step, left[step] @ right
 
 
-def rounding_error(a: np.ndarray, b: np.ndarray) -> float:
-    """A generous bound on the error of ``squared_distances``."""
-    return 1e-14 * a.shape[1] * (np.abs(a).max() + np.abs(b).max()) ** 2
+def rounding_error(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each row of ``a``, a bound on the error of its ``squared_distances``."""
+    lengths = np.linalg.norm(a, axis=1) + np.linalg.norm(b, axis=1).max()
+    return 2 * (a.shape[1] + 4) * np.finfo(a.dtype).eps * lengths**2
 
 
 def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:

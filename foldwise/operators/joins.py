@@ -2,55 +2,88 @@
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from foldwise.session import materialize
+from foldwise.session import small_table
 
+_PROBE_SHARE = 0.01
+# A shuffled table is joined by hashing if each task's part is this small, and else by sorting.
+_HASHED_BYTES = 64 << 20
 _WORD_BYTES = 8
 _SIZE_UNITS = {"": 0, "k": 10, "m": 20, "g": 30, "t": 40, "p": 50}
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, on: str, how: str = "left", probe_share: float = 0.01
+    facts: DataFrame, table: DataFrame, on: str, how: str = "left", probe: DataFrame | None = None
 ) -> DataFrame:
     """Join ``facts`` to ``table`` on one column, as an inner, left, semi or anti join.
 
     ``table`` is measured first, so it should be cheap to read twice. Within the session's
     broadcast threshold it is broadcast. Beyond it both sides are shuffled, and the facts of each
-    hot key are dealt over several tasks. Hot keys are looked for in ``probe_share`` of the facts;
-    that only decides where rows go, and every row is joined.
+    hot key are dealt over several tasks. Hot keys are looked for in ``probe``, by default 1% of
+    the facts. That only decides where rows go; every row is joined.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    limit = _broadcast_limit(facts.sparkSession)
-    if limit > 0 and measured_bytes(table) <= limit:
+    spark, size = facts.sparkSession, measured_bytes(table)
+    if size <= _broadcast_limit(spark):
         return facts.join(F.broadcast(table), on, how)
-    return _salted_join(facts, table, on, how, probe_share)
+
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    method = "shuffle_hash" if size / partitions <= _HASHED_BYTES else "merge"
+    hot = _hot_keys(_sample(facts) if probe is None else probe, on, partitions)
+    if not hot:
+        return facts.join(table.hint(method), on, how)
+
+    ways_by_key = F.broadcast(small_table(spark, hot, "_key_hash bigint, _ways int"))
+    ways = F.coalesce("_ways", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        key_hash = F.xxhash64(F.col(on).try_cast(facts.schema.toNullable()[on].dataType))
+        marked = side.withColumn("_key_hash", key_hash).join(ways_by_key, "_key_hash", "left")
+        return marked.withColumn("_salt", salt).drop("_key_hash", "_ways")
+
+    # The input partition parts even identical rows, and unlike a random number it is the same
+    # when a lost task runs again.
+    dealt = salted(facts, F.spark_partition_id() % ways)
+    copies = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return dealt.join(copies.hint(method), [on, "_salt"], how).drop("_salt")
+
+
+def lookups(facts: DataFrame, **tables: DataFrame) -> DataFrame:
+    """A left ``lookup`` in each table, on the column that it is passed under."""
+    joined = facts
+    for on, table in tables.items():
+        joined = lookup(joined, table, on, probe=_sample(facts))
+    return joined
 
 
 def measured_bytes(table: DataFrame) -> int:
     """The uncompressed size of a table, from its rows and not from the planner's estimate."""
-    row = F.struct(*table.columns)
-    return table.agg(F.sum(_value_bytes(row, table.schema))).collect()[0][0] or 0
+    row = _value_bytes(F.struct("*"), table.schema)
+    return table.agg(F.sum(row)).collect()[0][0] or 0
 
 
 def _value_bytes(value: Column, kind: T.DataType) -> Column:
-    word = F.lit(_WORD_BYTES).cast("bigint")
-    if isinstance(kind, (T.StringType, T.BinaryType)):
-        return F.coalesce(word + F.octet_length(value), word)
-    if isinstance(kind, T.ArrayType):
-        total = F.aggregate(value, word, lambda size, x: size + _value_bytes(x, kind.elementType))
-        return F.coalesce(total, word)
-    if isinstance(kind, T.MapType):
-        keys = _value_bytes(F.map_keys(value), T.ArrayType(kind.keyType))
-        return keys + _value_bytes(F.map_values(value), T.ArrayType(kind.valueType))
+    """The size of a value whose type is not of fixed width."""
     if isinstance(kind, T.StructType):
-        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), word)
-    return word
+        varying = (field for field in kind if not _is_fixed_width(field.dataType))
+        words = F.lit(_WORD_BYTES * (len(kind) + 1)).cast("bigint")
+        return sum((_value_bytes(value[field.name], field.dataType) for field in varying), words)
+    if isinstance(kind, T.ArrayType) and _is_fixed_width(kind.elementType):
+        size = F.array_size(value).cast("bigint") * _WORD_BYTES
+    else:
+        size = F.octet_length(value if isinstance(kind, T.BinaryType) else value.cast("string"))
+    return F.coalesce(size, F.lit(0))
+
+
+def _is_fixed_width(kind: T.DataType) -> bool:
+    return isinstance(kind, (T.NumericType, T.BooleanType, T.DateType, T.TimestampType))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -59,34 +92,16 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) << _SIZE_UNITS[unit]
 
 
-def _hot_keys(facts: DataFrame, on: str, probe_share: float) -> DataFrame:
-    """``_key_hash, _ways`` for keys with over half a task's fair share of the facts.
+def _sample(facts: DataFrame) -> DataFrame:
+    return facts.sample(_PROBE_SHARE, seed=0)
 
-    There are fewer than two such keys per shuffle partition, whatever the size of the data.
-    """
-    probed = facts.select(F.xxhash64(on).alias("_key_hash")).sample(probe_share, seed=0)
-    counts = materialize(probed.groupBy("_key_hash").count())
-    total = counts.agg(F.sum("count")).collect()[0][0] or 0
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    portion = max(total / (2 * partitions), 1)
-    return counts.where(F.col("count") > portion).select(
-        "_key_hash", F.ceil(F.col("count") / portion).alias("_ways")
-    )
-
-
-def _salted_join(
-    facts: DataFrame, table: DataFrame, on: str, how: str, probe_share: float
-) -> DataFrame:
-    hot = F.broadcast(_hot_keys(facts, on, probe_share))
-    ways = F.coalesce("_ways", F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key_hash", F.xxhash64(on)).join(hot, "_key_hash", "left")
-        return marked.withColumn("_salt", salt).drop("_key_hash", "_ways")
+def _hot_keys(probe: DataFrame, on: str, partitions: int) -> list[tuple[int, int]]:
+    """The hash of each key with over half a task's fair share of rows, and the tasks it needs.
 
-    # The input partition parts even identical rows, and unlike a random number it is the same
-    # when a lost task runs again.
-    dealt = salted(facts, F.spark_partition_id() % ways)
-    aligned = table.withColumn(on, F.col(on).try_cast(facts.schema[on].dataType))
-    copies = salted(aligned, F.explode(F.sequence(F.lit(0).cast("bigint"), ways - 1)))
-    return dealt.join(copies.hint("merge"), [on, "_salt"], how).drop("_salt")
+    There are fewer than two such keys per partition, whatever the size of the data.
+    """
+    counts = probe.select(F.xxhash64(on).alias("key_hash")).rollup("key_hash").count()
+    largest = dict(counts.orderBy(F.col("count").desc()).limit(2 * partitions + 1).collect())
+    portion = max(largest.pop(None, 0) / (2 * partitions), 1)
+    return [(key, math.ceil(count / portion)) for key, count in largest.items() if count > portion]

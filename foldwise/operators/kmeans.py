@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.functions.hashing import UNIFORM_BITS, uniform_bits
 from foldwise.operators.batches import as_matrix, sum_over_batches
 from foldwise.operators.geometry import nearest_centre
 
@@ -22,18 +23,18 @@ class Clustering(NamedTuple):
 
 
 def pick_points(points: DataFrame, n: int, seed: int = 0) -> np.ndarray:
-    """Up to ``n`` different points, picked by hash, to start from."""
-
-    def lowest_of_each_batch(batches):
-        for batch in batches:
-            yield batch.take(np.unique(batch["lot"].to_numpy(), return_index=True)[1][:n])
-
+    """Starting centres: the ``n`` different points with the lowest hashes, or all if fewer."""
     # At single precision a point's lot does not depend on rounding noise in its features.
-    lot = F.xxhash64(F.lit(seed), F.col("features").cast("array<float>"))
+    lot = uniform_bits(F.lit(seed), F.col("features").cast("array<float>")) / 2**UNIFORM_BITS
     lots = points.select(lot.alias("lot"), "features")
-    shortlist = lots.mapInArrow(lowest_of_each_batch, lots.schema.toNullable())
-    picked = shortlist.dropDuplicates(["lot"]).orderBy("lot").limit(n).collect()
-    return np.array([row["features"] for row in picked])
+    # Lots are spread evenly, so the lowest are below this bound unless most points are copies.
+    bound = 8 * n / max(points.count(), 1)
+    while True:
+        lowest = lots.where(F.col("lot") < bound).dropDuplicates(["lot"]).orderBy("lot").limit(n)
+        picked = [row["features"] for row in lowest.collect()]
+        if len(picked) == n or bound >= 1:
+            return np.array(picked)
+        bound *= 64
 
 
 def lloyd(

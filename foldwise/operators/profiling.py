@@ -176,17 +176,17 @@ def approx_distinct(rows: DataFrame, key: str, counted: Mapping[str, str]) -> Da
     """
     lane = (F.spark_partition_id() % _SKETCH_LANES).alias("_lane")
     sketches = [F.theta_sketch_agg(c, _SKETCH_BITS).alias(name) for name, c in counted.items()]
-    estimates = [
-        F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name) for name in counted
-    ]
-    lanes = rows.select("*", lane).groupBy(key, "_lane").agg(F.count("*").alias("n_rows"), *sketches)
+    merged = {name: F.theta_union_agg(name, _SKETCH_BITS) for name in counted}
+    estimates = [F.theta_sketch_estimate(sketch).alias(name) for name, sketch in merged.items()]
+    n_rows = F.count("*").alias("n_rows")
+    lanes = rows.select("*", lane).groupBy(key, "_lane").agg(n_rows, *sketches)
     return lanes.groupBy(key).agg(F.sum("n_rows").alias("n_rows"), *estimates)
 
 
 def approx_quartiles(
     rows: DataFrame, keys: Sequence[str], value: str, rank_error: float = 0.0005
 ) -> DataFrame:
-    """Each group's size and range, and quartiles within ``rank_error`` of their rank, in one scan."""
+    """Each group's size and range, and quartiles within ``rank_error`` of their rank."""
     quartiles = F.percentile_approx(value, list(QUARTILES), round(1 / rank_error))
     return rows.groupBy(*keys).agg(
         F.count(value).alias("n_rows"),

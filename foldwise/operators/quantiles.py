@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.session import small_table
+from foldwise.session import collect_few, small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -61,8 +61,8 @@ def exact_quantiles(
     """
     values = rows.select(group, value).toDF("group", "value")
     values = values.withColumn("value", F.col("value").cast("double"))
-    figures = F.count, F.min, F.max, F.avg, F.stddev_samp
-    overview = values.groupBy("group").agg(*[figure("value") for figure in figures]).collect()
+    figures = [figure("value") for figure in (F.count, F.min, F.max, F.avg, F.stddev_samp)]
+    overview = collect_few(values.groupBy("group").agg(*figures), "groups")
 
     def ranks(count: int) -> list[int]:
         return sorted({rank for p in probabilities for rank in _position(p, count)[:2]})

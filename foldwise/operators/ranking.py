@@ -55,7 +55,8 @@ def with_running_totals(
     so_far = (
         Window.partitionBy("_range").orderBy("_serial").rowsBetween(Window.unboundedPreceding, 0)
     )
-    totals = {name: F.col("_before")[i] + F.sum(name).over(so_far) for i, name in enumerate(amounts)}
+    earlier = F.col("_before")
+    totals = {name: earlier[i] + F.sum(name).over(so_far) for i, name in enumerate(amounts)}
     joined = ranged.join(F.broadcast(before), "_range")
     return joined.withColumns(totals).select(*rows.columns, *amounts)
 

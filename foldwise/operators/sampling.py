@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.hashing import poisson_count, ticket, uniform_bits
-from foldwise.operators.joins import lookup
+from foldwise.operators.joins import lookups
 from foldwise.operators.quantiles import exact_quantiles, quantiles_of_counts
 from foldwise.operators.ranking import with_positions
-from foldwise.session import materialize, spread, store
+from foldwise.session import collect_few, materialize, spread, store
 
 _LAST_TICKET = 16**32 - 1
 # A target with up to this many distinct values, such as star ratings, is counted in one scan.
@@ -38,7 +38,9 @@ def split_by_class(
     last must be unique. ``label`` has a few values and no nulls. A draw within an earlier draw
     needs a salt of its own.
     """
-    sizes = dict(rows.groupBy(label).count().collect())
+    sizes = dict(collect_few(rows.groupBy(label).count(), "classes", _FEW_VALUES))
+    if None in sizes:
+        raise ValueError(f"{label} must not be null")
     return _with_drawn(rows, label, sizes, share, salt, keys)
 
 
@@ -78,7 +80,7 @@ class Draw:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Draw:
-        """Part the result of a split by ``drawn``, and look for cold values in ``keys``, of one type."""
+        """Part the result of a split, and look for cold values in ``keys``, all of one type."""
         by_key = (
             rows.groupBy(F.col(key).alias("value"))
             .agg(F.bool_and("drawn").alias("unseen"), F.lit(key).alias("column"))
@@ -87,10 +89,11 @@ class Draw:
         )
         unseen = materialize(reduce(DataFrame.union, by_key))
         columns = rows.drop("drawn").columns
-        drawn = rows.where("drawn")
-        for key in keys:
-            values = unseen.where(F.col("column") == key).select("value", "unseen")
-            drawn = lookup(drawn, values.toDF(key, f"_unseen_{key}"), key)
+        flags = {
+            key: unseen.where(F.col("column") == key).drop("column").toDF(key, f"_unseen_{key}")
+            for key in keys
+        }
+        drawn = lookups(rows.where("drawn"), **flags)
         cold = reduce(or_, (F.col(f"_unseen_{key}").isNotNull() for key in keys))
         return cls(
             rows.where(~F.col("drawn")).select(*columns),

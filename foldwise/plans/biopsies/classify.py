@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.models.centroids import Centres, fit_kmeans
-from foldwise.models.decision_tree import DecisionTree
-from foldwise.models.forest import (
+from foldwise.models.trees.decision_tree import DecisionTree
+from foldwise.models.trees.forest import (
     MTRY_GRID,
     ForestOptions,
     feature_importance,
@@ -27,7 +28,7 @@ from foldwise.models.logistic import (
     tune_logistic,
 )
 from foldwise.models.scaling import Scaler
-from foldwise.operators.evaluation import accuracy_report
+from foldwise.operators.evaluation import accuracy_report, best_row
 from foldwise.plans.biopsies.samples import (
     RESAMPLES,
     SampleSets,
@@ -35,7 +36,7 @@ from foldwise.plans.biopsies.samples import (
     read_scaled_samples,
     read_scaled_sets,
 )
-from foldwise.session import materialize, small_table
+from foldwise.session import materialize, small_table, spread
 from foldwise.sources.outputs import Run
 from foldwise.sources.tables import N_FEATURES
 
@@ -89,13 +90,19 @@ def classify_by_forest(sets: SampleSets, mtry: int = DEFAULT_MTRY, n_trees: int
 def sweep_kmeans(sets: SampleSets, ks: Sequence[int] = range(1, 6)) -> DataFrame:
     """``k, n_test, accuracy, within_ss``, with train and test each scaled by its own figures."""
     train, test = (materialize(Scaler.fit(s).transform(s)) for s in (sets.train, sets.test))
-    rows = []
-    for k, centres in fit_kmeans(train, ks).items():
-        n_test, accuracy = accuracy_report(centres.labelled_by(train).transform(test)).collect()[0]
-        within_ss = centres.transform(train).agg(F.sum(F.col("distance") ** 2)).collect()[0][0]
-        rows.append((k, n_test, accuracy, within_ss))
-    schema = "k int, n_test bigint, accuracy double, within_ss double"
-    return small_table(train.sparkSession, rows, schema)
+    both = SampleSets(train, test).labelled()
+    assigned = (
+        centres.labelled_by(train).transform(both).withColumn("k", F.lit(k))
+        for k, centres in fit_kmeans(train, ks).items()
+    )
+    is_test, is_right = F.col("split") == "test", F.col("predicted") == F.col("diagnosis")
+    results = reduce(DataFrame.union, assigned).groupBy("k").agg(
+        F.count_if(is_test).alias("n_test"),
+        F.try_divide(F.count_if(is_test & is_right), F.count_if(is_test)).alias("accuracy"),
+        F.sum(F.when(~is_test, F.col("distance") ** 2)).alias("within_ss"),
+    )
+    every_k = small_table(train.sparkSession, [(k,) for k in ks], "k int")
+    return every_k.join(results, "k", "left").fillna(0, ["n_test"])
 
 
 def write_predictions(run: Run, classify: Callable[[], DataFrame]) -> DataFrame:
@@ -106,12 +113,15 @@ def write_predictions(run: Run, classify: Callable[[], DataFrame]) -> DataFrame:
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Group all samples into two clusters without their diagnoses, and keep the ``centres``.
+    """Group all samples into two k-means clusters, without using their diagnoses.
 
-    Cluster 1 is the one with the lowest ``sample_id``. ``distance`` is to the cluster's mean.
+    Cluster 1 is the one with the lowest ``sample_id``. ``distance`` is to the cluster's mean. The
+    ``scaling`` and the ``centres`` are kept, so that other samples can be assigned alike.
     """
     run = Run.over_tables(spark, "kmeans_clusters", out_dir, data_dir, "biopsies")
-    samples = read_scaled_samples(spark, data_dir)
+    raw = read_samples(spark, data_dir)
+    scaler = run.saved("scaling", Scaler, lambda: Scaler.fit(raw))
+    samples = materialize(scaler.transform(spread(raw, "sample_id")))
     assigned = fit_kmeans(samples, [2], tolerance=1e-9)[2].transform(samples)
     first = assigned.agg(F.min_by("centre_no", "sample_id")).collect()[0][0]
     cluster = F.when(F.col("centre_no") == first, 1).otherwise(2)
@@ -137,12 +147,20 @@ def kmeans_accuracy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep_kmeans(SampleSets.split(read_samples(spark, data_dir)))
 
 
-def logistic_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def logistic_predictions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Fit an unpenalised logistic regression and classify the test samples."""
     run = Run.over_tables(spark, "logistic_predictions", out_dir, data_dir, "biopsies")
     return write_predictions(run, lambda: classify_by_logistic(read_scaled_sets(spark, data_dir)))
 
 
+def logistic_bootstrap_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the unpenalised logistic model's accuracy and kappa on 25 resamples of train."""
+    train = read_scaled_sets(spark, data_dir).train
+    return tune_logistic(train, N_FEATURES, [Penalty()], RESAMPLES).drop("alpha", "lam")
+
+
 def penalized_logistic_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the ridge and lasso coefficients at ten penalties; ``feature_no`` 0 is the intercept."""
     path = fit_logistic_path(read_scaled_samples(spark, data_dir), N_FEATURES, PENALTY_GRID)
@@ -172,6 +190,13 @@ def knn_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return tune_knn(read_scaled_sets(spark, data_dir).train)
 
 
+def knn_tuned_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify the test samples with the number of neighbours, ``k``, that does best in train."""
+    sets = read_scaled_sets(spark, data_dir)
+    k = best_row(tune_knn(sets.train))["k"]
+    return knn_classify(sets.train, sets.test, k).withColumn("k", F.lit(k))
+
+
 def approx_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find about the eleven nearest train samples of each test sample, searching fewer cells."""
     sets = read_scaled_sets(spark, data_dir)
@@ -179,7 +204,7 @@ def approx_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Grow a forest of 500 trees that try five features per split, and classify the test samples."""
+    """Grow 500 trees that try five features per split, and classify the test samples."""
     run = Run.over_tables(spark, "forest_predictions", out_dir, data_dir, "biopsies")
     return write_predictions(run, lambda: classify_by_forest(read_scaled_sets(spark, data_dir)))
 
@@ -192,13 +217,14 @@ def forest_mtry_tuning(
 ) -> DataFrame:
     """Choose how many features a forest tries per split, by bootstrap accuracy within train.
 
-    Writes the ``tuning``, and the test ``predictions`` and ``score`` of the winner grown on all train.
+    Writes the ``tuning``, then grows the winner on all of train and writes its test results.
     """
-    run = Run.over_tables(spark, "forest_mtry_tuning", out_dir, data_dir, "biopsies", settings=search)
-    sets = read_scaled_sets(spark, data_dir)
-    tuning = run.table("tuning", lambda: search.tune(sets.train))
-    mtry = tuning.where("is_best").collect()[0]["mtry"]
-    write_predictions(run, lambda: classify_by_forest(sets, mtry, search.final_trees))
+    job = "forest_mtry_tuning"
+    run = Run.over_tables(spark, job, out_dir, data_dir, "biopsies", settings=search)
+    sets = cache(lambda: read_scaled_sets(spark, data_dir))
+    tuning = run.table("tuning", lambda: search.tune(sets().train))
+    mtry = best_row(tuning)["mtry"]
+    write_predictions(run, lambda: classify_by_forest(sets(), mtry, search.final_trees))
     return tuning
 
 
@@ -211,3 +237,9 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def decision_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one pruned tree on train, and list each node's rule, class counts and share of rows."""
     return DecisionTree.fit(read_scaled_sets(spark, data_dir).train, N_FEATURES).node_table(spark)
+
+
+def decision_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify the test samples with that tree, to see what its simple rules cost in accuracy."""
+    sets = read_scaled_sets(spark, data_dir)
+    return DecisionTree.fit(sets.train, N_FEATURES).transform(sets.test).drop("features")

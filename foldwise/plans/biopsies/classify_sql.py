@@ -25,17 +25,22 @@ NEAREST_CENTROID_ASSIGNMENT = f"""
     FROM test LEFT JOIN centres ON true
     QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY distance, centre) = 1"""
 
-KNN_PREDICTIONS = f"""
+
+def _votes(k: str) -> str:
+    return f"""
     WITH {SAMPLE_TABLES},
     neighbours AS (
         SELECT a.sample_id, a.diagnosis, b.diagnosis AS vote
-        FROM test a LEFT JOIN train b ON true QUALIFY {_NEARNESS} <= 11
+        FROM test a LEFT JOIN train b ON true QUALIFY {_NEARNESS} <= {k}
     )
     SELECT sample_id, diagnosis, count(vote) AS n_neighbors,
         count(*) FILTER (vote = 'M') AS n_malignant,
         CASE WHEN 2 * n_malignant > n_neighbors THEN 'M' ELSE 'B' END AS predicted
     FROM neighbours GROUP BY sample_id, diagnosis"""
 
+
+KNN_PREDICTIONS = _votes("11")
+
 KNN_CROSS_VALIDATION = f"""
     WITH {SAMPLE_TABLES},
     dealt AS MATERIALIZED (SELECT *, {FOLD} AS fold FROM train),
@@ -63,3 +68,7 @@ KNN_CROSS_VALIDATION = f"""
     SELECT *, row_number() OVER (ORDER BY round(accuracy, 9) DESC, k) = 1 AS is_best,
         printf('%.2f %%', round_even(round(accuracy * 1e9) / 1e5, 0) / 100) AS caption
     FROM results"""
+
+KNN_TUNED_PREDICTIONS = f"""
+    WITH best AS MATERIALIZED (SELECT k FROM ({KNN_CROSS_VALIDATION}) WHERE is_best)
+    SELECT *, (FROM best) AS k FROM ({_votes("(FROM best)")})"""

@@ -9,7 +9,8 @@ from foldwise.functions.vectors import euclidean, vector_literal
 from foldwise.models.feature_tree import FeatureDistances
 from foldwise.models.pca import PrincipalComponents
 from foldwise.models.scaling import Scaler, feature_values
-from foldwise.operators.distances import PointIndex, distance_sums
+from foldwise.operators.distance_sums import distance_sums
+from foldwise.operators.neighbors import PointIndex
 from foldwise.operators.profiling import approx_quartiles, boxplot_stats
 from foldwise.operators.quantiles import exact_quantiles
 from foldwise.plans.biopsies.samples import read_samples, read_scaled_samples
@@ -29,7 +30,7 @@ def first_look(biopsies: DataFrame) -> DataFrame:
     n_samples, n_rejected, n_malignant = biopsies.agg(*tallies).collect()[0]
     samples = biopsies.where(used)
     scaler = Scaler.fit(samples)
-    first = scaler.transform(samples, if_constant=None).select(F.col("features")[0].alias("z"))
+    first = scaler.transform(samples, if_constant=None).select(F.get("features", 0).alias("z"))
     z = exact_quantiles(first.dropna(), F.lit(0), "z", [0.5]).get(0)
     row = (
         n_samples,
@@ -68,7 +69,8 @@ def anchor_distances(samples: DataFrame, skip_first_per_class: bool = False) ->
     first_ids = sorted(first_id for _, first_id in firsts)
     anchors = samples.where(F.col("sample_id").isin(first_ids[:1])).select("sample_id", "features")
     anchor_id, anchor = next(iter(anchors.collect()), (None, []))
-    others = samples.where(~F.col("sample_id").isin(first_ids[: None if skip_first_per_class else 1]))
+    skipped = first_ids if skip_first_per_class else first_ids[:1]
+    others = samples.where(~F.col("sample_id").isin(skipped))
     return others.groupBy("diagnosis").agg(
         F.lit(anchor_id).cast("bigint").alias("anchor_id"),
         F.count("*").alias("n_samples"),
@@ -119,8 +121,10 @@ def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quartiles.withColumnRenamed("n_rows", "n_samples")
 
 
-def standardize_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Give every value's z-score, null for a constant feature, and keep the ``scaling`` for reuse."""
+def standardize_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Give every value's z-score, null for a constant feature, and keep the ``scaling``."""
     run = Run.over_tables(spark, "standardize_features", out_dir, data_dir, "biopsies")
     samples = read_samples(spark, data_dir)
     scaler = run.saved("scaling", Scaler, lambda: Scaler.fit(samples))
@@ -139,7 +143,7 @@ def sample_class_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def close_sample_pairs(spark: SparkSession, data_dir: str, radius: float = 1.0) -> DataFrame:
-    """List all pairs of samples within ``radius`` in z-scores, and whether their diagnoses agree."""
+    """List the pairs of samples within ``radius`` in z-scores, and whether diagnoses agree."""
     samples = read_scaled_samples(spark, data_dir)
     index = PointIndex.build(samples.toDF("sample_b", "diagnosis_b", "features"), "sample_b")
     pairs = index.within(samples.toDF("sample_a", "diagnosis_a", "features"), radius)
@@ -169,6 +173,12 @@ def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return PrincipalComponents.fit(samples, N_FEATURES).variance_table(spark)
 
 
+def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much each feature weighs in each of the first ten principal components."""
+    samples = read_scaled_samples(spark, data_dir)
+    return PrincipalComponents.fit(samples, N_FEATURES).loading_table(spark, N_COMPONENTS)
+
+
 def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project every sample on the first ten principal components, keeping its diagnosis."""
     samples = read_scaled_samples(spark, data_dir)

@@ -5,7 +5,10 @@ from foldwise.sources.tables import FEATURE_NAMES
 
 LAB_FEATURE_TABLE = f"""
     SELECT *, {TRAINABLE} AS trainable
-    FROM (SELECT DISTINCT sheet_id, diagnosis, [{", ".join(FEATURE_NAMES)}] AS features FROM lab_sheets)"""
+    FROM (
+        SELECT DISTINCT sheet_id, diagnosis, [{", ".join(FEATURE_NAMES)}] AS features
+        FROM lab_sheets
+    )"""
 
 LAB_SHEETS_TO_LONG = f"""
     SELECT sheet_id, diagnosis, unnest({list(FEATURE_NAMES)}) AS feature_name,

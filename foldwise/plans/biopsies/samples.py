@@ -71,7 +71,7 @@ class SampleSets:
 
 
 def biopsy_class_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the train and test ``sets``, and give each sample its set and its class's share of it."""
+    """Write the train and test ``sets``, and give each sample its set and its class's share."""
     run = Run.over_tables(spark, "biopsy_class_split", out_dir, data_dir, "biopsies")
     sets = run.saved("sets", SampleSets, lambda: SampleSets.split(read_samples(spark, data_dir)))
     # Two sets by two diagnoses are at most four rows.

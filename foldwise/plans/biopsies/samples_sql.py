@@ -26,7 +26,8 @@ SAMPLE_TABLES = f"""
     train AS (SELECT * FROM scaled WHERE NOT is_test),
     test AS (SELECT * FROM scaled WHERE is_test)"""
 
-FOLD = "((row_number() OVER (PARTITION BY diagnosis ORDER BY md5('fold:1:' || sample_id)) - 1) % 10)::INT"
+_FOLD_ORDER = "PARTITION BY diagnosis ORDER BY md5('fold:1:' || sample_id)"
+FOLD = f"((row_number() OVER ({_FOLD_ORDER}) - 1) % 10)::INT"
 
 BIOPSY_CLASS_SPLIT = f"""
     WITH {SAMPLE_TABLES}

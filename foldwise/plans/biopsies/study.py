@@ -1,4 +1,4 @@
-"""Whole runs from raw biopsies to a comparison of classifiers. A restart carries on where one stopped."""
+"""Whole runs from raw biopsies to compared classifiers. A restart carries on where one stopped."""
 
 from __future__ import annotations
 
@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.vectors import is_complete
-from foldwise.models.decision_tree import DecisionTree
+from foldwise.models.trees.decision_tree import DecisionTree
 from foldwise.models.feature_tree import FeatureDistances
-from foldwise.models.forest import ForestOptions, feature_importance, fit_forest
+from foldwise.models.trees.forest import ForestOptions, feature_importance, fit_forest
 from foldwise.models.knn import knn_classify, tune_knn
 from foldwise.models.logistic import (
     LASSO,
@@ -23,7 +23,7 @@ from foldwise.models.logistic import (
 )
 from foldwise.models.pca import PrincipalComponents
 from foldwise.models.scaling import Scaler
-from foldwise.operators.evaluation import accuracy_report
+from foldwise.operators.evaluation import accuracy_report, best_row
 from foldwise.plans.biopsies import classify, explore
 from foldwise.plans.biopsies.classify import ForestSearch
 from foldwise.plans.biopsies.samples import RESAMPLES, SampleSets
@@ -41,7 +41,7 @@ def classifier_leaderboard(
 ) -> DataFrame:
     """Tune six classifiers within train, and compare their resampled and their test accuracy.
 
-    Writes the validated ``data``, each model's tuning and test predictions, and the ``leaderboard``.
+    Writes the validated ``data``, each model's tuning and predictions, and the ``leaderboard``.
     """
     job = "classifier_leaderboard"
     run = Run.over_tables(spark, job, out_dir, data_dir, "biopsies", settings=search)
@@ -116,7 +116,7 @@ def _compare(run: Run, sets: SampleSets, search: ForestSearch) -> DataFrame:
         return tuple(accuracy_report(run.table(f"{model}/predictions", predict)).collect()[0])
 
     def tuned(model: str, setting: str | None, tune: Callable, predict: Callable) -> tuple:
-        best = run.table(f"{model}/tuning", tune).where("is_best").collect()[0]
+        best = best_row(run.table(f"{model}/tuning", tune))
         value = float(best[setting]) if setting else None
         return model, value, best["accuracy"], *tested(model, lambda: predict(best))
 

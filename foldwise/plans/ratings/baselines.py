@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import comparable, power_of_ten_floor
@@ -19,7 +19,8 @@ from foldwise.models.bias import (
     movie_totals,
 )
 from foldwise.models.recommend import recommend_by_bias
-from foldwise.operators.evaluation import compare_rmse, rmse
+from foldwise.operators.evaluation import best_row, compare_rmse, rmse
+from foldwise.operators.joins import lookups
 from foldwise.operators.ranking import top_k
 from foldwise.operators.sampling import assign_folds
 from foldwise.plans.ratings.profile import describe_movies
@@ -31,11 +32,6 @@ from foldwise.sources.tables import read_table
 FOLDS = 5
 
 
-def best_lam(sweep: DataFrame) -> Row:
-    """The marked row of a shrinkage sweep."""
-    return sweep.where("is_best").collect()[0]
-
-
 def predict_baselines(
     pairs: DataFrame, path: BiasPath, movies: DataFrame, lam: float
 ) -> tuple[DataFrame, dict[str, Column]]:
@@ -44,13 +40,14 @@ def predict_baselines(
     path = path.only([0, lam])
     predictions = {
         "mean": path.movies.mean(),
-        "genre": F.col("genre_mean"),
+        "genre": genres.prediction(),
         "movie": path.movies.prediction(0),
         "movie_user": path.prediction(0),
         "shrunk_movie": path.movies.prediction(lam),
         "shrunk_movie_user": path.prediction(lam),
     }
-    return path.attach(genres.attach(pairs)), predictions
+    by_movie = materialize(path.movies.totals.join(genres.by_movie(), "movie_id", "full"))
+    return lookups(pairs, movie_id=by_movie, user_id=path.users.drop("n_ratings")), predictions
 
 
 def compare_baselines(test: DataFrame, path: BiasPath, movies: DataFrame, lam: float) -> DataFrame:
@@ -62,10 +59,12 @@ def compare_baselines(test: DataFrame, path: BiasPath, movies: DataFrame, lam: f
 def tuned_baselines(sets: RatingSets, movies: DataFrame) -> DataFrame:
     """``compare_baselines`` at the shrinkage that suits the movie-and-user model best on test."""
     path = BiasPath.fit(sets.train)
-    return compare_baselines(sets.test, path, movies, best_lam(path.sweep(sets.test))["lam"])
+    return compare_baselines(sets.test, path, movies, best_row(path.sweep(sets.test))["lam"])
 
 
-def worst_misses(test: DataFrame, effects: MovieEffects, movies: DataFrame, n: int = 10) -> DataFrame:
+def worst_misses(
+    test: DataFrame, effects: MovieEffects, movies: DataFrame, n: int = 10
+) -> DataFrame:
     """The ``n`` ratings furthest from their movie's mean, with the signed ``residual``."""
     residual = (F.col("rating") - effects.prediction(0)).alias("residual")
     residuals = effects.attach(test).select("row_id", "movie_id", residual)
@@ -77,8 +76,9 @@ def worst_misses(test: DataFrame, effects: MovieEffects, movies: DataFrame, n: i
 def extreme_movies(effects: MovieEffects, movies: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` best and worst movies by plain effect, with the number of ratings behind each."""
     table = effects.totals.select("movie_id", effects.effect(0).alias("b_i"), "n_ratings")
-    best = top_k(table, n, [comparable("b_i").desc(), "movie_id"]).withColumn("chart", F.lit("best"))
-    worst = top_k(table, n, [comparable("b_i"), "movie_id"]).withColumn("chart", F.lit("worst"))
+    b_i = comparable("b_i")
+    best = top_k(table, n, [b_i.desc(), "movie_id"]).withColumn("chart", F.lit("best"))
+    worst = top_k(table, n, [b_i.asc(), "movie_id"]).withColumn("chart", F.lit("worst"))
     titled = describe_movies(materialize(best.union(worst)), movies, "title")
     return titled.select("chart", "place", "movie_id", "title", "b_i", "n_ratings")
 
@@ -112,12 +112,12 @@ def movie_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each user's plain and shrunk effect, after taking out the movie effects."""
     path = BiasPath.fit(read_usable_ratings(spark, data_dir), [0, DEFAULT_LAM])
-    plain, shrunk = path.user_effect(0), path.user_effect(DEFAULT_LAM)
-    return path.users.select("user_id", "n_ratings", plain.alias("b_plain"), shrunk.alias("b_shrunk"))
+    effects = path.user_effect(0).alias("b_plain"), path.user_effect(DEFAULT_LAM).alias("b_shrunk")
+    return path.users.select("user_id", "n_ratings", *effects)
 
 
 def bias_lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace the movie-and-user model's test error over shrinkages from 0 to 10, and mark the best."""
+    """Trace the movie-and-user model's test error over 41 shrinkages, and mark the best."""
     sets = RatingSets.split(read_usable_ratings(spark, data_dir))
     return BiasPath.fit(sets.train).sweep(sets.test)
 
@@ -126,7 +126,8 @@ def baseline_rmse_leaderboard(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Compare the test errors of the six baselines, and write them as a sorted ``leaderboard``."""
-    run = Run.over_tables(spark, "baseline_rmse_leaderboard", out_dir, data_dir, "ratings", "movies")
+    job = "baseline_rmse_leaderboard"
+    run = Run.over_tables(spark, job, out_dir, data_dir, "ratings", "movies")
 
     def leaderboard() -> DataFrame:
         sets = RatingSets.split(read_usable_ratings(spark, data_dir))
@@ -147,7 +148,8 @@ def baseline_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def largest_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten test ratings that the plain movie model gets most wrong."""
     sets = RatingSets.split(read_usable_ratings(spark, data_dir))
-    return worst_misses(sets.test, MovieEffects.fit(sets.train), read_table(spark, data_dir, "movies"))
+    movies = read_table(spark, data_dir, "movies")
+    return worst_misses(sets.test, MovieEffects.fit(sets.train), movies)
 
 
 def best_and_worst_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +159,7 @@ def best_and_worst_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rmse_by_movie_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where shrinkage helps: test errors by the order of magnitude of a movie's train count."""
+    """Show where shrinkage helps: test errors by the magnitude of a movie's count in train."""
     sets = RatingSets.split(read_usable_ratings(spark, data_dir))
     effects = MovieEffects.fit(sets.train)
     support = power_of_ten_floor(F.col("n_ratings")).alias("support")
@@ -198,7 +200,7 @@ def final_bias_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     run = Run.over_tables(spark, "final_bias_model", out_dir, data_dir, "ratings")
     sets = cache(lambda: RatingSets.split(read_usable_ratings(spark, data_dir)))
-    best = best_lam(run.table("sweep", lambda: BiasPath.fit(sets().train).sweep(sets().test)))
+    best = best_row(run.table("sweep", lambda: BiasPath.fit(sets().train).sweep(sets().test)))
     model = run.saved("model", BiasModel, lambda: BiasModel.fit(sets().development, best["lam"]))
     tuning = F.lit(best["lam"]).alias("lam"), F.lit(best["rmse"]).cast("double").alias("test_rmse")
 

@@ -5,7 +5,7 @@ from foldwise.plans.ratings.splits_sql import USED_RATINGS
 
 def _number(position: int, pattern: str, kind: str) -> str:
     field = f"fields[{position}]"
-    return f"CASE WHEN regexp_full_match({field}, '{pattern}') THEN try_cast(trim({field}) AS {kind}) END"
+    return f"if(regexp_full_match({field}, '{pattern}'), try_cast(trim({field}) AS {kind}), NULL)"
 
 
 def _integer(position: int) -> str:

@@ -2,7 +2,7 @@
 
 A stratified tenth is the final holdout and the rest is development. A stratified fifth of
 development is the test set and the rest is train. A model cannot score a row whose user or movie it
-never saw, so such rows of the first draw return to development, and those of the second are dropped.
+never saw, so such rows return to development in the first draw, and are dropped in the second.
 """
 
 from __future__ import annotations
@@ -88,15 +88,17 @@ def ratings_holdout_split(
         undrawn = draw.undrawn.withColumn("returned", F.lit(False))
         return Draw(undrawn, draw.drawn.withColumn("returned", F.col("cold"))).return_cold_rows()
 
-    development = run.table("development", lambda: sets()[0]).withColumn("split", F.lit("development"))
-    holdout = run.table("holdout", lambda: sets()[1]).withColumn("split", F.lit("holdout"))
+    development, holdout = (
+        run.table(name, lambda side=side: sets()[side]).withColumn("split", F.lit(name))
+        for side, name in enumerate(("development", "holdout"))
+    )
     return development.unionByName(holdout).select("row_id", "stratum", "returned", "split")
 
 
 def ratings_train_test_split(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the holdout, train, test and dropped ``sets``, and say where each usable rating went."""
+    """Write the holdout, train, test and dropped ``sets``, and say where each rating went."""
     run = Run.over_tables(spark, "ratings_train_test_split", out_dir, data_dir, "ratings")
     ratings = usable_ratings(read_table(spark, data_dir, "ratings"))
     sets = run.saved("sets", RatingSets, lambda: RatingSets.split(ratings))

@@ -9,9 +9,9 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -61,10 +61,13 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def store(frame: DataFrame) -> DataFrame:
-    """Like ``materialize``, for a long table that is read often: as Parquet, beside the checkpoints.
+    """Like ``materialize``, for a long table that is read often: as Parquet, among checkpoints.
 
     That takes longer to set up, but is several times smaller, and readers skip unused columns.
+    Vectors gain nothing from it, so a table with arrays is simply checkpointed.
     """
+    if any(isinstance(field.dataType, ArrayType) for field in frame.schema):
+        return materialize(frame)
     spark = frame.sparkSession
     shared_folder(spark)
     path = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
@@ -111,6 +114,14 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
     return frame.repartition(cores, key) if frame.rdd.getNumPartitions() < cores else frame
 
 
+def collect_few(frame: DataFrame, what: str, limit: int = 10_000) -> list[Row]:
+    """Collect a table with one row per class or column, and refuse one that is far longer."""
+    rows = frame.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"more than {limit} {what}")
+    return rows
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of parameters or summary figures, held in the query plan itself."""
     struct = StructType.fromDDL(schema)

@@ -1,6 +1,6 @@
 """Streaming jobs.
 
 Each job works off the files that have arrived in its input table and returns the up-to-date result.
-Run it again with the same ``out_dir`` to take in newer files; nothing is lost or counted twice, even
-if the last run was cut short. Modules named ``<name>_sql`` state the final results in DuckDB SQL.
+Run it again with the same ``out_dir`` to take in newer files; nothing is lost or counted twice,
+even if the last run was cut short. Modules named ``<name>_sql`` state the results in DuckDB SQL.
 """

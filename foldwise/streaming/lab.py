@@ -20,7 +20,7 @@ from foldwise.streaming.runner import append_to_table, apply_batches, first_deli
 def stream_lab_feature_statistics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep each measurement's mean and deviation, the inputs of scaling, current in ``statistics``."""
+    """Keep each measurement's mean and deviation, the inputs of scaling, in ``statistics``."""
     run = Run.open(spark, "stream_lab_feature_statistics", out_dir)
     schema = "feature_name string, n_values bigint, n_missing bigint, mean double, sd double"
     table = KeyedTable(spark, run.path("statistics"), schema, ["feature_name"])
@@ -54,6 +54,7 @@ def stream_lab_classification(
     samples = read_samples(spark, data_dir)
     scaler = run.saved("scaling", Scaler, lambda: Scaler.fit(samples))
     centres = run.saved("centres", Centres, lambda: Centres.of_classes(scaler.transform(samples)))
-    pending = first_deliveries(pending_sheets(stream_table(spark, data_dir, "lab_sheets")), "sheet_id")
-    classified = centres.transform(scaler.transform(pending))
-    return append_to_table(classified.select("sheet_id", "predicted", "distance"), run, "classified")
+    pending = pending_sheets(stream_table(spark, data_dir, "lab_sheets"))
+    classified = centres.transform(scaler.transform(first_deliveries(pending, "sheet_id")))
+    results = classified.select("sheet_id", "predicted", "distance")
+    return append_to_table(results, run, "classified")

@@ -25,14 +25,18 @@ def _dated_events(feed: DataFrame, *columns: str) -> DataFrame:
     return first_deliveries(dated, "event_id")
 
 
-def stream_rating_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_rating_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Parse arriving rating lines and append them exactly once to the typed table ``ratings``."""
     run = Run.open(spark, "stream_rating_ingest", out_dir)
     typed = parse_records(stream_table(spark, data_dir, "rating_lines"), RATING_FIELDS)
     return append_to_table(typed, run, "ratings")
 
 
-def stream_movie_effects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_movie_effects(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep every movie's rating count, mean and shrunk effect up to date from the feed.
 
     The table ``movie_totals`` changes only for movies with new events. Effects are derived when it
@@ -47,10 +51,13 @@ def stream_movie_effects(spark: SparkSession, data_dir: str, out_dir: str | None
 
     effects = MovieEffects.from_totals(table.read())
     mean = (F.col("rating_sum") / F.col("n_ratings")).alias("mean_rating")
-    return effects.totals.select("movie_id", "n_ratings", mean, effects.effect(DEFAULT_LAM).alias("b_i"))
+    b_i = effects.effect(DEFAULT_LAM).alias("b_i")
+    return effects.totals.select("movie_id", "n_ratings", mean, b_i)
 
 
-def stream_genre_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_genre_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Count the feed's events per UTC day and main genre; late events correct ``daily_counts``."""
     run = Run.open(spark, "stream_genre_counts", out_dir)
     schema = "rated_on date, genre string, n_ratings bigint"
@@ -62,7 +69,8 @@ def stream_genre_counts(spark: SparkSession, data_dir: str, out_dir: str | None
         tagged = lookup(events, movies, "movie_id", "inner").withColumn("genre", F.explode("tags"))
         table.add(tagged.groupBy(*table.keys).agg(F.count("*").alias("n_ratings")), number)
 
-    apply_batches(_dated_events(stream_table(spark, data_dir, "rating_feed"), "movie_id"), run, count)
+    feed = stream_table(spark, data_dir, "rating_feed")
+    apply_batches(_dated_events(feed, "movie_id"), run, count)
     return table.read()
 
 
@@ -73,7 +81,8 @@ def stream_daily_rmse(spark: SparkSession, data_dir: str, out_dir: str | None =
     movies that it does not know are counted as cold. Late events correct ``daily_errors``.
     """
     run = Run.open(spark, "stream_daily_rmse", out_dir)
-    model = run.saved("model", BiasModel, lambda: BiasModel.fit(read_usable_ratings(spark, data_dir)))
+    stored = read_usable_ratings(spark, data_dir)
+    model = run.saved("model", BiasModel, lambda: BiasModel.fit(stored))
     schema = "rated_on date, n_cold bigint, n_scored bigint, squared_error double"
     table = KeyedTable(spark, run.path("daily_errors"), schema, ["rated_on"])
     error = F.col("rating") - F.col("prediction")

@@ -22,9 +22,9 @@ _STATE_ON_DISK = {
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """The first row of each ``key``.
 
-    There is no watermark, because a copy may arrive arbitrarily late, so the state keeps one key per
-    event. Copies are thinned out before the shuffle, so that a flood of one event cannot swamp the
-    task that owns its key.
+    There is no watermark, because a copy may arrive arbitrarily late, so the state keeps one key
+    per event. Copies are thinned out before the shuffle, so that a flood of one event cannot swamp
+    the task that owns its key.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,4 @@
-"""Small input tables. Every rating, title, measurement and broken line here is made up for the tests."""
+"""Small input tables. Every rating, title, measurement and broken line is made up for the tests."""
 
 import math
 import uuid
@@ -34,7 +34,7 @@ BROKEN_RATING_LINES = [
     "1::11::4::5::web",
     "1:::11::4::5",
     "1,11,4,5",
-    ' 2 :: +11 :: 04.50 :: -5 ',
+    " 2 :: +11 :: 04.50 :: -5 ",
     '2::"11"::4::5',
     "2::11::4.::5",
     "2::11::.5::5",
@@ -110,14 +110,14 @@ def samples(n=240, seed=0, n_features=N_FEATURES):
     features = rng.normal(size=(n, 4)) @ rng.normal(size=(4, n_features))
     features += 0.4 * rng.normal(size=features.shape)
     features[:, :3] = rng.normal(size=(n, 3)) + 1.8 * malignant[:, None]
-    return [(5 * i - 20, "BM"[int(m)], x.tolist()) for i, (m, x) in enumerate(zip(malignant, features))]
+    return [(5 * i - 20, "BM"[int(malignant[i])], x.tolist()) for i, x in enumerate(features)]
 
 
 def _odd_ratings():
     rows = ratings()
     loners = [(500 + i, HOT_MOVIE, 4.0, 5) for i in range(40)]
     loners += [(HOT_USER, 500 + i, 1.0 + i % 5, 5) for i in range(40)]
-    broken = [(None, 12, 3.0, 1), (100, None, 3.0, 2), (None, None, None, None), (100, 12, 3.75, None)]
+    broken = [(None, 12, 3.0, 1), (100, None, 3.0, 2), (None,) * 4, (100, 12, 3.75, None)]
     broken += [(100, 12, bad, 0) for bad in (None, math.nan, math.inf, -math.inf, 0.0, -1.0, 45.0)]
     every_movie = {row[2] for row in rows} | set(range(500, 540))
     thorough = [(900, movie, 3.0, 6) for movie in sorted(every_movie)]
@@ -132,7 +132,8 @@ def _odd_movies():
     genres += ["Romance|Thriller", "Thriller|Romance", "(untagged)"]
     titles = [None, "Same (2001)", "Same (2001)", ' "Padded": \\ ', "夜の列車"]
     ids = [HOT_MOVIE + 1, BIG_ID, HOT_MOVIE, *range(13, 80), *range(500, 520)]
-    return [(m, titles[i % 5], genres[i % 10]) for i, m in enumerate(ids)] + [(999, "Unrated", "Western")]
+    rated = [(m, titles[i % 5], genres[i % 10]) for i, m in enumerate(ids)]
+    return [*rated, (999, "Unrated", "Western")]
 
 
 def _odd_feed(stored):
@@ -171,7 +172,8 @@ def odd_tables():
     lines = [f"{u}::{m}::{r:g}::{ts}" for _, u, m, r, ts in ratings(600, seed=3)]
     lines += BROKEN_RATING_LINES + ["7::11::3::28"] * 300
     movie_lines = [f"{m}::Film {m}::Drama" for m in range(11, 70)] + BROKEN_MOVIE_LINES
-    pairs = [row[1:3] for row in stored[::20]] + [(None, 12), (100, None), (8000, 999), (100, 8000)] * 2
+    pairs = [row[1:3] for row in stored[::20]]
+    pairs += [(None, 12), (100, None), (8000, 999), (100, 8000)] * 2
     return {
         "ratings": stored,
         "movies": _odd_movies(),

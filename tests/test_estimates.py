@@ -32,7 +32,8 @@ def test_distinct_counts_are_within_five_percent(spark, request, tables):
 @on_all_tables
 def test_quartiles_are_within_a_thousandth_of_their_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    sql = f"WITH {SAMPLE_TABLES} SELECT feature_no, diagnosis, list(x ORDER BY x) FROM cells GROUP BY ALL"
+    sql = f"""WITH {SAMPLE_TABLES}
+        SELECT feature_no, diagnosis, list(x ORDER BY x) FROM cells GROUP BY ALL"""
     groups = {(number, diagnosis): values for number, diagnosis, values in rows_of(data_dir, sql)}
     found = approx_feature_quartiles(spark, data_dir).collect()
     assert len(found) == len(groups)
@@ -40,5 +41,6 @@ def test_quartiles_are_within_a_thousandth_of_their_rank(spark, request, tables)
         values = groups[number, diagnosis]
         assert (n, lowest, highest) == (len(values), values[0], values[-1])
         for p, estimate in zip((0.25, 0.5, 0.75), quartiles):
-            first, last = max(math.floor((p - 0.001) * n), 1), min(math.ceil((p + 0.001) * n) + 1, n)
+            first = max(math.floor((p - 0.001) * n), 1)
+            last = min(math.ceil((p + 0.001) * n) + 1, n)
             assert values[first - 1] <= estimate <= values[last - 1]

@@ -57,7 +57,8 @@ def test_the_feature_tree_equals_plain_complete_linkage(spark, data_dir):
     clusters, merges = {i: [i] for i in range(30)}, []
     while len(clusters) > 1:
         pairs = combinations(sorted(clusters), 2)
-        height, a, b = min((apart[np.ix_(clusters[a], clusters[b])].max().round(10), a, b) for a, b in pairs)
+        links = ((apart[np.ix_(clusters[a], clusters[b])].max().round(10), a, b) for a, b in pairs)
+        height, a, b = min(links)
         clusters[a] = clusters[a] + clusters.pop(b)
         merges.append((len(merges) + 1, a + 1, b + 1, height, len(clusters[a])))
         if len(clusters) == 5:
@@ -81,6 +82,13 @@ def test_components_equal_a_singular_value_decomposition(spark, data_dir):
     assert_same_rows(explore.pca_scores(spark, data_dir).collect(), expected)
 
 
+def test_loadings_turn_features_into_scores(spark, data_dir):
+    z = ScaledSamples(data_dir).z
+    found = sorted(explore.pca_loadings(spark, data_dir).collect())
+    loadings = np.reshape([row["loading"] for row in found], (10, 30))
+    assert z @ loadings.T == pytest.approx(components(z)[1][:, :10], abs=1e-9)
+
+
 def test_component_boxplots_equal_numpy(spark, data_dir):
     samples = ScaledSamples(data_dir)
     expected = []
@@ -102,14 +110,16 @@ def test_a_point_midway_between_centres_takes_the_first(spark):
 
 def test_kmeans_clusters_are_settled_and_tight(spark, data_dir, tmp_path):
     samples = ScaledSamples(data_dir)
-    ids, cluster, distance = map(np.array, zip(*sorted(classify.kmeans_clusters(spark, data_dir, tmp_path).collect())))
+    found = sorted(classify.kmeans_clusters(spark, data_dir, tmp_path).collect())
+    ids, cluster, distance = map(np.array, zip(*found))
     assert ids.tolist() == samples.ids.tolist() and cluster[0] == 1
     means = np.array([samples.z[cluster == number].mean(axis=0) for number in (1, 2)])
     apart = np.linalg.norm(samples.z[:, None] - means, axis=2)
     assert distance == pytest.approx(apart[np.arange(len(ids)), cluster - 1])
     assert np.mean(apart.argmin(axis=1) + 1 == cluster) >= 0.995
     by_diagnosis = [samples.z[samples.malignant == side] for side in (False, True)]
-    assert np.square(distance).sum() <= sum(len(part) * part.var(axis=0).sum() for part in by_diagnosis)
+    cost_by_diagnosis = sum(len(part) * part.var(axis=0).sum() for part in by_diagnosis)
+    assert np.square(distance).sum() <= cost_by_diagnosis
     kept = Centres.load(spark, str(tmp_path / "centres")).centres
     assert np.array([centre.vector for centre in kept]) == pytest.approx(means)
 

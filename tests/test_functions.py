@@ -64,7 +64,8 @@ def test_power_of_ten_floor(spark):
 
 def test_instants_are_cut_down_in_utc(spark):
     instants = [made_up.instant(seconds) for seconds in (-0.5, 86_399.999999, 86_400, None)]
-    assert evaluate(spark, numeric.epoch_seconds, "timestamp", instants) == [-1, 86_399, 86_400, None]
+    seconds = [-1, 86_399, 86_400, None]
+    assert evaluate(spark, numeric.epoch_seconds, "timestamp", instants) == seconds
     days = [date(1969, 12, 31), date(1970, 1, 1), date(1970, 1, 2), None]
     assert evaluate(spark, numeric.utc_date, "timestamp", instants) == days
 
@@ -78,7 +79,8 @@ def test_complete_vectors(spark):
 
 def test_vector_arithmetic(spark):
     other = vectors.vector_literal([1, 2])
-    check(spark, lambda x: vectors.euclidean(x, other), "array<double>", [([4, 6], 5), (None, None)])
+    distances = [([4, 6], 5), (None, None)]
+    check(spark, lambda x: vectors.euclidean(x, other), "array<double>", distances)
     check(spark, lambda x: vectors.dot(x, other), "array<double>", [([4, 6], 16), (None, None)])
     check(spark, vectors.array_argmin, "array<double>", [([3, 1, 1], 2), ([], None)])
 

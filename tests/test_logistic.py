@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from foldwise.models.logistic import LogisticModel, Penalty, ScaledLogisticModel, tune_logistic
-from foldwise.operators.evaluation import resample_summary
+from foldwise.operators.evaluation import accuracy_report, resample_summary
 from foldwise.operators.sampling import bootstrap_weights
 from foldwise.plans.biopsies import classify, lab
 from foldwise.plans.biopsies.lab_sql import LAB_FEATURE_TABLE
@@ -26,7 +26,8 @@ def assert_optimal(z, malignant, coefficients, alpha, lam):
     """No coefficient can move in a direction that lowers the penalised loss."""
     excess, w = chance(z, coefficients) - malignant, coefficients[1:]
     slope = z.T @ excess / len(z) + lam * (1 - alpha) * w
-    pull = np.where(w == 0, np.maximum(np.abs(slope) - lam * alpha, 0), slope + lam * alpha * np.sign(w))
+    at_zero = np.maximum(np.abs(slope) - lam * alpha, 0)
+    pull = np.where(w == 0, at_zero, slope + lam * alpha * np.sign(w))
     assert abs(excess.mean()) < 1e-5 and np.abs(pull).max() < 1e-5
 
 
@@ -43,7 +44,8 @@ def test_every_model_on_the_path_is_optimal(spark, request, tables):
 def test_unpenalised_probabilities_equal_mllib(spark, medium_dir):
     sets = read_scaled_sets(spark, medium_dir)
     columns = {"features": array_to_vector("features"), "label": is_malignant().cast("double")}
-    model = LogisticRegression(maxIter=500, tol=1e-12).fit(sets.train.withColumns(columns).coalesce(1))
+    train = sets.train.withColumns(columns).coalesce(1)
+    model = LogisticRegression(maxIter=500, tol=1e-12).fit(train)
     p = vector_to_array("probability")[1]
     expected = model.transform(sets.test.withColumns(columns)).select("sample_id", "diagnosis", p)
     found = classify.logistic_predictions(spark, medium_dir).collect()
@@ -62,28 +64,39 @@ def test_separable_classes_are_separated(spark, labels):
 
 def test_tuning_equals_one_fit_per_resample(spark):
     samples = small_table(spark, made_up.samples(200, n_features=5), SCHEMAS["biopsies"])
-    penalties, weighted = [Penalty(0.0, 0.5), Penalty(1.0, 0.02)], bootstrap_weights(samples, 2, "sample_id")
+    penalties = [Penalty(0.0, 0.5), Penalty(1.0, 0.02)]
+    weighted = bootstrap_weights(samples, 2, "sample_id")
     scored = []
     for penalty in penalties:
         for resample in range(2):
             weight = F.col("weights")[resample]
             repeated = weighted.withColumn("copy", F.explode(F.array_repeat(F.lit(0), weight)))
-            left_out = LogisticModel.fit(repeated, 5, penalty).transform(weighted.where(weight == 0))
-            scored += [(*penalty, resample, row["diagnosis"], row["predicted"]) for row in left_out.collect()]
+            model = LogisticModel.fit(repeated, 5, penalty)
+            left_out = model.transform(weighted.where(weight == 0)).select("diagnosis", "predicted")
+            scored += [(*penalty, resample, *row) for row in left_out.collect()]
     schema = "alpha double, lam double, resample int, diagnosis string, predicted string"
     expected = resample_summary(small_table(spark, scored, schema), ["alpha", "lam"], "resample")
-    assert_same_rows(tune_logistic(samples, 5, penalties, resamples=2).collect(), expected.collect())
+    found = tune_logistic(samples, 5, penalties, resamples=2)
+    assert_same_rows(found.collect(), expected.collect())
 
 
 def test_tuned_penalties_are_accurate(spark, medium_dir):
     results = classify.penalized_logistic_tuning(spark, medium_dir).collect()
     assert len(results) == 20 and min(row["accuracy"] for row in results) >= 0.85
     for alpha in (0, 1):
-        own = sorted((row for row in results if row["alpha"] == alpha), key=lambda row: -row["accuracy"])
+        own = [row for row in results if row["alpha"] == alpha]
+        own.sort(key=lambda row: -row["accuracy"])
         assert [row["is_best"] for row in own] == [True] + [False] * 9
         assert own[0]["accuracy"] >= 0.9
 
 
+def test_the_bootstrap_estimate_is_near_the_held_out_accuracy(spark, medium_dir):
+    (estimate,) = classify.logistic_bootstrap_accuracy(spark, medium_dir).collect()
+    (held_out,) = accuracy_report(classify.logistic_predictions(spark, medium_dir)).collect()
+    assert estimate["accuracy"] == pytest.approx(held_out["accuracy"], abs=0.03)
+    assert 0.8 < estimate["kappa"] < estimate["accuracy"] and estimate["accuracy_sd"] > 0
+
+
 def test_pending_sheets_are_scored_by_the_saved_ridge_model(spark, odd_dir, tmp_path):
     found = lab.lab_sheet_scoring(spark, odd_dir, tmp_path).collect()
     labelled = " UNION ALL ".join(
@@ -95,7 +108,8 @@ def test_pending_sheets_are_scored_by_the_saved_ridge_model(spark, odd_dir, tmp_
     coefficients = np.array(ScaledLogisticModel.load(spark, tmp_path / "model").model.coefficients)
     assert_optimal((x - mean) / sd, malignant, coefficients, alpha=0, lam=0.012)
     expected = []
-    pending = f"SELECT sheet_id, {COMPLETE}, features FROM ({LAB_FEATURE_TABLE}) WHERE diagnosis IS NULL"
+    pending = f"""SELECT sheet_id, {COMPLETE}, features FROM ({LAB_FEATURE_TABLE})
+        WHERE diagnosis IS NULL"""
     for key, complete, features in rows_of(odd_dir, pending):
         p = float(chance((np.array(features) - mean) / sd, coefficients)) if complete else None
         expected.append((key, complete, p, "BM"[p > 0.5] if complete else None))

@@ -3,7 +3,6 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from foldwise.operators.sampling import Draw, assign_folds, split_by_class, split_by_quantile
 from foldwise.plans.biopsies.samples import bootstrap_resamples
@@ -21,7 +20,7 @@ def lowest_tickets(keys_by_stratum, one_in):
 
 @pytest.mark.parametrize("partitions", [1, 13])
 def test_a_class_split_takes_the_lowest_tickets(spark, partitions):
-    rows = [(key, "rare" if key < 30 else "lone" if key == 30 else "common") for key in range(20_000)]
+    rows = list(enumerate(["rare"] * 30 + ["lone"] + ["common"] * 19_969))
     table = small_table(spark, rows, "id bigint, label string").repartition(partitions)
     strata = defaultdict(list)
     for key, label in rows:
@@ -44,7 +43,8 @@ def test_a_continuous_target_is_split_at_its_exact_quartiles(spark):
 def test_the_quota_is_exact_when_a_third_of_the_keys_are_equal(spark, first_digit):
     hot = next(f"hot{i}" for i in range(999) if ticket("s", f"hot{i}").startswith(first_digit))
     keys = [hot if number % 3 == 0 else f"line{number}" for number in range(30_000)]
-    table = small_table(spark, enumerate(keys), "id bigint, text string").withColumn("all", F.lit(1))
+    rows = [(number, key, 1) for number, key in enumerate(keys)]
+    table = small_table(spark, rows, "id bigint, text string, all int")
     drawn = split_by_class(table, "all", 0.2, "s", ["text", "id"]).where("drawn").collect()
     expected = sorted(keys, key=lambda key: ticket("s", key))[:6000]
     assert Counter(row["text"] for row in drawn) == Counter(expected)

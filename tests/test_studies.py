@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from foldwise.models.bias import BiasModel
-from foldwise.models.factorization import FactorSetting, setting_grid
+from foldwise.models.factors.settings import FactorSetting, setting_grid
 from foldwise.plans.biopsies import study as biopsy_study
 from foldwise.plans.biopsies.classify import ForestSearch
 from foldwise.plans.ratings import baselines_sql, factors, ingest, study
@@ -62,7 +62,8 @@ def test_ingesting_again_leaves_one_copy(spark, raw_files, tmp_path):
 def test_every_line_is_kept_or_quarantined(spark, odd_dir, tmp_path):
     faulty = ingest.rating_lines_validation(spark, odd_dir, tmp_path)
     assert faulty.select("reason").distinct().count() == 8
-    both = spark.read.parquet(str(tmp_path / "ratings")).select("line_no").union(faulty.select("line_no"))
+    sound = spark.read.parquet(str(tmp_path / "ratings"))
+    both = sound.select("line_no").union(faulty.select("line_no"))
     assert_same_rows(both.collect(), rows_of(odd_dir, "SELECT line_no FROM rating_lines"))
 
 
@@ -86,7 +87,8 @@ def test_the_rating_study_resumes_and_writes_every_report(spark, raw_files, tmp_
     summary = resume_after_stop(monkeypatch, factors, "learning_curves", job, out)
     assert sorted(row["scored_on"] for row in summary) == ["holdout"] * 2 + ["test"] * 9
     assert all(row["n_scored"] > 0 and math.isfinite(row["rmse"]) for row in summary)
-    reports = ["data/quarantine", "profile/column_summary", "comparison/tuning_l1_l2", "final_bias/model/users"]
+    reports = ["data/quarantine", "profile/column_summary", "comparison/tuning_l1_l2"]
+    reports += ["final_bias/model/users", "final_factors/score"]
     assert all((out / name / "_SUCCESS").exists() for name in reports)
     files = written_files(out)
     assert_same_rows(job().collect(), summary)
@@ -114,25 +116,29 @@ def test_the_final_factorisation_never_sees_the_holdout(spark, medium_dir, tmp_p
         SELECT row_id, rating, mean FROM holdout JOIN means USING (movie_id)""",
     )
     assert_same_rows([row[:2] for row in found], [row[:2] for row in holdout])
-    ours, by_means = (root_mean_square([row[1] - row[2] for row in rows]) for rows in (found, holdout))
+    ours, by_means = (root_mean_square([r[1] - r[2] for r in rows]) for rows in (found, holdout))
     assert ours < 0.85 * by_means
-    winner = FactorSetting.from_row(spark.read.parquet(str(tmp_path / "tuning")).orderBy("mean_rmse").first())
+    tuning = spark.read.parquet(str(tmp_path / "tuning"))
+    winner = FactorSetting.from_row(tuning.orderBy("mean_rmse").first())
     assert {row[3:] for row in found} == {(winner.dim, winner.l2_user, winner.l2_movie)}
     vectors = spark.read.parquet(str(tmp_path / "model/vectors"))
-    ((n_development,),) = rows_of(medium_dir, f"WITH {RATING_SETS} SELECT count(*) FROM development")
+    n_development = len(rows_of(medium_dir, f"WITH {RATING_SETS} FROM development"))
     assert vectors.groupBy().sum("n_ratings").first()[0] == 2 * n_development
 
 
-def test_the_biopsy_study_resumes_and_its_classifiers_work(spark, medium_dir, tmp_path, monkeypatch):
+def test_the_biopsy_study_resumes_and_classifies_well(spark, medium_dir, tmp_path, monkeypatch):
     def job():
         return biopsy_study.biopsy_study_end_to_end(spark, medium_dir, tmp_path)
 
-    found = {row["model"]: row for row in resume_after_stop(monkeypatch, ForestSearch, "tune", job, tmp_path)}
+    leaderboard = resume_after_stop(monkeypatch, ForestSearch, "tune", job, tmp_path)
+    found = {row["model"]: row for row in leaderboard}
     assert set(found) == {"kmeans", "logistic", "ridge", "lasso", "knn", "forest"}
     kmeans = found.pop("kmeans")
     assert kmeans[1:3] == (None, None) and kmeans["test_accuracy"] >= 0.8
     for model, row in found.items():
         assert min(row["resampled_accuracy"], row["test_accuracy"]) >= 0.88
-        assert (row["setting"] is None) == (model == "logistic") and row["n_test"] == kmeans["n_test"]
-    reports = ["data/rejected_counts", "exploration/pca_boxplots", "knn/tuning", "forest/importance", "tree/nodes"]
+        assert (row["setting"] is None) == (model == "logistic")
+        assert row["n_test"] == kmeans["n_test"]
+    reports = ["data/rejected_counts", "exploration/pca_boxplots", "knn/tuning"]
+    reports += ["forest/importance", "tree/nodes"]
     assert all((tmp_path / name / "_SUCCESS").exists() for name in reports)

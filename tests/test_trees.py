@@ -1,8 +1,8 @@
 import numpy as np
 import pytest
 
-from foldwise.models.decision_tree import DecisionTree
-from foldwise.models.forest import ForestOptions, feature_importance, fit_forest
+from foldwise.models.trees.decision_tree import DecisionTree
+from foldwise.models.trees.forest import ForestOptions, feature_importance, fit_forest
 from foldwise.plans.biopsies import classify
 from foldwise.session import small_table
 from foldwise.sources.tables import SCHEMAS
@@ -22,9 +22,8 @@ def impurity(malignant):
 
 
 def test_every_split_has_the_least_impurity_of_all(spark):
-    x, malignant = np.array([row[2] for row in ROWS[:60]]), np.array([row[1] == "M" for row in ROWS[:60]])
-    x = x.round(1)
-    rows = [(i, "BM"[int(m)], features.tolist()) for i, (m, features) in enumerate(zip(malignant, x))]
+    rows = [(key, label, np.round(features, 1).tolist()) for key, label, features in ROWS[:60]]
+    x, malignant = np.array([row[2] for row in rows]), np.array([row[1] == "M" for row in rows])
     samples = small_table(spark, rows, SCHEMAS["biopsies"])
     tree = DecisionTree.fit(samples, 8, min_split=2, min_leaf=1, complexity=0)
 
@@ -70,6 +69,12 @@ def test_the_pruned_tree_keeps_its_limits(spark, request, tables, least_accuracy
     assert not nodes and 1 - errors / len(z) >= least_accuracy
 
 
+def test_the_pruned_tree_classifies_held_out_samples(spark, medium_dir):
+    found = classify.decision_tree_predictions(spark, medium_dir).collect()
+    assert len(found) == ScaledSamples(medium_dir).is_test.sum()
+    assert np.mean([row["predicted"] == row["diagnosis"] for row in found]) >= 0.88
+
+
 def test_a_forest_is_the_same_however_its_work_is_cut_up(no_broadcast, sets):
     train, test = sets
     in_tasks = fit_forest(train, 8, 3, ForestOptions(n_trees=6))
@@ -107,7 +112,8 @@ def test_equal_samples_get_equal_support(spark, odd_dir):
 
 def test_the_most_important_feature_separates_the_diagnoses(spark, medium_dir):
     samples = ScaledSamples(medium_dir)
-    gaps = np.abs(samples.z[samples.malignant].mean(axis=0) - samples.z[~samples.malignant].mean(axis=0))
+    benign, malignant = (samples.z[samples.malignant == side] for side in (False, True))
+    gaps = np.abs(malignant.mean(axis=0) - benign.mean(axis=0))
     found = classify.forest_feature_importance(spark, medium_dir).collect()
     assert sorted(row["place"] for row in found) == list(range(1, 31))
     top = max(found, key=lambda row: row["gini_importance"])
