@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -19,9 +20,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -54,9 +59,16 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, where it outlives any executor."""
+def materialize(frame: DataFrame, drop_shuffle_files: bool = False) -> DataFrame:
+    """Compute ``frame`` once into the shared folder, where it outlives any executor.
+
+    Spark keeps the shuffle files behind it until some later garbage collection. A loop that would
+    fill the disks by then can have them dropped at once.
+    """
     shared_folder(frame.sparkSession)
+    if drop_shuffle_files:
+        with session_settings(frame.sparkSession, _DROP_SHUFFLE_FILES):
+            frame = frame.select("*")
     return frame.checkpoint()
 
 
@@ -89,18 +101,19 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the earlier values back."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    """Apply SQL settings while a query is being defined, then put the earlier values back."""
+    with _SETTINGS_LOCK:
+        earlier = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -6,15 +6,17 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from foldwise.session import cached, session_settings
 from foldwise.sources.outputs import Run
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# State grows with the stream, so it is kept off the heap.
 _STATE_ON_DISK = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -57,11 +59,6 @@ def apply_batches(stream: DataFrame, run: Run, apply: Callable[[DataFrame, int],
 
 def _catch_up(writer: DataStreamWriter, run: Run) -> None:
     writer = writer.option("checkpointLocation", run.path("progress")).trigger(availableNow=True)
-    with session_settings(run.spark, _state_settings(run.spark)):
-        writer.start().awaitTermination()
-
-
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """State grows with the stream, so it is moved off the heap unless another store was chosen."""
-    on_heap = spark.conf.get(_STATE_STORE).endswith("HDFSBackedStateStoreProvider")
-    return _STATE_ON_DISK if on_heap else {}
+    with session_settings(run.spark, _STATE_ON_DISK):
+        query = writer.start()
+    query.awaitTermination()

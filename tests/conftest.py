@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,7 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         # Results must not depend on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -27,6 +29,22 @@ def no_broadcast(spark):
         yield
 
 
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Call a function on each ``name`` that the module's selected tests have; return the futures.
+
+    A job on a small table mostly waits for Spark, so several at once finish much sooner.
+    """
+    own = (item for item in request.session.items if item.module is request.module)
+    names = sorted({item.callspec.params["name"] for item in own})
+
+    def call(function):
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(function, name) for name in names}
+
+    return call
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

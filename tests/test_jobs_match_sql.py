@@ -9,33 +9,30 @@ from foldwise.jobs import all_jobs
 from tests.compare import assert_matches_sql
 
 
-def _statements():
-    for name, job in all_jobs().items():
-        module = f"{job.__module__}_sql"
-        if importlib.util.find_spec(module):
-            sql = getattr(importlib.import_module(module), name.upper(), None)
-            if sql:
-                yield pytest.param(job, sql, id=name)
+def statement_of(job):
+    module = f"{job.__module__}_sql"
+    if importlib.util.find_spec(module):
+        return getattr(importlib.import_module(module), job.__name__.upper(), None)
+    return None
 
 
-every_exact_job = pytest.mark.parametrize("job, sql", list(_statements()))
+EXACT_JOBS = {name: job for name, job in all_jobs().items() if statement_of(job)}
 
 
-@every_exact_job
-def test_on_generated_tables(spark, medium_dir, job, sql):
-    assert_matches_sql(job(spark, medium_dir), medium_dir, sql)
+@pytest.fixture(scope="module", params=["medium_dir", "odd_dir", "single_row_dir", "empty_dir"])
+def comparisons(request, spark, side_by_side):
+    data_dir, session = request.getfixturevalue(request.param), spark.newSession()
+    if request.param == "odd_dir":
+        # The hot keys in these tables go through the joins that are meant for large lookup tables.
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
+    def compare(name):
+        job = EXACT_JOBS[name]
+        assert_matches_sql(job(session, data_dir), data_dir, statement_of(job))
 
-@every_exact_job
-def test_on_odd_rows_without_broadcasts(spark, no_broadcast, odd_dir, job, sql):
-    assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
+    return side_by_side(compare)
 
 
-@every_exact_job
-def test_on_a_single_row(spark, single_row_dir, job, sql):
-    assert_matches_sql(job(spark, single_row_dir), single_row_dir, sql)
-
-
-@every_exact_job
-def test_on_empty_tables(spark, empty_dir, job, sql):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, sql)
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_job_matches_sql(comparisons, name):
+    comparisons[name].result()
