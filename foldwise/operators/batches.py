@@ -65,10 +65,11 @@ def unpack_arrays(packed: pa.BinaryScalar) -> dict[str, np.ndarray]:
 
 
 def runs(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct key with the positions at which it occurs."""
+    """Each distinct integer key with the positions at which it occurs."""
     order = np.argsort(keys, kind="stable")
-    distinct, starts = np.unique(keys[order], return_index=True)
-    return zip(distinct.tolist(), np.split(order, starts[1:]))
+    ordered = keys.take(order)
+    starts = np.flatnonzero(np.diff(ordered, prepend=ordered[:1] - 1))
+    return zip(ordered[starts].tolist(), np.split(order, starts[1:]))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
