@@ -51,7 +51,7 @@ class DecisionTree:
         binning = Binning.fit(samples, n_features, n_bins)
         if len(nodes.splittable(np.arange(1), rule)):
             with cached(binning.training_rows(samples.select("diagnosis", "features"))) as rows:
-                grow_large_nodes(rows, [Grove(nodes, rule, bagged=False)], binning, small=0)
+                grow_large_nodes(rows, [Grove(nodes, rule)], binning, small=0)
 
         def pruned(i: int) -> DecisionTree:
             leaf = cls(int(nodes.benign[i]), int(nodes.malignant[i]))

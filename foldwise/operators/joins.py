@@ -31,7 +31,7 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     spark, size = facts.sparkSession, measured_bytes(table)
-    if size <= _broadcast_limit(spark):
+    if size <= broadcast_limit(spark):
         return facts.join(F.broadcast(table), on, how)
 
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -86,7 +86,8 @@ def _is_fixed_width(kind: T.DataType) -> bool:
     return isinstance(kind, (T.NumericType, T.BooleanType, T.DateType, T.TimestampType))
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes; negative if broadcasts are off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)i?b?", setting).groups()
     return int(number) << _SIZE_UNITS[unit]
