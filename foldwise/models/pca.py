@@ -68,8 +68,8 @@ class PrincipalComponents:
         """Replace ``features`` by the scores on the first ``k`` components."""
         loadings = self.loadings[:, :k]
 
-        @F.arrow_udf("array<double>", F.ArrowUDFType.SCALAR)
-        def project(features):
+        @F.arrow_udf("array<double>")
+        def project(features: pa.Array) -> pa.Array:
             return as_vectors(as_matrix(features) @ loadings)
 
         return samples.withColumn("features", project("features"))

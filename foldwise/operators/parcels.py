@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from foldwise.operators.batches import pack, unpack
@@ -53,12 +54,13 @@ def visit_hosts(
     popular host is spread over as many tasks as it needs.
     """
     spark, schema = parcels.sparkSession, schema.toNullable()
+    declared = to_arrow_schema(schema)
 
     def results(host: pa.Scalar, content: pa.Scalar, rows: pa.Table) -> Iterator[pa.RecordBatch]:
         for start in range(0, len(rows), _ROWS_AT_ONCE):
             part = rows.slice(start, _ROWS_AT_ONCE).combine_chunks()
             for result in work(host.as_py(), content, part):
-                yield from filter(len, result.to_batches())
+                yield from filter(len, result.cast(declared).to_batches())
 
     def work_on_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.hashing import poisson_count, ticket, uniform_bits
+from foldwise.functions.numeric import is_finite
 from foldwise.operators.joins import lookups
 from foldwise.operators.quantiles import exact_quantiles, quantiles_of_counts
 from foldwise.operators.ranking import with_positions
@@ -56,7 +57,7 @@ def split_by_quantile(
     if len(counts) <= _FEW_VALUES:
         breaks = quantiles_of_counts(counts, (0, 0.25, 0.5, 0.75, 1)) if counts else []
     else:
-        (values,) = exact_quantiles(rows, F.lit(0), target).values()
+        values = exact_quantiles(rows, is_finite(F.col(target)), target)[True]
         breaks = [values.minimum, *values.quantiles, values.maximum]
     inner = sorted(set(breaks))[1:-1]
     passed = ((F.col(target) > edge).cast("int") for edge in inner)

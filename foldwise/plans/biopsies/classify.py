@@ -14,6 +14,7 @@ from foldwise.models.trees.decision_tree import DecisionTree
 from foldwise.models.trees.forest import (
     MTRY_GRID,
     ForestOptions,
+    Forests,
     feature_importance,
     fit_forest,
     tune_forest,
@@ -67,6 +68,10 @@ class ForestSearch:
         options = ForestOptions(self.tuning_trees)
         return tune_forest(train, N_FEATURES, self.mtrys, self.resamples, options)
 
+    def grow(self, train: DataFrame, mtry: int) -> Forests:
+        """The final forest."""
+        return fit_forest(train, N_FEATURES, mtry, ForestOptions(self.final_trees))
+
 
 def classify_by_kmeans(sets: SampleSets) -> DataFrame:
     """Find two clusters of train, name each after its majority, and assign the test samples."""
@@ -81,10 +86,9 @@ def classify_by_logistic(sets: SampleSets, penalty: Penalty = Penalty()) -> Data
     return model.transform(sets.test).select(*_PREDICTION_COLUMNS)
 
 
-def classify_by_forest(sets: SampleSets, mtry: int = DEFAULT_MTRY, n_trees: int = 500) -> DataFrame:
-    """Grow a forest on train and score the test samples."""
-    forest = fit_forest(sets.train, N_FEATURES, mtry, ForestOptions(n_trees))
-    return forest.transform(sets.test).select(*_PREDICTION_COLUMNS)
+def classify_by_forest(forest: Forests, samples: DataFrame) -> DataFrame:
+    """Score samples with a single forest."""
+    return forest.transform(samples).select(*_PREDICTION_COLUMNS)
 
 
 def sweep_kmeans(sets: SampleSets, ks: Sequence[int] = range(1, 6)) -> DataFrame:
@@ -206,7 +210,12 @@ def approx_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Grow 500 trees that try five features per split, and classify the test samples."""
     run = Run.over_tables(spark, "forest_predictions", out_dir, data_dir, "biopsies")
-    return write_predictions(run, lambda: classify_by_forest(read_scaled_sets(spark, data_dir)))
+
+    def classify() -> DataFrame:
+        sets = read_scaled_sets(spark, data_dir)
+        return classify_by_forest(fit_forest(sets.train, N_FEATURES, DEFAULT_MTRY), sets.test)
+
+    return write_predictions(run, classify)
 
 
 def forest_mtry_tuning(
@@ -224,7 +233,7 @@ def forest_mtry_tuning(
     sets = cache(lambda: read_scaled_sets(spark, data_dir))
     tuning = run.table("tuning", lambda: search.tune(sets().train))
     mtry = best_row(tuning)["mtry"]
-    write_predictions(run, lambda: classify_by_forest(sets(), mtry, search.final_trees))
+    write_predictions(run, lambda: classify_by_forest(search.grow(sets().train, mtry), sets().test))
     return tuning
 
 

@@ -30,8 +30,9 @@ def first_look(biopsies: DataFrame) -> DataFrame:
     n_samples, n_rejected, n_malignant = biopsies.agg(*tallies).collect()[0]
     samples = biopsies.where(used)
     scaler = Scaler.fit(samples)
-    first = scaler.transform(samples, if_constant=None).select(F.get("features", 0).alias("z"))
-    z = exact_quantiles(first.dropna(), F.lit(0), "z", [0.5]).get(0)
+    scores = feature_values(scaler.transform(samples, if_constant=None))
+    first = scores.where((F.col("feature_no") == 1) & F.col("value").isNotNull())
+    z = exact_quantiles(first, "feature_no", "value", [0.5]).get(1)
     row = (
         n_samples,
         n_rejected,

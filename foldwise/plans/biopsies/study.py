@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.vectors import is_complete
 from foldwise.models.trees.decision_tree import DecisionTree
 from foldwise.models.feature_tree import FeatureDistances
-from foldwise.models.trees.forest import ForestOptions, feature_importance, fit_forest
+from foldwise.models.trees.forest import Forests, feature_importance
 from foldwise.models.knn import knn_classify, tune_knn
 from foldwise.models.logistic import (
     LASSO,
@@ -46,7 +46,8 @@ def classifier_leaderboard(
     job = "classifier_leaderboard"
     run = Run.over_tables(spark, job, out_dir, data_dir, "biopsies", settings=search)
     sets = _prepare(run.section("data"), read_table(spark, data_dir, "biopsies"))
-    return run.table("leaderboard", lambda: _compare(run, sets, search))
+    grow = partial(search.grow, sets.train)
+    return run.table("leaderboard", lambda: _compare(run, sets, search.tune, grow))
 
 
 def biopsy_study_end_to_end(
@@ -65,12 +66,12 @@ def biopsy_study_end_to_end(
     biopsies = read_table(spark, data_dir, "biopsies")
     sets = _prepare(run.section("data"), biopsies)
     _explore(run.section("exploration"), biopsies, sets.train.unionByName(sets.test))
-    leaderboard = run.table("leaderboard", lambda: _compare(run, sets, search))
+    grow = cache(partial(search.grow, sets.train))
+    leaderboard = run.table("leaderboard", lambda: _compare(run, sets, search.tune, grow))
 
     def importance() -> DataFrame:
         mtry = int(leaderboard.where(F.col("model") == "forest").collect()[0]["setting"])
-        forest = fit_forest(sets.train, N_FEATURES, mtry, ForestOptions(search.final_trees))
-        return feature_importance(forest, sets.test)
+        return feature_importance(grow(mtry), sets.test)
 
     run.table("kmeans/sweep", lambda: classify.sweep_kmeans(sets))
     run.table("forest/importance", importance)
@@ -109,7 +110,12 @@ def _explore(run: Run, biopsies: DataFrame, scaled: DataFrame) -> None:
     run.table("pca_boxplots", lambda: explore.component_boxplots(scores))
 
 
-def _compare(run: Run, sets: SampleSets, search: ForestSearch) -> DataFrame:
+def _compare(
+    run: Run,
+    sets: SampleSets,
+    tune_mtry: Callable[[DataFrame], DataFrame],
+    grow_forest: Callable[[int], Forests],
+) -> DataFrame:
     """``model, setting, resampled_accuracy, n_test, test_accuracy``. Tuning never sees test."""
 
     def tested(model: str, predict: Callable[[], DataFrame]) -> tuple:
@@ -146,8 +152,8 @@ def _compare(run: Run, sets: SampleSets, search: ForestSearch) -> DataFrame:
         tuned(
             "forest",
             "mtry",
-            lambda: search.tune(sets.train),
-            lambda best: classify.classify_by_forest(sets, best["mtry"], search.final_trees),
+            lambda: tune_mtry(sets.train),
+            lambda best: classify.classify_by_forest(grow_forest(best["mtry"]), sets.test),
         ),
     ]
     return small_table(
