@@ -6,8 +6,9 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -26,6 +27,7 @@ RECOMMENDED_SETTINGS = {
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SETTINGS_LOCK = threading.RLock()
+_SCRATCH_PATHS: ContextVar[list[str]] = ContextVar("scratch_paths")
 
 
 def build_session(
@@ -54,6 +56,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """An unused path inside the shared folder."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
@@ -80,11 +88,40 @@ def store(frame: DataFrame) -> DataFrame:
     """
     if any(isinstance(field.dataType, ArrayType) for field in frame.schema):
         return materialize(frame)
-    spark = frame.sparkSession
+    return _write_table(frame, _new_table_path(frame.sparkSession))
+
+
+def _new_table_path(spark: SparkSession) -> str:
     shared_folder(spark)
     path = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
+    _SCRATCH_PATHS.get([]).append(path)
+    return path
+
+
+def _write_table(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that this thread has stored inside it."""
+    paths: list[str] = []
+    outer = _SCRATCH_PATHS.set(paths)
+    try:
+        yield
+    finally:
+        _SCRATCH_PATHS.reset(outer)
+        for path in paths:
+            files, location = locate(spark, path)
+            files.delete(location, True)
+
+
+def settled(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the table that ``build`` returns, and release those that it stored on the way."""
+    path = _new_table_path(spark)
+    with scratch_tables(spark):
+        return _write_table(build(), path)
 
 
 @contextmanager

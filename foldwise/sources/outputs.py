@@ -16,7 +16,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwise.session import new_folder
+from foldwise.session import locate, new_folder
 from foldwise.sources.tables import table_path
 
 Saved = TypeVar("Saved")
@@ -24,32 +24,28 @@ Saved = TypeVar("Saved")
 _STAMP_PREFIX = "_run-"
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(str(path))
-    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can read."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
-    files, location = _locate(spark, folder)
+    files, location = locate(spark, folder)
     if not files.exists(location):
         return []
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
 @contextmanager
-def _publishing(spark: SparkSession, path: str) -> Iterator[str]:
-    files, target = _locate(spark, path)
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden path to write to, which becomes ``path`` if the block ends without an error."""
+    files, target = locate(spark, path)
     if files.exists(target):
         raise FileExistsError(path)
     parent = files.makeQualified(target).getParent().toString()
-    _, draft = _locate(spark, f"{parent}/_draft-{uuid.uuid4().hex}")
+    _, draft = locate(spark, f"{parent}/_draft-{uuid.uuid4().hex}")
     try:
         yield draft.toString()
         if files.exists(target) or not files.rename(draft, target):
@@ -61,7 +57,7 @@ def _publishing(spark: SparkSession, path: str) -> Iterator[str]:
 def publish(table: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table to an unused path and return it as read from there."""
     spark = table.sparkSession
-    with _publishing(spark, path) as draft:
+    with publishing(spark, path) as draft:
         table.write.parquet(draft)
     return spark.read.schema(table.schema).parquet(str(path))
 
@@ -69,13 +65,13 @@ def publish(table: DataFrame, path: str) -> DataFrame:
 def publish_together(tables: Mapping[str, DataFrame], folder: str) -> None:
     """Write several tables, such as the parts of a model, into a folder that appears at once."""
     spark = next(iter(tables.values())).sparkSession
-    with _publishing(spark, folder) as draft:
+    with publishing(spark, folder) as draft:
         for name, table in tables.items():
             table.write.parquet(f"{draft}/{name}")
 
 
 def _describe_input(spark: SparkSession, path: str) -> list[tuple]:
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     matches = files.globStatus(location)
     if not matches:
         raise FileNotFoundError(path)
@@ -113,7 +109,7 @@ class Run:
         stamp = _STAMP_PREFIX + hashlib.sha256(identity.encode()).hexdigest()[:16]
         stamps = [name for name in list_names(spark, folder) if name.startswith(_STAMP_PREFIX)]
         if not stamps:
-            files, location = _locate(spark, f"{folder}/{stamp}")
+            files, location = locate(spark, f"{folder}/{stamp}")
             files.createNewFile(location)
         elif stamps != [stamp]:
             raise ValueError(f"{folder} holds a run with other inputs or settings")
