@@ -30,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents."""
+    files, location = locate(spark, path)
+    files.mkdirs(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     files, location = locate(spark, folder)
