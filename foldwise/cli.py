@@ -7,7 +7,7 @@ import inspect
 from collections.abc import Sequence
 
 from foldwise.jobs import all_jobs
-from foldwise.session import build_session
+from foldwise.session import build_session, tidy
 from foldwise.sources.outputs import publish
 
 _PATH_OPTIONS = {
@@ -37,6 +37,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+@tidy
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(arguments))

@@ -22,8 +22,6 @@ from foldwise.sources.outputs import publish_together
 DEFAULT_LAM = 4.75
 LAM_GRID = tuple(step / 4 for step in range(41))
 
-_NARROW_PATH = 8
-
 
 def shrunk_mean(total: Column, count: Column, lam: float) -> Column:
     """A mean pulled towards zero, as if ``lam`` more values of zero had been seen."""
@@ -164,10 +162,6 @@ class BiasPath:
             for i, (deviation, lam) in enumerate(zip(deviations, lams))
         ]
         rows = movies.attach(ratings.select("user_id", "movie_id", "rating"))
-        if len(lams) > _NARROW_PATH:
-            # Partial sums this wide outweigh the rows that they stand for, so each user's rows are
-            # brought together first. Rebalancing cuts up the partitions of hot users.
-            rows = rows.hint("rebalance", "user_id")
         users = rows.groupBy("user_id").agg(count.alias("n_ratings"), *effects)
         return cls(tuple(lams), movies, materialize(users))
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ _PROBE_SHARE = 0.01
 # A shuffled table is joined by hashing if each task's part is this small, and else by sorting.
 _HASHED_BYTES = 64 << 20
 _WORD_BYTES = 8
+_SALTS = ("_fact_salt", "_table_salt")
 _SIZE_UNITS = {"": 0, "k": 10, "m": 20, "g": 30, "t": 40, "p": 50}
 
 
@@ -23,36 +26,49 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts`` to ``table`` on one column, as an inner, left, semi or anti join.
 
-    ``table`` is measured first, so it should be cheap to read twice. Within the session's
-    broadcast threshold it is broadcast. Beyond it both sides are shuffled, and the facts of each
-    hot key are dealt over several tasks. Hot keys are looked for in ``probe``, by default 1% of
-    the facts. That only decides where rows go; every row is joined.
+    ``table`` is measured first, so it should be cheap to read again. Within the session's broadcast
+    threshold it is broadcast. Beyond it both sides are shuffled. The rows of a key that is hot on
+    one side are dealt over several tasks, and those of the other side are copied to each. Hot keys
+    are looked for in 1% of the table and in ``probe``, by default 1% of the facts. That only
+    decides where rows go; every row is joined.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    spark, size = facts.sparkSession, measured_bytes(table)
-    if size <= broadcast_limit(spark):
-        return facts.join(F.broadcast(table), on, how)
+    spark, method = facts.sparkSession, _join_method(table)
+    if method == "broadcast":
+        return facts.join(table.hint(method), on, how)
 
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    method = "shuffle_hash" if size / partitions <= _HASHED_BYTES else "merge"
-    hot = _hot_keys(_sample(facts) if probe is None else probe, on, partitions)
+    table = table.where(F.col(on).isNotNull())
+    probes = [_sample(facts) if probe is None else probe, _sample(table)]
+    if how in ("left_semi", "left_anti"):
+        table, probes = table.select(on).distinct(), probes[:1]
+    key_hash = F.xxhash64(F.col(on).try_cast(facts.schema.toNullable()[on].dataType))
+    hot = _hot_keys([side.select(key_hash.alias("key_hash")) for side in probes])
     if not hot:
         return facts.join(table.hint(method), on, how)
 
-    ways_by_key = F.broadcast(small_table(spark, hot, "_key_hash bigint, _ways int"))
-    ways = F.coalesce("_ways", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        key_hash = F.xxhash64(F.col(on).try_cast(facts.schema.toNullable()[on].dataType))
-        marked = side.withColumn("_key_hash", key_hash).join(ways_by_key, "_key_hash", "left")
-        return marked.withColumn("_salt", salt).drop("_key_hash", "_ways")
-
-    # The input partition parts even identical rows, and unlike a random number it is the same
-    # when a lost task runs again.
-    dealt = salted(facts, F.spark_partition_id() % ways)
-    copies = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.join(copies.hint(method), [on, "_salt"], how).drop("_salt")
+    ways_by_key = F.broadcast(small_table(spark, hot.items(), "_key_hash bigint, _ways array<int>"))
+
+    def salted(rows: DataFrame, side: int) -> DataFrame:
+        own, other = (F.coalesce(F.col("_ways")[i], F.lit(1)) for i in (side, 1 - side))
+        # The input partition parts even identical rows, and unlike a random number it is the same
+        # when a lost task runs again.
+        plain = (rows[f.name] for f in rows.schema if isinstance(f.dataType, T.AtomicType))
+        lot = F.pmod(F.hash(F.lit(0), *plain), own) + F.spark_partition_id()
+        return (
+            rows.withColumn("_key_hash", key_hash)
+            .join(ways_by_key, "_key_hash", "left")
+            .withColumn(_SALTS[side], F.when(own > 1, lot % own).otherwise(0))
+            .withColumn(_SALTS[1 - side], F.explode(F.sequence(F.lit(0), other - 1)))
+            .drop("_key_hash")
+        )
+
+    pieces = salted(table, 1).drop("_ways").withColumn("_found", F.lit(True))
+    joined = salted(facts, 0).join(pieces.hint(method), [on, *_SALTS], how)
+    if how == "left":
+        # A key that is hot in the table has a match, though maybe not in each of its tasks.
+        joined = joined.where(F.col("_found") | F.coalesce(F.col("_ways")[1] == 1, F.lit(True)))
+    return joined.drop(*_SALTS, "_ways", "_found")
 
 
 def lookups(facts: DataFrame, **tables: DataFrame) -> DataFrame:
@@ -63,6 +79,26 @@ def lookups(facts: DataFrame, **tables: DataFrame) -> DataFrame:
     return joined
 
 
+def plain_lookup(facts: DataFrame, table: DataFrame, on: str, how: str = "left") -> DataFrame:
+    """A ``lookup`` that saves the search for hot keys, for a table whose keys are unique.
+
+    It is for keys that should be rare among the facts too. If one is not, adaptive execution splits
+    its partition.
+    """
+    return facts.join(table.hint(_join_method(table)), on, how)
+
+
+def _join_method(table: DataFrame) -> str:
+    spark, size = table.sparkSession, measured_bytes(table)
+    if size <= broadcast_limit(spark):
+        return "broadcast"
+    return "shuffle_hash" if size / _shuffle_partitions(spark) <= _HASHED_BYTES else "merge"
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def measured_bytes(table: DataFrame) -> int:
     """The uncompressed size of a table, from its rows and not from the planner's estimate."""
     row = _value_bytes(F.struct("*"), table.schema)
@@ -97,12 +133,21 @@ def _sample(facts: DataFrame) -> DataFrame:
     return facts.sample(_PROBE_SHARE, seed=0)
 
 
-def _hot_keys(probe: DataFrame, on: str, partitions: int) -> list[tuple[int, int]]:
-    """The hash of each key with over half a task's fair share of rows, and the tasks it needs.
+def _hot_keys(probes: Sequence[DataFrame]) -> dict[int, list[int]]:
+    """The hash of each key with over half a task's fair share of a side, and each side's tasks.
 
-    There are fewer than two such keys per partition, whatever the size of the data.
+    There are fewer than two such keys per side and partition, whatever the size of the data.
     """
-    counts = probe.select(F.xxhash64(on).alias("key_hash")).rollup("key_hash").count()
-    largest = dict(counts.orderBy(F.col("count").desc()).limit(2 * partitions + 1).collect())
-    portion = max(largest.pop(None, 0) / (2 * partitions), 1)
-    return [(key, math.ceil(count / portion)) for key, count in largest.items() if count > portion]
+    partitions = _shuffle_partitions(probes[0].sparkSession)
+    tops = (
+        probe.rollup("key_hash").count().orderBy(F.desc("count")).limit(2 * partitions + 1)
+        for probe in probes
+    )
+    sided = (top.withColumn("side", F.lit(side)) for side, top in enumerate(tops))
+    largest = reduce(DataFrame.union, sided).collect()
+    portions = {side: count / (2 * partitions) for key, count, side in largest if key is None}
+    hot: dict[int, list[int]] = {}
+    for key, count, side in largest:
+        if key is not None and count > (portion := max(portions[side], 1)):
+            hot.setdefault(key, [1, 1])[side] = math.ceil(count / portion)
+    return hot

@@ -6,8 +6,7 @@ A plain join would copy the object once for every row.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
-from typing import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,8 @@ Route = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]
 # Given a host's number, its packed content and some of its rows: the results.
 Work = Callable[[int, pa.BinaryScalar, pa.Table], Iterable[pa.Table]]
 
+PARCEL_SCHEMA = "host bigint, rows binary"
+
 _LANE_BYTES = 16 << 20
 _ROWS_AT_ONCE = 20_000
 
@@ -37,7 +38,7 @@ def make_parcels(rows: DataFrame, route: Route) -> DataFrame:
             for host, positions in route(batch):
                 yield pa.record_batch({"host": [host], "rows": [pack(batch.take(positions))]})
 
-    return rows.mapInArrow(send, "host bigint, rows binary")
+    return rows.mapInArrow(send, PARCEL_SCHEMA)
 
 
 def visit_hosts(
@@ -50,7 +51,7 @@ def visit_hosts(
     """Let each row of ``hosts``, a table ``host, content``, ``work`` on the rows sent to it.
 
     Hosts within the broadcast threshold come to the parcels. Otherwise each host's parcels are
-    gathered in lanes of about ``lane_bytes``, and every lane gets one copy of the host, so a
+    gathered in lanes of up to ``lane_bytes``, and every lane gets one copy of the host, so a
     popular host is spread over as many tasks as it needs.
     """
     spark, schema = parcels.sparkSession, schema.toNullable()
@@ -76,15 +77,16 @@ def visit_hosts(
     if measured_bytes(hosts) <= broadcast_limit(spark):
         return parcels.join(F.broadcast(hosts), "host").mapInArrow(work_on_parcels, schema)
 
-    load = F.sum(F.octet_length("rows")) / lane_bytes
-    loads = materialize(parcels.groupBy("host").agg(load.alias("load")))
-    total_load = loads.agg(F.sum("load")).collect()[0][0] or 0
+    parcels = materialize(parcels)
+    sizes = materialize(parcels.groupBy("host").agg(F.sum(F.octet_length("rows")).alias("bytes")))
+    total = sizes.agg(F.sum("bytes")).collect()[0][0] or 1
+    tasks = max(math.ceil(total / lane_bytes), 2 * parallelism(spark))
+    loads = sizes.select("host", (F.col("bytes") / total * tasks).alias("load"))
     numbered = parcels.withColumn("origin", F.spark_partition_id())
     dealt = lookup(numbered, loads, "host", "inner", probe=parcels).select(
         "host", (F.col("origin") % F.ceil("load")).alias("lane"), "rows"
     )
     every_lane = F.explode(F.sequence(F.lit(0), F.ceil("load") - 1)).alias("lane")
     copies = hosts.join(loads.hint("shuffle_hash"), "host").select("host", every_lane, "content")
-    tasks = max(math.ceil(total_load), 2 * parallelism(spark))
     lanes = dealt.unionByName(copies, allowMissingColumns=True).repartition(tasks, "host", "lane")
     return lanes.groupBy("host", "lane").applyInArrow(work_on_lane, schema)

@@ -7,27 +7,27 @@ the ticket at which each stratum's quota is full, and is then a plain comparison
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.hashing import poisson_count, ticket, uniform_bits
 from foldwise.functions.numeric import is_finite
-from foldwise.operators.joins import lookups
+from foldwise.operators.joins import plain_lookup
 from foldwise.operators.quantiles import exact_quantiles, quantiles_of_counts
 from foldwise.operators.ranking import with_positions
-from foldwise.session import collect_few, materialize, spread, store
+from foldwise.session import collect_few, materialize
 
 _LAST_TICKET = 16**32 - 1
-# A target with up to this many distinct values, such as star ratings, is counted in one scan.
+# The quartiles of a target with up to this many values, such as star ratings, need no further scan.
 _FEW_VALUES = 1000
+# The first scan keeps the tickets within this share of all from where a quota should be full. That
+# settles a stratum of 100,000 rows or more; a smaller one may take a second scan.
+_NEAR = 0.004
 
 
 def split_by_class(
@@ -39,76 +39,75 @@ def split_by_class(
     last must be unique. ``label`` has a few values and no nulls. A draw within an earlier draw
     needs a salt of its own.
     """
-    sizes = dict(collect_few(rows.groupBy(label).count(), "classes", _FEW_VALUES))
-    if None in sizes:
-        raise ValueError(f"{label} must not be null")
-    return _with_drawn(rows, label, sizes, share, salt, keys)
+    return rows.withColumn("drawn", _Census.take(rows, label, share, salt, keys).drawn(F.col(label)))
 
 
-def split_by_quantile(
+def quantile_draw(
     rows: DataFrame, target: str, share: float, salt: str, keys: Sequence[str]
-) -> DataFrame:
-    """Add ``stratum`` and ``drawn``: a ``split_by_class`` on the quartile bins of a number.
+) -> dict[str, Column]:
+    """The columns ``stratum`` and ``drawn`` of a ``split_by_class`` on a number's quartile bins.
 
     The bins are right-closed intervals between the distinct values among the minimum, quartiles
     and maximum of the finite ``target``. They count from 1, and the first includes the minimum.
     """
-    counts = rows.groupBy(target).count().orderBy(target).limit(_FEW_VALUES + 1).collect()
+    census = _Census.take(rows, target, share, salt, keys)
+    by_value = census.counts.groupBy(target).sum("_rows")
+    counts = by_value.orderBy(target).limit(_FEW_VALUES + 1).collect()
     if len(counts) <= _FEW_VALUES:
         breaks = quantiles_of_counts(counts, (0, 0.25, 0.5, 0.75, 1)) if counts else []
     else:
         values = exact_quantiles(rows, is_finite(F.col(target)), target)[True]
         breaks = [values.minimum, *values.quantiles, values.maximum]
-    inner = sorted(set(breaks))[1:-1]
-    passed = ((F.col(target) > edge).cast("int") for edge in inner)
-    binned = rows.withColumn("stratum", sum(passed, F.lit(1)))
+    passed = ((F.col(target) > edge).cast("int") for edge in sorted(set(breaks))[1:-1])
+    stratum = sum(passed, F.lit(1))
+    return {"stratum": stratum, "drawn": census.drawn(stratum)}
 
-    sizes = Counter()
-    if len(counts) <= _FEW_VALUES:
-        for value, count in counts:
-            sizes[1 + bisect_left(inner, value)] += count
-    else:
-        sizes.update(dict(binned.groupBy("stratum").count().collect()))
-    return _with_drawn(binned, "stratum", sizes, share, salt, keys)
+
+def split_by_quantile(
+    rows: DataFrame, target: str, share: float, salt: str, keys: Sequence[str]
+) -> DataFrame:
+    """Add the columns of a ``quantile_draw``."""
+    return rows.withColumns(quantile_draw(rows, target, share, salt, keys))
 
 
 @dataclass(frozen=True)
 class Draw:
-    """The two sides of a draw. Drawn rows are ``cold`` if a key of theirs is in no other row."""
+    """Rows marked as ``drawn`` or not, and the ``cold`` ones: drawn, with a key in no undrawn row.
+
+    ``row_key`` names their unique column.
+    """
 
-    undrawn: DataFrame
-    drawn: DataFrame
+    rows: DataFrame
+    cold: DataFrame
+    row_key: str
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Draw:
-        """Part the result of a split, and look for cold values in ``keys``, all of one type."""
-        by_key = (
-            rows.groupBy(F.col(key).alias("value"))
-            .agg(F.bool_and("drawn").alias("unseen"), F.lit(key).alias("column"))
-            .where("unseen")
-            for key in keys
-        )
-        unseen = materialize(reduce(DataFrame.union, by_key))
-        columns = rows.drop("drawn").columns
-        flags = {
-            key: unseen.where(F.col("column") == key).drop("column").toDF(key, f"_unseen_{key}")
-            for key in keys
-        }
-        drawn = lookups(rows.where("drawn"), **flags)
-        cold = reduce(or_, (F.col(f"_unseen_{key}").isNotNull() for key in keys))
-        return cls(
-            rows.where(~F.col("drawn")).select(*columns),
-            store(drawn.select(*columns, cold.alias("cold"))),
-        )
+    def of(cls, rows: DataFrame, keys: Sequence[str], row_key: str) -> Draw:
+        """Find the rows that are cold in any of ``keys``, all of one type, in one scan.
+
+        Under each key, either one undrawn row comes first or all drawn rows do. Every task trims
+        its rows to those before the shuffle, which leaves next to nothing of a hot key.
+        """
+        keyed = rows.select("*", F.posexplode(F.array(*keys)).alias("_kind", "_key"))
+        undrawn_first = F.when(~F.col("drawn"), F.col(row_key)).asc_nulls_last()
+        rank = F.rank().over(Window.partitionBy("_key", "_kind").orderBy(undrawn_first))
+        cold = keyed.withColumn("_rank", rank).where((F.col("_rank") == 1) & F.col("drawn"))
+        return cls(rows, materialize(cold.select(rows.drop("drawn").columns).distinct()), row_key)
+
+    def without_cold(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` that are not cold."""
+        return plain_lookup(rows, self.cold.select(self.row_key), self.row_key, "left_anti")
 
     def drop_cold_rows(self) -> tuple[DataFrame, DataFrame]:
         """Rows to fit on and rows to score, with cold rows in neither."""
-        return self.undrawn, self.drawn.where(~F.col("cold")).drop("cold")
+        drawn = F.col("drawn")
+        fitted, scored = (self.rows.where(side).drop("drawn") for side in (~drawn, drawn))
+        return fitted, self.without_cold(scored).select(fitted.columns)
 
     def return_cold_rows(self) -> tuple[DataFrame, DataFrame]:
         """Rows to fit on and rows to score, with cold rows moved to the former."""
         fitted, scored = self.drop_cold_rows()
-        return fitted.unionByName(self.drawn.where("cold").drop("cold")), scored
+        return fitted.unionByName(self.cold), scored
 
 
 def assign_folds(
@@ -149,40 +148,78 @@ class _Span:
         return [f"{edge:032x}" for edge in (self.low, first, last, self.high)]
 
 
-def _with_drawn(
-    rows: DataFrame,
-    stratum: str,
-    sizes: Mapping[Hashable, int],
-    share: float,
-    salt: str,
-    keys: Sequence[str],
-) -> DataFrame:
-    if not 0 < share <= 1:
-        raise ValueError("share must be above 0 and at most 1")
-    spans = {
-        name: _Span(0, _LAST_TICKET, size, math.ceil(Fraction(str(share)) * size))
-        for name, size in sizes.items()
-    }
-    drawn = _is_drawn(rows, stratum, spans, salt, keys) if spans else F.lit(False)
-    return store(spread(rows, keys[-1]).withColumn("drawn", drawn))
-
-
-def _is_drawn(
-    rows: DataFrame, stratum: str, spans: dict, salt: str, keys: Sequence[str]
-) -> Column:
-    own = ticket(keys[0], salt)
-    cutoffs = _last_drawn_tickets(rows.select(stratum, own.alias("_ticket")), stratum, spans)
-    cutoff = _by_stratum(stratum, {name: f"{span.low:032x}" for name, span in cutoffs.items()})
-    if all(span.wanted == span.size for span in cutoffs.values()):
-        return own <= cutoff
-    if len(keys) == 1:
-        raise ValueError(f"{keys[0]} is not unique, so the quota cannot be met exactly")
-    tied = {name: _Span(0, _LAST_TICKET, span.size, span.wanted) for name, span in cutoffs.items()}
-    wins_tie = _is_drawn(rows.where(own == cutoff), stratum, tied, salt, keys[1:])
-    return (own <= cutoff) & ((own < cutoff) | wins_tie)
-
-
-def _last_drawn_tickets(tickets: DataFrame, stratum: str, spans: dict) -> dict[Hashable, _Span]:
+@dataclass(frozen=True)
+class _Census:
+    """One scan's ``counts`` of a column's values: by ticket if that is ``near``, else by side."""
+
+    rows: DataFrame
+    counts: DataFrame
+    near: tuple[int, int]
+    share: Fraction
+    salt: str
+    keys: Sequence[str]
+
+    @classmethod
+    def take(
+        cls, rows: DataFrame, column: str, share: float, salt: str, keys: Sequence[str]
+    ) -> _Census:
+        """Count ``rows`` for a draw of ``share``."""
+        if not 0 < share <= 1:
+            raise ValueError("share must be above 0 and at most 1")
+        edges = max(share - _NEAR, 0), min(share + _NEAR, 1)
+        low, high = (int(Fraction(edge) * _LAST_TICKET) for edge in edges)
+        own = F.col("_ticket")
+        side = F.when(own < f"{low:032x}", -1).when(own > f"{high:032x}", 1).otherwise(0)
+        counts = (
+            rows.select(column, ticket(keys[0], salt).alias("_ticket"))
+            .groupBy(column, side.alias("_side"), F.when(side == 0, own).alias("_ticket"))
+            .agg(F.count("*").alias("_rows"))
+        )
+        return cls(rows, materialize(counts), (low, high), Fraction(str(share)), salt, keys)
+
+    def drawn(self, stratum: Column) -> Column:
+        """Whether a row is drawn, given each row's ``stratum`` in terms of the counted column."""
+        counts = self.counts.withColumn("_stratum", stratum)
+        by_side = collect_few(counts.groupBy("_stratum", "_side").sum("_rows"), "strata")
+        sides, sizes = Counter(), Counter()
+        for name, side, count in by_side:
+            sides[name, side] = count
+            sizes[name] += count
+        if None in sizes:
+            raise ValueError("a stratum must not be null")
+        if not sizes:
+            return F.lit(False)
+
+        quotas = {name: math.ceil(self.share * size) for name, size in sizes.items()}
+        spans = {s: _Span(*self.near, sides[s, 0], quotas[s] - sides[s, -1]) for s in sizes}
+        if all(0 < span.wanted <= span.size for span in spans.values()):
+            return self._up_to_quota(self.rows, stratum, spans, self.keys, counts.where("_side = 0"))
+        spans = {name: _Span(0, _LAST_TICKET, sizes[name], quotas[name]) for name in sizes}
+        return self._up_to_quota(self.rows, stratum, spans, self.keys)
+
+    def _up_to_quota(
+        self,
+        rows: DataFrame,
+        stratum: Column,
+        spans: dict,
+        keys: Sequence[str],
+        tickets: DataFrame | None = None,
+    ) -> Column:
+        own = ticket(keys[0], self.salt)
+        if tickets is None:
+            tickets = rows.select(stratum, own, F.lit(1)).toDF("_stratum", "_ticket", "_rows")
+        cutoffs = _last_drawn_tickets(tickets, spans)
+        cutoff = _by_stratum(stratum, {name: f"{span.low:032x}" for name, span in cutoffs.items()})
+        if all(span.wanted == span.size for span in cutoffs.values()):
+            return own <= cutoff
+        if len(keys) == 1:
+            raise ValueError(f"{keys[0]} is not unique, so the quota cannot be met exactly")
+        tied = {s: _Span(0, _LAST_TICKET, span.size, span.wanted) for s, span in cutoffs.items()}
+        wins_tie = self._up_to_quota(rows.where(own == cutoff), stratum, tied, keys[1:])
+        return (own <= cutoff) & ((own < cutoff) | wins_tie)
+
+
+def _last_drawn_tickets(tickets: DataFrame, spans: dict) -> dict[Hashable, _Span]:
     """Narrow each stratum's span to the single ticket at which its quota is full.
 
     Tickets are counted one by one only inside the expected band, which holds about six times the
@@ -190,7 +227,7 @@ def _last_drawn_tickets(tickets: DataFrame, stratum: str, spans: dict) -> dict[H
     of equal keys push the answer out of the band; then the scan repeats within one prefix.
     """
     settled, prefix = {}, 0
-    own = F.col("_ticket")
+    stratum, own = F.col("_stratum"), F.col("_ticket")
     while spans:
         prefix += 2
         edges = _by_stratum(stratum, {name: span.edges() for name, span in spans.items()})
@@ -201,7 +238,7 @@ def _last_drawn_tickets(tickets: DataFrame, stratum: str, spans: dict) -> dict[H
         in_order = Window.partitionBy(stratum).orderBy("_side", "_cell")
         crossings = (
             candidates.groupBy(stratum, side.alias("_side"), cell.alias("_cell"))
-            .count()
+            .agg(F.sum("_rows").alias("count"))
             .withColumn("_left", wanted - (F.sum("count").over(in_order) - F.col("count")))
             .where(F.col("_left").between(1, F.col("count")))
         )
@@ -219,6 +256,6 @@ def _narrow(span: _Span, side: int, prefix: str, size: int, wanted: int) -> _Spa
     return _Span(max(low, lowest), min(high, highest), size, wanted)
 
 
-def _by_stratum(stratum: str, values: Mapping) -> Column:
+def _by_stratum(stratum: Column, values: Mapping) -> Column:
     pairs = [F.lit(item) for pair in values.items() for item in pair]
-    return F.try_element_at(F.create_map(*pairs), F.col(stratum))
+    return F.try_element_at(F.create_map(*pairs), stratum)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from foldwise.models.scaling import Scaler
 from foldwise.operators.profiling import class_share
 from foldwise.operators.sampling import assign_folds, bootstrap_weights, split_by_class
-from foldwise.session import materialize, spread
+from foldwise.session import materialize, spread, tidy
 from foldwise.sources.datasets import is_trainable
 from foldwise.sources.outputs import Run, publish_together
 from foldwise.sources.tables import N_FEATURES, read_table
@@ -48,7 +48,7 @@ class SampleSets:
     def split(cls, samples: DataFrame) -> SampleSets:
         """Draw the test set."""
         marked = split_by_class(samples, "diagnosis", TEST_SHARE, "test", ["sample_id"])
-        drawn = F.col("drawn")
+        marked, drawn = materialize(spread(marked, "sample_id")), F.col("drawn")
         return cls(marked.where(~drawn).drop("drawn"), marked.where(drawn).drop("drawn"))
 
     def labelled(self) -> DataFrame:
@@ -70,6 +70,7 @@ class SampleSets:
         return cls(spark.read.parquet(f"{folder}/train"), spark.read.parquet(f"{folder}/test"))
 
 
+@tidy
 def biopsy_class_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the train and test ``sets``, and give each sample its set and its class's share."""
     run = Run.over_tables(spark, "biopsy_class_split", out_dir, data_dir, "biopsies")
@@ -79,12 +80,14 @@ def biopsy_class_split(spark: SparkSession, data_dir: str, out_dir: str | None =
     return shared.select("sample_id", "diagnosis", "split", "class_share")
 
 
+@tidy
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal each diagnosis's samples evenly into ten cross-validation folds."""
     samples = read_samples(spark, data_dir).select("sample_id", "diagnosis")
     return assign_folds(samples, FOLDS, "sample_id", strata="diagnosis")
 
 
+@tidy
 def bootstrap_resamples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw 25 repeatable bootstrap resamples as weights, and mark the rows that each leaves out."""
     weighted = bootstrap_weights(read_samples(spark, data_dir), RESAMPLES, "sample_id")

@@ -25,7 +25,7 @@ from foldwise.operators.ranking import top_k
 from foldwise.operators.sampling import assign_folds
 from foldwise.plans.ratings.profile import describe_movies
 from foldwise.plans.ratings.splits import RatingSets, read_usable_ratings
-from foldwise.session import materialize, small_table
+from foldwise.session import materialize, small_table, tidy
 from foldwise.sources.outputs import Run
 from foldwise.sources.tables import read_table
 
@@ -91,12 +91,14 @@ def holdout_score(model: BiasModel, holdout: DataFrame) -> DataFrame:
     return small_table(holdout.sparkSession, [(n_development, n_holdout, model.mu, error)], schema)
 
 
+@tidy
 def genre_mean_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the genre baseline: the mean rating of each whole genre string."""
     totals = movie_totals(read_usable_ratings(spark, data_dir))
     return GenreMeans.fit(totals, read_table(spark, data_dir, "movies")).groups
 
 
+@tidy
 def movie_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each movie's plain and shrunk effect: how far its ratings lie from the overall mean."""
     effects = MovieEffects.fit(read_usable_ratings(spark, data_dir))
@@ -109,6 +111,7 @@ def movie_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def user_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each user's plain and shrunk effect, after taking out the movie effects."""
     path = BiasPath.fit(read_usable_ratings(spark, data_dir), [0, DEFAULT_LAM])
@@ -116,12 +119,14 @@ def user_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return path.users.select("user_id", "n_ratings", *effects)
 
 
+@tidy
 def bias_lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the movie-and-user model's test error over 41 shrinkages, and mark the best."""
     sets = RatingSets.split(read_usable_ratings(spark, data_dir))
     return BiasPath.fit(sets.train).sweep(sets.test)
 
 
+@tidy
 def baseline_rmse_leaderboard(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -137,6 +142,7 @@ def baseline_rmse_leaderboard(
     return run.table("leaderboard", leaderboard)
 
 
+@tidy
 def baseline_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each requested pair with all six baselines; null where one lacks the data."""
     path = BiasPath.fit(read_usable_ratings(spark, data_dir), [0, DEFAULT_LAM])
@@ -145,6 +151,7 @@ def baseline_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("request_id", *[p.alias(f"p_{name}") for name, p in predictions.items()])
 
 
+@tidy
 def largest_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten test ratings that the plain movie model gets most wrong."""
     sets = RatingSets.split(read_usable_ratings(spark, data_dir))
@@ -152,12 +159,14 @@ def largest_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return worst_misses(sets.test, MovieEffects.fit(sets.train), movies)
 
 
+@tidy
 def best_and_worst_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten best and ten worst movies by plain effect; most rest on very few ratings."""
     effects = MovieEffects.fit(read_usable_ratings(spark, data_dir))
     return extreme_movies(effects, read_table(spark, data_dir, "movies"))
 
 
+@tidy
 def rmse_by_movie_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where shrinkage helps: test errors by the magnitude of a movie's count in train."""
     sets = RatingSets.split(read_usable_ratings(spark, data_dir))
@@ -174,12 +183,14 @@ def rmse_by_movie_support(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def bias_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how stable the shrunk movie-and-user model's error is across five folds."""
     dealt = assign_folds(read_usable_ratings(spark, data_dir), FOLDS, "row_id")
     return cross_validate_bias(dealt, FOLDS)
 
 
+@tidy
 def bias_effects_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refine the shrunk movie and user effects against each other until they agree."""
     model = fit_converged_bias(read_usable_ratings(spark, data_dir))
@@ -187,12 +198,14 @@ def bias_effects_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     return movies.union(users).toDF("side", "id", "n_ratings", "effect")
 
 
+@tidy
 def bias_top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend to every user the ten unrated movies that the shrunk bias model scores highest."""
     ratings = read_usable_ratings(spark, data_dir)
     return recommend_by_bias(BiasModel.fit(ratings), ratings)
 
 
+@tidy
 def final_bias_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tune the shrinkage on train and test, refit on all development, and score the holdout.
 

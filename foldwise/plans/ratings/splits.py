@@ -14,7 +14,8 @@ from functools import cache, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.operators.sampling import Draw, split_by_quantile
+from foldwise.operators.sampling import Draw, quantile_draw, split_by_quantile
+from foldwise.session import spread, store, tidy
 from foldwise.sources.datasets import usable_ratings
 from foldwise.sources.outputs import Run, publish_together
 from foldwise.sources.tables import read_table
@@ -31,8 +32,9 @@ def read_usable_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def draw_holdout(ratings: DataFrame, keys: Sequence[str] = ("row_id",)) -> Draw:
-    """The first draw. Its rows carry their ``stratum``."""
-    return Draw.of(split_by_quantile(ratings, "rating", HOLDOUT_SHARE, "holdout", keys), _PARTIES)
+    """The first draw alone, stored. Its rows carry their ``stratum``."""
+    marked = split_by_quantile(spread(ratings, keys[-1]), "rating", HOLDOUT_SHARE, "holdout", keys)
+    return Draw.of(store(marked, ["drawn"]), _PARTIES, keys[-1])
 
 
 @dataclass(frozen=True)
@@ -46,12 +48,22 @@ class RatingSets:
 
     @classmethod
     def split(cls, ratings: DataFrame) -> RatingSets:
-        """Make both draws."""
-        development, holdout = draw_holdout(ratings).return_cold_rows()
-        second = split_by_quantile(development, "rating", TEST_SHARE, "test", ["row_id"])
-        draw = Draw.of(second, _PARTIES)
-        parts = holdout, *draw.drop_cold_rows(), draw.drawn.where("cold")
-        return cls(*(part.select(*ratings.columns) for part in parts))
+        """Make both draws in two scans each, and then store the ratings, once."""
+        ratings = spread(ratings, "row_id")
+        held_out = quantile_draw(ratings, "rating", HOLDOUT_SHARE, "holdout", ["row_id"])["drawn"]
+        first = Draw.of(ratings.withColumn("drawn", held_out), _PARTIES, "row_id")
+        development = ratings.where(~held_out).unionByName(first.cold)
+        tested = quantile_draw(development, "rating", TEST_SHARE, "test", ["row_id"])["drawn"]
+        second = Draw.of(development.withColumn("drawn", tested), _PARTIES, "row_id")
+
+        developed = F.when(tested, "test").otherwise("train")
+        placed = ratings.withColumn("split", F.when(held_out, "holdout").otherwise(developed))
+        stored, returned = store(placed, ["split"]), first.cold.withColumn("split", developed)
+        holdout, train, test = (
+            stored.unionByName(returned).where(F.col("split") == name).drop("split")
+            for name in ("holdout", "train", "test")
+        )
+        return cls(first.without_cold(holdout), train, second.without_cold(test), second.cold)
 
     @property
     def development(self) -> DataFrame:
@@ -73,6 +85,7 @@ class RatingSets:
         return cls(*(spark.read.parquet(f"{folder}/{field.name}") for field in fields(cls)))
 
 
+@tidy
 def ratings_holdout_split(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -85,8 +98,8 @@ def ratings_holdout_split(
     @cache
     def sets() -> tuple[DataFrame, DataFrame]:
         draw = draw_holdout(usable_ratings(read_table(spark, data_dir, "ratings")))
-        undrawn = draw.undrawn.withColumn("returned", F.lit(False))
-        return Draw(undrawn, draw.drawn.withColumn("returned", F.col("cold"))).return_cold_rows()
+        rows = draw.rows.withColumn("returned", F.lit(False))
+        return Draw(rows, draw.cold.withColumn("returned", F.lit(True)), "row_id").return_cold_rows()
 
     development, holdout = (
         run.table(name, lambda side=side: sets()[side]).withColumn("split", F.lit(name))
@@ -95,6 +108,7 @@ def ratings_holdout_split(
     return development.unionByName(holdout).select("row_id", "stratum", "returned", "split")
 
 
+@tidy
 def ratings_train_test_split(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -9,6 +9,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -27,7 +29,10 @@ RECOMMENDED_SETTINGS = {
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SETTINGS_LOCK = threading.RLock()
-_SCRATCH_PATHS: ContextVar[list[str]] = ContextVar("scratch_paths")
+# The intermediate results that the current ``tidy`` call has made, by path.
+_SCRATCH: ContextVar[dict[str, SparkSession]] = ContextVar("scratch")
+
+Job = TypeVar("Job", bound=Callable)
 
 
 def build_session(
@@ -77,51 +82,66 @@ def materialize(frame: DataFrame, drop_shuffle_files: bool = False) -> DataFrame
     if drop_shuffle_files:
         with session_settings(frame.sparkSession, _DROP_SHUFFLE_FILES):
             frame = frame.select("*")
-    return frame.checkpoint()
+    return _noted_as_scratch(frame.checkpoint())
 
 
-def store(frame: DataFrame) -> DataFrame:
+def store(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``materialize``, for a long table that is read often: as Parquet, among checkpoints.
 
-    That takes longer to set up, but is several times smaller, and readers skip unused columns.
-    Vectors gain nothing from it, so a table with arrays is simply checkpointed.
+    That takes longer to set up, but is several times smaller, and readers skip unused columns and
+    partitions. Vectors gain nothing from it, so a table with arrays is simply checkpointed.
     """
     if any(isinstance(field.dataType, ArrayType) for field in frame.schema):
         return materialize(frame)
-    return _write_table(frame, _new_table_path(frame.sparkSession))
-
-
-def _new_table_path(spark: SparkSession) -> str:
+    spark = frame.sparkSession
     shared_folder(spark)
     path = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
-    _SCRATCH_PATHS.get([]).append(path)
-    return path
+    frame.write.partitionBy(*partition_by).parquet(path)
+    return _noted_as_scratch(spark.read.schema(frame.schema).parquet(path))
 
 
-def _write_table(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+def _noted_as_scratch(written: DataFrame) -> DataFrame:
+    _SCRATCH.get({}).update(dict.fromkeys(_paths_read(written), written.sparkSession))
+    return written
 
 
-@contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove, when the block ends, the tables that this thread has stored inside it."""
-    paths: list[str] = []
-    outer = _SCRATCH_PATHS.set(paths)
-    try:
-        yield
-    finally:
-        _SCRATCH_PATHS.reset(outer)
-        for path in paths:
-            files, location = locate(spark, path)
-            files.delete(location, True)
+def tidy(job: Job) -> Job:
+    """Make a function remove the intermediate results that it stored, when it ends.
 
+    It must return a DataFrame or a plain value. What that DataFrame still reads is kept, and left
+    to the ``tidy`` function that called this one, if any.
+    """
 
-def settled(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Store the table that ``build`` returns, and release those that it stored on the way."""
-    path = _new_table_path(spark)
-    with scratch_tables(spark):
-        return _write_table(build(), path)
+    @wraps(job)
+    def run(*arguments, **options):
+        made, result = {}, None
+        outer = _SCRATCH.set(made)
+        try:
+            result = job(*arguments, **options)
+            return result
+        finally:
+            _SCRATCH.reset(outer)
+            needed = _paths_read(result) if made and isinstance(result, DataFrame) else ()
+            for path, spark in made.items():
+                if path in needed:
+                    _SCRATCH.get({})[path] = spark
+                else:
+                    files, location = locate(spark, path)
+                    files.delete(location, True)
+
+    return run
+
+
+def _paths_read(frame: DataFrame) -> set[str]:
+    """The checkpoints and the folders of files that ``frame`` is computed from."""
+    leaves, paths = frame._jdf.queryExecution().analyzed().collectLeaves(), []
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRDD":
+            paths.append(leaf.rdd().getCheckpointFile().toList())
+        elif leaf.nodeName() == "LogicalRelation":
+            if leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+                paths.append(leaf.relation().location().rootPaths())
+    return {path for several in paths for path in several.mkString("\n").splitlines()}
 
 
 @contextmanager
