@@ -33,7 +33,7 @@ from foldwise.llm.words import (
 )
 from foldwise.operators.batches import scramble
 from foldwise.operators.joins import lookup
-from foldwise.session import settled, store
+from foldwise.session import store, tidy
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -138,7 +138,10 @@ def _word_hashes(texts: pa.Array) -> pa.Array:
 
 
 def _word_rarity(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """``word, bits``: the surprisal of the items' words, by their counts in the whole corpus."""
+    """``word, bits``: the surprisal of the items' words, by their counts in the whole corpus.
+
+    The same scan counts all words, under the null word.
+    """
     vocabulary = items.select(F.explode("words").alias("key"), F.lit(1).alias("level")).distinct()
     screen = _build_screen(store(vocabulary))
 
@@ -153,7 +156,7 @@ def _word_rarity(texts: DataFrame, items: DataFrame) -> DataFrame:
 
     counts = texts.select("text").mapInArrow(count, "word bigint, n bigint")
     counts = store(counts.groupBy("word").agg(F.sum("n").alias("n")))
-    total = counts.agg(F.max("n")).first()[0] or 1
+    total = counts.where(F.isnull("word")).agg(F.sum("n")).first()[0] or 1
     return counts.dropna().select("word", F.log2(total / F.col("n")).alias("bits"))
 
 
@@ -221,11 +224,10 @@ def _cut_passages(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFr
                     "start": starts - words.offsets[own],
                     "content": as_lists(hashes[starts[passages] + steps], offsets_of(ends - starts)),
                     "gram": as_lists(grams[hits], groups),
-                    "place": as_lists(places, groups),
                 }
             )
 
-    lists = ", ".join(f"{name} array<bigint>" for name in ("content", "gram", "place"))
+    lists = ", ".join(f"{name} array<bigint>" for name in ("content", "gram"))
     schema = f"row struct<doc_id: bigint, text_hash: bigint>, start bigint, {lists}"
     numbered = texts.mapInArrow(cut, schema).withColumn("passage", F.monotonically_increasing_id())
     return store(numbered)
@@ -236,6 +238,7 @@ def _align_pairs(items: pa.Array, passages: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(np.array(found).T.copy(), ["score", "start", "end"])
 
 
+@tidy
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The best alignment of every document with each ``item_id, text`` item that leaks into it.
 
@@ -244,43 +247,39 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     a letter or digit. Null and wordless texts match nothing, null ids are reported as null, and
     repeated rows of either table give one row. Other columns are not read.
     """
-
-    def build() -> DataFrame:
-        texts = docs.select(row_key(), whole_text())
-        words = text_function(_word_hashes, "array<bigint>")(whole_text()).alias("words")
-        named = benchmark.select("item_id", words).where(F.size("words") >= rule.seed_words)
-        named = store(named.withColumn("item", F.xxhash64("words")))
-        items = store(named.select("item", "words").dropDuplicates(["item"]))
-        seeds = _choose_seeds(items, _word_rarity(texts, items), rule)
-        passages = _cut_passages(texts, seeds, rule.seed_words)
-
-        hits = passages.select("passage", F.explode("gram").alias("gram"))
-        pairs = (
-            lookup(hits, seeds, "gram", "inner")
-            .groupBy("passage", "item")
-            .agg(F.min("item_place").alias("lowest"), F.max("item_place").alias("highest"))
-        )
-        pairs = lookup(store(pairs), items, "item", "inner").join(passages, "passage")
-        # Of a long item, only the part that could pair with the passage is aligned.
-        margin = 2 * F.size("content")
-        begin = F.greatest(F.col("lowest") - margin, F.lit(0))
-        part = F.slice("words", (begin + 1).cast("int"), (F.col("highest") + margin).cast("int"))
-        aligner = F.arrow_udf(_align_pairs, "score bigint, start bigint, end bigint")
-        aligned = pairs.withColumn("found", aligner.asNondeterministic()(part, "content"))
-
-        found, item_words = F.col("found"), F.size("words")
-        alignment = F.struct(
-            found.score.alias("score"),
-            (found.score / (MATCH * item_words)).alias("similarity"),
-            (F.col("start") + found.start).alias("first_word"),
-            (found.end - found.start).alias("n_words"),
-        )
-        leaks = aligned.where(rule.is_leak(found.score, item_words))
-        best = store(leaks.groupBy("row", "item").agg(F.max(alignment).alias("best")))
-        ids = store(named.select("item", "item_id").distinct())
-        return lookup(best, ids, "item", "inner").select("row", "row.doc_id", "item_id", "best.*")
-
-    return settled(docs.sparkSession, build)
+    texts = docs.select(row_key(), whole_text())
+    words = text_function(_word_hashes, "array<bigint>")(whole_text()).alias("words")
+    named = benchmark.select("item_id", words).where(F.size("words") >= rule.seed_words)
+    named = store(named.withColumn("item", F.xxhash64("words")))
+    items = store(named.select("item", "words").dropDuplicates(["item"]))
+    seeds = _choose_seeds(items, _word_rarity(texts, items), rule)
+    passages = _cut_passages(texts, seeds, rule.seed_words)
+
+    hits = passages.select("passage", F.explode("gram").alias("gram"))
+    pairs = (
+        lookup(hits, seeds, "gram", "inner")
+        .groupBy("passage", "item")
+        .agg(F.min("item_place").alias("lowest"), F.max("item_place").alias("highest"))
+    )
+    pairs = lookup(store(pairs), items, "item", "inner").join(passages, "passage")
+    # Of a long item, only the part that could pair with the passage is aligned.
+    margin = 2 * F.size("content")
+    begin = F.greatest(F.col("lowest") - margin, F.lit(0))
+    part = F.slice("words", (begin + 1).cast("int"), (F.col("highest") + margin).cast("int"))
+    aligner = F.arrow_udf(_align_pairs, "score bigint, start bigint, end bigint")
+    aligned = pairs.withColumn("found", aligner.asNondeterministic()(part, "content"))
+
+    found, item_words = F.col("found"), F.size("words")
+    alignment = F.struct(
+        found.score.alias("score"),
+        (found.score / (MATCH * item_words)).alias("similarity"),
+        (F.col("start") + found.start).alias("first_word"),
+        (found.end - found.start).alias("n_words"),
+    )
+    leaks = aligned.where(rule.is_leak(found.score, item_words))
+    best = store(leaks.groupBy("row", "item").agg(F.max(alignment).alias("best")))
+    ids = store(named.select("item", "item_id").distinct())
+    return store(lookup(best, ids, "item", "inner").select("row", "row.doc_id", "item_id", "best.*"))
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from foldwise.llm.documents import id_order, join_findings, row_key
 from foldwise.llm.words import WORD, let
 from foldwise.operators.joins import lookup
-from foldwise.session import materialize, settled, store
+from foldwise.session import materialize, store, tidy
 
 
 def _lines(text: Column) -> Column:
@@ -75,6 +75,7 @@ def chunk_spans(lines: Column, window: int = 2) -> Column:
     return let(F.filter(_places(lines), lambda place: lines[place].rlike(WORD)), spans)
 
 
+@tidy
 def repeated_chunks(docs: DataFrame, window: int = 2, fingerprint_bits: int = 64) -> DataFrame:
     """``row, spans``: the chunks of each document that equal an earlier chunk byte for byte.
 
@@ -98,27 +99,26 @@ def repeated_chunks(docs: DataFrame, window: int = 2, fingerprint_bits: int = 64
     def by_document(chunks: DataFrame) -> DataFrame:
         return chunks.groupBy("row").agg(F.sort_array(F.collect_set("span")).alias("spans"))
 
-    def build() -> DataFrame:
-        texts = docs.select("doc_id", "text")
-        chunks = store(texts.select(row_key(), F.inline(let(_lines(F.col("text")), fingerprints))))
-        repeats = chunks.groupBy("mark").count().where(F.col("count") > 1).select("mark")
-        suspects = store(by_document(lookup(chunks, store(repeats), "mark", "left_semi")))
-        compared = join_findings(texts, suspects, "inner").select(
-            "row", F.inline(let(_lines(F.col("doc.text")), contents))
-        )
-        compared = materialize(compared, drop_shuffle_files=True)
-
-        position = id_order(F.col("row.doc_id"), F.col("row"), F.col("span"))
-        firsts = compared.groupBy("content").agg(F.min(position).alias("first"))
-        later = compared.select("row", "span").join(
-            firsts.select("first.row", "first.span"), ["row", "span"], "left_anti"
-        )
-        return by_document(later)
-
-    return settled(docs.sparkSession, build)
-
-
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, count: str | None = None) -> DataFrame:
+    texts = docs.select("doc_id", "text")
+    chunks = store(texts.select(row_key(), F.inline(let(_lines(F.col("text")), fingerprints))))
+    repeats = chunks.groupBy("mark").count().where(F.col("count") > 1).select("mark")
+    suspects = store(by_document(lookup(chunks, store(repeats), "mark", "left_semi")))
+    compared = join_findings(texts, suspects, "inner").select(
+        "row", F.inline(let(_lines(F.col("doc.text")), contents))
+    )
+    compared = materialize(compared, drop_shuffle_files=True)
+
+    position = id_order(F.col("row.doc_id"), F.col("row"), F.col("span"))
+    firsts = compared.groupBy("content").agg(F.min(position).alias("first"))
+    later = compared.select("row", "span").join(
+        firsts.select("first.row", "first.span"), ["row", "span"], "left_anti"
+    )
+    return store(by_document(later))
+
+
+def remove_repeated_chunks(
+    docs: DataFrame, window: int = 2, fingerprint_bits: int = 64, count: str | None = None
+) -> DataFrame:
     """Cut the ``repeated_chunks`` out of ``text``. ``count`` names a column for the lines cut.
 
     The first occurrence of every chunk stays, and so do lines that repeat alone. The lines at the
@@ -140,4 +140,5 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, count: str | None =
     if count:
         lines_cut = F.aggregate(spans.n_lines, F.lit(0), lambda total, n: total + n)
         doc = doc.withField(count, F.coalesce(lines_cut, F.lit(0)))
-    return join_findings(docs, repeated_chunks(docs, window), "left").select(F.inline(F.array(doc)))
+    repeated = repeated_chunks(docs, window, fingerprint_bits)
+    return join_findings(docs, repeated, "left").select(F.inline(F.array(doc)))

@@ -29,7 +29,7 @@ from foldwise.llm.documents import id_order, join_findings, row_key, whole_text
 from foldwise.llm.words import portions, text_function
 from foldwise.operators.batches import as_vectors, runs
 from foldwise.operators.joins import lookup, lookups
-from foldwise.session import materialize, settled, store
+from foldwise.session import materialize, store, tidy
 
 _ROUNDING = 1e-9
 # A block of a tile has about this many texts at most, however short they are.
@@ -193,6 +193,7 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFr
     return connected_components(components.toDF("a", "b").union(_tile_links(tiles, likeness)))
 
 
+@tidy
 def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """``row, doc_id, class_id, class_size, is_first`` for every row of ``docs``.
 
@@ -201,33 +202,30 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
     first or none is. Words are compared in lower case. Texts shorter than a shingle are alike only
     if all their words are, so null and wordless texts form one class. Other columns are not read.
     """
+    digest = F.unhex(F.sha2(whole_text(), 256)).alias("digest")
+    signed = materialize(docs.select(row_key(), digest, _bands(likeness).alias("bands")))
+    earliest = F.min(id_order(F.col("row.doc_id"), F.col("row")))["row"]
+    nodes = signed.groupBy("digest").agg(
+        earliest.alias("row"), F.count("*").alias("copies"), F.first("bands").alias("bands")
+    )
+    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    def build() -> DataFrame:
-        digest = F.unhex(F.sha2(whole_text(), 256)).alias("digest")
-        signed = materialize(docs.select(row_key(), digest, _bands(likeness).alias("bands")))
-        earliest = F.min(id_order(F.col("row.doc_id"), F.col("row")))["row"]
-        nodes = signed.groupBy("digest").agg(
-            earliest.alias("row"), F.count("*").alias("copies"), F.first("bands").alias("bands")
-        )
-        nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
-
-        placed = store(_with_component(nodes.drop("bands"), _link_nodes(docs, nodes, likeness)))
-        classes = placed.groupBy("component").agg(
-            earliest.alias("first"), F.sum("copies").alias("class_size")
-        )
-        classes = store(classes.where(F.col("class_size") > 1))
-        by_text = lookup(placed, classes, "component", "inner")
-        by_text = store(by_text.select("digest", "first", "class_size"))
-        first = F.coalesce("first", "row")
-        return lookup(signed.drop("bands"), by_text, "digest").select(
-            "row",
-            "row.doc_id",
-            first.doc_id.alias("class_id"),
-            F.coalesce("class_size", F.lit(1)).alias("class_size"),
-            (first == F.col("row")).alias("is_first"),
-        )
-
-    return settled(docs.sparkSession, build)
+    placed = store(_with_component(nodes.drop("bands"), _link_nodes(docs, nodes, likeness)))
+    classes = placed.groupBy("component").agg(
+        earliest.alias("first"), F.sum("copies").alias("class_size")
+    )
+    classes = store(classes.where(F.col("class_size") > 1))
+    by_text = lookup(placed, classes, "component", "inner")
+    by_text = store(by_text.select("digest", "first", "class_size"))
+    first = F.coalesce("first", "row")
+    classified = lookup(signed.drop("bands"), by_text, "digest").select(
+        "row",
+        "row.doc_id",
+        first.doc_id.alias("class_id"),
+        F.coalesce("class_size", F.lit(1)).alias("class_size"),
+        (first == F.col("row")).alias("is_first"),
+    )
+    return store(classified)
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:

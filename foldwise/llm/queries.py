@@ -24,7 +24,7 @@ from foldwise.llm.quality_votes import QualityVoters
 from foldwise.llm.toxicity import ToxicityModel
 from foldwise.llm.warc import PAGE_ID_HEADER, read_archives, write_archives
 from foldwise.operators.joins import lookup
-from foldwise.session import new_folder, small_table, spread, store
+from foldwise.session import new_folder, small_table, spread, store, tidy
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
@@ -37,6 +37,7 @@ def standard_targets(corpus: SizedCorpus) -> dict[Source, float]:
     return capped_targets(sizes, weights, sum(sizes.values()), MAX_EPOCHS)
 
 
+@tidy
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to their targets, and count the words taken from each document."""
     corpus = SizedCorpus.measure(read_documents(spark, data_dir))
@@ -66,6 +67,7 @@ def _predictions(scored: DataFrame, held_out: Column, cutoff: float) -> DataFram
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
+@tidy
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with the labels of a fifth held out."""
     docs, held_out = read_documents(spark, data_dir), is_held_out(5, 0)
@@ -73,6 +75,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(model.score(docs), held_out, 0.5)
 
 
+@tidy
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, with the labels of a quarter held out."""
     docs, held_out = read_documents(spark, data_dir), is_held_out(4, 2)
@@ -80,6 +83,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(voters.score(docs), held_out, 0.7)
 
 
+@tidy
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document, with a fifth of them held out."""
     docs, held_out = read_documents(spark, data_dir), is_held_out(5, 0)
@@ -87,6 +91,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+@tidy
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every text, and send those that pass the base rules down the style cascade."""
     measures = text_measures()
@@ -98,6 +103,7 @@ def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.select("doc_id", *columns, base_failed.alias("base_failed"), kept.alias("kept"))
 
 
+@tidy
 def archive_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive the pages, read the archives back, and resolve each revisit to its response."""
     folder = out_dir or new_folder(spark, "archives")
@@ -117,12 +123,14 @@ def archive_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None =
     return found.where(is_response).unionByName(resolved, allowMissingColumns=True).drop("response")
 
 
+@tidy
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the chunks of lines that occur earlier in the corpus."""
     texts = read_documents(spark, data_dir).select("doc_id", "text")
     return remove_repeated_chunks(texts, count="n_removed_lines")
 
 
+@tidy
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a benchmark item leaks into each document, and the best such alignment."""
     docs = read_documents(spark, data_dir)
@@ -136,6 +144,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, named by its first document, which is kept."""
     classes = duplicate_classes(read_documents(spark, data_dir))

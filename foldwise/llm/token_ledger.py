@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from foldwise.llm.documents import whole_text
 from foldwise.llm.words import portions
-from foldwise.session import scratch_tables, small_table, store
+from foldwise.session import small_table, store, tidy
 from foldwise.sources.outputs import list_names, publish_together
 
 # How byte-level BPE cuts a text into pieces before it merges their bytes.
@@ -103,6 +103,7 @@ class TokenLedger:
         """The standing count of every document, under each tokenizer."""
         return _net(self._read(self._commits(), "entries", _ENTRIES), "doc_id", *GROUPS)
 
+    @tidy
     def commit(
         self, batch_id: str, upserts: DataFrame | None = None, deletes: DataFrame | None = None
     ) -> bool:
@@ -127,11 +128,10 @@ class TokenLedger:
         if upserts is not None:
             signed.append(count_tokens(upserts, self.tokenizers))
 
-        with scratch_tables(self.spark):
-            entries = store(reduce(DataFrame.unionByName, signed))
-            totals = _net(self.totals().unionByName(entries.drop("doc_id")), *GROUPS)
-            folder = f"{self.folder}/{len(commits):010d}-{suffix}"
-            publish_together({"entries": entries, "totals": totals}, folder)
+        entries = store(reduce(DataFrame.unionByName, signed))
+        totals = _net(self.totals().unionByName(entries.drop("doc_id")), *GROUPS)
+        folder = f"{self.folder}/{len(commits):010d}-{suffix}"
+        publish_together({"entries": entries, "totals": totals}, folder)
         return True
 
     def _commits(self) -> list[str]:

@@ -157,8 +157,7 @@ class ToxicityModel:
         """Set ``score`` to the chance that the text is toxic.
 
         Every row is scored by all windows of its text alone, repeated rows included; other columns
-        pass through, but for ``score``. A null or wordless text has no window, and gets the score
-        of a text without evidence.
+        pass through, but for ``score``. A null or wordless text has no window, and scores 0.
         """
         dictionaries, window_words = self.dictionaries, self.window_words
         threshold, coefficients = self.threshold, self.coefficients
@@ -166,7 +165,7 @@ class ToxicityModel:
         def scores(texts: pa.Array) -> pa.Array:
             windows = Windows.cut(texts, window_words)
             evidence = windows.evidence(dictionaries.savings(windows), threshold)
-            return pa.array(sigmoid(evidence @ coefficients).round(9))
+            return pa.array(sigmoid(evidence @ coefficients).round(9) * (windows.text_words > 0))
 
         return docs.withColumn("score", text_function(scores, "double")(whole_text()))
 

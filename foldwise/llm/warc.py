@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from foldwise.llm import warc_records as records
 from foldwise.llm.documents import id_order
 from foldwise.operators.joins import lookup
-from foldwise.session import materialize, parallelism, scratch_tables, store
+from foldwise.session import materialize, parallelism, store, tidy
 from foldwise.sources.outputs import make_folder, publishing
 
 PAGE_ID_HEADER = "x-page-id"
@@ -75,6 +75,7 @@ def _page_record(page: dict, date: str, compress: bool) -> bytes:
     return records.encode_record(headers, block, compress)
 
 
+@tidy
 def write_archives(
     pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", compress: bool = True
 ) -> None:
@@ -109,7 +110,7 @@ def write_archives(
         files.move(attempt, f"{parent}/{name}")
         yield pa.record_batch({"name": [name]})
 
-    with scratch_tables(spark), publishing(spark, folder) as draft:
+    with publishing(spark, folder) as draft:
         make_folder(spark, draft)
         marked = lookup(pages, store(originals.drop("n")), "content")
         marked.mapInArrow(write_file, "name string").count()
@@ -186,6 +187,7 @@ def _range_entries(candidates: DataFrame, ranges_per_file: int) -> DataFrame:
     return reached
 
 
+@tidy
 def read_archives(
     spark: SparkSession, path: str, range_bytes: int = 4 << 20, allow_damage: bool = False
 ) -> DataFrame:
