@@ -20,7 +20,7 @@ from foldwise.llm.mixing import SizedCorpus, with_piece_texts
 from foldwise.llm.near_duplicates import drop_near_duplicates
 from foldwise.llm.queries import standard_targets
 from foldwise.llm.words import WORD
-from foldwise.session import scratch_tables
+from foldwise.session import tidy
 from foldwise.sources.outputs import Run
 
 
@@ -65,6 +65,5 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     outputs = Run.over_tables(spark, "corpus_pipeline", out_dir, sf_dir, "documents", "benchmark")
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        with scratch_tables(spark):
-            docs = outputs.table(name, partial(stage, spark, docs, sf_dir))
+        docs = tidy(outputs.table)(name, partial(stage, spark, docs, sf_dir))
     return docs
