@@ -41,11 +41,13 @@ def unpack(packed: pa.BinaryScalar) -> pa.Table:
     return pa.ipc.open_stream(packed.as_py()).read_all()
 
 
-def pack_groups(rows: DataFrame, key: str, name: str) -> DataFrame:
+def pack_groups(
+    rows: DataFrame, key: str, name: str, arrange: Callable[[pa.Table], pa.Table] = pa.table
+) -> DataFrame:
     """``<key>, <name>``: the rows of each key, which must be of bounded number, as one value."""
 
     def pack_group(group: pa.Table) -> pa.Table:
-        content = pack(group.drop_columns(key).combine_chunks())
+        content = pack(arrange(group.drop_columns(key)).combine_chunks())
         return pa.table({key: group[key][:1], name: [content]})
 
     tasks = max(rows.rdd.getNumPartitions(), parallelism(rows.sparkSession))

@@ -10,11 +10,12 @@ from foldwise.models.feature_tree import FeatureDistances
 from foldwise.models.pca import PrincipalComponents
 from foldwise.models.scaling import Scaler, feature_values
 from foldwise.operators.distance_sums import distance_sums
+from foldwise.operators.joins import lookup
 from foldwise.operators.neighbors import PointIndex
 from foldwise.operators.profiling import approx_quartiles, boxplot_stats
 from foldwise.operators.quantiles import exact_quantiles
 from foldwise.plans.biopsies.samples import read_samples, read_scaled_samples
-from foldwise.session import materialize, small_table
+from foldwise.session import materialize, small_table, spread, store, tidy
 from foldwise.sources.datasets import BENIGN, MALIGNANT, is_malignant, is_trainable
 from foldwise.sources.outputs import Run
 from foldwise.sources.tables import N_FEATURES, read_table
@@ -92,6 +93,26 @@ def class_distances(samples: DataFrame) -> DataFrame:
     return summed.select("sample_id", "diagnosis", *means)
 
 
+def close_pairs(samples: DataFrame, radius: float) -> DataFrame:
+    """``sample_a, sample_b, distance, same_diagnosis`` of the pairs within ``radius``.
+
+    Each pair of distinct vectors is found once. Their copies are paired up afterwards, in joins
+    that spread a large group over many tasks.
+    """
+    vectors = materialize(samples.groupBy("features").agg(F.min("sample_id").alias("vector")))
+    members = store(lookup(samples, vectors, "features").select("vector", "sample_id", "diagnosis"))
+    index = PointIndex.build(vectors.toDF("features", "b"), "b")
+    links = index.within(spread(vectors.toDF("features", "a"), "a"), radius, ordered=("a", "b"))
+    halves = store(lookup(store(links), members.toDF("a", "id_a", "diagnosis_a"), "a", "inner"))
+    pairs = lookup(halves, members.toDF("b", "id_b", "diagnosis_b"), "b", "inner")
+    return pairs.where("a <> b OR id_a < id_b").select(
+        F.least("id_a", "id_b").alias("sample_a"),
+        F.greatest("id_a", "id_b").alias("sample_b"),
+        "distance",
+        (F.col("diagnosis_a") == F.col("diagnosis_b")).alias("same_diagnosis"),
+    )
+
+
 def component_scores(samples: DataFrame, components: PrincipalComponents) -> DataFrame:
     """``sample_id, diagnosis, component, score`` for the first ten components."""
     projected = materialize(components.transform(samples, N_COMPONENTS))
@@ -105,16 +126,19 @@ def component_boxplots(scores: DataFrame) -> DataFrame:
     return boxes.withColumnRenamed("n_rows", "n_samples")
 
 
+@tidy
 def biopsy_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take a first look: size, class balance, extreme features and a check of the scaling."""
     return first_look(read_table(spark, data_dir, "biopsies"))
 
 
+@tidy
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean, standard deviation and exact median of every feature."""
     return describe_features(read_samples(spark, data_dir))
 
 
+@tidy
 def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every feature's quartiles per diagnosis in one scan, to within 0.1% of the rank."""
     values = feature_values(read_samples(spark, data_dir), "diagnosis")
@@ -122,6 +146,7 @@ def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quartiles.withColumnRenamed("n_rows", "n_samples")
 
 
+@tidy
 def standardize_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -133,59 +158,65 @@ def standardize_features(
     return scores.withColumnRenamed("value", "z")
 
 
+@tidy
 def anchor_class_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the mean distance from the first sample to the benign and the malignant samples."""
     return anchor_distances(read_scaled_samples(spark, data_dir))
 
 
+@tidy
 def sample_class_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every sample's exact mean distance to each class. The arithmetic is quadratic."""
     return class_distances(read_scaled_samples(spark, data_dir))
 
 
+@tidy
 def close_sample_pairs(spark: SparkSession, data_dir: str, radius: float = 1.0) -> DataFrame:
     """List the pairs of samples within ``radius`` in z-scores, and whether diagnoses agree."""
-    samples = read_scaled_samples(spark, data_dir)
-    index = PointIndex.build(samples.toDF("sample_b", "diagnosis_b", "features"), "sample_b")
-    pairs = index.within(samples.toDF("sample_a", "diagnosis_a", "features"), radius)
-    agree = (F.col("diagnosis_a") == F.col("diagnosis_b")).alias("same_diagnosis")
-    return pairs.where("sample_a < sample_b").select("sample_a", "sample_b", "distance", agree)
+    return close_pairs(read_scaled_samples(spark, data_dir), radius)
 
 
+@tidy
 def feature_distance_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the distance between every two features, with the row-scaled values of its heat map."""
     return FeatureDistances.fit(read_scaled_samples(spark, data_dir), N_FEATURES).heatmap(spark)
 
 
+@tidy
 def feature_dendrogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the complete-linkage cluster tree of the features, one row per merge."""
     return FeatureDistances.fit(read_scaled_samples(spark, data_dir), N_FEATURES).dendrogram(spark)
 
 
+@tidy
 def feature_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the features into five groups of similar ones, and list each group's members."""
     distances = FeatureDistances.fit(read_scaled_samples(spark, data_dir), N_FEATURES)
     return distances.clusters(spark, N_FEATURE_CLUSTERS)
 
 
+@tidy
 def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each principal component's deviation and its single and cumulative variance share."""
     samples = read_scaled_samples(spark, data_dir)
     return PrincipalComponents.fit(samples, N_FEATURES).variance_table(spark)
 
 
+@tidy
 def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much each feature weighs in each of the first ten principal components."""
     samples = read_scaled_samples(spark, data_dir)
     return PrincipalComponents.fit(samples, N_FEATURES).loading_table(spark, N_COMPONENTS)
 
 
+@tidy
 def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project every sample on the first ten principal components, keeping its diagnosis."""
     samples = read_scaled_samples(spark, data_dir)
     return component_scores(samples, PrincipalComponents.fit(samples, N_FEATURES))
 
 
+@tidy
 def pca_class_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give box-plot figures of the first ten principal components for each diagnosis."""
     return component_boxplots(pca_scores(spark, data_dir))
