@@ -7,22 +7,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from foldwise.plans import vectors
 from foldwise.plans.biopsies import classify, explore, lab, samples
 from foldwise.plans.biopsies import study as biopsy_study
-from foldwise.plans.ratings import baselines, factors, incremental, ingest, profile, splits
+from foldwise.plans.ratings import baselines, factors, incremental, ingest, lists, profile, splits
 from foldwise.plans.ratings import study as rating_study
 from foldwise.streaming import lab as lab_streams
 from foldwise.streaming import ratings as rating_streams
 
-_RATING_MODULES = (ingest, incremental, profile, splits, baselines, factors, rating_study)
-_BIOPSY_MODULES = (samples, explore, classify, lab, biopsy_study)
+_RATING_MODULES = (ingest, incremental, profile, splits, baselines, factors, lists, rating_study)
+_SAMPLE_MODULES = (samples, explore, classify, lab, biopsy_study, vectors)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The modules' public functions that start from a session, other than their readers."""
     return {
         name: function
-        for module in (*_RATING_MODULES, *_BIOPSY_MODULES, rating_streams, lab_streams)
+        for module in (*_RATING_MODULES, *_SAMPLE_MODULES, rating_streams, lab_streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import islice
 from typing import NamedTuple
@@ -47,13 +47,23 @@ class Centres:
     def of_classes(cls, samples: DataFrame) -> Centres:
         """Centre 1 is the mean benign sample and centre 2 the mean malignant one, if present."""
         means = cls.of_groups(samples, is_malignant().cast("int") + 1)
-        return means._with_diagnoses({1: BENIGN, 2: MALIGNANT})
+        return means.labelled_as({1: BENIGN, 2: MALIGNANT})
+
+    def by_rising_sum(self) -> Centres:
+        """The centres numbered from 1 by the sum of their coordinates, so a mapping can be fixed."""
+        ordered = sorted(self.centres, key=lambda centre: sum(centre.vector))
+        return Centres(tuple(c._replace(centre_no=i) for i, c in enumerate(ordered, start=1)))
+
+    def labelled_as(self, mapping: Mapping[int, str]) -> Centres:
+        """Give each centre the diagnosis that ``mapping`` has for its number, or else benign."""
+        named = (c._replace(diagnosis=mapping.get(c.centre_no, BENIGN)) for c in self.centres)
+        return Centres(tuple(named))
 
     def labelled_by(self, samples: DataFrame) -> Centres:
         """Give each centre the commoner diagnosis of the samples nearest to it (ties: benign)."""
         majority = likelier_diagnosis(F.avg(is_malignant().cast("int")))
         votes = self.transform(samples).groupBy("centre_no").agg(majority)
-        return self._with_diagnoses(dict(votes.collect()))
+        return self.labelled_as(dict(votes.collect()))
 
     def transform(self, samples: DataFrame) -> DataFrame:
         """Add the nearest ``centre_no``, its ``distance`` and its diagnosis as ``predicted``.
@@ -88,10 +98,6 @@ class Centres:
         """Read centres written by ``save``."""
         return cls(tuple(Centre(*row) for row in sorted(spark.read.parquet(path).collect())))
 
-    def _with_diagnoses(self, by_number: dict[int, str]) -> Centres:
-        named = (c._replace(diagnosis=by_number.get(c.centre_no, BENIGN)) for c in self.centres)
-        return Centres(tuple(named))
-
 
 def fit_kmeans(
     samples: DataFrame,

@@ -9,8 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.functions.vectors import dot
 from foldwise.operators.batches import as_matrix, as_vectors, sum_over_batches
 from foldwise.session import small_table
+from foldwise.sources.outputs import publish
 
 # A features-by-features matrix is collected, which at this width is 128 MB.
 MAX_FEATURES = 4000
@@ -73,3 +75,22 @@ class PrincipalComponents:
             return as_vectors(as_matrix(features) @ loadings)
 
         return samples.withColumn("features", project("features"))
+
+    def with_residual(self, samples: DataFrame, k: int) -> DataFrame:
+        """Like ``transform``, and add the ``residual``: the length of what is left unexplained."""
+        scores, n = F.col("features"), len(self.variances)
+        rest = F.slice(scores, k + 1, n)
+        parts = {"features": F.slice(scores, 1, k), "residual": F.sqrt(dot(rest, rest))}
+        return self.transform(samples, n).withColumns(parts)
+
+    def save(self, path: str) -> None:
+        """Write the components to an unused path."""
+        rows = zip(range(1, len(self.variances) + 1), self.variances, self.loadings.T.tolist())
+        schema = "component int, variance double, loadings array<double>"
+        publish(small_table(SparkSession.active(), rows, schema), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PrincipalComponents:
+        """Read components written by ``save``."""
+        _, variances, loadings = zip(*sorted(spark.read.parquet(str(path)).collect()))
+        return cls(np.array(variances), np.array(loadings).T)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.models.trees.growth import Binning, Grove, grow_large_nodes
-from foldwise.models.trees.nodes import LEAF, GrowthRule, Nodes
+from foldwise.models.trees.nodes import BINS, LEAF, GrowthRule
 from foldwise.session import cached, small_table
 from foldwise.sources.datasets import BENIGN, MALIGNANT, is_malignant
+from foldwise.sources.outputs import publish
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ class DecisionTree:
         min_leaf: int = 7,
         max_depth: int = 30,
         complexity: float = 0.01,
-        n_bins: int = 256,
+        n_bins: int = BINS,
     ) -> DecisionTree:
         """Grow by Gini impurity, then prune by cost and complexity.
 
@@ -46,15 +47,16 @@ class DecisionTree:
         if not min(counts):
             return cls(*counts)
         price = Fraction(str(complexity)) * min(counts)
-        rule = GrowthRule(n_features, min_split, min_leaf, max(float(price), 1), max_depth)
-        nodes = Nodes.leaves(np.zeros(1, np.uint64), 0, *counts)
-        binning = Binning.fit(samples, n_features, n_bins)
-        if len(nodes.splittable(np.arange(1), rule)):
-            with cached(binning.training_rows(samples.select("diagnosis", "features"))) as rows:
-                grow_large_nodes(rows, [Grove(nodes, rule)], binning, small=0)
+        limits = min_split, min_leaf, max(float(price), 1), max_depth
+        rule = GrowthRule(n_features, n_features, *limits)
+        grove = Grove.plant(np.zeros(1, np.uint64), len(counts), sum(counts), rule)
+        binning, nodes = Binning.fit(samples, n_features, n_bins), grove.nodes
+        labelled = samples.select("diagnosis", "features")
+        with cached(binning.training_rows(labelled, (BENIGN, MALIGNANT), sum(counts))) as rows:
+            grow_large_nodes(rows, [grove], small=0)
 
         def pruned(i: int) -> DecisionTree:
-            leaf = cls(int(nodes.benign[i]), int(nodes.malignant[i]))
+            leaf = cls(*nodes.counts[i].tolist())
             if nodes.feature[i] == LEAF:
                 return leaf
             feature, children = int(nodes.feature[i]), (nodes.left[i], nodes.left[i] + 1)
@@ -84,7 +86,27 @@ class DecisionTree:
 
     def transform(self, samples: DataFrame) -> DataFrame:
         """Add ``predicted``."""
-        return samples.withColumn("predicted", self._rule())
+        return samples.withColumn("predicted", self._at_leaf(lambda _, leaf: leaf.predicted))
+
+    def leaf_id(self) -> Column:
+        """The ``node_id`` of the leaf that ``features`` reach."""
+        return self._at_leaf(lambda node_id, _: node_id).cast("bigint")
+
+    def save(self, path: str) -> None:
+        """Write the ``node_table`` to an unused path."""
+        publish(self.node_table(SparkSession.active()), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> DecisionTree:
+        """Read a tree written by ``save``."""
+        rows = {row["node_id"]: row for row in spark.read.parquet(str(path)).collect()}
+
+        def subtree(node_id: int) -> DecisionTree:
+            row, below = rows[node_id], (i for i in (2 * node_id, 2 * node_id + 1) if i in rows)
+            own = (row[name] for name in ("n_benign", "n_malignant", "feature_no", "threshold"))
+            return cls(*own, tuple(map(subtree, below)))
+
+        return subtree(1) if rows else cls(0, 0)
 
     def node_table(self, spark: SparkSession) -> DataFrame:
         """One row per node. The root is ``node_id`` 1; node i has the children 2i and 2i + 1."""
@@ -108,8 +130,8 @@ class DecisionTree:
         for side, child in enumerate(self.children):
             yield from child._walk(2 * node_id + side)
 
-    def _rule(self) -> Column:
+    def _at_leaf(self, value: Callable[[int, DecisionTree], object], node_id: int = 1) -> Column:
         if not self.children:
-            return F.lit(self.predicted)
-        below = F.get("features", self.feature_no - 1) < self.threshold
-        return F.when(below, self.children[0]._rule()).otherwise(self.children[1]._rule())
+            return F.lit(value(node_id, self))
+        low, high = (child._at_leaf(value, 2 * node_id + i) for i, child in enumerate(self.children))
+        return F.when(F.get("features", self.feature_no - 1) < self.threshold, low).otherwise(high)

@@ -7,6 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from foldwise.operators.ranking import with_running_totals
+from foldwise.session import small_table
+
 
 def rmse(truth: Column | str = "rating", prediction: Column | str = "prediction") -> Column:
     """The root mean squared error, as an aggregate.
@@ -44,6 +47,39 @@ def accuracy_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return scored.groupBy(*by).agg(F.count("*").alias("n_test"), accuracy().alias("accuracy"))
 
 
+def roc_table(scored: DataFrame, score: Column, is_positive: Column) -> DataFrame:
+    """Confusion counts, ``sensitivity`` and ``specificity`` at each ``cutoff`` from 0 to 100.
+
+    A row is called positive if its score exceeds ``cutoff / 100``. ``auc`` is the exact share of
+    pairs of a positive and a negative row in which the former scores higher, ties counting half.
+    """
+    positives, negatives = F.col("positives"), F.col("negatives")
+    by_score = scored.groupBy(score.alias("score")).agg(
+        F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives")
+    )
+    ranked = with_running_totals(by_score, ["score"], {"negatives_so_far": negatives})
+    wins = positives * (F.col("negatives_so_far") - negatives / 2)
+    exceeded = F.filter(F.sequence(F.lit(0), F.lit(100)), lambda c: F.col("score") > c / 100)
+    steps = ranked.groupBy(F.size(exceeded)).agg(*map(F.sum, (positives, negatives, wins))).collect()
+    n_positive, n_negative, n_wins = (sum(step[i] for step in steps) for i in (1, 2, 3))
+
+    def share(part: float, whole: int) -> float | None:
+        return part / whole if whole else None
+
+    rows = []
+    for cutoff in range(101):
+        tp, fp = (sum(step[i] for step in steps if step[0] > cutoff) for i in (1, 2))
+        counts = tp, n_positive - tp, fp, n_negative - fp
+        rates = share(tp, n_positive), share(n_negative - fp, n_negative)
+        rows.append((cutoff, *counts, *rates, share(n_wins, n_positive * n_negative)))
+    return small_table(
+        scored.sparkSession,
+        rows,
+        "cutoff int, tp bigint, fn bigint, fp bigint, tn bigint, "
+        "sensitivity double, specificity double, auc double",
+    )
+
+
 def resample_summary(
     scored: DataFrame,
     settings: Sequence[str],

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
 
@@ -29,7 +29,7 @@ from foldwise.models.logistic import (
     tune_logistic,
 )
 from foldwise.models.scaling import Scaler
-from foldwise.operators.evaluation import accuracy_report, best_row
+from foldwise.operators.evaluation import accuracy_report, best_row, roc_table
 from foldwise.plans.biopsies.samples import (
     RESAMPLES,
     SampleSets,
@@ -37,7 +37,8 @@ from foldwise.plans.biopsies.samples import (
     read_scaled_samples,
     read_scaled_sets,
 )
-from foldwise.session import materialize, small_table, spread
+from foldwise.session import materialize, small_table, spread, tidy
+from foldwise.sources.datasets import is_malignant
 from foldwise.sources.outputs import Run
 from foldwise.sources.tables import N_FEATURES
 
@@ -54,13 +55,12 @@ _PREDICTION_COLUMNS = ("sample_id", "diagnosis", "p_malignant", "predicted")
 class ForestSearch:
     """How ``mtry`` is tuned: ``resamples`` forests of ``tuning_trees`` trees for each value.
 
-    The defaults grow 2,250 trees. A thorough search, of 25 resamples and 500 trees, costs fifty
-    times as much. The winner is grown again on all of train with ``final_trees`` trees.
+    The winner is grown again on all of train with ``final_trees`` trees.
     """
 
     mtrys: Sequence[int] = MTRY_GRID
-    resamples: int = 5
-    tuning_trees: int = 50
+    resamples: int = RESAMPLES
+    tuning_trees: int = 500
     final_trees: int = 500
 
     def tune(self, train: DataFrame) -> DataFrame:
@@ -73,9 +73,16 @@ class ForestSearch:
         return fit_forest(train, N_FEATURES, mtry, ForestOptions(self.final_trees))
 
 
-def classify_by_kmeans(sets: SampleSets) -> DataFrame:
-    """Find two clusters of train, name each after its majority, and assign the test samples."""
-    centres = fit_kmeans(sets.train, [2])[2].labelled_by(sets.train)
+def classify_by_kmeans(sets: SampleSets, mapping: Mapping[int, str] | None = None) -> DataFrame:
+    """Find two clusters of train, give each a diagnosis, and assign the test samples.
+
+    That is its majority's, or the one in ``mapping``, where cluster 1 has the smaller features.
+    """
+    centres = fit_kmeans(sets.train, [2])[2]
+    if mapping:
+        centres = centres.by_rising_sum().labelled_as(mapping)
+    else:
+        centres = centres.labelled_by(sets.train)
     assigned = centres.transform(sets.test).withColumnRenamed("centre_no", "cluster_no")
     return assigned.select("sample_id", "diagnosis", "cluster_no", "predicted")
 
@@ -88,7 +95,8 @@ def classify_by_logistic(sets: SampleSets, penalty: Penalty = Penalty()) -> Data
 
 def classify_by_forest(forest: Forests, samples: DataFrame) -> DataFrame:
     """Score samples with a single forest."""
-    return forest.transform(samples).select(*_PREDICTION_COLUMNS)
+    scored = forest.transform(samples).withColumn("p_malignant", F.col("support")[1])
+    return scored.select(*_PREDICTION_COLUMNS)
 
 
 def sweep_kmeans(sets: SampleSets, ks: Sequence[int] = range(1, 6)) -> DataFrame:
@@ -116,6 +124,7 @@ def write_predictions(run: Run, classify: Callable[[], DataFrame]) -> DataFrame:
     return predictions
 
 
+@tidy
 def kmeans_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group all samples into two k-means clusters, without using their diagnoses.
 
@@ -134,23 +143,27 @@ def kmeans_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return assigned.select("sample_id", cluster.alias("cluster_no"), distance.alias("distance"))
 
 
+@tidy
 def nearest_centroid_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each test sample to the nearer of the two class means of train."""
     sets = read_scaled_sets(spark, data_dir)
     return Centres.of_classes(sets.train).transform(sets.test).drop("features")
 
 
+@tidy
 def kmeans_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Use two k-means clusters of train as a classifier of the test samples."""
     run = Run.over_tables(spark, "kmeans_classifier", out_dir, data_dir, "biopsies")
     return write_predictions(run, lambda: classify_by_kmeans(read_scaled_sets(spark, data_dir)))
 
 
+@tidy
 def kmeans_accuracy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the k-means classifier's test accuracy changes from one to five centres."""
     return sweep_kmeans(SampleSets.split(read_samples(spark, data_dir)))
 
 
+@tidy
 def logistic_predictions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -159,12 +172,14 @@ def logistic_predictions(
     return write_predictions(run, lambda: classify_by_logistic(read_scaled_sets(spark, data_dir)))
 
 
+@tidy
 def logistic_bootstrap_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the unpenalised logistic model's accuracy and kappa on 25 resamples of train."""
     train = read_scaled_sets(spark, data_dir).train
     return tune_logistic(train, N_FEATURES, [Penalty()], RESAMPLES).drop("alpha", "lam")
 
 
+@tidy
 def penalized_logistic_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the ridge and lasso coefficients at ten penalties; ``feature_no`` 0 is the intercept."""
     path = fit_logistic_path(read_scaled_samples(spark, data_dir), N_FEATURES, PENALTY_GRID)
@@ -176,6 +191,7 @@ def penalized_logistic_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "alpha int, lam double, feature_no int, coefficient double")
 
 
+@tidy
 def penalized_logistic_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare ridge and lasso penalties on 25 bootstrap resamples, and mark the best of each."""
     train = read_scaled_sets(spark, data_dir).train
@@ -183,17 +199,20 @@ def penalized_logistic_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.withColumn("alpha", F.col("alpha").cast("int"))
 
 
+@tidy
 def knn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each test sample by the vote of its eleven nearest train samples, ties included."""
     sets = read_scaled_sets(spark, data_dir)
     return knn_classify(sets.train, sets.test, N_NEIGHBORS)
 
 
+@tidy
 def knn_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the number of neighbours, from 3 to 21, by ten-fold accuracy within train."""
     return tune_knn(read_scaled_sets(spark, data_dir).train)
 
 
+@tidy
 def knn_tuned_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the test samples with the number of neighbours, ``k``, that does best in train."""
     sets = read_scaled_sets(spark, data_dir)
@@ -201,12 +220,14 @@ def knn_tuned_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return knn_classify(sets.train, sets.test, k).withColumn("k", F.lit(k))
 
 
+@tidy
 def approx_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find about the eleven nearest train samples of each test sample, searching fewer cells."""
     sets = read_scaled_sets(spark, data_dir)
     return list_neighbors(sets.train, sets.test, N_NEIGHBORS, APPROXIMATE_REACH)
 
 
+@tidy
 def forest_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Grow 500 trees that try five features per split, and classify the test samples."""
     run = Run.over_tables(spark, "forest_predictions", out_dir, data_dir, "biopsies")
@@ -218,6 +239,7 @@ def forest_predictions(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_predictions(run, classify)
 
 
+@tidy
 def forest_mtry_tuning(
     spark: SparkSession,
     data_dir: str,
@@ -226,29 +248,64 @@ def forest_mtry_tuning(
 ) -> DataFrame:
     """Choose how many features a forest tries per split, by bootstrap accuracy within train.
 
-    Writes the ``tuning``, then grows the winner on all of train and writes its test results.
+    Writes the ``tuning``, the winner grown on all of train as ``model``, and its test results.
     """
     job = "forest_mtry_tuning"
     run = Run.over_tables(spark, job, out_dir, data_dir, "biopsies", settings=search)
     sets = cache(lambda: read_scaled_sets(spark, data_dir))
     tuning = run.table("tuning", lambda: search.tune(sets().train))
     mtry = best_row(tuning)["mtry"]
-    write_predictions(run, lambda: classify_by_forest(search.grow(sets().train, mtry), sets().test))
+    forest = run.saved("model", Forests, lambda: search.grow(sets().train, mtry))
+    write_predictions(run, lambda: classify_by_forest(forest, sets().test))
     return tuning
 
 
+@tidy
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by a forest's Gini importance, beside their permutation importance."""
     sets = read_scaled_sets(spark, data_dir)
     return feature_importance(fit_forest(sets.train, N_FEATURES, DEFAULT_MTRY), sets.test)
 
 
+@tidy
 def decision_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one pruned tree on train, and list each node's rule, class counts and share of rows."""
     return DecisionTree.fit(read_scaled_sets(spark, data_dir).train, N_FEATURES).node_table(spark)
 
 
+@tidy
 def decision_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the test samples with that tree, to see what its simple rules cost in accuracy."""
     sets = read_scaled_sets(spark, data_dir)
     return DecisionTree.fit(sets.train, N_FEATURES).transform(sets.test).drop("features")
+
+
+@tidy
+def classifier_roc_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Show how three classifiers trade missed malignant samples against false alarms.
+
+    Writes the test ``scores`` of the logistic model, the neighbours and the forest, and the
+    ``report``: their confusion counts at every whole percent, and their area under the ROC curve.
+    """
+    run = Run.over_tables(spark, "classifier_roc_report", out_dir, data_dir, "biopsies")
+    sets = cache(lambda: read_scaled_sets(spark, data_dir))
+
+    def by_neighbors() -> DataFrame:
+        share = F.col("n_malignant") / F.greatest("n_neighbors", F.lit(1))
+        return knn_classify(sets().train, sets().test, N_NEIGHBORS).withColumn("p_malignant", share)
+
+    def by_forest() -> DataFrame:
+        return classify_by_forest(fit_forest(sets().train, N_FEATURES, DEFAULT_MTRY), sets().test)
+
+    def curve(model: str, classify: Callable[[], DataFrame]) -> DataFrame:
+        scores = run.table(f"scores/{model}", classify)
+        table = roc_table(scores, F.col("p_malignant"), is_malignant())
+        return table.select(F.lit(model).alias("model"), "*")
+
+    def report() -> DataFrame:
+        logistic = curve("logistic", lambda: classify_by_logistic(sets()))
+        return logistic.union(curve("knn", by_neighbors)).union(curve("forest", by_forest))
+
+    return run.table("report", report)

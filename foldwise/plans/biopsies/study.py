@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache, partial
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.vectors import is_complete
@@ -27,12 +27,13 @@ from foldwise.operators.evaluation import accuracy_report, best_row
 from foldwise.plans.biopsies import classify, explore
 from foldwise.plans.biopsies.classify import ForestSearch
 from foldwise.plans.biopsies.samples import RESAMPLES, SampleSets
-from foldwise.session import small_table
+from foldwise.session import small_table, tidy
 from foldwise.sources.datasets import is_trainable
 from foldwise.sources.outputs import Run
 from foldwise.sources.tables import N_FEATURES, read_table
 
 
+@tidy
 def classifier_leaderboard(
     spark: SparkSession,
     data_dir: str,
@@ -46,10 +47,10 @@ def classifier_leaderboard(
     job = "classifier_leaderboard"
     run = Run.over_tables(spark, job, out_dir, data_dir, "biopsies", settings=search)
     sets = _prepare(run.section("data"), read_table(spark, data_dir, "biopsies"))
-    grow = partial(search.grow, sets.train)
-    return run.table("leaderboard", lambda: _compare(run, sets, search.tune, grow))
+    return run.table("leaderboard", lambda: _compare(run, sets, search))
 
 
+@tidy
 def biopsy_study_end_to_end(
     spark: SparkSession,
     data_dir: str,
@@ -66,16 +67,13 @@ def biopsy_study_end_to_end(
     biopsies = read_table(spark, data_dir, "biopsies")
     sets = _prepare(run.section("data"), biopsies)
     _explore(run.section("exploration"), biopsies, sets.train.unionByName(sets.test))
-    grow = cache(partial(search.grow, sets.train))
-    leaderboard = run.table("leaderboard", lambda: _compare(run, sets, search.tune, grow))
-
-    def importance() -> DataFrame:
-        mtry = int(leaderboard.where(F.col("model") == "forest").collect()[0]["setting"])
-        return feature_importance(grow(mtry), sets.test)
+    leaderboard = run.table("leaderboard", lambda: _compare(run, sets, search))
 
     run.table("kmeans/sweep", lambda: classify.sweep_kmeans(sets))
-    run.table("forest/importance", importance)
-    run.table("tree/nodes", lambda: DecisionTree.fit(sets.train, N_FEATURES).node_table(spark))
+    forest = Forests.load(spark, run.path("forest/model"))
+    run.table("forest/importance", lambda: feature_importance(forest, sets.test))
+    tree = run.saved("tree/nodes", DecisionTree, lambda: DecisionTree.fit(sets.train, N_FEATURES))
+    run.table("tree/score", lambda: accuracy_report(tree.transform(sets.test)))
     return leaderboard
 
 
@@ -104,18 +102,13 @@ def _explore(run: Run, biopsies: DataFrame, scaled: DataFrame) -> None:
     run.table("feature_dendrogram", lambda: distances().dendrogram(spark))
     run.table("feature_clusters", lambda: distances().clusters(spark, explore.N_FEATURE_CLUSTERS))
 
-    components = cache(lambda: PrincipalComponents.fit(scaled, N_FEATURES))
-    run.table("pca_variance", lambda: components().variance_table(spark))
-    scores = run.table("pca_scores", lambda: explore.component_scores(scaled, components()))
+    pca = run.saved("pca", PrincipalComponents, lambda: PrincipalComponents.fit(scaled, N_FEATURES))
+    run.table("pca_variance", lambda: pca.variance_table(spark))
+    scores = run.table("pca_scores", lambda: explore.component_scores(scaled, pca))
     run.table("pca_boxplots", lambda: explore.component_boxplots(scores))
 
 
-def _compare(
-    run: Run,
-    sets: SampleSets,
-    tune_mtry: Callable[[DataFrame], DataFrame],
-    grow_forest: Callable[[int], Forests],
-) -> DataFrame:
+def _compare(run: Run, sets: SampleSets, search: ForestSearch) -> DataFrame:
     """``model, setting, resampled_accuracy, n_test, test_accuracy``. Tuning never sees test."""
 
     def tested(model: str, predict: Callable[[], DataFrame]) -> tuple:
@@ -138,6 +131,10 @@ def _compare(
             lambda best: classify.classify_by_logistic(sets, Penalty(alpha, best["lam"])),
         )
 
+    def by_forest(best: Row) -> DataFrame:
+        forest = run.saved("forest/model", Forests, lambda: search.grow(sets.train, best["mtry"]))
+        return classify.classify_by_forest(forest, sets.test)
+
     rows = [
         ("kmeans", None, None, *tested("kmeans", lambda: classify.classify_by_kmeans(sets))),
         logistic("logistic", RIDGE, penalised=False),
@@ -149,12 +146,7 @@ def _compare(
             lambda: tune_knn(sets.train),
             lambda best: knn_classify(sets.train, sets.test, best["k"]),
         ),
-        tuned(
-            "forest",
-            "mtry",
-            lambda: tune_mtry(sets.train),
-            lambda best: classify.classify_by_forest(grow_forest(best["mtry"]), sets.test),
-        ),
+        tuned("forest", "mtry", lambda: search.tune(sets.train), by_forest),
     ]
     return small_table(
         run.spark,

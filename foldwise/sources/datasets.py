@@ -15,7 +15,7 @@ from foldwise.functions.numeric import recode
 from foldwise.functions.vectors import is_complete
 
 MIN_RATING, MAX_RATING = 0.5, 5.0
-BENIGN, MALIGNANT = "B", "M"
+DIAGNOSES = BENIGN, MALIGNANT = "B", "M"
 
 
 def in_rating_range() -> Column:
@@ -45,13 +45,25 @@ def interaction_table(table: DataFrame, key: str, user: str, item: str, rating:
     return usable_ratings(renamed)
 
 
-def feature_table(table: DataFrame, key: str, features: Sequence[str], label: str) -> DataFrame:
-    """Samples from a table with one column per feature. Nulls keep their place."""
-    return table.select(
+def feature_table(
+    table: DataFrame, key: str, features: str | Sequence[str], label: str, positive: object = None
+) -> DataFrame:
+    """Samples from a table with a column of vectors, or one column per feature.
+
+    Nulls keep their place. Labels stay as they are unless a ``positive`` one is named.
+    """
+    vector = F.col(features) if isinstance(features, str) else F.array(*features)
+    samples = table.select(
         F.col(key).cast("bigint").alias("sample_id"),
         F.col(label).alias("diagnosis"),
-        F.array(*features).cast("array<double>").alias("features"),
+        vector.cast("array<double>").alias("features"),
     )
+    return samples if positive is None else one_against_rest(samples, positive)
+
+
+def one_against_rest(samples: DataFrame, positive: object) -> DataFrame:
+    """For the two-class models: the label ``positive`` as malignant, and any other as benign."""
+    return samples.withColumn("diagnosis", recode(F.col("diagnosis") == positive, MALIGNANT, BENIGN))
 
 
 def is_trainable(n_features: int) -> Column:

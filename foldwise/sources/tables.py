@@ -21,6 +21,7 @@ SCHEMAS = {
     "biopsies": "sample_id bigint, diagnosis string, features array<double>",
     "lab_sheets": "sheet_id bigint, measured_at timestamp_ltz, diagnosis string, "
     + ", ".join(f"{name} double" for name in FEATURE_NAMES),
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
 # A backlog of arrived files is worked off in batches of at most this size.

@@ -21,6 +21,8 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "timestamp_ltz": pa.timestamp("us", "UTC"),
     "array<double>": pa.list_(pa.float64()),
+    "array<float>": pa.list_(pa.float32()),
+    "int": pa.int32(),
 }
 
 BROKEN_RATING_LINES = [
@@ -198,4 +200,5 @@ def single_row_tables():
         "movie_lines": [(1, "3::Only (2000)::Drama")],
         "biopsies": [sample],
         "lab_sheets": [(1, instant(6), None, *sample[2])],
+        "embeddings": [(1, [0.5] * 64, 3)],
     }

@@ -1,5 +1,6 @@
 """The runs that go from raw input to final scores."""
 
+import inspect
 import math
 from pathlib import Path
 
@@ -22,6 +23,7 @@ SHORT_SEARCH = FactorSearch(
     long_iterations=3,
     final_tuning_iterations=2,
 )
+SHORT_FORESTS = ForestSearch(resamples=5, tuning_trees=50)
 
 
 @pytest.fixture
@@ -126,11 +128,7 @@ def test_the_final_factorisation_never_sees_the_holdout(spark, medium_dir, tmp_p
     assert vectors.groupBy().sum("n_ratings").first()[0] == 2 * n_development
 
 
-def test_the_biopsy_study_resumes_and_classifies_well(spark, medium_dir, tmp_path, monkeypatch):
-    def job():
-        return biopsy_study.biopsy_study_end_to_end(spark, medium_dir, tmp_path)
-
-    leaderboard = resume_after_stop(monkeypatch, ForestSearch, "tune", job, tmp_path)
+def assert_classifies_well(leaderboard):
     found = {row["model"]: row for row in leaderboard}
     assert set(found) == {"kmeans", "logistic", "ridge", "lasso", "knn", "forest"}
     kmeans = found.pop("kmeans")
@@ -139,6 +137,31 @@ def test_the_biopsy_study_resumes_and_classifies_well(spark, medium_dir, tmp_pat
         assert min(row["resampled_accuracy"], row["test_accuracy"]) >= 0.88
         assert (row["setting"] is None) == (model == "logistic")
         assert row["n_test"] == kmeans["n_test"]
+
+
+def test_the_classifier_leaderboard_shows_each_tuning_s_best(spark, medium_dir, tmp_path):
+    found = biopsy_study.classifier_leaderboard(spark, medium_dir, tmp_path, SHORT_FORESTS).collect()
+    assert_classifies_well(found)
+    for row in found:
+        if row["model"] != "kmeans":
+            tuning = spark.read.parquet(str(tmp_path / row["model"] / "tuning"))
+            assert row["resampled_accuracy"] == tuning.groupBy().max("accuracy").first()[0]
+
+
+def test_both_studies_tune_with_25_resamples_of_500_trees():
+    for job in (biopsy_study.classifier_leaderboard, biopsy_study.biopsy_study_end_to_end):
+        search = inspect.signature(job).parameters["search"].default
+        assert (search.resamples, search.tuning_trees, search.final_trees) == (25, 500, 500)
+
+
+def test_the_biopsy_study_resumes_and_grows_no_forest_twice(spark, medium_dir, tmp_path, monkeypatch):
+    def job():
+        return biopsy_study.biopsy_study_end_to_end(spark, medium_dir, tmp_path, SHORT_FORESTS)
+
+    grown, grow = [], ForestSearch.grow
+    monkeypatch.setattr(ForestSearch, "grow", lambda *given: grown.append(given) or grow(*given))
+    leaderboard = resume_after_stop(monkeypatch, biopsy_study, "feature_importance", job, tmp_path)
+    assert_classifies_well(leaderboard)
     reports = ["data/rejected_counts", "exploration/pca_boxplots", "knn/tuning"]
     reports += ["forest/importance", "tree/nodes"]
-    assert all((tmp_path / name / "_SUCCESS").exists() for name in reports)
+    assert all((tmp_path / name / "_SUCCESS").exists() for name in reports) and len(grown) == 1

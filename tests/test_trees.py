@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 
 from foldwise.models.trees.decision_tree import DecisionTree
-from foldwise.models.trees.forest import ForestOptions, feature_importance, fit_forest
+from foldwise.models.trees.forest import ForestOptions, Forests, feature_importance, fit_forest
+from foldwise.models.trees.stand import WorkLimits
 from foldwise.plans.biopsies import classify
 from foldwise.session import small_table
 from foldwise.sources.tables import SCHEMAS
@@ -75,16 +76,40 @@ def test_the_pruned_tree_classifies_held_out_samples(spark, medium_dir):
     assert np.mean([row["predicted"] == row["diagnosis"] for row in found]) >= 0.88
 
 
-def test_a_forest_is_the_same_however_its_work_is_cut_up(no_broadcast, sets):
+@pytest.mark.parametrize(
+    "limits, least_stands",
+    [
+        (WorkLimits(plot_rows=60, stand_entries=800, host_bytes=3000), 2),
+        (WorkLimits(plot_rows=100, stand_entries=250), 4),
+    ],
+    ids=["trees_in_plots", "trees_over_several_stands"],
+)
+def test_a_forest_is_the_same_however_its_work_is_cut_up(no_broadcast, sets, limits, least_stands):
     train, test = sets
-    in_tasks = fit_forest(train, 8, 3, ForestOptions(n_trees=6))
-    cut_up = ForestOptions(n_trees=6, plot_rows=60, plots_per_stand=21)
-    in_scans = fit_forest(train.repartition(3), 8, 3, cut_up)
-    assert len(in_tasks.stands) == 1 and len(in_scans.stands) == 2
+    in_tasks = fit_forest(train, 8, 3, ForestOptions(n_trees=3))
+    in_scans = fit_forest(train.repartition(3), 8, 3, ForestOptions(n_trees=3, limits=limits))
+    assert len(in_tasks.stands) == 1 and len(in_scans.stands) >= least_stands
     assert sorted(in_tasks.transform(test).collect()) == sorted(in_scans.transform(test).collect())
     assert in_tasks.gini_importance() == pytest.approx(in_scans.gini_importance())
 
 
+def test_a_node_tries_other_features_before_it_gives_up(spark):
+    rows = [(i, "BM"[i % 2], [0.0] * 7 + [float(i % 2)]) for i in range(200)]
+    samples = small_table(spark, rows, SCHEMAS["biopsies"])
+    forest = fit_forest(samples, 8, 1, ForestOptions(n_trees=20))
+    assert {tuple(row["support"]) for row in forest.transform(samples).collect()} == {(0, 1), (1, 0)}
+
+
+def test_loaded_models_predict_like_the_fitted_ones(spark, sets, tmp_path):
+    train, test = sets
+    options = ForestOptions(n_trees=16, limits=WorkLimits(stand_entries=3200))
+    for model in (fit_forest(train, 8, 3, options), DecisionTree.fit(train, 8)):
+        model.save(path := str(tmp_path / type(model).__name__))
+        loaded = type(model).load(spark, path)
+        assert sorted(loaded.transform(test).collect()) == sorted(model.transform(test).collect())
+    assert len(Forests.load(spark, tmp_path / "Forests").stands) == 2 and loaded == model
+
+
 def test_fully_grown_trees_remember_their_samples_and_find_the_signal(sets):
     train, test = sets
     forest = fit_forest(train, 8, 3, ForestOptions(n_trees=200))
@@ -123,6 +148,8 @@ def test_the_most_important_feature_separates_the_diagnoses(spark, medium_dir):
 def test_mtry_is_tuned_on_left_out_rows(spark, medium_dir, tmp_path):
     results = sorted(classify.forest_mtry_tuning(spark, medium_dir, tmp_path).collect())
     assert [row["mtry"] for row in results] == list(range(1, 10))
+    assert {(row["n_resamples"], row["n_trees"]) for row in results} == {(25, 500)}
+    assert Forests.load(spark, tmp_path / "model").gini_importance().sum() == pytest.approx(1)
     assert all(0.88 <= row["accuracy"] <= 0.99 and row["accuracy_sd"] > 0 for row in results)
     assert [row for row in results if row["is_best"]] == [max(results, key=lambda r: r["accuracy"])]
     assert spark.read.parquet(str(tmp_path / "score")).collect()[0]["accuracy"] >= 0.88
