@@ -1,17 +1,17 @@
 """Removing repeated runs of lines, found by content-defined chunking, in Spark SQL alone.
 
-A hash rolls over the hashes of a text's lines, and the text is cut wherever it is smaller than at
-both neighbouring places (Bjørner, Blass and Gurevich, 2010). A cut depends on nearby lines only, so
-a passage is cut alike wherever it stands. No two cuts are adjacent, so chunks have two lines or
-more, and three on average. Lines without a word are not counted and stay with their chunk.
-
-Only fingerprints of all chunks are shuffled. Text is compared for the fingerprints that repeat.
+A hash rolls over the hashes of a text's lines, two at a time, and the text is cut between the two
+wherever it is smaller than at both neighbouring places (Bjørner, Blass and Gurevich, 2010). Such a
+cut depends on nearby lines only, so a passage is cut alike wherever it stands. The text is also cut
+wherever that hash occurs nowhere else, since no repeated chunk can span such a place. That puts
+boundaries at the very ends of a shared passage. Chunks have two lines or more, and about three on
+average. Lines without a word are not counted and stay with their chunk.
+
+Only hashes are shuffled for all lines. Text is compared for the chunks whose hashes all repeat.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,84 +25,75 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def _places(items: Column) -> Column:
-    return F.transform(items, lambda _, place: place)
-
+def line_windows(lines: Column, hash_bits: int = 64) -> Column:
+    """For every two successive lines with a word: their numbers, from 0, and their rolling hash."""
 
-def _content(lines: Column, span: Column) -> Column:
-    return F.array_join(F.slice(lines, span.first_line + 1, span.n_lines), "\n")
+    def windows(worded: Column) -> Column:
+        def window(newer: Column, place: Column) -> Column:
+            older = worded[place]
+            rotated = F.shiftleft(older.hash, 1).bitwiseOR(F.shiftrightunsigned(older.hash, 63))
+            rolled = F.shiftrightunsigned(rotated.bitwiseXOR(newer.hash), 64 - hash_bits)
+            numbers = older.line.alias("upper"), newer.line.alias("lower")
+            return F.struct(*numbers, rolled.alias("hash"))
 
+        return F.transform(F.slice(worded, 2, F.size(worded)), window)
 
-def _rolling_hashes(hashes: Column, window: int) -> Column:
-    """At each line, the cyclic polynomial of the ``window`` line hashes that end there."""
+    def hashed(line: Column, number: Column) -> Column:
+        own = F.struct(number.alias("line"), F.xxhash64(line).alias("hash"))
+        return F.when(line.rlike(WORD), own)
 
-    def rotated(value: Column, bits: int) -> Column:
-        return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
+    return let(F.array_compact(F.transform(lines, hashed)), windows)
 
-    def rolled(newest: Column, place: Column) -> Column:
-        older = (rotated(F.get(hashes, place - age), age) for age in range(1, window))
-        return reduce(Column.bitwiseXOR, (F.coalesce(value, F.lit(0)) for value in older), newest)
 
-    return F.transform(hashes, rolled)
+def chunk_spans(windows: Column) -> Column:
+    """The chunks over some ``line_windows``, in order, each as ``first_line`` and ``n_lines``."""
 
+    def adjoins(above: Column, below: Column) -> Column:
+        return above["lower"].eqNullSafe(below["upper"])
 
-def chunk_spans(lines: Column, window: int = 2) -> Column:
-    """The chunks of an array of lines, each as ``first_line``, from 0, and ``n_lines``.
-
-    There is none if fewer than two lines have a word.
-    """
-
-    def cuts(rolling: Column) -> Column:
-        def is_cut(place: Column) -> Column:
-            neighbours = F.least(F.get(rolling, place - 1), F.get(rolling, place + 1))
-            return place.between(2, F.size(rolling) - 2) & (rolling[place] < neighbours)
+    def is_uncut(window: Column, place: Column) -> Column:
+        above, below = F.get(windows, place - 1), F.get(windows, place + 1)
+        is_inner = adjoins(above, window) & adjoins(window, below)
+        return ~(is_inner & (window.hash < F.least(above.hash, below.hash)))
 
-        inner = F.filter(_places(rolling), is_cut)
-        return F.concat(F.array(F.lit(0)), inner, F.array(F.size(rolling)))
+    def span(first: Column, last: Column) -> Column:
+        n_lines = last["lower"] - first["upper"] + 1
+        return F.struct(first["upper"].alias("first_line"), n_lines.alias("n_lines"))
 
-    def spans(worded: Column) -> Column:
-        def between(bounds: Column) -> Column:
-            def span(place: Column) -> Column:
-                first, last = worded[bounds[place]], worded[bounds[place + 1] - 1]
-                return F.struct(first.alias("first_line"), (last - first + 1).alias("n_lines"))
+    def spans(uncut: Column) -> Column:
+        firsts = F.filter(uncut, lambda window, place: ~adjoins(F.get(uncut, place - 1), window))
+        lasts = F.filter(uncut, lambda window, place: ~adjoins(window, F.get(uncut, place + 1)))
+        return F.zip_with(firsts, lasts, span)
 
-            return F.transform(F.sequence(F.lit(0), F.size(bounds) - 2), span)
-
-        hashes = F.transform(worded, lambda place: F.xxhash64(lines[place]))
-        rolling = let(hashes, lambda own: _rolling_hashes(own, window))
-        return F.when(F.size(worded) > 1, let(let(rolling, cuts), between)).otherwise(F.array())
-
-    return let(F.filter(_places(lines), lambda place: lines[place].rlike(WORD)), spans)
+    return let(F.filter(windows, is_uncut), spans)
 
 
 @tidy
-def repeated_chunks(docs: DataFrame, window: int = 2, fingerprint_bits: int = 64) -> DataFrame:
+def repeated_chunks(docs: DataFrame, hash_bits: int = 64) -> DataFrame:
     """``row, spans``: the chunks of each document that equal an earlier chunk byte for byte.
 
     Earlier means in a document with a smaller id, null last, or further up in the same one. Texts
     that share an id are ordered by their hash. Rows equal in id and text count as one document.
-    Shorter fingerprints only cause more comparisons.
+    Colliding hashes may move a boundary, but never remove text that does not repeat.
     """
 
-    def fingerprints(lines: Column) -> Column:
-        def marked(span: Column) -> Column:
-            mark = F.shiftrightunsigned(F.xxhash64(_content(lines, span)), 64 - fingerprint_bits)
-            return F.struct(span.alias("span"), mark.alias("mark"))
-
-        return F.transform(chunk_spans(lines, window), marked)
-
     def contents(lines: Column) -> Column:
-        return F.transform(
-            "spans", lambda s: F.struct(s.alias("span"), _content(lines, s).alias("content"))
-        )
+        def with_content(span: Column) -> Column:
+            own = F.array_join(F.slice(lines, span.first_line + 1, span.n_lines), "\n")
+            return F.struct(span.alias("span"), own.alias("content"))
+
+        return F.transform("spans", with_content)
 
-    def by_document(chunks: DataFrame) -> DataFrame:
-        return chunks.groupBy("row").agg(F.sort_array(F.collect_set("span")).alias("spans"))
+    def by_document(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("row").agg(F.sort_array(F.collect_set(name)).alias(f"{name}s"))
 
     texts = docs.select("doc_id", "text")
-    chunks = store(texts.select(row_key(), F.inline(let(_lines(F.col("text")), fingerprints))))
-    repeats = chunks.groupBy("mark").count().where(F.col("count") > 1).select("mark")
-    suspects = store(by_document(lookup(chunks, store(repeats), "mark", "left_semi")))
+    own = let(_lines(F.col("text")), lambda lines: line_windows(lines, hash_bits))
+    windows = texts.select(row_key(), F.explode(own).alias("window"))
+    windows = store(windows).withColumn("hash", F.col("window.hash"))
+    repeats = store(windows.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    suspects = by_document(lookup(windows, repeats, "hash", "inner"), "window")
+    suspects = store(suspects.select("row", let(F.col("windows"), chunk_spans).alias("spans")))
     compared = join_findings(texts, suspects, "inner").select(
         "row", F.inline(let(_lines(F.col("doc.text")), contents))
     )
@@ -113,16 +104,16 @@ def repeated_chunks(docs: DataFrame, window: int = 2, fingerprint_bits: int = 64
     later = compared.select("row", "span").join(
         firsts.select("first.row", "first.span"), ["row", "span"], "left_anti"
     )
-    return store(by_document(later))
+    return store(by_document(later, "span"))
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, window: int = 2, fingerprint_bits: int = 64, count: str | None = None
+    docs: DataFrame, hash_bits: int = 64, count: str | None = None
 ) -> DataFrame:
     """Cut the ``repeated_chunks`` out of ``text``. ``count`` names a column for the lines cut.
 
-    The first occurrence of every chunk stays, and so do lines that repeat alone. The lines at the
-    very ends of a shared passage stay if their chunk reaches into other text. Every row is
+    The first occurrence of every chunk stays, and so do lines that repeat alone. The lines at an
+    end of a shared passage stay if their chunk reaches into other repeated text. Every row is
     returned, a whole copy with an empty text; null and empty texts are unchanged. Rows equal in id
     and text all get the same result. Other columns pass through.
     """
@@ -140,5 +131,5 @@ def remove_repeated_chunks(
     if count:
         lines_cut = F.aggregate(spans.n_lines, F.lit(0), lambda total, n: total + n)
         doc = doc.withField(count, F.coalesce(lines_cut, F.lit(0)))
-    repeated = repeated_chunks(docs, window, fingerprint_bits)
+    repeated = repeated_chunks(docs, hash_bits)
     return join_findings(docs, repeated, "left").select(F.inline(F.array(doc)))
