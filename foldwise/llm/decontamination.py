@@ -57,6 +57,9 @@ class LeakRule:
 
     A leak scores as much as an exact copy of the share ``min_similarity`` of its item. That need
     not exceed ``enough_words`` words, and must reach ``min_words`` words or the whole item.
+
+    An item of over ``segment_words`` words is searched for in segments of that length, which
+    overlap by half. That keeps the work linear in its length. Its best segment stands for it.
     """
 
     seed_words: int = 3
@@ -66,6 +69,7 @@ class LeakRule:
     min_similarity: float = 0.4
     min_words: int = 8
     enough_words: int = 13
+    segment_words: int = 512
 
     def is_leak(self, score: Column, item_words: Column) -> Column:
         """Whether an alignment with this score is a leak of an item of that length."""
@@ -137,6 +141,13 @@ def _word_hashes(texts: pa.Array) -> pa.Array:
     return as_lists(words.hashes(), words.offsets)
 
 
+def _segments(words: Column, length: int) -> Column:
+    """Runs of ``length`` words that overlap by half and cover all; one run if they are fewer."""
+    step, last = max(length // 2, 1), F.greatest(F.size(words) - length, F.lit(0))
+    starts = F.sequence(F.lit(0), last + step - 1, F.lit(step))
+    return F.transform(starts, lambda start: F.slice(words, F.least(start, last) + 1, length))
+
+
 def _word_rarity(texts: DataFrame, items: DataFrame) -> DataFrame:
     """``word, bits``: the surprisal of the items' words, by their counts in the whole corpus.
 
@@ -161,7 +172,7 @@ def _word_rarity(texts: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _choose_seeds(items: DataFrame, rarity: DataFrame, rule: LeakRule) -> DataFrame:
-    """``gram, item, item_place, item_words`` for the seeds of each item."""
+    """``gram, item, item_words`` for the seeds of each item."""
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,7 +203,8 @@ def _choose_seeds(items: DataFrame, rarity: DataFrame, rule: LeakRule) -> DataFr
     rarest = Window.partitionBy("item").orderBy(common, F.desc("bits"), "item_place")
     ranked = lookup(runs, sharing, "gram").withColumn("rank", F.row_number().over(rarest))
     is_rare = (common == 0) & (F.col("bits") >= rule.seed_bits)
-    return store(ranked.where(is_rare | (F.col("rank") <= rule.min_seeds)).select(*columns))
+    chosen = ranked.where(is_rare | (F.col("rank") <= rule.min_seeds))
+    return store(chosen.select("gram", "item", "item_words").distinct())
 
 
 def _cut_passages(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
@@ -217,12 +229,12 @@ def _cut_passages(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFr
             starts = np.maximum(np.minimum.reduceat(hits - reach, firsts), words.offsets[own])
             ends = np.minimum(np.maximum.reduceat(hits + reach, firsts), words.offsets[own + 1])
             passages, steps = expand(ends - starts)
-            groups = np.append(firsts, len(hits))
+            content, groups = hashes[starts[passages] + steps], np.append(firsts, len(hits))
             yield pa.record_batch(
                 {
                     "row": part["row"].take(own),
                     "start": starts - words.offsets[own],
-                    "content": as_lists(hashes[starts[passages] + steps], offsets_of(ends - starts)),
+                    "content": as_lists(content, offsets_of(ends - starts)),
                     "gram": as_lists(grams[hits], groups),
                 }
             )
@@ -250,24 +262,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     texts = docs.select(row_key(), whole_text())
     words = text_function(_word_hashes, "array<bigint>")(whole_text()).alias("words")
     named = benchmark.select("item_id", words).where(F.size("words") >= rule.seed_words)
+    named = named.withColumn("words", F.explode(_segments(F.col("words"), rule.segment_words)))
     named = store(named.withColumn("item", F.xxhash64("words")))
     items = store(named.select("item", "words").dropDuplicates(["item"]))
     seeds = _choose_seeds(items, _word_rarity(texts, items), rule)
     passages = _cut_passages(texts, seeds, rule.seed_words)
 
-    hits = passages.select("passage", F.explode("gram").alias("gram"))
-    pairs = (
-        lookup(hits, seeds, "gram", "inner")
-        .groupBy("passage", "item")
-        .agg(F.min("item_place").alias("lowest"), F.max("item_place").alias("highest"))
-    )
-    pairs = lookup(store(pairs), items, "item", "inner").join(passages, "passage")
-    # Of a long item, only the part that could pair with the passage is aligned.
-    margin = 2 * F.size("content")
-    begin = F.greatest(F.col("lowest") - margin, F.lit(0))
-    part = F.slice("words", (begin + 1).cast("int"), (F.col("highest") + margin).cast("int"))
+    hits = passages.select("passage", F.explode(F.array_distinct("gram")).alias("gram"))
+    pairs = store(lookup(hits, seeds, "gram", "inner").select("passage", "item").distinct())
+    pairs = lookup(pairs, items, "item", "inner").join(passages.drop("gram"), "passage")
     aligner = F.arrow_udf(_align_pairs, "score bigint, start bigint, end bigint")
-    aligned = pairs.withColumn("found", aligner.asNondeterministic()(part, "content"))
+    aligned = pairs.withColumn("found", aligner.asNondeterministic()("words", "content"))
 
     found, item_words = F.col("found"), F.size("words")
     alignment = F.struct(
@@ -277,9 +282,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
         (found.end - found.start).alias("n_words"),
     )
     leaks = aligned.where(rule.is_leak(found.score, item_words))
-    best = store(leaks.groupBy("row", "item").agg(F.max(alignment).alias("best")))
-    ids = store(named.select("item", "item_id").distinct())
-    return store(lookup(best, ids, "item", "inner").select("row", "row.doc_id", "item_id", "best.*"))
+    leaks = store(leaks.select("row", "item", alignment.alias("alignment")))
+    leaks = lookup(leaks, store(named.select("item", "item_id").distinct()), "item", "inner")
+    best = leaks.groupBy("row", "item_id").agg(F.max("alignment").alias("best"))
+    return store(best.select("row", "row.doc_id", "item_id", "best.*"))
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:

@@ -62,7 +62,8 @@ def test_templates_are_no_seeds_but_items_of_common_words_are_found(spark):
     rows = [(i, " ".join(template + made_up.words(20, f"question {i}"))) for i in range(20)]
     texts = [(1, hidden(template, 1)), (2, hidden(rows[3][1].split(), 2)), (3, hidden(plain, 3))]
     texts += [(4, " ".join(sorted(plain * 300))), (5, " ".join(made_up.VOCABULARIES["ka"]))]
-    found = find_leaks(made_up.documents(spark, texts), items(spark, [*rows, (99, " ".join(plain))]))
+    rows.append((99, " ".join(plain)))
+    found = find_leaks(made_up.documents(spark, texts), items(spark, rows))
     assert sorted(found.select("doc_id", "item_id").collect()) == [(2, 3), (3, 99)]
 
 
@@ -70,7 +71,8 @@ def test_odd_rows_on_both_sides(spark, odd_docs):
     long_words = made_up.split(made_up.LONG_TEXT)
     long_item = [*made_up.words(30_000, "long item"), *made_up.words(80, "unnamed")[:30]]
     rows = [(1, " ".join(long_words[-25:])), (None, made_up.prose(80, "twice")), (2, None), (3, "")]
-    rows += [(4, made_up.prose(80, "reused", "ру"))] * 2 + [(5, "123 456"), (6, " ".join(long_item))]
+    rows += [(4, made_up.prose(80, "reused", "ру"))] * 2
+    rows += [(5, "123 456"), (6, " ".join(long_item))]
     benchmark = made_up.with_clashing_columns(items(spark, [*rows, (7, rows[0][1])]))
     found = find_leaks(odd_docs, benchmark).select("doc_id", "item_id", "first_word", "n_words")
     at_end = [(5, item_id, len(long_words) - 25, 25) for item_id in (1, 7)]
@@ -82,6 +84,13 @@ def test_odd_rows_on_both_sides(spark, odd_docs):
     assert kept == sorted((given_rows[i] for i in (0, 1, 2, 3, 6, 10)), key=str)
 
 
+def test_a_very_long_item_that_leaks_whole_is_aligned_in_segments(spark):
+    item = made_up.words(20_000, "book")
+    docs = made_up.documents(spark, [(1, hidden(item, 1)), (2, hidden(item[-20:], 2))])
+    found = find_leaks(docs, items(spark, [(1, " ".join(item))]))
+    assert sorted(found.select("doc_id", "similarity").collect()) == [(1, 1.0), (2, 20 / 512)]
+
+
 def test_empty_tables_give_no_leaks(spark, no_docs):
     assert find_leaks(no_docs, items(spark, [(1, " ".join(ITEM))])).collect() == []
     docs = made_up.documents(spark, [(1, " ".join(ITEM))])
@@ -93,6 +102,7 @@ def test_the_report_marks_the_documents_that_contain_an_item(spark, medium_dir):
     sql = "SELECT doc_id, item_id FROM documents d, benchmark b WHERE contains(d.text, b.text)"
     verbatim = dict(made_up.rows_of(medium_dir, sql))
     assert len(found) == len(made_up.stored_rows(medium_dir, "documents"))
-    assert all(found[i]["item_id"] == item and found[i]["similarity"] == 1 for i, item in verbatim.items())
+    for doc_id, item_id in verbatim.items():
+        assert (found[doc_id]["item_id"], found[doc_id]["similarity"]) == (item_id, 1)
     marked = sum(row["contaminated"] for row in found.values())
     assert marked == pytest.approx(len(verbatim), rel=0.2) and marked > 10
