@@ -142,7 +142,8 @@ class ToxicityModel:
             counts = holders[:, folds].sum(axis=1), texts[folds].sum(axis=0)
             return Dictionaries.train(codes, *counts, significance)
 
-        rivals = [[trained(rest, s) for s in _SIGNIFICANCES] for rest in ~np.eye(_FOLDS, dtype=bool)]
+        all_but_one = ~np.eye(_FOLDS, dtype=bool)
+        rivals = [[trained(rest, level) for level in _SIGNIFICANCES] for rest in all_but_one]
         unseen = _unseen_evidence(sample, rivals, window_words)
         settings = list(product(_SIGNIFICANCES, _THRESHOLDS))
         truth = unseen["label"].to_numpy(), unseen["weight"].to_numpy()

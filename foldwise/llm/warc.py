@@ -40,7 +40,8 @@ RECORD_SCHEMA = (
 def _file_system(path: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system behind a qualified Hadoop path, and the path in its terms."""
     scheme, authority, rest = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", path).groups()
-    files, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}/")
+    scheme = "s3" if scheme == "s3a" else scheme
+    files, root = fs.FileSystem.from_uri(f"{scheme}://{authority or ''}/")
     return files, root.rstrip("/") + rest
 
 
@@ -77,14 +78,18 @@ def _page_record(page: dict, date: str, compress: bool) -> bytes:
 
 @tidy
 def write_archives(
-    pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", compress: bool = True
+    pages: DataFrame,
+    folder: str,
+    date: str = "1970-01-01T00:00:00Z",
+    compress: bool = True,
+    min_revisit_bytes: int = 0,
 ) -> None:
     """Write a record for every ``page_id, url, html`` row into a new folder, a file per task.
 
-    Among equal payloads, the page with the smallest id is the response, and the others are
-    revisits of it. Null ids come last, and rows tied for the smallest id are all responses. Null
-    html is an empty payload, and a null url is ``about:blank``. Other columns are not read. The
-    folder appears whole or not at all, and is empty if there are no pages.
+    Among equal payloads of at least ``min_revisit_bytes``, the page with the smallest id is the
+    response, and the others are revisits of it. Null ids come last, and rows tied for the smallest
+    id are all responses. Null html is an empty payload, and a null url is ``about:blank``. Other
+    columns are not read. The folder appears whole or not at all, and is empty without pages.
     """
     spark, payload = pages.sparkSession, F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select(
@@ -94,7 +99,8 @@ def write_archives(
         payload.alias("payload"),
     )
     first = F.min(id_order(F.col("page_id"), F.col("url"))).alias("original")
-    originals = pages.groupBy("content").agg(first, F.count("*").alias("n")).where(F.col("n") > 1)
+    large = pages.where(F.octet_length("payload") >= min_revisit_bytes)
+    originals = large.groupBy("content").agg(first, F.count("*").alias("n")).where(F.col("n") > 1)
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (head := next(batches, None)) is None:

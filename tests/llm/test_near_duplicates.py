@@ -109,7 +109,8 @@ def test_odd_rows_each_get_a_class_and_one_of_each_stays(spark, odd_docs):
     wordless = [(doc_id, 1, 4, doc_id == 1) for doc_id in (1, 2, 3, None)]
     pairs = [(5, 5, 2, True), (9, 5, 2, False), (8, 8, 2, True), (None, 8, 2, False)]
     others = [(4, 4, 1, True), *[(6, 6, 2, True), (7, 7, 1, True)] * 2]
-    assert Counter(duplicate_classes(docs).drop("row").collect()) == Counter(wordless + pairs + others)
+    found = duplicate_classes(docs).drop("row").collect()
+    assert Counter(found) == Counter(wordless + pairs + others)
     kept = drop_near_duplicates(docs).collect()
     assert sorted(row["doc_id"] for row in kept) == [1, 4, 5, 6, 7, 7, 8]
     assert set(kept) <= set(docs.collect())

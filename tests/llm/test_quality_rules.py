@@ -94,8 +94,7 @@ def test_odd_rows_are_judged_without_python_or_a_shuffle(odd_docs, no_docs):
 
 def test_the_report_matches_sql_and_agrees_with_the_labels(spark, medium_dir):
     found = queries.quality_rule_report(spark, medium_dir).collect()
-    expected = made_up.rows_of(medium_dir, queries_sql.TEXT_MEASURES)
-    assert_same_rows([row[:-1] for row in found], expected)
+    assert_same_rows(found, made_up.rows_of(medium_dir, queries_sql.QUALITY_RULE_REPORT))
     assert not any(row["kept"] and row["base_failed"] for row in found)
     quality = {row["doc_id"]: row["quality"] for row in made_up.stored_rows(medium_dir, "labels")}
     judged = [row for row in found if row["doc_id"] in quality and not row["base_failed"]]

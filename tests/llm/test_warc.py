@@ -101,8 +101,7 @@ def test_no_pages_give_no_records(spark, tmp_path):
 
 def test_the_round_trip_matches_sql(spark, medium_dir):
     found = queries.archive_round_trip(spark, medium_dir)
-    expected = made_up.rows_of(medium_dir, queries_sql.RESPONSES_AND_REVISITS)
-    assert_same_rows(found.drop("payload_digest").collect(), expected)
+    assert_same_rows(found.collect(), made_up.rows_of(medium_dir, queries_sql.ARCHIVE_ROUND_TRIP))
     pages = made_up.stored_rows(medium_dir, "pages")
     digests = {page["page_id"]: digest(page["html"].encode()) for page in pages}
     assert dict(found.select("page_id", "payload_digest").collect()) == digests
