@@ -61,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run all stages on ``documents``, writing each as Parquet. Name ``out_dir`` again to resume."""
+    """Run all stages on ``documents``, and write each. Name ``out_dir`` again to resume."""
     outputs = Run.over_tables(spark, "corpus_pipeline", out_dir, sf_dir, "documents", "benchmark")
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
