@@ -50,7 +50,7 @@ class Centres:
         return means.labelled_as({1: BENIGN, 2: MALIGNANT})
 
     def by_rising_sum(self) -> Centres:
-        """The centres numbered from 1 by the sum of their coordinates, so a mapping can be fixed."""
+        """The centres numbered from 1 by their coordinates' sum, so a mapping can be fixed."""
         ordered = sorted(self.centres, key=lambda centre: sum(centre.vector))
         return Centres(tuple(c._replace(centre_no=i) for i, c in enumerate(ordered, start=1)))
 

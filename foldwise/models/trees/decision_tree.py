@@ -133,5 +133,5 @@ class DecisionTree:
     def _at_leaf(self, value: Callable[[int, DecisionTree], object], node_id: int = 1) -> Column:
         if not self.children:
             return F.lit(value(node_id, self))
-        low, high = (child._at_leaf(value, 2 * node_id + i) for i, child in enumerate(self.children))
+        low, high = (self.children[side]._at_leaf(value, 2 * node_id + side) for side in (0, 1))
         return F.when(F.get("features", self.feature_no - 1) < self.threshold, low).otherwise(high)

@@ -60,7 +60,8 @@ def roc_table(scored: DataFrame, score: Column, is_positive: Column) -> DataFram
     ranked = with_running_totals(by_score, ["score"], {"negatives_so_far": negatives})
     wins = positives * (F.col("negatives_so_far") - negatives / 2)
     exceeded = F.filter(F.sequence(F.lit(0), F.lit(100)), lambda c: F.col("score") > c / 100)
-    steps = ranked.groupBy(F.size(exceeded)).agg(*map(F.sum, (positives, negatives, wins))).collect()
+    sums = F.sum(positives), F.sum(negatives), F.sum(wins)
+    steps = ranked.groupBy(F.size(exceeded)).agg(*sums).collect()
     n_positive, n_negative, n_wins = (sum(step[i] for step in steps) for i in (1, 2, 3))
 
     def share(part: float, whole: int) -> float | None:

@@ -39,7 +39,8 @@ def split_by_class(
     last must be unique. ``label`` has a few values and no nulls. A draw within an earlier draw
     needs a salt of its own.
     """
-    return rows.withColumn("drawn", _Census.take(rows, label, share, salt, keys).drawn(F.col(label)))
+    census = _Census.take(rows, label, share, salt, keys)
+    return rows.withColumn("drawn", census.drawn(F.col(label)))
 
 
 def quantile_draw(
@@ -193,7 +194,8 @@ class _Census:
         quotas = {name: math.ceil(self.share * size) for name, size in sizes.items()}
         spans = {s: _Span(*self.near, sides[s, 0], quotas[s] - sides[s, -1]) for s in sizes}
         if all(0 < span.wanted <= span.size for span in spans.values()):
-            return self._up_to_quota(self.rows, stratum, spans, self.keys, counts.where("_side = 0"))
+            near = counts.where(F.col("_side") == 0)
+            return self._up_to_quota(self.rows, stratum, spans, self.keys, near)
         spans = {name: _Span(0, _LAST_TICKET, sizes[name], quotas[name]) for name in sizes}
         return self._up_to_quota(self.rows, stratum, spans, self.keys)
 

@@ -99,7 +99,8 @@ def ratings_holdout_split(
     def sets() -> tuple[DataFrame, DataFrame]:
         draw = draw_holdout(usable_ratings(read_table(spark, data_dir, "ratings")))
         rows = draw.rows.withColumn("returned", F.lit(False))
-        return Draw(rows, draw.cold.withColumn("returned", F.lit(True)), "row_id").return_cold_rows()
+        cold = draw.cold.withColumn("returned", F.lit(True))
+        return Draw(rows, cold, draw.row_key).return_cold_rows()
 
     development, holdout = (
         run.table(name, lambda side=side: sets()[side]).withColumn("split", F.lit(name))

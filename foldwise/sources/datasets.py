@@ -63,7 +63,8 @@ def feature_table(
 
 def one_against_rest(samples: DataFrame, positive: object) -> DataFrame:
     """For the two-class models: the label ``positive`` as malignant, and any other as benign."""
-    return samples.withColumn("diagnosis", recode(F.col("diagnosis") == positive, MALIGNANT, BENIGN))
+    is_positive = F.col("diagnosis") == positive
+    return samples.withColumn("diagnosis", recode(is_positive, MALIGNANT, BENIGN))
 
 
 def is_trainable(n_features: int) -> Column:

@@ -36,7 +36,7 @@ def side_by_side(request):
     A job on a small table mostly waits for Spark, so several at once finish much sooner.
     """
     own = (item for item in request.session.items if item.module is request.module)
-    names = sorted({item.callspec.params["name"] for item in own})
+    names = sorted({item.callspec.params["name"] for item in own if "name" in item.fixturenames})
 
     def call(function):
         with ThreadPoolExecutor(4) as pool:

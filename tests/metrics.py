@@ -27,8 +27,9 @@ def recorded_tasks(spark, folder):
     settings = context.getConf()
     for name in ("compress", "rolling.enabled"):
         settings.set(f"spark.eventLog.{name}", "false")
-    where = jvm.java.net.URI(folder.as_uri()), settings, context.hadoopConfiguration()
-    log = jvm.org.apache.spark.scheduler.EventLoggingListener("log", jvm.scala.Option.empty(), *where)
+    where = "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
+    scheduler = jvm.org.apache.spark.scheduler
+    log = scheduler.EventLoggingListener(*where, settings, context.hadoopConfiguration())
     log.start()
     context.addSparkListener(log)
     try:

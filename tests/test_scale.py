@@ -43,12 +43,13 @@ def sweep_with_a_hot_user(spark):
 
 
 def split_with_a_hot_user(spark):
-    return RatingSets.split(ratings_of_a_hot_user(spark)).labelled()
+    return RatingSets.split(ratings_of_a_hot_user(spark)).test
 
 
 def feed_with_a_hot_content(spark):
     content = "key AS user_id", "key AS movie_id", "4D AS rating"
-    feed = a_third_hot(spark).selectExpr("id AS event_id", *content, "timestamp_seconds(5) rated_at")
+    event = "id AS event_id", "timestamp_seconds(5) AS rated_at"
+    feed = a_third_hot(spark).selectExpr(*event, *content)
     stored = spark.range(N_ROWS).toDF("key").selectExpr(*content, "5L AS ts")
     return unstored_events(feed, stored)
 
@@ -59,7 +60,12 @@ def lookup_with_a_hot_table_key(spark):
 
 @pytest.mark.parametrize(
     "job",
-    [sweep_with_a_hot_user, split_with_a_hot_user, feed_with_a_hot_content, lookup_with_a_hot_table_key],
+    [
+        sweep_with_a_hot_user,
+        split_with_a_hot_user,
+        feed_with_a_hot_content,
+        lookup_with_a_hot_table_key,
+    ],
 )
 def test_no_task_reads_over_three_times_the_median(spark, many_tasks, tmp_path, job):
     with recorded_tasks(spark, tmp_path) as tasks:
@@ -79,8 +85,8 @@ def test_the_leaderboard_writes_the_ratings_once_and_reads_them_seven_times(
 
 
 def test_a_scored_row_is_not_shuffled_once_per_tree_or_variant(spark, no_broadcast, tmp_path):
-    rows = made_up.samples(8400, n_features=8)
-    train, test = (small_table(spark, part, SCHEMAS["biopsies"]) for part in (rows[:400], rows[400:]))
+    rows, schema = made_up.samples(8400, n_features=8), SCHEMAS["biopsies"]
+    train, test = (small_table(spark, part, schema) for part in (rows[:400], rows[400:]))
     one_tree_per_plot = WorkLimits(plot_rows=300, plot_entries=400)
     forest = fit_forest(train, 8, 3, ForestOptions(n_trees=100, limits=one_tree_per_plot))
     with recorded_tasks(spark, tmp_path) as tasks:

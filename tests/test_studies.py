@@ -139,8 +139,9 @@ def assert_classifies_well(leaderboard):
         assert row["n_test"] == kmeans["n_test"]
 
 
-def test_the_classifier_leaderboard_shows_each_tuning_s_best(spark, medium_dir, tmp_path):
-    found = biopsy_study.classifier_leaderboard(spark, medium_dir, tmp_path, SHORT_FORESTS).collect()
+def test_the_classifier_leaderboard_shows_the_best_of_each_tuning(spark, medium_dir, tmp_path):
+    leaderboard = biopsy_study.classifier_leaderboard(spark, medium_dir, tmp_path, SHORT_FORESTS)
+    found = leaderboard.collect()
     assert_classifies_well(found)
     for row in found:
         if row["model"] != "kmeans":
@@ -154,7 +155,7 @@ def test_both_studies_tune_with_25_resamples_of_500_trees():
         assert (search.resamples, search.tuning_trees, search.final_trees) == (25, 500, 500)
 
 
-def test_the_biopsy_study_resumes_and_grows_no_forest_twice(spark, medium_dir, tmp_path, monkeypatch):
+def test_a_resumed_biopsy_study_grows_no_forest_twice(spark, medium_dir, tmp_path, monkeypatch):
     def job():
         return biopsy_study.biopsy_study_end_to_end(spark, medium_dir, tmp_path, SHORT_FORESTS)
 
