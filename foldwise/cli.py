@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from foldwise.jobs import all_jobs
 from foldwise.session import build_session, tidy
@@ -18,11 +18,11 @@ _PATH_OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each path that the job takes."""
     parser = argparse.ArgumentParser(prog="foldwise", description="Run a job and show its result.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -38,9 +38,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 @tidy
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None
+) -> None:
+    """Run the one of ``jobs``, by default ``all_jobs``, that the arguments name."""
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, destination = options.pop("job"), options.pop("result")
     result = job(build_session(options.pop("master")), **options)
     if destination:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,10 +21,15 @@ _SAMPLE_MODULES = (samples, explore, classify, lab, biopsy_study, vectors)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs on ratings and on samples."""
+    return jobs_of(*_RATING_MODULES, *_SAMPLE_MODULES, rating_streams, lab_streams)
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     """The modules' public functions that start from a session, other than their readers."""
     return {
         name: function
-        for module in (*_RATING_MODULES, *_SAMPLE_MODULES, rating_streams, lab_streams)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
