@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.cli import main
 from foldwise.llm.decontamination import drop_leaking
 from foldwise.llm.documents import read_corpus_table, read_documents
 from foldwise.llm.language import LanguageProfiles
@@ -67,3 +68,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = tidy(outputs.table)(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
