@@ -4,20 +4,18 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from foldwise.session import small_table
-
 _PROBE_SHARE = 0.01
 # A shuffled table is joined by hashing if each task's part is this small, and else by sorting.
 _HASHED_BYTES = 64 << 20
 _WORD_BYTES = 8
-_SALTS = ("_fact_salt", "_table_salt")
 _SIZE_UNITS = {"": 0, "k": 10, "m": 20, "g": 30, "t": 40, "p": 50}
 
 
@@ -44,31 +42,40 @@ def lookup(
         table, probes = table.select(on).distinct(), probes[:1]
     key_hash = F.xxhash64(F.col(on).try_cast(facts.schema.toNullable()[on].dataType))
     hot = _hot_keys([side.select(key_hash.alias("key_hash")) for side in probes])
-    if not hot:
+    if not any(hot):
         return facts.join(table.hint(method), on, how)
 
-    ways_by_key = F.broadcast(small_table(spark, hot.items(), "_key_hash bigint, _ways array<int>"))
-
-    def salted(rows: DataFrame, side: int) -> DataFrame:
-        own, other = (F.coalesce(F.col("_ways")[i], F.lit(1)) for i in (side, 1 - side))
-        # The input partition parts even identical rows, and unlike a random number it is the same
-        # when a lost task runs again.
-        plain = (rows[f.name] for f in rows.schema if isinstance(f.dataType, T.AtomicType))
-        lot = F.pmod(F.hash(F.lit(0), *plain), own) + F.spark_partition_id()
-        return (
-            rows.withColumn("_key_hash", key_hash)
-            .join(ways_by_key, "_key_hash", "left")
-            .withColumn(_SALTS[side], F.when(own > 1, lot % own).otherwise(0))
-            .withColumn(_SALTS[1 - side], F.explode(F.sequence(F.lit(0), other - 1)))
-            .drop("_key_hash")
-        )
-
-    pieces = salted(table, 1).drop("_ways").withColumn("_found", F.lit(True))
-    joined = salted(facts, 0).join(pieces.hint(method), [on, *_SALTS], how)
-    if how == "left":
+    sides, salts = [facts, table.withColumn("_found", F.lit(True))], []
+    for dealt, own in enumerate(hot):
+        if own:
+            salts.append(salt := f"_salt_{dealt}")
+            ways = _ways(key_hash, own)
+            sides[dealt] = sides[dealt].withColumn(salt, _deal(sides[dealt], ways))
+            every_way = F.explode(F.sequence(F.lit(0), ways - 1))
+            sides[1 - dealt] = sides[1 - dealt].withColumn(salt, every_way)
+    joined = sides[0].join(sides[1].hint(method), [on, *salts], how)
+    if how == "left" and hot[1]:
         # A key that is hot in the table has a match, though maybe not in each of its tasks.
-        joined = joined.where(F.col("_found") | F.coalesce(F.col("_ways")[1] == 1, F.lit(True)))
-    return joined.drop(*_SALTS, "_ways", "_found")
+        joined = joined.where(F.col("_found") | ~key_hash.isin(*hot[1]))
+    return joined.drop(*salts, "_found")
+
+
+def _ways(key_hash: Column, hot: Mapping[int, int]) -> Column:
+    """The number of tasks of each row's key. Most rows need only one look into a hash set."""
+    ways = F.when(~key_hash.isin(*hot), 1)
+    for count, keys in groupby(sorted(hot, key=hot.get, reverse=True), hot.get):
+        ways = ways.when(key_hash.isin(*keys), count)
+    return ways.otherwise(1)
+
+
+def _deal(rows: DataFrame, ways: Column) -> Column:
+    """One of ``ways`` for each row, and unlike a random number the same when a task runs again.
+
+    Identical rows are parted by their input partition.
+    """
+    plain = (rows[field.name] for field in rows.schema if isinstance(field.dataType, T.AtomicType))
+    lot = F.pmod(F.hash(F.lit(0), *plain), ways) + F.spark_partition_id()
+    return F.when(ways > 1, lot % ways).otherwise(0)
 
 
 def lookups(facts: DataFrame, **tables: DataFrame) -> DataFrame:
@@ -133,10 +140,10 @@ def _sample(facts: DataFrame) -> DataFrame:
     return facts.sample(_PROBE_SHARE, seed=0)
 
 
-def _hot_keys(probes: Sequence[DataFrame]) -> dict[int, list[int]]:
-    """The hash of each key with over half a task's fair share of a side, and each side's tasks.
+def _hot_keys(probes: Sequence[DataFrame]) -> list[dict[int, int]]:
+    """For each side, the hashes of the keys with over half a task's share, and their tasks.
 
-    There are fewer than two such keys per side and partition, whatever the size of the data.
+    There are fewer than two such keys per partition, whatever the size of the data.
     """
     partitions = _shuffle_partitions(probes[0].sparkSession)
     tops = (
@@ -146,8 +153,8 @@ def _hot_keys(probes: Sequence[DataFrame]) -> dict[int, list[int]]:
     sided = (top.withColumn("side", F.lit(side)) for side, top in enumerate(tops))
     largest = reduce(DataFrame.union, sided).collect()
     portions = {side: count / (2 * partitions) for key, count, side in largest if key is None}
-    hot: dict[int, list[int]] = {}
+    hot: list[dict[int, int]] = [{} for _ in probes]
     for key, count, side in largest:
         if key is not None and count > (portion := max(portions[side], 1)):
-            hot.setdefault(key, [1, 1])[side] = math.ceil(count / portion)
+            hot[side][key] = math.ceil(count / portion)
     return hot
