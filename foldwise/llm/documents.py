@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.hashing import UNIFORM_BITS, uniform_bits
-from foldwise.operators.joins import lookup
+from foldwise.operators.joins import plain_lookup
 from foldwise.operators.ranking import top_k_per_group
 from foldwise.session import collect_few, materialize, parallelism, small_table, spread
 from foldwise.sources.tables import table_path
@@ -47,9 +47,9 @@ def id_order(doc_id: Column, *then: Column) -> Column:
 
 
 def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """Join stored ``findings`` by ``row``. The documents' own columns are packed into ``doc``."""
+    """Join ``findings``, stored with one per ``row``. The own columns are packed into ``doc``."""
     packed = docs.select(row_key(), F.struct("*").alias("doc"))
-    return lookup(packed, findings, "row", how)
+    return plain_lookup(packed, findings, "row", how)
 
 
 def is_held_out(parts: int, part: int) -> Column:

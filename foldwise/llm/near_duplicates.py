@@ -28,7 +28,7 @@ from foldwise.llm.darts import WeightedSets, band_keys, signatures
 from foldwise.llm.documents import id_order, join_findings, row_key, whole_text
 from foldwise.llm.words import portions, text_function
 from foldwise.operators.batches import as_vectors, runs
-from foldwise.operators.joins import lookup, lookups
+from foldwise.operators.joins import lookup, plain_lookup
 from foldwise.session import materialize, store, tidy
 
 _ROUNDING = 1e-9
@@ -89,7 +89,8 @@ def _star_links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> Dat
     centres = members.groupBy("band").agg(F.max(F.struct("centrality", "node")).node.alias("b"))
     pairs = lookup(members, store(centres), "band", "inner").select(F.col("node").alias("a"), "b")
     pairs = store(pairs.where(F.col("a") != F.col("b")).distinct())
-    filled = lookups(pairs, b=texts.toDF("b", "text_b"), a=texts.toDF("a", "text_a"))
+    filled = plain_lookup(pairs, texts.toDF("a", "text_a"), "a")
+    filled = lookup(filled, texts.toDF("b", "text_b"), "b", probe=pairs)
     return filled.mapInArrow(verify, "a bigint, b bigint")
 
 
@@ -97,7 +98,7 @@ def _in_mixed_buckets(members: DataFrame, least_nodes: int) -> DataFrame:
     """The members of the buckets that hold several components and at least so many nodes."""
     is_mixed = (F.min("component") != F.max("component")) & (F.count("*") >= least_nodes)
     mixed = members.groupBy("band").agg(is_mixed.alias("is_mixed")).where("is_mixed")
-    return store(lookup(members, store(mixed.select("band")), "band", "left_semi"))
+    return store(lookup(members, store(mixed.select("band")), "band", "inner"))
 
 
 def _linkable(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -169,7 +170,8 @@ def _tile_links(tiles: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return lookup(rows, components, "node").withColumn("component", F.coalesce("component", "node"))
+    joined = plain_lookup(rows, components, "node")
+    return joined.withColumn("component", F.coalesce("component", "node"))
 
 
 def _link_nodes(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
@@ -189,7 +191,7 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFr
     members = _in_mixed_buckets(store(members.join(_linkable(texts, likeness), "node")), 2)
     if members.isEmpty():
         return components
-    tiles = lookup(_tiles(members, likeness.block_bytes), texts, "node", "inner")
+    tiles = plain_lookup(_tiles(members, likeness.block_bytes), texts, "node", "inner")
     return connected_components(components.toDF("a", "b").union(_tile_links(tiles, likeness)))
 
 
