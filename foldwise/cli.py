@@ -12,6 +12,7 @@ from foldwise.sources.outputs import publish
 
 _PATH_OPTIONS = {
     "data_dir": ("--data", "folder of the input tables"),
+    "sf_dir": ("--data", "folder of the input tables"),
     "ratings_path": ("--ratings", "file or folder of user::movie::rating::time lines"),
     "movies_path": ("--movies", "file or folder of movie::title::genres lines"),
     "out_dir": ("--out", "folder for the job's outputs; name it again to resume"),
