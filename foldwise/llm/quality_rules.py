@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.words import SPACES, WORD, count_words, let, split_words
+from foldwise.llm.words import SPACES, WORD, let, split_words
 
 SYMBOLS = "#*$%&|<>"
 # The sample is summed up per combination of verdicts, of which there are 2 ** rules at most.
@@ -76,20 +76,22 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > 3, let(windows, covered)).otherwise(0).cast("bigint")
 
 
-def text_measures() -> dict[str, Column]:
+def text_measures(words: Column | None = None) -> dict[str, Column]:
     """Counts over the whole ``text``, all 0 for a null or empty one.
 
     ``word_chars`` counts the code points in words, ``n_symbols`` those in ``SYMBOLS``,
     ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words`` the
-    words in three-word windows that occur more than once.
+    words in three-word windows that occur more than once. ``words`` may name a column that already
+    holds the text's words.
     """
+    words = split_words(_text()) if words is None else words
     repeated_lines = let(_lines(), lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
     return {
-        "n_words": count_words(_text()),
-        "word_chars": F.length(_text()) - _count_characters(SPACES),
+        "n_words": F.size(words).cast("bigint"),
+        "word_chars": F.length(F.concat_ws("", words)).cast("bigint"),
         "n_symbols": _count_characters(SYMBOLS),
         "n_dup_lines": repeated_lines.cast("bigint"),
-        "n_repeat_words": let(split_words(_text()), _repeated_words),
+        "n_repeat_words": let(words, _repeated_words),
     }
 
 
@@ -149,15 +151,19 @@ def order_rules(
     return steps
 
 
-def plan_cascade(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = 2000) -> list[Step]:
-    """Order ``rules`` by their time and verdicts on about ``sample_rows`` rows of ``docs``.
+def planning_sample(docs: DataFrame, rows: int = 2000) -> DataFrame:
+    """About ``rows`` rows from all over ``docs``."""
+    return docs.sample(min(1.0, rows / max(docs.count(), 1)), seed=0)
+
+
+def plan_cascade(sample: DataFrame, rules: Sequence[Rule]) -> list[Step]:
+    """Order ``rules`` by their time and verdicts on ``sample``.
 
     The executors read their clock between the rules, so scheduling and reading are not timed.
     An empty table leaves the rules in the given order.
     """
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"a cascade takes 1 to {MAX_RULES} rules")
-    sample = docs.sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
     clock = F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("bigint")
     timed = [F.array(clock, _verdict(rule).cast("bigint"), clock) for rule in rules]
     # Inside a lambda, Spark evaluates in the written order and shares no work between the rules.
@@ -182,6 +188,6 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataFra
     through, but for those two names. Null and empty texts are too short. Of several rules that
     reject a row the first is named, which may differ between runs; ``kept`` never does.
     """
-    steps = plan_cascade(docs, rules or [*base_rules(), *style_rules()])
+    steps = plan_cascade(planning_sample(docs), rules or [*base_rules(), *style_rules()])
     judged = docs.withColumn("rejected_by", first_rejection(steps))
     return judged.withColumn("kept", F.col("rejected_by").isNull())

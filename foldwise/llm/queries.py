@@ -17,12 +17,14 @@ from foldwise.llm.quality_rules import (
     base_rules,
     first_rejection,
     plan_cascade,
+    planning_sample,
     style_rules,
     text_measures,
 )
 from foldwise.llm.quality_votes import QualityVoters
 from foldwise.llm.toxicity import ToxicityModel
 from foldwise.llm.warc import PAGE_ID_HEADER, read_archives, write_archives
+from foldwise.llm.words import split_words
 from foldwise.operators.joins import lookup
 from foldwise.session import new_folder, small_table, spread, store, tidy
 
@@ -94,13 +96,17 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 @tidy
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every text, and send those that pass the base rules down the style cascade."""
-    measures = text_measures()
-    measured = read_documents(spark, data_dir).withColumns(measures)
+    docs, measures = read_documents(spark, data_dir), text_measures(F.col("words"))
+
+    def measured(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("words", split_words(F.col("text"))).withColumns(measures)
+
     columns = {name: F.col(name) for name in measures}
     too_short, repetitive = (rule.rejects for rule in base_rules(columns))
     base_failed = too_short | repetitive
-    kept = ~base_failed & first_rejection(plan_cascade(measured, style_rules(columns))).isNull()
-    return measured.select("doc_id", *columns, base_failed.alias("base_failed"), kept.alias("kept"))
+    steps = plan_cascade(measured(planning_sample(docs)), style_rules(columns))
+    verdicts = {"base_failed": base_failed, "kept": ~base_failed & first_rejection(steps).isNull()}
+    return measured(docs).withColumns(verdicts).select("doc_id", *measures, *verdicts)
 
 
 @tidy
