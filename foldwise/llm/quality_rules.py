@@ -117,12 +117,14 @@ def style_rules(measures: Mapping[str, Column] | None = None) -> list[Rule]:
     letterless = F.regexp_count(
         F.concat(F.lit(" "), _text()), F.lit(rf"[{SPACES}][^\p{{L}}{SPACES}]++(?!\p{{L}})")
     )
+    # One repeated line, such as a header that comes again as the footer, is no fault.
+    repeats = measures["n_dup_lines"]
     return [
         Rule("word_length", ~per_word(measures["word_chars"]).between(3, 12)),
         Rule("symbols", per_word(measures["n_symbols"]) > 0.1),
         Rule("letterless_words", per_word(letterless) > 0.2),
         Rule("capitals", 2 * _count_characters(r"\p{Lu}") > measures["word_chars"]),
-        Rule("repeated_lines", F.try_divide(measures["n_dup_lines"], F.size(_lines())) > 0.3),
+        Rule("repeated_lines", (repeats > 1) & (F.try_divide(repeats, F.size(_lines())) > 0.3)),
         Rule("bullet_lines", _share_of_lines(r"^\s*[-*•]\s") > 0.9),
         Rule("cut_off_lines", _share_of_lines(r"(\.\.\.|…)\s*$") > 0.3),
     ]

@@ -33,7 +33,7 @@ SELECT doc_id,
         AND n_symbols / n_words <= 0.1
         AND len([1 FOR word IN words IF NOT regexp_matches(word, '\pL')]) / n_words <= 0.2
         AND 2 * len(regexp_extract_all(text, '\p{{Lu}}')) <= word_chars
-        AND n_dup_lines / len(lines) <= 0.3
+        AND (n_dup_lines <= 1 OR n_dup_lines / len(lines) <= 0.3)
         AND len([1 FOR line IN lines IF regexp_matches(line, '^\s*[-*•]\s')]) / len(lines) <= 0.9
         AND len([1 FOR line IN lines IF regexp_matches(line, '(\.\.\.|…)\s*$')]) / len(lines) <= 0.3
         AS kept

@@ -52,7 +52,7 @@ def test_each_style_rule_rejects_its_own_kind_of_junk(spark):
         "repeated_lines": "\n".join(lines * 2),
         "bullet_lines": "\n".join(f"- {line}" for line in lines),
         "cut_off_lines": "...\n".join(lines),
-        None: "\n".join(lines),
+        None: "\n".join([lines[0], " ".join(words), lines[0]]),
     }
     rules = style_rules()
     verdicts = made_up.documents(spark, enumerate(junk.values())).select([r.rejects for r in rules])
