@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from foldwise.session import cached, session_settings
+from foldwise.session import cached, session_settings, tidy
 from foldwise.sources.outputs import Run
 
 # State grows with the stream, so it is kept off the heap.
@@ -48,6 +48,7 @@ def apply_batches(stream: DataFrame, run: Run, apply: Callable[[DataFrame, int],
     After a stop the last batch may come again, so ``apply`` must ignore a number it has finished.
     """
 
+    @tidy
     def consume(batch: DataFrame, number: int) -> None:
         with cached(batch) as rows:
             # State is only saved if the whole batch is read, even when nothing is left to write.
