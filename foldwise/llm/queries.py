@@ -25,7 +25,7 @@ from foldwise.llm.quality_votes import QualityVoters
 from foldwise.llm.toxicity import ToxicityModel
 from foldwise.llm.warc import PAGE_ID_HEADER, read_archives, write_archives
 from foldwise.llm.words import split_words
-from foldwise.operators.joins import lookup
+from foldwise.operators.joins import lookup, plain_lookup
 from foldwise.session import new_folder, small_table, spread, store, tidy
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -144,7 +144,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     best = F.max(F.struct("similarity", "score", "item_id", "first_word", "n_words"))
     by_document = store(leaks.groupBy("row").agg(F.count("*").alias("n_items"), best.alias("best")))
     return (
-        lookup(docs.select(row_key()), by_document, "row")
+        plain_lookup(docs.select(row_key()), by_document, "row")
         .select("row.doc_id", F.isnotnull("best").alias("contaminated"), "n_items", "best.*")
         .fillna(0, ["n_items", "similarity", "score"])
     )
