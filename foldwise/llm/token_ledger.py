@@ -27,8 +27,12 @@ from foldwise.llm.words import portions
 from foldwise.session import small_table, store, tidy
 from foldwise.sources.outputs import list_names, publish_together
 
-# How byte-level BPE cuts a text into pieces before it merges their bytes.
-PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE cuts a text into pieces before it merges their bytes. Long white space is
+# taken in strides, which gives the same pieces but keeps the matcher's stack from overflowing.
+PIECES = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+    r"|(?:\s{1024}(?=\s\s))*\s+(?!\S)|\s+"
+)
 
 GROUPS = ("source", "lang", "tokenizer")
 _TOTALS = "source string, lang string, tokenizer string, n_documents bigint, n_tokens bigint"
