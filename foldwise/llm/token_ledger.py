@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from foldwise.llm.documents import whole_text
 from foldwise.llm.words import portions
+from foldwise.operators.joins import plain_lookup
 from foldwise.session import small_table, store, tidy
 from foldwise.sources.outputs import list_names, publish_together
 
@@ -125,8 +126,9 @@ class TokenLedger:
         signed = [small_table(self.spark, [], _ENTRIES)]
         named = [rows.select("doc_id") for rows in (upserts, deletes) if rows is not None]
         if commits and named:
-            ids = reduce(DataFrame.unionByName, named).distinct()
-            earlier = self._read(commits, "entries", _ENTRIES).join(ids, "doc_id", "left_semi")
+            ids = store(reduce(DataFrame.unionByName, named).distinct())
+            written = self._read(commits, "entries", _ENTRIES)
+            earlier = plain_lookup(written, ids, "doc_id", "left_semi")
             negated = {name: -F.col(name) for name in ("n_documents", "n_tokens")}
             signed.append(_net(earlier, "doc_id", *GROUPS).withColumns(negated))
         if upserts is not None:
