@@ -94,9 +94,9 @@ def _star_links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> Dat
     return filled.mapInArrow(verify, "a bigint, b bigint")
 
 
-def _in_mixed_buckets(members: DataFrame, least_nodes: int) -> DataFrame:
-    """The members of the buckets that hold several components and at least so many nodes."""
-    is_mixed = (F.min("component") != F.max("component")) & (F.count("*") >= least_nodes)
+def _in_unsettled_buckets(members: DataFrame) -> DataFrame:
+    """The members of the buckets with several components. Two nodes alone were compared already."""
+    is_mixed = (F.min("component") != F.max("component")) & (F.count("*") > 2)
     mixed = members.groupBy("band").agg(is_mixed.alias("is_mixed")).where("is_mixed")
     return store(lookup(members, store(mixed.select("band")), "band", "inner"))
 
@@ -115,7 +115,7 @@ def _linkable(texts: DataFrame, likeness: Likeness) -> DataFrame:
     share = F.count("shared") / F.count("*")
     marked = lookup(units, store(spread.where("shared")), "unit")
     shares = marked.groupBy("node", "bytes").agg(share.alias("share"))
-    return store(shares.where(F.col("share") >= likeness.threshold - _ROUNDING).drop("share"))
+    return shares.where(F.col("share") >= likeness.threshold - _ROUNDING).drop("share")
 
 
 def _tiles(members: DataFrame, block_bytes: int) -> DataFrame:
@@ -136,7 +136,8 @@ def _tiles(members: DataFrame, block_bytes: int) -> DataFrame:
         F.ceil((F.sum("load") - main["load"]) / block_bytes).alias("other_blocks"),
     )
     # Buckets with the same nodes would make the same comparisons.
-    placed = lookup(members, store(buckets.dropDuplicates(["roster"])), "band", "inner")
+    buckets = buckets.where(F.col("other_blocks") > 0).dropDuplicates(["roster"])
+    placed = lookup(members, store(buckets), "band", "inner")
 
     in_main, others = F.col("component") == F.col("main"), F.col("other_blocks")
     draw = F.xxhash64("band", "node")
@@ -183,12 +184,11 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFr
     texts = materialize(texts, drop_shuffle_files=True)
     components = connected_components(_star_links(members, texts, likeness))
 
-    # A bucket of two was settled by its one comparison.
-    members = _in_mixed_buckets(store(_with_component(members.drop("centrality"), components)), 3)
+    members = _in_unsettled_buckets(store(_with_component(members.drop("centrality"), components)))
     if members.isEmpty():
         return components
     texts = materialize(texts.join(members.select("node", "component").distinct(), "node"))
-    members = _in_mixed_buckets(store(members.join(_linkable(texts, likeness), "node")), 2)
+    members = store(members.join(_linkable(texts, likeness), "node"))
     if members.isEmpty():
         return components
     tiles = plain_lookup(_tiles(members, likeness.block_bytes), texts, "node", "inner")
