@@ -5,7 +5,8 @@ wherever it is smaller than at both neighbouring places (Bjørner, Blass and Gur
 cut depends on nearby lines only, so a passage is cut alike wherever it stands. The text is also cut
 wherever that hash occurs nowhere else, since no repeated chunk can span such a place. That puts
 boundaries at the very ends of a shared passage. Chunks have two lines or more, and about three on
-average. Lines without a word are not counted and stay with their chunk.
+average. Lines without a word are not counted and stay with their chunk. A long line, such as an
+unwrapped paragraph, is also a chunk by itself, so it is found even where its neighbours differ.
 
 Only hashes are shuffled for all lines. Text is compared for the chunks whose hashes all repeat.
 """
@@ -16,10 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.documents import id_order, join_findings, row_key
-from foldwise.llm.words import WORD, let
+from foldwise.llm.words import SPACES, WORD, let
 from foldwise.operators.joins import lookup
 from foldwise.session import materialize, store, tidy
 
+# A line of up to this many words, such as a heading or a notice, may repeat alone.
+SHORT_LINE_WORDS = 50
+
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
@@ -45,6 +49,23 @@ def line_windows(lines: Column, hash_bits: int = 64) -> Column:
     return let(F.array_compact(F.transform(lines, hashed)), windows)
 
 
+def _long_lines(lines: Column, hash_bits: int, short_line_words: int) -> Column:
+    """Each long line as a window that starts and ends with it."""
+    many_words = f"^(?:[{SPACES}]*+[^{SPACES}]++){{{short_line_words + 1}}}"
+
+    def window(line: Column, number: Column) -> Column:
+        hashed = F.shiftrightunsigned(F.xxhash64(line), 64 - hash_bits)
+        own = F.struct(number.alias("upper"), number.alias("lower"), hashed.alias("hash"))
+        return F.when((F.octet_length(line) > 2 * short_line_words) & line.rlike(many_words), own)
+
+    return F.array_compact(F.transform(lines, window))
+
+
+def _span(first: Column, last: Column) -> Column:
+    n_lines = last["lower"] - first["upper"] + 1
+    return F.struct(first["upper"].alias("first_line"), n_lines.alias("n_lines"))
+
+
 def chunk_spans(windows: Column) -> Column:
     """The chunks over some ``line_windows``, in order, each as ``first_line`` and ``n_lines``."""
 
@@ -56,20 +77,25 @@ def chunk_spans(windows: Column) -> Column:
         is_inner = adjoins(above, window) & adjoins(window, below)
         return ~(is_inner & (window.hash < F.least(above.hash, below.hash)))
 
-    def span(first: Column, last: Column) -> Column:
-        n_lines = last["lower"] - first["upper"] + 1
-        return F.struct(first["upper"].alias("first_line"), n_lines.alias("n_lines"))
-
     def spans(uncut: Column) -> Column:
         firsts = F.filter(uncut, lambda window, place: ~adjoins(F.get(uncut, place - 1), window))
         lasts = F.filter(uncut, lambda window, place: ~adjoins(window, F.get(uncut, place + 1)))
-        return F.zip_with(firsts, lasts, span)
+        return F.zip_with(firsts, lasts, _span)
 
     return let(F.filter(windows, is_uncut), spans)
 
 
+def _all_spans(windows: Column) -> Column:
+    """The chunks of several lines, and then the long lines, which may lie within them."""
+    pairs = F.filter(windows, lambda window: window["upper"] < window["lower"])
+    singles = F.filter(windows, lambda window: window["upper"] == window["lower"])
+    return F.concat(let(pairs, chunk_spans), F.transform(singles, lambda line: _span(line, line)))
+
+
 @tidy
-def repeated_chunks(docs: DataFrame, hash_bits: int = 64) -> DataFrame:
+def repeated_chunks(
+    docs: DataFrame, hash_bits: int = 64, short_line_words: int = SHORT_LINE_WORDS
+) -> DataFrame:
     """``row, spans``: the chunks of each document that equal an earlier chunk byte for byte.
 
     Earlier means in a document with a smaller id, null last, or further up in the same one. Texts
@@ -77,6 +103,10 @@ def repeated_chunks(docs: DataFrame, hash_bits: int = 64) -> DataFrame:
     Colliding hashes may move a boundary, but never remove text that does not repeat.
     """
 
+    def all_windows(lines: Column) -> Column:
+        singles = _long_lines(lines, hash_bits, short_line_words)
+        return F.concat(line_windows(lines, hash_bits), singles)
+
     def contents(lines: Column) -> Column:
         def with_content(span: Column) -> Column:
             own = F.array_join(F.slice(lines, span.first_line + 1, span.n_lines), "\n")
@@ -88,12 +118,12 @@ def repeated_chunks(docs: DataFrame, hash_bits: int = 64) -> DataFrame:
         return rows.groupBy("row").agg(F.sort_array(F.collect_set(name)).alias(f"{name}s"))
 
     texts = docs.select("doc_id", "text")
-    own = let(_lines(F.col("text")), lambda lines: line_windows(lines, hash_bits))
+    own = let(_lines(F.col("text")), all_windows)
     windows = texts.select(row_key(), F.explode(own).alias("window"))
     windows = store(windows).withColumn("hash", F.col("window.hash"))
     repeats = store(windows.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
     suspects = by_document(lookup(windows, repeats, "hash", "inner"), "window")
-    suspects = store(suspects.select("row", let(F.col("windows"), chunk_spans).alias("spans")))
+    suspects = store(suspects.select("row", let(F.col("windows"), _all_spans).alias("spans")))
     compared = join_findings(texts, suspects, "inner").select(
         "row", F.inline(let(_lines(F.col("doc.text")), contents))
     )
@@ -108,28 +138,34 @@ def repeated_chunks(docs: DataFrame, hash_bits: int = 64) -> DataFrame:
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, hash_bits: int = 64, count: str | None = None
+    docs: DataFrame,
+    hash_bits: int = 64,
+    count: str | None = None,
+    short_line_words: int = SHORT_LINE_WORDS,
 ) -> DataFrame:
     """Cut the ``repeated_chunks`` out of ``text``. ``count`` names a column for the lines cut.
 
-    The first occurrence of every chunk stays, and so do lines that repeat alone. The lines at an
-    end of a shared passage stay if their chunk reaches into other repeated text. Every row is
-    returned, a whole copy with an empty text; null and empty texts are unchanged. Rows equal in id
-    and text all get the same result. Other columns pass through.
+    The first occurrence of every line with a word stays, and so do lines of up to
+    ``short_line_words`` words that repeat alone. The short lines at an end of a shared passage stay
+    if their chunk reaches into other repeated text. Every row is returned, a whole copy with an
+    empty text; null and empty texts are unchanged. Rows equal in id and text all get the same
+    result. Other columns pass through.
     """
+
+    def line_numbers(span: Column) -> Column:
+        return F.sequence(span.first_line, span.first_line + span.n_lines - 1)
+
     spans = F.col("spans")
+    cut = F.array_distinct(F.flatten(F.transform(spans, line_numbers)))
 
     def without_spans(lines: Column) -> Column:
-        froms = F.array_prepend(F.transform(spans, lambda span: span.first_line + span.n_lines), 0)
-        untils = F.array_append(spans.first_line, F.size(lines))
-        gaps = F.zip_with(froms, untils, lambda start, end: F.slice(lines, start + 1, end - start))
-        return F.array_join(F.flatten(gaps), "\n")
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
     text = F.col("doc.text")
     cleaned = F.when(spans.isNull(), text).otherwise(let(_lines(text), without_spans))
     doc = F.col("doc").withField("text", cleaned)
     if count:
-        lines_cut = F.aggregate(spans.n_lines, F.lit(0), lambda total, n: total + n)
-        doc = doc.withField(count, F.coalesce(lines_cut, F.lit(0)))
-    repeated = repeated_chunks(docs, hash_bits)
+        doc = doc.withField(count, F.coalesce(F.array_size(cut), F.lit(0)))
+    repeated = repeated_chunks(docs, hash_bits, short_line_words)
     return join_findings(docs, repeated, "left").select(F.inline(F.array(doc)))
