@@ -36,16 +36,19 @@ def connected_components(
 ) -> DataFrame:
     """``node, component`` for the nodes of the links ``a, b``. One of its nodes names a component.
 
-    Each step merges every node into the neighbour that comes first in a random order (Łącki,
-    Mirrokni and Włodarczyk, 2018), which leaves a fixed share of the nodes at most. Once no more
-    than ``links_per_task`` links remain, a task finishes them.
+    The first step merges every node into the ``b`` end of one of its links, so a star of any size
+    around such an end becomes one node. Each later step merges every node into the neighbour that
+    comes first in a random order (Łącki, Mirrokni and Włodarczyk, 2018), which leaves a fixed share
+    of the nodes at most. Once no more than ``links_per_task`` links remain between merged nodes, a
+    task finishes them.
     """
     links = store(links.select("a", "b").where(F.col("a") != F.col("b")).distinct())
-    if links.count() <= links_per_task:
+    if step and links.count() <= links_per_task:
         return store(links.coalesce(1).mapInArrow(_finish, "node bigint, component bigint"))
 
-    ends = (F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("id")) for end in "ab")
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("first"))
+    a, b = (F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("id")) for end in "ab")
+    first = F.least(a, b) if step else b
+    offers = links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
     merges = store(offers.groupBy("node").agg(F.min("first")["id"].alias("merged")))
     renamed = lookups(links, a=merges.toDF("a", "new_a"), b=merges.toDF("b", "new_b"))
     smaller = renamed.select(F.least("new_a", "new_b"), F.greatest("new_a", "new_b")).toDF("a", "b")

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from foldwise.llm import near_duplicates, queries
+from foldwise.llm import components, near_duplicates, queries
 from foldwise.llm.components import connected_components
 from foldwise.llm.darts import WeightedSets, signatures
 from foldwise.llm.near_duplicates import Likeness, drop_near_duplicates, duplicate_classes
@@ -78,6 +78,19 @@ def test_components_of_a_path_a_star_and_scattered_links(spark, links_per_task):
     assert len(set(found.values())) == len(set(first.values()))
 
 
+def test_stars_collapse_in_one_step_and_leave_no_link_to_a_single_task(spark, monkeypatch):
+    remaining = []
+
+    def next_step(links, *settings):
+        remaining.append(links.where("a != b").count())
+        return connected_components(links, *settings)
+
+    monkeypatch.setattr(components, "connected_components", next_step)
+    found = connected_components(spark.range(3, 30_000).selectExpr("id AS a", "id % 3 AS b"))
+    assert remaining == [0]
+    assert dict(found.collect()) == {node: node % 3 for node in range(30_000)}
+
+
 @pytest.mark.parametrize("block_bytes", [20_000, 1 << 20])
 def test_crowded_buckets_lose_no_link(spark, no_broadcast, block_bytes):
     cloud, base = made_up.words(110, "cloud"), made_up.words(300, "base")
