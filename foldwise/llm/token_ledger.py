@@ -4,6 +4,9 @@ The ledger holds a signed entry for every count that was ever added or taken bac
 tokenizes its own texts: it takes back the standing entries of the ids that it names, adds new ones,
 and adds their sums to the previous totals. Entries and totals appear together in one folder named
 after the batch, so a batch that is delivered again changes nothing. There is one writer at a time.
+
+Every so often a batch also writes a snapshot of the standing counts, in order of their ids. Later
+batches read only from there on, and only the row groups that their own ids can lie in.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from foldwise.llm.documents import whole_text
 from foldwise.llm.words import portions
 from foldwise.operators.joins import plain_lookup
 from foldwise.session import small_table, store, tidy
-from foldwise.sources.outputs import list_names, publish_together
+from foldwise.sources.outputs import exists, list_names, publish_together
 
 # How byte-level BPE cuts a text into pieces before it merges their bytes. Long white space is
 # taken in strides, which gives the same pieces but keeps the matcher's stack from overflowing.
@@ -94,19 +97,23 @@ def _net(signed: DataFrame, *keys: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class TokenLedger:
-    """The ledger in ``folder``. New texts are counted under each of ``tokenizers``."""
+    """The ledger in ``folder``. New texts are counted under each of ``tokenizers``.
+
+    A batch reads at most ``snapshot_every`` tables of entries, however long the history is.
+    """
 
     spark: SparkSession
     folder: str
     tokenizers: Sequence[Tokenizer]
+    snapshot_every: int = 16
 
     def totals(self) -> DataFrame:
         """``n_documents`` and ``n_tokens`` of each group that has documents. Null is a group."""
-        return self._read(self._commits()[-1:], "totals", _TOTALS)
+        return self._read([f"{name}/totals" for name in self._commits()[-1:]], _TOTALS)
 
     def counts(self) -> DataFrame:
         """The standing count of every document, under each tokenizer."""
-        return _net(self._read(self._commits(), "entries", _ENTRIES), "doc_id", *GROUPS)
+        return _net(self._read(self._since_snapshot(), _ENTRIES), "doc_id", *GROUPS)
 
     @tidy
     def commit(
@@ -123,12 +130,13 @@ class TokenLedger:
         commits, suffix = self._commits(), hashlib.sha256(batch_id.encode()).hexdigest()
         if any(name.endswith(suffix) for name in commits):
             return False
-        signed = [small_table(self.spark, [], _ENTRIES)]
+        recent = self._since_snapshot()
+        written, signed = self._read(recent, _ENTRIES), [small_table(self.spark, [], _ENTRIES)]
         named = [rows.select("doc_id") for rows in (upserts, deletes) if rows is not None]
         if commits and named:
             ids = store(reduce(DataFrame.unionByName, named).distinct())
-            written = self._read(commits, "entries", _ENTRIES)
-            earlier = plain_lookup(written, ids, "doc_id", "left_semi")
+            in_range = F.col("doc_id").between(*ids.agg(F.min("doc_id"), F.max("doc_id")).first())
+            earlier = plain_lookup(written.where(in_range), ids, "doc_id", "left_semi")
             negated = {name: -F.col(name) for name in ("n_documents", "n_tokens")}
             signed.append(_net(earlier, "doc_id", *GROUPS).withColumns(negated))
         if upserts is not None:
@@ -136,16 +144,26 @@ class TokenLedger:
 
         entries = store(reduce(DataFrame.unionByName, signed))
         totals = _net(self.totals().unionByName(entries.drop("doc_id")), *GROUPS)
-        folder = f"{self.folder}/{len(commits):010d}-{suffix}"
-        publish_together({"entries": entries, "totals": totals}, folder)
+        tables = {"entries": entries, "totals": totals}
+        if len(recent) >= self.snapshot_every:
+            tables["counts"] = _net(written.unionByName(entries), "doc_id", *GROUPS).sort("doc_id")
+        publish_together(tables, f"{self.folder}/{len(commits):010d}-{suffix}")
         return True
 
     def _commits(self) -> list[str]:
         names = list_names(self.spark, self.folder)
         return [name for name in names if re.fullmatch(r"\d{10}-[0-9a-f]{64}", name)]
 
-    def _read(self, commits: Sequence[str], part: str, schema: str) -> DataFrame:
-        if not commits:
+    def _since_snapshot(self) -> list[str]:
+        """The tables that add up to the standing counts: the last snapshot, and later entries."""
+        tables = []
+        for name in reversed(self._commits()):
+            if exists(self.spark, f"{self.folder}/{name}/counts"):
+                return [*tables, f"{name}/counts"]
+            tables.append(f"{name}/entries")
+        return tables
+
+    def _read(self, tables: Sequence[str], schema: str) -> DataFrame:
+        if not tables:
             return small_table(self.spark, [], schema)
-        paths = (f"{self.folder}/{name}/{part}" for name in commits)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{name}" for name in tables))
