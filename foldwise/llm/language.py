@@ -14,13 +14,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm.documents import labelled_sample, whole_text
 from foldwise.llm.numeric import unit_rows
 from foldwise.llm.words import portions, text_function
 from foldwise.operators.batches import scramble, sum_over_batches
+from foldwise.session import small_table
+from foldwise.sources.outputs import publish
 
 UNDETERMINED = "und"
 
@@ -155,6 +157,18 @@ class LanguageProfiles:
         filled = F.col("doc").withField("lang", F.coalesce("doc.lang", guess))
         return kept.select(filled.alias("doc")).select("doc.*")
 
+    def save(self, path: str) -> None:
+        """Write the profiles to an unused path."""
+        row = list(self.languages), self.prototypes.shape[1], self.prototypes.tolist()
+        schema = "languages array<string>, dimensions int, prototypes array<array<double>>"
+        publish(small_table(SparkSession.active(), [row], schema), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageProfiles:
+        """Read profiles written by ``save``."""
+        languages, dimensions, prototypes = spark.read.parquet(str(path)).first()
+        return cls(tuple(languages), np.array(prototypes).reshape(-1, dimensions))
+
     def _nearest(self) -> Column:
         names, prototypes = [UNDETERMINED, *self.languages], self.prototypes
 

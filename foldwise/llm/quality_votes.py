@@ -13,14 +13,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm.documents import labelled_sample, whole_text
 from foldwise.llm.numeric import unit_rows
 from foldwise.llm.words import WORD, Words, portions, text_function
 from foldwise.operators.batches import as_matrix, as_vectors, sum_over_batches
-from foldwise.session import materialize
+from foldwise.session import materialize, small_table
+from foldwise.sources.outputs import publish
 
 # A word's shape writes each run of capitals, other letters and digits as one sign: "Aa,", "A!!".
 _SHAPES = ((r"[\p{Ll}\p{Lo}\pM]+", "a"), (r"\p{Lu}+", "A"), (r"\pN+", "0"))
@@ -158,3 +159,19 @@ class QualityVoters:
             return pa.array(vote(vectors, *shared.value, neighbors))
 
         return docs.withColumn("score", text_function(scores, "double")(whole_text()))
+
+    def save(self, path: str) -> None:
+        """Write the space and its voters to an unused path."""
+        arrays = self.space.rarity, self.space.basis, self.vectors, self.ballots
+        schema = (
+            "rarity array<double>, basis array<array<double>>, vectors array<array<double>>, "
+            "ballots array<array<double>>"
+        )
+        publish(small_table(SparkSession.active(), [[a.tolist() for a in arrays]], schema), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityVoters:
+        """Read voters written by ``save``."""
+        rarity, basis, vectors, ballots = map(np.array, spark.read.parquet(str(path)).first())
+        vectors = vectors.reshape(-1, basis.shape[1])
+        return cls(LatentSpace(rarity, basis), vectors, ballots.reshape(-1, 2))

@@ -19,14 +19,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm.documents import labelled_sample, whole_text
 from foldwise.llm.numeric import calibrate, sigmoid
 from foldwise.llm.words import Words, expand, hash_runs, portions, text_function
 from foldwise.operators.batches import as_matrix, as_vectors, runs, scramble
-from foldwise.session import materialize
+from foldwise.session import materialize, small_table
+from foldwise.sources.outputs import publish
 
 _STEM_LETTERS = 5
 _COMMON_CODES = 1024
@@ -170,6 +171,23 @@ class ToxicityModel:
 
         return docs.withColumn("score", text_function(scores, "double")(whole_text()))
 
+    def save(self, path: str) -> None:
+        """Write the model to an unused path."""
+        contents = self.dictionaries.ordinary, self.dictionaries.toxic
+        row = *contents, self.window_words, self.threshold, self.coefficients.tolist()
+        schema = (
+            "ordinary binary, toxic binary, window_words int, threshold int, "
+            "coefficients array<double>"
+        )
+        publish(small_table(SparkSession.active(), [row], schema), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """Read a model written by ``save``."""
+        row = spark.read.parquet(str(path)).first()
+        dictionaries = Dictionaries(bytes(row.ordinary), bytes(row.toxic))
+        return cls(dictionaries, row.window_words, row.threshold, np.array(row.coefficients))
+
 
 def _in_folds(sample: DataFrame) -> DataFrame:
     """The sample with a ``fold``, and thinned of copies, whose rare words would look typical.

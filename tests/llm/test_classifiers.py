@@ -149,6 +149,24 @@ def test_a_language_model_of_no_documents_only_drops_texts_without_letters(odd_d
     assert model.keep_identified(odd_docs).count() == 6
 
 
+@pytest.mark.parametrize("kind", [LanguageProfiles, ToxicityModel, QualityVoters])
+@pytest.mark.parametrize("n_known", [0, 90])
+def test_a_loaded_model_scores_as_the_saved_one(spark, tmp_path, kind, n_known):
+    rows = [(i, insulting(90, i), "ka") for i in range(0, 120, 2)]
+    rows += [(i, made_up.prose(90, i, "ру"), "ру") for i in range(1, 120, 2)]
+    docs = made_up.documents(spark, rows)
+    known = docs.where(F.col("doc_id") < n_known)
+    if kind is LanguageProfiles:
+        model, judge = kind.fit(known), kind.identify
+    else:
+        labels = known.selectExpr("doc_id", "int(lang = 'ka') AS label")
+        model, judge = kind.fit(known, labels), kind.score
+    model.save(tmp_path / "model")
+    found = judge(kind.load(spark, tmp_path / "model"), docs).collect()
+    assert found == judge(model, docs).collect()
+    assert any(row["score"] for row in found) == bool(n_known)
+
+
 REPORTS = {
     "toxic": (queries.toxicity_scores, "labels", "predicted", (5, 0), 0.95),
     "quality": (queries.quality_scores, "labels", "predicted", (4, 2), 0.95),
