@@ -51,9 +51,10 @@ _START_BITS = 32
 class LeakRule:
     """Which runs of words are seeds, and which alignments are leaks.
 
-    A seed has ``seed_words`` words whose chance is at most ``2 ** -seed_bits``, and occurs in at
-    most ``max_seed_items`` different items, so stock phrases and templates are none. Still, every
-    item has ``min_seeds``, its rarest runs. An item with fewer words than a seed is never found.
+    A seed has ``seed_words`` words whose chance is at most ``2 ** -seed_bits``, however many items
+    share it. An item's ``min_seeds`` rarest runs are seeds too, and so is the rarest run within
+    any ``min_words`` of its words, so an exact copy of a part made of common words is found as
+    well. An item with fewer words than a seed is never found.
 
     A leak scores as much as an exact copy of the share ``min_similarity`` of its item. That need
     not exceed ``enough_words`` words, and must reach ``min_words`` words or the whole item.
@@ -64,7 +65,6 @@ class LeakRule:
 
     seed_words: int = 3
     seed_bits: float = 24
-    max_seed_items: int = 8
     min_seeds: int = 3
     min_similarity: float = 0.4
     min_words: int = 8
@@ -198,11 +198,15 @@ def _choose_seeds(items: DataFrame, rarity: DataFrame, rule: LeakRule) -> DataFr
         .agg(F.round(F.sum("bits"), 6).alias("bits"), F.count("*").alias("known"))
         .where(F.col("known") == rule.seed_words)
     )
-    sharing = store(runs.groupBy("gram").agg(F.count_distinct("item").alias("n_items")))
-    common = F.when(F.col("n_items") > rule.max_seed_items, F.col("n_items")).otherwise(0)
-    rarest = Window.partitionBy("item").orderBy(common, F.desc("bits"), "item_place")
-    ranked = lookup(runs, sharing, "gram").withColumn("rank", F.row_number().over(rarest))
-    is_rare = (common == 0) & (F.col("bits") >= rule.seed_bits)
+    rarest = Window.partitionBy("item").orderBy(F.desc("bits"), "item_place")
+    in_order = Window.partitionBy("item").orderBy("item_place")
+    reach = max(rule.min_words - rule.seed_words, 0)
+    ahead, behind = in_order.rangeBetween(0, reach), in_order.rangeBetween(-reach, 0)
+    # The bits of the rarest run in the ``min_words`` words from here, if the corpus has them all.
+    peak = F.when(F.count("*").over(ahead) > reach, F.max("bits").over(ahead))
+    ranked = runs.withColumns({"rank": F.row_number().over(rarest), "peak": peak})
+    ranked = ranked.withColumn("lowest_peak", F.min("peak").over(behind))
+    is_rare = F.col("bits") >= F.least("lowest_peak", F.lit(rule.seed_bits))
     chosen = ranked.where(is_rare | (F.col("rank") <= rule.min_seeds))
     return store(chosen.select("gram", "item", "item_words").distinct())
 

@@ -57,14 +57,36 @@ def test_exact_and_edited_copies_are_found_and_scored(spark, no_broadcast):
         assert found[i][1] == plain_alignment_score(ITEM, hidden(passages[i], i).split())
 
 
-def test_templates_are_no_seeds_but_items_of_common_words_are_found(spark):
+def test_a_long_template_and_items_of_common_words_are_found(spark):
     template, plain = made_up.words(15, "template"), "to be or not to be or to be not".split()
     rows = [(i, " ".join(template + made_up.words(20, f"question {i}"))) for i in range(20)]
     texts = [(1, hidden(template, 1)), (2, hidden(rows[3][1].split(), 2)), (3, hidden(plain, 3))]
     texts += [(4, " ".join(sorted(plain * 300))), (5, " ".join(made_up.VOCABULARIES["ka"]))]
     rows.append((99, " ".join(plain)))
     found = find_leaks(made_up.documents(spark, texts), items(spark, rows))
-    assert sorted(found.select("doc_id", "item_id").collect()) == [(2, 3), (3, 99)]
+    expected = [(doc_id, item_id) for doc_id in (1, 2) for item_id in range(20)] + [(3, 99)]
+    assert sorted(found.select("doc_id", "item_id").collect()) == expected
+    whole = found.where("similarity = 1")
+    assert sorted(whole.select("doc_id", "item_id").collect()) == [(2, 3), (3, 99)]
+
+
+def test_a_passage_leaks_all_its_items_however_many_share_it(spark, no_broadcast):
+    passages = {n: made_up.words(100, f"passage {n}") for n in (8, 9, 60)}
+    pairs = [(n, 100 * n + i) for n in passages for i in range(n)]
+    rows = [(i, " ".join(passages[n] + made_up.words(10, f"question {i}"))) for n, i in pairs]
+    texts = [(n, hidden(passage, n)) for n, passage in passages.items()]
+    texts += [(1, hidden(passages[60][:12], 1)), (2, " ".join(made_up.VOCABULARIES["ka"]))]
+    found = find_leaks(made_up.documents(spark, texts), items(spark, rows))
+    found = found.select("doc_id", "item_id", "score", "first_word", "n_words")
+    assert sorted(found.collect()) == [(*pair, 200, 240, 100) for pair in pairs]
+
+
+def test_a_question_of_common_words_is_found_without_its_rare_template(spark):
+    template, plain = made_up.words(6, "template"), "to be or not to be or to be not".split()
+    texts = [(1, hidden(template, 1)), (2, hidden(plain, 2)), (3, " ".join(sorted(plain * 300)))]
+    benchmark = items(spark, [(1, " ".join(template + plain))])
+    found = find_leaks(made_up.documents(spark, texts), benchmark)
+    assert found.select("doc_id", "n_words").collect() == [(2, 10)]
 
 
 def test_odd_rows_on_both_sides(spark, odd_docs):
