@@ -3,16 +3,20 @@
 A hash rolls over the hashes of a text's lines, two at a time, and the text is cut between the two
 wherever it is smaller than at both neighbouring places (Bjørner, Blass and Gurevich, 2010). Such a
 cut depends on nearby lines only, so a passage is cut alike wherever it stands. The text is also cut
-wherever that hash occurs nowhere else, since no repeated chunk can span such a place. That puts
-boundaries at the very ends of a shared passage. Chunks have two lines or more, and about three on
-average. Lines without a word are not counted and stay with their chunk. A long line, such as an
-unwrapped paragraph, is also a chunk by itself, so it is found even where its neighbours differ.
+wherever that hash occurs nowhere else, since no repeated chunk can span such a place. Where two
+successive hashes do not always occur together, one chunk ends and the next starts, both with the
+line between them. So all holders of a shared passage cut at its very ends, even if the text around
+it repeats too. Chunks have two lines or more, and about three on average. Lines without a word are
+not counted and stay with their chunk. A long line, such as an unwrapped paragraph, is also a chunk
+by itself, so it is found even where its neighbours differ.
 
 Only hashes are shuffled for all lines. Text is compared for the chunks whose hashes all repeat.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,11 +70,17 @@ def _span(first: Column, last: Column) -> Column:
     return F.struct(first["upper"].alias("first_line"), n_lines.alias("n_lines"))
 
 
-def chunk_spans(windows: Column) -> Column:
-    """The chunks over some ``line_windows``, in order, each as ``first_line`` and ``n_lines``."""
+def _adjoins(above: Column, below: Column) -> Column:
+    return above["lower"].eqNullSafe(below["upper"])
+
+
+def _always_adjoins(above: Column, below: Column) -> Column:
+    """Whether one window ends just where the other starts, here and wherever else either occurs."""
+    return _adjoins(above, below) & above["ends"].eqNullSafe(below["starts"])
 
-    def adjoins(above: Column, below: Column) -> Column:
-        return above["lower"].eqNullSafe(below["upper"])
+
+def chunk_spans(windows: Column, adjoins: Callable[[Column, Column], Column] = _adjoins) -> Column:
+    """The chunks over some ``line_windows``, in order, each as ``first_line`` and ``n_lines``."""
 
     def is_uncut(window: Column, place: Column) -> Column:
         above, below = F.get(windows, place - 1), F.get(windows, place + 1)
@@ -89,7 +99,22 @@ def _all_spans(windows: Column) -> Column:
     """The chunks of several lines, and then the long lines, which may lie within them."""
     pairs = F.filter(windows, lambda window: window["upper"] < window["lower"])
     singles = F.filter(windows, lambda window: window["upper"] == window["lower"])
-    return F.concat(let(pairs, chunk_spans), F.transform(singles, lambda line: _span(line, line)))
+    chunks = let(pairs, lambda bound: chunk_spans(bound, _always_adjoins))
+    return F.concat(chunks, F.transform(singles, lambda line: _span(line, line)))
+
+
+def _repeating(windows: DataFrame) -> DataFrame:
+    """The windows whose hash repeats, with checksums of all places where it starts and ends."""
+    window = F.col("window")
+    windows = windows.withColumn("hash", window["hash"])
+    places = windows.groupBy("hash").agg(
+        F.count("*").alias("count"),
+        F.sum(F.hash("row", window["upper"])).alias("starts"),
+        F.sum(F.hash("row", window["lower"])).alias("ends"),
+    )
+    repeats = store(places.where(F.col("count") > 1).drop("count"))
+    placed = window.withField("starts", F.col("starts")).withField("ends", F.col("ends"))
+    return lookup(windows, repeats, "hash", "inner").select("row", placed.alias("window"))
 
 
 @tidy
@@ -119,10 +144,8 @@ def repeated_chunks(
 
     texts = docs.select("doc_id", "text")
     own = let(_lines(F.col("text")), all_windows)
-    windows = texts.select(row_key(), F.explode(own).alias("window"))
-    windows = store(windows).withColumn("hash", F.col("window.hash"))
-    repeats = store(windows.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
-    suspects = by_document(lookup(windows, repeats, "hash", "inner"), "window")
+    windows = store(texts.select(row_key(), F.explode(own).alias("window")))
+    suspects = by_document(_repeating(windows), "window")
     suspects = store(suspects.select("row", let(F.col("windows"), _all_spans).alias("spans")))
     compared = join_findings(texts, suspects, "inner").select(
         "row", F.inline(let(_lines(F.col("doc.text")), contents))
@@ -146,10 +169,9 @@ def remove_repeated_chunks(
     """Cut the ``repeated_chunks`` out of ``text``. ``count`` names a column for the lines cut.
 
     The first occurrence of every line with a word stays, and so do lines of up to
-    ``short_line_words`` words that repeat alone. The short lines at an end of a shared passage stay
-    if their chunk reaches into other repeated text. Every row is returned, a whole copy with an
-    empty text; null and empty texts are unchanged. Rows equal in id and text all get the same
-    result. Other columns pass through.
+    ``short_line_words`` words that repeat alone. Every row is returned, a whole copy with an empty
+    text; null and empty texts are unchanged. Rows equal in id and text all get the same result.
+    Other columns pass through.
     """
 
     def line_numbers(span: Column) -> Column:
