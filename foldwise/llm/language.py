@@ -9,6 +9,7 @@ so all scripts work without a table.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +32,10 @@ _POINT_BITS = 21
 _GAP = ord(" ")
 _PORTION = {"max_bytes": 1 << 19, "max_rows": 96}
 _GRAMS_PER_STEP = 4096
+# The size of a text is its number of distinct n-grams. Training counts its texts in these bins.
+_SIZES = 2 ** (np.arange(256) / 8)
+# A text must reach this share of the score that is usual for its size in its language.
+_LEAST_SHARE = 0.25
 
 
 def _letter_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,6 +62,11 @@ def _letter_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.where(in_word, points, _GAP)[kept].astype(np.int64), owners[kept]
 
 
+def _letters(texts: pa.Array) -> np.ndarray:
+    """The distinct code points of the texts' n-grams."""
+    return np.unique(_letter_stream(texts)[0])
+
+
 def _gram_bits(grams: np.ndarray, dimensions: int) -> np.ndarray:
     """The vector of each packed n-gram, with 1 for -1 and 0 for +1, so that XOR multiplies."""
     lanes = np.arange(dimensions // 64)
@@ -75,6 +85,10 @@ def profiles(texts: pa.Array, dimensions: int) -> np.ndarray:
     An n-gram weighs the rounded root of its count, so that a few common ones do not drown the
     rest. Whole weights make the sums exact, whichever texts share a batch.
     """
+    return _profiles_and_sizes(texts, dimensions)[0]
+
+
+def _profiles_and_sizes(texts: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
     letters, owners = _letter_stream(texts)
     count = max(len(letters) - _GRAM_LETTERS + 1, 0)
     packed = sum(letters[i : i + count] << (i * _POINT_BITS) for i in range(_GRAM_LETTERS))
@@ -91,15 +105,35 @@ def profiles(texts: pa.Array, dimensions: int) -> np.ndarray:
         step = slice(start, start + _GRAMS_PER_STEP)
         negative = weights[step].T @ _gram_bits(grams[step], dimensions).astype(np.float32)
         bundles += weights[step].sum(axis=0)[:, None] - 2 * negative
-    return unit_rows(bundles)
+    return unit_rows(bundles), np.bincount(cells % len(texts), minlength=len(texts))
+
+
+def _usual_score(size: np.ndarray, variety: np.ndarray) -> np.ndarray:
+    """The cosine of a text with its language. The more varied that is, the slower it nears 1."""
+    return np.sqrt(size / (size + variety))
+
+
+def _variety(total: np.ndarray, size_counts: np.ndarray) -> float:
+    """The variety that explains how alike the profiles in ``total`` are; infinite for just one.
+
+    The cosine of two texts is about the product of their usual scores. That of a text with itself
+    is left out, since it would make a language with few texts seem uniform.
+    """
+    if size_counts.sum() < 2:
+        return np.inf
+    usual = _usual_score(_SIZES, _SIZES[:, None])
+    explained = (usual @ size_counts) ** 2 - usual**2 @ size_counts
+    return float(_SIZES[np.abs(explained - (total @ total - size_counts.sum())).argmin()])
 
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """One unit prototype per language, in the order of ``languages``."""
+    """A unit prototype and a variety for each of ``languages``, and the code points of all."""
 
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    varieties: tuple[float, ...] = ()
+    alphabet: tuple[int, ...] = ()
 
     @classmethod
     def fit(
@@ -114,17 +148,27 @@ class LanguageProfiles:
         labels = docs.select("doc_id", F.col("lang").alias("label"))
         sample = labelled_sample(docs, labels, rows_per_language)
         names = sorted(row["label"] for row in sample.select("label").distinct().collect())
+        shape = len(names), dimensions + len(_SIZES)
 
         def bundle(batch: pa.RecordBatch) -> np.ndarray:
-            sums = np.zeros((len(names), dimensions))
+            sums = np.zeros(shape)
             for part in portions([batch], **_PORTION):
                 language = pc.index_in(part["label"], pa.array(names)).to_numpy()
-                np.add.at(sums, language, profiles(part["text"], dimensions))
+                vectors, sizes = _profiles_and_sizes(part["text"], dimensions)
+                np.add.at(sums[:, :dimensions], language, vectors)
+                np.add.at(sums, (language, dimensions + _SIZES.searchsorted(sizes)), sizes > 0)
             return sums
 
-        sums = sum_over_batches(sample, bundle, (len(names), dimensions))
+        def letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in portions(batches):
+                yield pa.record_batch({"letter": _letters(part["text"])})
+
+        sums, size_counts = np.hsplit(sum_over_batches(sample, bundle, shape), [dimensions])
         learned = np.flatnonzero(sums.any(axis=1))
-        return cls(tuple(names[i] for i in learned), unit_rows(sums[learned]))
+        varieties = tuple(_variety(sums[i], size_counts[i]) for i in learned)
+        seen = sample.mapInArrow(letters, "letter bigint").distinct().collect()
+        alphabet = tuple(sorted(row["letter"] for row in seen))
+        return cls(tuple(names[i] for i in learned), unit_rows(sums[learned]), varieties, alphabet)
 
     @property
     def chance_score(self) -> float:
@@ -143,40 +187,60 @@ class LanguageProfiles:
         return judged.withColumns({name: F.col("score")[name] for name in ("lang_pred", "score")})
 
     def keep_identified(self, docs: DataFrame, min_score: float | None = None) -> DataFrame:
-        """Drop the documents that are ``und`` or score below ``min_score``, by default by chance.
+        """Drop the documents that are ``und`` or score below ``min_score``.
+
+        By default a text must beat chance, and reach a quarter of the score that is usual for its
+        size in its language, because random letters also score higher the more there are. A text
+        too short for that quarter to beat chance in any language stays if its letters are known.
 
         A null ``lang`` is filled with the prediction, and all else stays as it is. A model that
         learned nothing cannot judge, so it only drops the documents without a letter.
         """
         if not self.languages:
             return docs.where(F.col("text").rlike(r"\p{L}"))
-        least = self.chance_score if min_score is None else min_score
         judged = docs.select(F.struct("*").alias("doc"), self._nearest().alias("nearest"))
-        guess = F.col("nearest.lang_pred")
-        kept = judged.where((guess != UNDETERMINED) & (F.col("nearest.score") >= least))
+        guess, score = F.col("nearest.lang_pred"), F.col("nearest.score")
+        resembles = F.col("nearest.resembles") if min_score is None else score >= min_score
+        kept = judged.where((guess != UNDETERMINED) & resembles)
         filled = F.col("doc").withField("lang", F.coalesce("doc.lang", guess))
         return kept.select(filled.alias("doc")).select("doc.*")
 
     def save(self, path: str) -> None:
         """Write the profiles to an unused path."""
         row = list(self.languages), self.prototypes.shape[1], self.prototypes.tolist()
+        row += list(self.varieties), list(self.alphabet)
         schema = "languages array<string>, dimensions int, prototypes array<array<double>>"
+        schema += ", varieties array<double>, alphabet array<int>"
         publish(small_table(SparkSession.active(), [row], schema), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LanguageProfiles:
         """Read profiles written by ``save``."""
-        languages, dimensions, prototypes = spark.read.parquet(str(path)).first()
-        return cls(tuple(languages), np.array(prototypes).reshape(-1, dimensions))
+        languages, dimensions, prototypes, *calibration = spark.read.parquet(str(path)).first()
+        prototypes = np.array(prototypes).reshape(-1, dimensions)
+        return cls(tuple(languages), prototypes, *map(tuple, calibration))
 
     def _nearest(self) -> Column:
         names, prototypes = [UNDETERMINED, *self.languages], self.prototypes
+        varieties = np.array([np.inf, *(self.varieties or [np.inf] * len(self.languages))])
+        chance, alphabet = self.chance_score, self.alphabet
+
+        def resembles(texts: pa.Array, sizes: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+            needed = _LEAST_SHARE * _usual_score(sizes[:, None], varieties)
+            own = needed[np.arange(len(sizes)), cosines.argmax(axis=1)]
+            verdicts = cosines.max(axis=1) >= np.maximum(own, chance)
+            is_short = needed.any(axis=1) & (needed.max(axis=1) < chance)
+            for i in np.flatnonzero(is_short & ~verdicts):
+                verdicts[i] = np.isin(_letters(texts.slice(i, 1)), alphabet).all()
+            return verdicts
 
         def nearest(texts: pa.Array) -> pa.Array:
-            vectors = profiles(texts, prototypes.shape[1])
+            vectors, sizes = _profiles_and_sizes(texts, prototypes.shape[1])
             unknown = np.where(vectors.any(axis=1), -np.inf, 0)
             cosines = np.column_stack([unknown, vectors @ prototypes.T]).round(9)
             columns = pa.array(names).take(cosines.argmax(axis=1)), cosines.max(axis=1).clip(0, 1)
-            return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+            columns += (resembles(texts, sizes, cosines),)
+            return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "resembles"])
 
-        return text_function(nearest, "lang_pred string, score double", **_PORTION)(whole_text())
+        returns = "lang_pred string, score double, resembles boolean"
+        return text_function(nearest, returns, **_PORTION)(whole_text())

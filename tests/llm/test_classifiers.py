@@ -1,7 +1,9 @@
 """Language, toxicity and quality: held-out accuracy, brute-force versions and odd rows."""
 
 import math
+import random
 import re
+import string
 import zlib
 from collections import Counter
 
@@ -83,6 +85,19 @@ def test_an_unknown_script_is_rejected_and_a_tie_goes_to_the_first_language(spar
     assert sorted(row["doc_id"] for row in model.keep_identified(docs).collect()) == [1, 2]
 
 
+def test_long_gibberish_in_a_known_script_goes_and_short_texts_stay(spark, tmp_path):
+    known = made_up.documents(spark, [(i, made_up.prose(5 + i, i)) for i in range(60)])
+    LanguageProfiles.fit(known).save(tmp_path / "model")
+    model, rng = LanguageProfiles.load(spark, tmp_path / "model"), random.Random(0)
+    clean = [made_up.prose(n, f"clean {n}") for n in (1, 2, 5, 50, 5000)] + ["O.", "Kamo " * 900]
+    # Random letters, made up for the test.
+    junk = ["".join(rng.choices(string.ascii_lowercase, k=5)) for _ in range(20_000)]
+    junk = [" ".join(junk[:n]) for n in (200, 1000, 5000, 20_000)] + ["αβ"]
+    docs = made_up.documents(spark, enumerate(clean + junk))
+    assert [row["text"] for row in sorted(model.keep_identified(docs).collect())] == clean
+    assert model.keep_identified(docs, min_score=0).count() == len(clean + junk)
+
+
 def test_the_end_of_a_long_text_counts_as_much_as_its_start(spark):
     parts = [(i, made_up.prose(5000, i, lang), lang) for i, lang in enumerate(["ka", "ру"])]
     mixed = made_up.documents(spark, [(3, f"{parts[0][1]} {made_up.prose(50_000, 3, 'ру')}")])
