@@ -7,6 +7,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.llm.credentials import DETECTORS, SecretScan
 from foldwise.llm.decontamination import find_leaks
 from foldwise.llm.documents import is_held_out, read_corpus_table, read_documents, row_key
 from foldwise.llm.language import LanguageProfiles
@@ -155,3 +156,27 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, named by its first document, which is kept."""
     classes = duplicate_classes(read_documents(spark, data_dir))
     return classes.select("doc_id", "class_id", "class_size", F.col("is_first").alias("kept"))
+
+
+@tidy
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets and linked credential parts of each document, as ``kind:start:end``.
+
+    The spans that stand alone are also counted by kind, and summed up in ``base_sha256``.
+    """
+    docs, alone = read_documents(spark, data_dir), [d.kind for d in DETECTORS if d.stands_alone]
+    spans = F.coalesce("spans", F.array())
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter(spans, lambda span: span.kind.isin(*kinds))
+
+    def listed(own: Column) -> Column:
+        written = F.transform(own, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
+
+    return plain_lookup(docs.select(row_key()), SecretScan.of(docs).spans(), "row").select(
+        "row.doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in alone),
+        F.sha2(listed(of_kinds(*alone)), 256).alias("base_sha256"),
+        listed(spans).alias("spans"),
+    )
