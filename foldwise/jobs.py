@@ -9,7 +9,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from foldwise.plans import vectors
-from foldwise.plans.biopsies import classify, explore, lab, samples
+from foldwise.plans.biopsies import classify, explore, lab, samples, trees
 from foldwise.plans.biopsies import study as biopsy_study
 from foldwise.plans.ratings import baselines, factors, incremental, ingest, lists, profile, splits
 from foldwise.plans.ratings import study as rating_study
@@ -17,7 +17,7 @@ from foldwise.streaming import lab as lab_streams
 from foldwise.streaming import ratings as rating_streams
 
 _RATING_MODULES = (ingest, incremental, profile, splits, baselines, factors, lists, rating_study)
-_SAMPLE_MODULES = (samples, explore, classify, lab, biopsy_study, vectors)
+_SAMPLE_MODULES = (samples, explore, classify, trees, lab, biopsy_study, vectors)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -2,21 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.models.trees.growth import Binning, Grove, grow_large_nodes
-from foldwise.models.trees.nodes import BINS, LEAF, GrowthRule
-from foldwise.session import cached, small_table
+from foldwise.models.trees.exact_splits import Split, best_splits
+from foldwise.operators.cells import FEW_VALUES
+from foldwise.session import small_table
 from foldwise.sources.datasets import BENIGN, MALIGNANT, is_malignant
 from foldwise.sources.outputs import publish
 
 
+@dataclass(frozen=True)
+class TreeRule:
+    """Which nodes are split, and which subtrees are kept.
+
+    A subtree must save, per split, more than ``complexity`` times the errors of the root. Nodes
+    that cannot lead to such a saving are not even tried, so the tree stays small at any scale.
+    ``few_values`` only shapes the work.
+    """
+
+    min_split: int = 20
+    min_leaf: int = 7
+    max_depth: int = 30
+    complexity: float = 0.01
+    few_values: int = FEW_VALUES
+
+    @property
+    def exact_complexity(self) -> Fraction:
+        """The complexity as the decimal number that it was written as."""
+        return Fraction(str(self.complexity))
+
+
 @dataclass(frozen=True)
 class DecisionTree:
     """A node and all below it. Rows whose feature is below the threshold go to the first child."""
@@ -28,44 +48,17 @@ class DecisionTree:
     children: tuple[DecisionTree, ...] = ()
 
     @classmethod
-    def fit(
-        cls,
-        samples: DataFrame,
-        n_features: int,
-        min_split: int = 20,
-        min_leaf: int = 7,
-        max_depth: int = 30,
-        complexity: float = 0.01,
-        n_bins: int = BINS,
-    ) -> DecisionTree:
-        """Grow by Gini impurity, then prune by cost and complexity.
-
-        A subtree is kept if, per split, it saves ``complexity`` times the errors of the root. A
-        node with fewer errors than that is not even tried, so the tree stays small at any scale.
+    def fit(cls, samples: DataFrame, n_features: int, **rule: float) -> DecisionTree:
+        """Grow by Gini impurity, then prune by cost and complexity, under a ``TreeRule``.
+
+        Every midpoint of a node's adjacent values is a candidate, so only their order matters.
         """
-        counts = samples.agg(F.count_if(~is_malignant()), F.count_if(is_malignant())).collect()[0]
-        if not min(counts):
-            return cls(*counts)
-        price = Fraction(str(complexity)) * min(counts)
-        limits = min_split, min_leaf, max(float(price), 1), max_depth
-        rule = GrowthRule(n_features, n_features, *limits)
-        grove = Grove.plant(np.zeros(1, np.uint64), len(counts), sum(counts), rule)
-        binning, nodes = Binning.fit(samples, n_features, n_bins), grove.nodes
-        labelled = samples.select("diagnosis", "features")
-        with cached(binning.training_rows(labelled, (BENIGN, MALIGNANT), sum(counts))) as rows:
-            grow_large_nodes(rows, [grove], small=0)
-
-        def pruned(i: int) -> DecisionTree:
-            leaf = cls(*nodes.counts[i].tolist())
-            if nodes.feature[i] == LEAF:
-                return leaf
-            feature, children = int(nodes.feature[i]), (nodes.left[i], nodes.left[i] + 1)
-            threshold = float(binning.thresholds[feature][nodes.cut[i]])
-            below = tuple(map(pruned, children))
-            tree = cls(leaf.n_benign, leaf.n_malignant, feature + 1, threshold, below)
-            return tree if leaf.errors - tree.errors >= price * tree.n_splits else leaf
-
-        return pruned(0)
+        return grow_trees(samples, n_features, [F.lit(True)], TreeRule(**rule))[0]
+
+    @property
+    def counts(self) -> tuple[int, int]:
+        """The benign and the malignant training rows in this node."""
+        return self.n_benign, self.n_malignant
 
     @property
     def predicted(self) -> str:
@@ -76,7 +69,7 @@ class DecisionTree:
     def errors(self) -> int:
         """The training rows that the leaves get wrong."""
         if not self.children:
-            return min(self.n_benign, self.n_malignant)
+            return min(self.counts)
         return sum(child.errors for child in self.children)
 
     @property
@@ -84,13 +77,38 @@ class DecisionTree:
         """The number of nodes with children."""
         return bool(self.children) + sum(child.n_splits for child in self.children)
 
+    @property
+    def saving(self) -> int:
+        """How many fewer errors the leaves make than this node would."""
+        return min(self.counts) - self.errors
+
+    def pruned(self, complexity: Fraction) -> DecisionTree:
+        """The smallest pruned tree of least cost.
+
+        An error costs 1, and a split ``complexity`` times the errors of this node alone.
+        """
+        price = complexity * min(self.counts)
+
+        def prune(node: DecisionTree) -> DecisionTree:
+            kept = replace(node, children=tuple(map(prune, node.children)))
+            return kept if kept.saving > price * kept.n_splits else DecisionTree(*node.counts)
+
+        return prune(self)
+
+    def nodes(self, node_id: int = 1) -> Iterator[tuple[int, DecisionTree]]:
+        """Every node with its id. Node i has the children 2i and 2i + 1."""
+        yield node_id, self
+        for side, child in enumerate(self.children):
+            yield from child.nodes(2 * node_id + side)
+
     def transform(self, samples: DataFrame) -> DataFrame:
         """Add ``predicted``."""
-        return samples.withColumn("predicted", self._at_leaf(lambda _, leaf: leaf.predicted))
+        predicted = self._at_leaf(lambda _, leaf: repr(leaf.predicted))
+        return samples.withColumn("predicted", F.expr(predicted))
 
     def leaf_id(self) -> Column:
         """The ``node_id`` of the leaf that ``features`` reach."""
-        return self._at_leaf(lambda node_id, _: node_id).cast("bigint")
+        return F.expr(self._at_leaf(lambda node_id, _: f"{node_id}L"))
 
     def save(self, path: str) -> None:
         """Write the ``node_table`` to an unused path."""
@@ -116,7 +134,7 @@ class DecisionTree:
                 *(node_id, node.feature_no, node.threshold, node.n_benign, node.n_malignant),
                 *((node.n_benign + node.n_malignant) / total, node.predicted),
             )
-            for node_id, node in (self._walk(1) if total else [])
+            for node_id, node in (self.nodes() if total else [])
         ]
         return small_table(
             spark,
@@ -125,13 +143,73 @@ class DecisionTree:
             "n_malignant bigint, row_share double, predicted string",
         )
 
-    def _walk(self, node_id: int) -> Iterator[tuple[int, DecisionTree]]:
-        yield node_id, self
-        for side, child in enumerate(self.children):
-            yield from child._walk(2 * node_id + side)
-
-    def _at_leaf(self, value: Callable[[int, DecisionTree], object], node_id: int = 1) -> Column:
+    def _at_leaf(self, value: Callable[[int, DecisionTree], str], node_id: int = 1) -> str:
+        """SQL for a value of the leaf that ``features`` reach."""
         if not self.children:
-            return F.lit(value(node_id, self))
+            return value(node_id, self)
         low, high = (self.children[side]._at_leaf(value, 2 * node_id + side) for side in (0, 1))
-        return F.when(F.get("features", self.feature_no - 1) < self.threshold, low).otherwise(high)
+        is_below = f"get(features, {self.feature_no - 1}) < double('{self.threshold!r}')"
+        return low if low == high else f"if({is_below}, {low}, {high})"
+
+    def _extended(self, splits: Mapping[int, Split], node_id: int = 1) -> DecisionTree:
+        """This tree with some of its leaves split."""
+        if node_id in splits:
+            feature_no, threshold, below = splits[node_id]
+            sides = below, (self.n_benign - below[0], self.n_malignant - below[1])
+            children = tuple(DecisionTree(*side) for side in sides)
+            return DecisionTree(*self.counts, feature_no, threshold, children)
+        numbered = enumerate(self.children, start=2 * node_id)
+        return replace(self, children=tuple(child._extended(splits, i) for i, child in numbered))
+
+
+def grow_trees(
+    samples: DataFrame, n_features: int, subsets: Sequence[Column], rule: TreeRule
+) -> list[DecisionTree]:
+    """A pruned tree on the samples that meet each condition. All share their scans."""
+    sides = ~is_malignant(), is_malignant()
+    counts = samples.agg(*(F.array(*(F.count_if(own & side) for side in sides)) for own in subsets))
+    trees = [DecisionTree(*own) for own in counts.collect()[0]]
+
+    def position(number: int, places: Mapping[tuple[int, int], int]) -> Column:
+        place = trees[number]._at_leaf(lambda i, _: str(places.get((number, i), "int(NULL)")))
+        return F.when(subsets[number], F.expr(place))
+
+    for depth in range(rule.max_depth):
+        leaves = {
+            (number, node_id): leaf.counts
+            for number, tree in enumerate(trees)
+            for node_id, leaf in _worth_splitting(tree, depth, rule)
+        }
+        if not leaves:
+            break
+        places = {key: place for place, key in enumerate(leaves)}
+        nodes = F.array_compact(F.array(*(position(n, places) for n in range(len(trees)))))
+        rows = samples.select("features", is_malignant().alias("marked"), nodes.alias("nodes"))
+        found = best_splits(rows, list(leaves.values()), n_features, rule.min_leaf, rule.few_values)
+        splits = [{} for _ in trees]
+        for (number, node_id), place in places.items():
+            if place in found:
+                splits[number][node_id] = found[place]
+        trees = [tree._extended(own) for tree, own in zip(trees, splits)]
+    return [tree.pruned(rule.exact_complexity) for tree in trees]
+
+
+def _worth_splitting(tree: DecisionTree, depth: int, rule: TreeRule) -> list[tuple]:
+    """The leaves at ``depth``, with their ids, under which a split might survive pruning.
+
+    At best one more split removes all errors of such a leaf. A node that would not pay for its
+    splits even then is sure to be pruned, so nothing below it need be grown.
+    """
+    price = rule.exact_complexity * min(tree.counts)
+
+    def prospects(node_id: int, node: DecisionTree) -> tuple[Fraction, list[tuple]]:
+        profit, leaves = min(node.counts) - price, [(node_id, node)]
+        if node.children:
+            profits, lists = zip(*map(prospects, (2 * node_id, 2 * node_id + 1), node.children))
+            profit += sum(profits) - sum(min(child.counts) for child in node.children)
+            leaves = sum(lists, [])
+        elif node_id.bit_length() - 1 < depth or sum(node.counts) < rule.min_split:
+            profit = 0
+        return (profit, leaves) if profit > 0 else (0, [])
+
+    return prospects(1, tree)[1]

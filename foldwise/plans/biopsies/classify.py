@@ -10,15 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.models.centroids import Centres, fit_kmeans
-from foldwise.models.trees.decision_tree import DecisionTree
-from foldwise.models.trees.forest import (
-    MTRY_GRID,
-    ForestOptions,
-    Forests,
-    feature_importance,
-    fit_forest,
-    tune_forest,
-)
 from foldwise.models.knn import knn_classify, list_neighbors, tune_knn
 from foldwise.models.logistic import (
     PENALTY_GRID,
@@ -29,6 +20,9 @@ from foldwise.models.logistic import (
     tune_logistic,
 )
 from foldwise.models.scaling import Scaler
+from foldwise.models.trees.decision_tree import DecisionTree
+from foldwise.models.trees.forest import Forest, ForestOptions, feature_importance, fit_forest
+from foldwise.models.trees.tuning import MTRY_GRID, tune_forest
 from foldwise.operators.evaluation import accuracy_report, best_row, roc_table
 from foldwise.plans.biopsies.samples import (
     RESAMPLES,
@@ -63,12 +57,12 @@ class ForestSearch:
     tuning_trees: int = 500
     final_trees: int = 500
 
-    def tune(self, train: DataFrame) -> DataFrame:
-        """The tuning table."""
+    def tune(self, train: DataFrame, progress: Run | None = None) -> DataFrame:
+        """The tuning table. Finished forests leave their results in ``progress``."""
         options = ForestOptions(self.tuning_trees)
-        return tune_forest(train, N_FEATURES, self.mtrys, self.resamples, options)
+        return tune_forest(train, N_FEATURES, self.mtrys, self.resamples, options, progress)
 
-    def grow(self, train: DataFrame, mtry: int) -> Forests:
+    def grow(self, train: DataFrame, mtry: int) -> Forest:
         """The final forest."""
         return fit_forest(train, N_FEATURES, mtry, ForestOptions(self.final_trees))
 
@@ -93,7 +87,7 @@ def classify_by_logistic(sets: SampleSets, penalty: Penalty = Penalty()) -> Data
     return model.transform(sets.test).select(*_PREDICTION_COLUMNS)
 
 
-def classify_by_forest(forest: Forests, samples: DataFrame) -> DataFrame:
+def classify_by_forest(forest: Forest, samples: DataFrame) -> DataFrame:
     """Score samples with a single forest."""
     scored = forest.transform(samples).withColumn("p_malignant", F.col("support")[1])
     return scored.select(*_PREDICTION_COLUMNS)
@@ -248,14 +242,15 @@ def forest_mtry_tuning(
 ) -> DataFrame:
     """Choose how many features a forest tries per split, by bootstrap accuracy within train.
 
-    Writes the ``tuning``, the winner grown on all of train as ``model``, and its test results.
+    Writes the ``search`` as it goes, so that a restart grows no finished forest again. Then follow
+    the ``tuning``, the winner grown on all of train as ``model``, and its test results.
     """
     job = "forest_mtry_tuning"
     run = Run.over_tables(spark, job, out_dir, data_dir, "biopsies", settings=search)
     sets = cache(lambda: read_scaled_sets(spark, data_dir))
-    tuning = run.table("tuning", lambda: search.tune(sets().train))
+    tuning = run.table("tuning", lambda: search.tune(sets().train, run.section("search")))
     mtry = best_row(tuning)["mtry"]
-    forest = run.saved("model", Forests, lambda: search.grow(sets().train, mtry))
+    forest = run.saved("model", Forest, lambda: search.grow(sets().train, mtry))
     write_predictions(run, lambda: classify_by_forest(forest, sets().test))
     return tuning
 

@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.vectors import is_complete
-from foldwise.models.trees.decision_tree import DecisionTree
 from foldwise.models.feature_tree import FeatureDistances
-from foldwise.models.trees.forest import Forests, feature_importance
 from foldwise.models.knn import knn_classify, tune_knn
 from foldwise.models.logistic import (
     LASSO,
@@ -23,11 +21,13 @@ from foldwise.models.logistic import (
 )
 from foldwise.models.pca import PrincipalComponents
 from foldwise.models.scaling import Scaler
+from foldwise.models.trees.decision_tree import DecisionTree
+from foldwise.models.trees.forest import Forest, feature_importance
 from foldwise.operators.evaluation import accuracy_report, best_row
 from foldwise.plans.biopsies import classify, explore
 from foldwise.plans.biopsies.classify import ForestSearch
 from foldwise.plans.biopsies.samples import RESAMPLES, SampleSets
-from foldwise.session import small_table, tidy
+from foldwise.session import once, side_by_side, small_table, tidy
 from foldwise.sources.datasets import is_trainable
 from foldwise.sources.outputs import Run
 from foldwise.sources.tables import N_FEATURES, read_table
@@ -70,7 +70,7 @@ def biopsy_study_end_to_end(
     leaderboard = run.table("leaderboard", lambda: _compare(run, sets, search))
 
     run.table("kmeans/sweep", lambda: classify.sweep_kmeans(sets))
-    forest = Forests.load(spark, run.path("forest/model"))
+    forest = Forest.load(spark, run.path("forest/model"))
     run.table("forest/importance", lambda: feature_importance(forest, sets.test))
     tree = run.saved("tree/nodes", DecisionTree, lambda: DecisionTree.fit(sets.train, N_FEATURES))
     run.table("tree/score", lambda: accuracy_report(tree.transform(sets.test)))
@@ -109,7 +109,10 @@ def _explore(run: Run, biopsies: DataFrame, scaled: DataFrame) -> None:
 
 
 def _compare(run: Run, sets: SampleSets, search: ForestSearch) -> DataFrame:
-    """``model, setting, resampled_accuracy, n_test, test_accuracy``. Tuning never sees test."""
+    """``model, setting, resampled_accuracy, n_test, test_accuracy``. Tuning never sees test.
+
+    The models are worked on side by side. If one fails, the others still write their results.
+    """
 
     def tested(model: str, predict: Callable[[], DataFrame]) -> tuple:
         return tuple(accuracy_report(run.table(f"{model}/predictions", predict)).collect()[0])
@@ -117,10 +120,13 @@ def _compare(run: Run, sets: SampleSets, search: ForestSearch) -> DataFrame:
     def tuned(model: str, setting: str | None, tune: Callable, predict: Callable) -> tuple:
         best = best_row(run.table(f"{model}/tuning", tune))
         value = float(best[setting]) if setting else None
-        return model, value, best["accuracy"], *tested(model, lambda: predict(best))
+        return value, best["accuracy"], *tested(model, lambda: predict(best))
+
+    def kmeans() -> tuple:
+        return None, None, *tested("kmeans", lambda: classify.classify_by_kmeans(sets))
 
     penalties = [Penalty(), *PENALTY_GRID]
-    resampled = cache(lambda: tune_logistic(sets.train, N_FEATURES, penalties, RESAMPLES))
+    resampled = once(lambda: tune_logistic(sets.train, N_FEATURES, penalties, RESAMPLES))
 
     def logistic(model: str, alpha: int, penalised: bool) -> tuple:
         own = (F.col("alpha") == alpha) & ((F.col("lam") > 0) == penalised)
@@ -131,26 +137,27 @@ def _compare(run: Run, sets: SampleSets, search: ForestSearch) -> DataFrame:
             lambda best: classify.classify_by_logistic(sets, Penalty(alpha, best["lam"])),
         )
 
+    def by_neighbors(best: Row) -> DataFrame:
+        return knn_classify(sets.train, sets.test, best["k"])
+
+    def search_forests() -> DataFrame:
+        return search.tune(sets.train, run.section("forest/search"))
+
     def by_forest(best: Row) -> DataFrame:
-        forest = run.saved("forest/model", Forests, lambda: search.grow(sets.train, best["mtry"]))
+        forest = run.saved("forest/model", Forest, lambda: search.grow(sets.train, best["mtry"]))
         return classify.classify_by_forest(forest, sets.test)
 
-    rows = [
-        ("kmeans", None, None, *tested("kmeans", lambda: classify.classify_by_kmeans(sets))),
-        logistic("logistic", RIDGE, penalised=False),
-        logistic("ridge", RIDGE, penalised=True),
-        logistic("lasso", LASSO, penalised=True),
-        tuned(
-            "knn",
-            "k",
-            lambda: tune_knn(sets.train),
-            lambda best: knn_classify(sets.train, sets.test, best["k"]),
-        ),
-        tuned("forest", "mtry", lambda: search.tune(sets.train), by_forest),
-    ]
+    models = {
+        "kmeans": kmeans,
+        "logistic": lambda: logistic("logistic", RIDGE, penalised=False),
+        "ridge": lambda: logistic("ridge", RIDGE, penalised=True),
+        "lasso": lambda: logistic("lasso", LASSO, penalised=True),
+        "knn": lambda: tuned("knn", "k", lambda: tune_knn(sets.train), by_neighbors),
+        "forest": lambda: tuned("forest", "mtry", search_forests, by_forest),
+    }
     return small_table(
         run.spark,
-        rows,
+        [(model, *figures) for model, figures in side_by_side(run.spark, models).items()],
         "model string, setting double, resampled_accuracy double, n_test bigint, "
         "test_accuracy double",
     )

@@ -7,18 +7,21 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
-from functools import wraps
+from contextvars import ContextVar, copy_context
+from functools import cache, wraps
 from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.scheduler.mode": "FAIR",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -33,6 +36,7 @@ _SETTINGS_LOCK = threading.RLock()
 _SCRATCH: ContextVar[dict[str, SparkSession]] = ContextVar("scratch")
 
 Job = TypeVar("Job", bound=Callable)
+Result = TypeVar("Result")
 
 
 def build_session(
@@ -132,6 +136,14 @@ def tidy(job: Job) -> Job:
     return run
 
 
+def release(frame: DataFrame) -> None:
+    """Remove at once what the running ``tidy`` function itself stored for ``frame``."""
+    made = _SCRATCH.get({})
+    for path in _paths_read(frame) & made.keys():
+        files, location = locate(made.pop(path), path)
+        files.delete(location, True)
+
+
 def _paths_read(frame: DataFrame) -> set[str]:
     """The checkpoints and the folders of files that ``frame`` is computed from."""
     leaves, paths = frame._jdf.queryExecution().analyzed().collectLeaves(), []
@@ -173,6 +185,38 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.set(name, value)
 
 
+def side_by_side(
+    spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]
+) -> dict[str, Result]:
+    """Run independent jobs at once, each in a scheduler pool of its name, and return their results.
+
+    One that fails does not stop the others. Its error is raised once they have all ended.
+    """
+
+    def run(name: str) -> Result:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", name)
+        return jobs[name]()
+
+    shared_folder(spark)
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        futures = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(run), name)
+            for name in jobs
+        }
+    return {name: future.result() for name, future in futures.items()}
+
+
+def once(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """A step that jobs running ``side_by_side`` share: the first computes it, the others wait."""
+    lock, remembered = threading.Lock(), cache(compute)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks can run at once."""
     return spark.sparkContext.defaultParallelism

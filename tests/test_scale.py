@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from foldwise.models.bias import BiasPath
 from foldwise.models.trees.forest import ForestOptions, feature_importance, fit_forest
-from foldwise.models.trees.stand import WorkLimits
+from foldwise.models.trees.plots import WorkLimits
 from foldwise.operators.joins import lookup
 from foldwise.plans.ratings import baselines
 from foldwise.plans.ratings.incremental import unstored_events

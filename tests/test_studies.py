@@ -2,6 +2,7 @@
 
 import inspect
 import math
+import threading
 from pathlib import Path
 
 import pytest
@@ -166,3 +167,21 @@ def test_a_resumed_biopsy_study_grows_no_forest_twice(spark, medium_dir, tmp_pat
     reports = ["data/rejected_counts", "exploration/pca_boxplots", "knn/tuning"]
     reports += ["forest/importance", "tree/nodes"]
     assert all((tmp_path / name / "_SUCCESS").exists() for name in reports) and len(grown) == 1
+
+
+def test_classifiers_run_side_by_side_and_a_failed_one_holds_up_no_other(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    both_started = threading.Barrier(2, timeout=60)
+
+    def fail(*_):
+        both_started.wait()
+        stop()
+
+    monkeypatch.setattr(biopsy_study.classify, "classify_by_kmeans", fail)
+    monkeypatch.setattr(ForestSearch, "tune", fail)
+    with pytest.raises(InterruptedError):
+        biopsy_study.classifier_leaderboard(spark, small_dir, tmp_path)
+    finished = {path.parent.name for path in tmp_path.glob("*/predictions")}
+    assert finished == {"logistic", "ridge", "lasso", "knn"}
+    assert not (tmp_path / "leaderboard").exists()

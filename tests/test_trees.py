@@ -2,8 +2,8 @@ import numpy as np
 import pytest
 
 from foldwise.models.trees.decision_tree import DecisionTree
-from foldwise.models.trees.forest import ForestOptions, Forests, feature_importance, fit_forest
-from foldwise.models.trees.stand import WorkLimits
+from foldwise.models.trees.forest import Forest, ForestOptions, feature_importance, fit_forest
+from foldwise.models.trees.plots import WorkLimits
 from foldwise.plans.biopsies import classify
 from foldwise.session import small_table
 from foldwise.sources.tables import SCHEMAS
@@ -107,7 +107,7 @@ def test_loaded_models_predict_like_the_fitted_ones(spark, sets, tmp_path):
         model.save(path := str(tmp_path / type(model).__name__))
         loaded = type(model).load(spark, path)
         assert sorted(loaded.transform(test).collect()) == sorted(model.transform(test).collect())
-    assert len(Forests.load(spark, tmp_path / "Forests").stands) == 2 and loaded == model
+    assert len(Forest.load(spark, tmp_path / "Forest").stands) == 2 and loaded == model
 
 
 def test_fully_grown_trees_remember_their_samples_and_find_the_signal(sets):
@@ -149,7 +149,7 @@ def test_mtry_is_tuned_on_left_out_rows(spark, medium_dir, tmp_path):
     results = sorted(classify.forest_mtry_tuning(spark, medium_dir, tmp_path).collect())
     assert [row["mtry"] for row in results] == list(range(1, 10))
     assert {(row["n_resamples"], row["n_trees"]) for row in results} == {(25, 500)}
-    assert Forests.load(spark, tmp_path / "model").gini_importance().sum() == pytest.approx(1)
+    assert Forest.load(spark, tmp_path / "model").gini_importance().sum() == pytest.approx(1)
     assert all(0.88 <= row["accuracy"] <= 0.99 and row["accuracy_sd"] > 0 for row in results)
     assert [row for row in results if row["is_best"]] == [max(results, key=lambda r: r["accuracy"])]
     assert spark.read.parquet(str(tmp_path / "score")).collect()[0]["accuracy"] >= 0.88
