@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.hashing import UNIFORM_BITS, uniform_bits
 from foldwise.operators.joins import plain_lookup
 from foldwise.operators.ranking import top_k_per_group
-from foldwise.session import collect_few, materialize, parallelism, small_table, spread
+from foldwise.session import collect_few, materialize, parallelism, small_table, spread, store
 from foldwise.sources.tables import table_path
 
 SCHEMAS = {
@@ -63,8 +63,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows_per_label: int) ->
     ``labels`` has ``doc_id`` and ``label``. Ids are drawn by their hash before any text is read.
     ``weight`` is the number of labelled rows that a drawn one stands for. Null ids and labels are
     left out, a repeated id is drawn once per label, and labels without a document have no effect.
+    More than ``MAX_LABELS`` distinct labels are refused with an error.
     """
-    spark, known = docs.sparkSession, labels.select("doc_id", "label").dropna()
+    spark, named = docs.sparkSession, labels.select("doc_id", "label").dropna()
+    known = store(named.join(docs.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"))
     counts = known.groupBy("label").count()
     counts = small_table(spark, collect_few(counts, "labels", MAX_LABELS), counts.schema.toDDL())
     draw, weight = uniform_bits(F.col("doc_id")), F.col("count") / rows_per_label

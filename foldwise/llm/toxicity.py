@@ -26,13 +26,12 @@ from foldwise.llm.documents import labelled_sample, whole_text
 from foldwise.llm.numeric import calibrate, sigmoid
 from foldwise.llm.words import Words, expand, hash_runs, portions, text_function
 from foldwise.operators.batches import as_matrix, as_vectors, runs, scramble
+from foldwise.operators.ranking import top_k_per_group
 from foldwise.session import materialize, small_table
 from foldwise.sources.outputs import publish
 
 _STEM_LETTERS = 5
 _COMMON_CODES = 1024
-# Dictionaries are chosen among this many codes, those that most training texts hold.
-_KNOWN_CODES = 250_000
 _MIN_RATE_RATIO = 5
 _FOLDS = 5
 # Calibration picks the G statistic that admits a code, and the saving at which a window counts.
@@ -82,6 +81,16 @@ class Windows:
         return np.column_stack([np.ones(len(saved)), *np.log1p([saved_codes, self.text_words])])
 
 
+def _is_typical(holders: np.ndarray, texts: np.ndarray, significance: float) -> np.ndarray:
+    """For each code and class, whether far more of its texts hold the code, by a G-test."""
+    observed = np.stack([holders, texts - holders])
+    expected = observed.sum(axis=2, keepdims=True) * texts / max(texts.sum(), 1)
+    ratios = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
+    significant = 2 * (observed * np.log(ratios)).sum(axis=(0, 2)) >= significance
+    rates = holders / np.maximum(texts, 1)
+    return significant[:, None] & (rates >= _MIN_RATE_RATIO * rates[:, ::-1])
+
+
 @dataclass(frozen=True)
 class Dictionaries:
     """The content of the two Zstandard dictionaries."""
@@ -94,12 +103,7 @@ class Dictionaries:
         cls, codes: np.ndarray, holders: np.ndarray, texts: np.ndarray, significance: float
     ) -> Dictionaries:
         """Choose from ``codes``, given how many of the ordinary and toxic ``texts`` hold each."""
-        observed = np.stack([holders, texts - holders])
-        expected = observed.sum(axis=2, keepdims=True) * texts / max(texts.sum(), 1)
-        ratios = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
-        significant = 2 * (observed * np.log(ratios)).sum(axis=(0, 2)) >= significance
-        rates = holders / np.maximum(texts, 1)
-        typical = significant[:, None] & (rates >= _MIN_RATE_RATIO * rates[:, ::-1])
+        typical = _is_typical(holders, texts, significance)
         shared = np.flatnonzero(~typical.any(axis=1))
         shared = shared[np.lexsort([codes[shared], holders[shared].sum(axis=1)])][-_COMMON_CODES:]
         # The common words come last, where their matches cost the same in both dictionaries.
@@ -126,8 +130,9 @@ class ToxicityModel:
         """Learn from ``doc_id, label`` rows, where 1 is toxic and 0 is not; others are ignored.
 
         At most ``rows_per_label`` whole texts of each label are used. Thresholds are calibrated by
-        cross-validation, on texts that the dictionaries have not seen. Without labelled texts the
-        model scores everything 0.
+        cross-validation, on texts that the dictionaries have not seen. Of equally good settings the
+        lowest significance wins, and then the lowest threshold. Without labelled texts the model
+        scores everything 0.
         """
         sample = labelled_sample(docs, labels.where(F.col("label").isin(0, 1)), rows_per_label)
         sample = _in_folds(sample)
@@ -137,7 +142,7 @@ class ToxicityModel:
         if not texts.any():
             return cls(Dictionaries(b"", b""), window_words, 1, np.array([-np.inf, 0, 0]))
 
-        codes, holders = _count_holders(sample, window_words)
+        codes, holders = _count_holders(sample, texts, window_words)
 
         def trained(folds: np.ndarray, significance: float) -> Dictionaries:
             counts = holders[:, folds].sum(axis=1), texts[folds].sum(axis=0)
@@ -207,8 +212,21 @@ def _in_folds(sample: DataFrame) -> DataFrame:
     return materialize(thinned.select("text", F.col("label").cast("bigint"), "weight", fold))
 
 
-def _count_holders(sample: DataFrame, window_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The commonest codes, and for each the number of texts that hold it, by fold and label."""
+def _count_holders(
+    sample: DataFrame, n_texts: np.ndarray, window_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The codes that a dictionary may take, and how many texts hold each, by fold and label.
+
+    Every code that two texts hold is tested where it was counted. Only the typical ones and the
+    commonest others are collected.
+    """
+    trainings = ~np.eye(_FOLDS + 1, _FOLDS, dtype=bool)
+
+    @F.arrow_udf("boolean")
+    def is_ever_typical(cells: pa.Array) -> pa.Array:
+        holders = as_matrix(cells).reshape(-1, _FOLDS, 2)
+        counts = ((holders[:, own].sum(axis=1), n_texts[own].sum(axis=0)) for own in trainings)
+        return pa.array(np.any([_is_typical(*own, min(_SIGNIFICANCES)) for own in counts], (0, 2)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in portions(batches):
@@ -224,7 +242,13 @@ def _count_holders(sample: DataFrame, window_words: int) -> tuple[np.ndarray, np
     held = F.col("text_count_distinct")
     cells = [F.sum(F.when(F.col("cell") == i, held).otherwise(0)) for i in range(2 * _FOLDS)]
     totals = counts.groupBy("code").agg(F.array(*cells).alias("holders"), F.sum(held).alias("n"))
-    known = totals.where(F.col("n") > 1).orderBy(F.desc("n"), "code").limit(_KNOWN_CODES).toArrow()
+    tested = materialize(totals.where("n > 1").withColumn("typical", is_ever_typical("holders")))
+    in_fold = (F.col("holders")[2 * i] + F.col("holders")[2 * i + 1] for i in range(_FOLDS))
+    by_training = F.posexplode(F.array(*(F.col("n") - own for own in in_fold), "n"))
+    others = tested.where("NOT typical").select("code", "holders", by_training)
+    common = top_k_per_group(others, _COMMON_CODES, [F.desc("col"), F.desc("code")], ["pos"])
+    chosen = (own.select("code", "holders") for own in (tested.where("typical"), common))
+    known = DataFrame.union(*chosen).distinct().toArrow().sort_by("code")
     holders = pc.list_flatten(known["holders"]).to_numpy().reshape(-1, _FOLDS, 2)
     return known["code"].to_numpy(), holders
 

@@ -51,6 +51,12 @@ def test_a_labelled_sample_is_bounded_weighted_and_repeatable(spark):
     assert sorted(labelled_sample(docs.repartition(5), labels, 100).collect()) == sorted(sample)
 
 
+def test_labels_without_a_document_use_up_no_quota(spark):
+    docs = spark.range(200).selectExpr("id AS doc_id", "hex(id) AS text")
+    labels = spark.range(200_000).selectExpr("id AS doc_id", "1 AS label")
+    assert labelled_sample(docs, labels, 5000).drop("text").collect() == [(1, 1.0)] * 200
+
+
 def test_profiles_equal_binding_and_bundling_one_gram_at_a_time():
     texts = ["Ab, ba!  ABAB ab ab", "", "1 2 3", "日本語 été", "x"]
 
