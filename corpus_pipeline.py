@@ -16,7 +16,7 @@ from foldwise.cli import main
 from foldwise.llm.decontamination import drop_leaking
 from foldwise.llm.documents import read_corpus_table, read_documents
 from foldwise.llm.language import LanguageProfiles
-from foldwise.llm.line_chunks import remove_repeated_chunks
+from foldwise.llm.line_chunks import remove_repeated_chunks, uncut_texts
 from foldwise.llm.mixing import SizedCorpus, with_piece_texts
 from foldwise.llm.near_duplicates import drop_near_duplicates
 from foldwise.llm.queries import standard_targets
@@ -37,8 +37,11 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each class of near duplicates."""
-    return drop_near_duplicates(docs)
+    """Keep one row, that with the smallest id, of each class of near duplicates.
+
+    By now a near copy has lost the lines that it shared, so its uncut text is compared as well.
+    """
+    return drop_near_duplicates(docs, earlier=uncut_texts(docs, read_documents(spark, sf_dir)))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ class WeightedSets:
 
         A text that is shorter than a shingle has one: all of its words, or none.
         """
-        words = Words.split(texts).lower()
+        words = Words.split_any_script(texts).lower()
         hashes = np.append(words.hashes(), np.zeros(shingle_words, np.uint64))
         sizes = np.maximum(words.sizes - shingle_words + 1, 1)
         owners, places = expand(sizes)

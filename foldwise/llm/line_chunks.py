@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from foldwise.llm.documents import id_order, join_findings, row_key
 from foldwise.llm.words import SPACES, WORD, let
-from foldwise.operators.joins import lookup
+from foldwise.operators.joins import lookup, plain_lookup
 from foldwise.session import materialize, store, tidy
 
 # A line of up to this many words, such as a heading or a notice, may repeat alone.
@@ -171,7 +171,7 @@ def remove_repeated_chunks(
     The first occurrence of every line with a word stays, and so do lines of up to
     ``short_line_words`` words that repeat alone. Every row is returned, a whole copy with an empty
     text; null and empty texts are unchanged. Rows equal in id and text all get the same result.
-    Other columns pass through.
+    Other columns pass through, and an empty table gives an empty one.
     """
 
     def line_numbers(span: Column) -> Column:
@@ -191,3 +191,22 @@ def remove_repeated_chunks(
         doc = doc.withField(count, F.coalesce(F.array_size(cut), F.lit(0)))
     repeated = repeated_chunks(docs, hash_bits, short_line_words)
     return join_findings(docs, repeated, "left").select(F.inline(F.array(doc)))
+
+
+@tidy
+def uncut_texts(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """``doc_id, text`` of the ``originals`` from which lines were cut to give a row of ``docs``.
+
+    An original must have that row's id, differ from it, and hold all its lines. Null ids, and ids
+    that several texts of ``docs`` share, have no original. Other columns are not read.
+    """
+    digest = F.xxhash64("text").alias("digest")
+    lines = F.transform(_lines(F.col("text")), lambda line: F.xxhash64(line))
+    by_id = docs.select("doc_id", digest, lines.alias("lines")).groupBy("doc_id").agg(
+        F.min(F.struct("digest", "lines")).alias("own"), F.max("digest").alias("last")
+    )
+    single = by_id.where(F.col("own.digest") == F.col("last")).select("doc_id", "own.*")
+    known = originals.select("doc_id", digest).distinct().hint("merge")
+    changed = store(single.join(known, ["doc_id", "digest"], "left_anti").drop("digest"))
+    paired = plain_lookup(originals.select("doc_id", "text"), changed, "doc_id", "inner")
+    return store(paired.where(F.size(F.array_except("lines", lines)) == 0).drop("lines"))

@@ -8,15 +8,18 @@ A bucket may hold any share of the corpus, so its pairs are never listed:
 2. Each node is compared with the most central node of each of its buckets. That is linear, and
    settles every bucket whose nodes end up in one component.
 3. A node of another bucket can only have a further link if enough of its shingles occur outside its
-   component. Counting that rules out the texts that merely share boilerplate.
+   component. Counting that rules out the texts that merely share boilerplate. The shingles that
+   are private to either text count against a pair, so one of the two must be *plain*: have so few
+   that it could link to another like itself.
 4. The remaining nodes are compared in bounded tiles, which emit only a spanning forest. Nodes of a
-   bucket's main component are not compared with each other.
+   bucket's main component are not compared with each other, and nor are those that are not plain.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -102,7 +105,7 @@ def _in_unsettled_buckets(members: DataFrame) -> DataFrame:
 
 
 def _linkable(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """``node, bytes`` of the texts of which other components hold the threshold's share."""
+    """``node, bytes, is_plain`` of the texts of which other components hold enough for a link."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in portions(batches):
@@ -115,35 +118,45 @@ def _linkable(texts: DataFrame, likeness: Likeness) -> DataFrame:
     share = F.count("shared") / F.count("*")
     marked = lookup(units, store(spread.where("shared")), "unit")
     shares = marked.groupBy("node", "bytes").agg(share.alias("share"))
-    return shares.where(F.col("share") >= likeness.threshold - _ROUNDING).drop("share")
+    share, least = F.col("share"), likeness.threshold - _ROUNDING
+    is_plain = (share >= least * (2 - share)).alias("is_plain")
+    return shares.where(share >= least).select("node", "bytes", is_plain)
 
 
 def _tiles(members: DataFrame, block_bytes: int) -> DataFrame:
-    """``tile, node``, such that any two nodes of a bucket and of different components meet.
+    """``tile, node``, such that any two nodes of a bucket meet that may link two components.
 
-    A bucket's main component and its other nodes are dealt into blocks apart. A tile is a pair of
-    blocks, of which at most one is from the main component.
+    A tile is a pair of blocks. Four kinds of nodes are dealt into blocks apart: outside the main
+    component those that are not plain and those that are, then inside it the same two in reverse.
+    In that order, the partners of each kind are successive blocks.
     """
     load = F.greatest("bytes", F.lit(block_bytes // _BLOCK_TEXTS), F.lit(1))
+    is_plain = F.col("is_plain")
     parts = members.groupBy("band", "component").agg(
-        F.sum(load).alias("load"), F.bit_xor(F.xxhash64("node")).alias("roster")
+        F.sum(load).alias("load"),
+        F.sum(load * is_plain.cast("int")).alias("plain"),
+        F.bit_xor(F.xxhash64("node")).alias("roster"),
     )
-    main = F.max(F.struct("load", "component"))
+    main = F.max(F.struct("load", "component", "plain"))
+    outside, plain_outside = F.sum("load") - main["load"], F.sum("plain") - main["plain"]
+    loads = outside - plain_outside, plain_outside, main["plain"], main["load"] - main["plain"]
+    starts = accumulate((F.ceil(own / block_bytes) for own in loads), initial=F.lit(0))
     buckets = parts.groupBy("band").agg(
         F.bit_xor("roster").alias("roster"),
         main.component.alias("main"),
-        F.ceil(main["load"] / block_bytes).alias("main_blocks"),
-        F.ceil((F.sum("load") - main["load"]) / block_bytes).alias("other_blocks"),
+        F.array(*starts).alias("starts"),
+        ((outside > 0) & (F.sum("plain") > 0)).alias("is_open"),
     )
     # Buckets with the same nodes would make the same comparisons.
-    buckets = buckets.where(F.col("other_blocks") > 0).dropDuplicates(["roster"])
+    buckets = buckets.where("is_open").dropDuplicates(["roster"])
     placed = lookup(members, store(buckets), "band", "inner")
 
-    in_main, others = F.col("component") == F.col("main"), F.col("other_blocks")
-    draw = F.xxhash64("band", "node")
-    block = F.when(in_main, others + F.pmod(draw, "main_blocks")).otherwise(F.pmod(draw, others))
-    partners = F.when(in_main, others).otherwise(others + F.col("main_blocks"))
-    paired = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+    in_main, start = F.col("component") == F.col("main"), F.col("starts")
+    kind = F.when(in_main, 3 - is_plain.cast("int")).otherwise(is_plain.cast("int"))
+    block = start[kind] + F.pmod(F.xxhash64("band", "node"), start[kind + 1] - start[kind])
+    first, after = start[F.lit([1, 0, 0, 1])[kind]], start[F.lit([3, 4, 2, 2])[kind]]
+    partners = F.when(first < after, F.sequence(first, after - 1))
+    paired = placed.withColumn("partner", F.explode(partners))
     tile = F.xxhash64("band", F.least(block, "partner"), F.greatest(block, "partner"))
     return paired.where(block != F.col("partner")).select(tile.alias("tile"), "node")
 
@@ -201,8 +214,9 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
 
     The first document of a class is that with the smallest id, null last; it gives the class its
     id. Texts that share an id are ordered by their hash, and rows equal in id and text are all
-    first or none is. Words are compared in lower case. Texts shorter than a shingle are alike only
-    if all their words are, so null and wordless texts form one class. Other columns are not read.
+    first or none is. Words are compared in lower case, and each character of an unspaced script is
+    one. Texts shorter than a shingle are alike only if all their words are, so null and wordless
+    texts form one class. Other columns are not read, and an empty table gives an empty one.
     """
     digest = F.unhex(F.sha2(whole_text(), 256)).alias("digest")
     signed = materialize(docs.select(row_key(), digest, _bands(likeness).alias("bands")))
@@ -230,13 +244,27 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
     return store(classified)
 
 
-def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, likeness: Likeness = Likeness(), earlier: DataFrame | None = None
+) -> DataFrame:
     """The first row of each of the ``duplicate_classes``, unchanged.
 
     Among rows equal in id and text, the one whose JSON form sorts first stays.
+
+    ``earlier`` holds the ``doc_id, text`` that some documents with ids of their own had before they
+    were edited. Both texts then stand for such a document, and it goes if either is in the class of
+    another. Cutting shared lines out of a near copy thus does not hide it.
     """
-    classes = duplicate_classes(docs, likeness).where(F.col("class_size") > 1)
-    later = store(classes.where(~F.col("is_first")).select("row").distinct())
+    texts = docs.select("doc_id", "text")
+    versions = texts if earlier is None else texts.union(earlier.select("doc_id", "text"))
+    classes = duplicate_classes(versions, likeness).where(F.col("class_size") > 1)
+    later = classes.where(~F.col("is_first"))
+    if earlier is not None:
+        edited = earlier.select("doc_id").distinct()
+        copies = later.where("class_id != doc_id").join(edited, "doc_id", "left_semi")
+        own = docs.select("doc_id", row_key()).join(copies.hint("merge"), "doc_id", "left_semi")
+        later = later.join(edited, "doc_id", "left_anti").select("row").union(own.select("row"))
+    later = store(later.select("row").distinct())
     kept = join_findings(docs, later, "left_anti")
     if not classes.where("is_first").groupBy("row").count().where(F.col("count") > 1).isEmpty():
         kept = kept.groupBy("row").agg(F.min_by("doc", F.to_json("doc")).alias("doc"))

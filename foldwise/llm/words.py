@@ -19,6 +19,8 @@ from foldwise.operators.batches import scramble
 
 SPACES = r"\x20\x09-\x0D"
 WORD = f"[^{SPACES}]+"
+# The scripts that are written without spaces between words.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 
 _PORTION_BYTES = 2 << 20
 _PORTION_ROWS = 1024
@@ -116,6 +118,14 @@ class Words:
         offsets = offsets_of(lists.value_lengths().to_numpy())
         return cls(coded.dictionary, coded.indices.to_numpy(), offsets).respelled(coded.dictionary)
 
+    @classmethod
+    def split_any_script(cls, texts: pa.Array) -> Words:
+        """Like ``split``, but each character of an unspaced script is a word by itself."""
+        words = cls.split(texts)
+        if not pc.any(pc.match_substring_regex(words.vocabulary, UNSPACED)).as_py():
+            return words
+        return cls.split(pc.replace_substring_regex(texts, UNSPACED, r" \0 "))
+
     @property
     def sizes(self) -> np.ndarray:
         """The number of words of each text."""

@@ -138,3 +138,23 @@ def test_the_report_equals_comparing_all_pairs(spark, medium_dir):
     first = plain_classes(made_up.rows_of(medium_dir, "SELECT doc_id, text FROM documents"))
     sizes = Counter(first.values())
     assert sorted(found) == sorted((i, name, sizes[name], i == name) for i, name in first.items())
+
+
+def test_unspaced_texts_are_compared_by_their_characters(spark):
+    # Random characters, made up for the test.
+    text = "".join(random.Random(0).choices([chr(0x4E00 + i) for i in range(500)], k=6000))
+    rows = [(1, text[:3000]), (2, f"{text[:2999]}。"), (3, text[3000:])]
+    assert class_ids(made_up.documents(spark, rows)) == {1: 1, 2: 1, 3: 3}
+
+
+def test_tiles_pair_only_texts_of_which_one_is_plain_and_one_outside_the_main_component(spark):
+    def met(others):
+        rows = [(1, i, 0 if i < 30 else i, 100, i % 3 == 0 and i < 45) for i in range(45 + others)]
+        schema = "band bigint, node bigint, component bigint, bytes int, is_plain boolean"
+        seats = near_duplicates._tiles(small_table(spark, rows, schema), 400).collect()
+        tiles = {node: {tile for tile, own in seats if own == node} for _, node, *_ in rows}
+        for a, b in combinations(rows, 2):
+            assert tiles[a[1]] & tiles[b[1]] or a[2] == b[2] or not (a[4] or b[4])
+        return len(seats)
+
+    assert met(400) <= 4 * met(100)
