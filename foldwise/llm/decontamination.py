@@ -1,166 +1,71 @@
 """Finding benchmark items in training text by rare seeds and local alignment.
 
-A seed is a run of a few words of an item that is unlikely to occur by chance, judging by the
-corpus's word counts. Passages around seed hits are joined to the items that have those seeds, and
-Smith-Waterman alignment scores each such pair, so copies with replaced, inserted or missing words
-are found too. Case, punctuation and line breaks are ignored.
+A seed is a few words of an item that are unlikely to stand together by chance, judging by the
+corpus's word counts. Passages around seed hits are joined to the *pieces* of items that have those
+seeds, and Smith-Waterman alignment scores each such pair, so copies with replaced, inserted or
+missing words are found too. Case, punctuation and line breaks are ignored, and each character of an
+unspaced script is a word.
 
-The corpus is scanned twice and never shuffled: a hash table of bounded size tells tasks which runs
+A piece is a whole item, a segment of a long one, or a stretch that many items share, such as their
+prompt. A passage is aligned with a shared piece once, and a table of members credits its items.
+
+The corpus is scanned twice and never shuffled: a hash table of bounded size tells tasks which words
 may be seeds, and only the passages around those leave the scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.llm.alignment import MATCH, align_pairs
 from foldwise.llm.documents import join_findings, row_key, whole_text
+from foldwise.llm.leak_seeds import FEW_ITEMS, LeakRule, as_whole_text, grams, pieces
+from foldwise.llm.screen import build_screen, screened
 from foldwise.llm.words import (
     Words,
     as_lists,
     expand,
-    hash_runs,
     hash_strings,
     offsets_of,
     portions,
     text_function,
 )
-from foldwise.operators.batches import scramble
-from foldwise.operators.joins import lookup
+from foldwise.operators.joins import lookup, lookups
 from foldwise.session import store, tidy
 
-MATCH, MISMATCH, GAP = 2, -1, -1
-
-# The screen has a byte per slot, 64 MB at most. With more keys it only lets more runs through.
-_MAX_SLOTS = 1 << 26
-_SLOTS_PER_KEY = 1 << 12
-_SLOTS_PER_PAGE = 1 << 16
-_PROBES = 3
 # The hits within this many words share a passage.
 _STRIDE = 256
-_START_BITS = 32
-
-
-@dataclass(frozen=True)
-class LeakRule:
-    """Which runs of words are seeds, and which alignments are leaks.
-
-    A seed has ``seed_words`` words whose chance is at most ``2 ** -seed_bits``, however many items
-    share it. An item's ``min_seeds`` rarest runs are seeds too, and so is the rarest run within
-    any ``min_words`` of its words, so an exact copy of a part made of common words is found as
-    well. An item with fewer words than a seed is never found.
-
-    A leak scores as much as an exact copy of the share ``min_similarity`` of its item. That need
-    not exceed ``enough_words`` words, and must reach ``min_words`` words or the whole item.
-
-    An item of over ``segment_words`` words is searched for in segments of that length, which
-    overlap by half. That keeps the work linear in its length. Its best segment stands for it.
-    """
 
-    seed_words: int = 3
-    seed_bits: float = 24
-    min_seeds: int = 3
-    min_similarity: float = 0.4
-    min_words: int = 8
-    enough_words: int = 13
-    segment_words: int = 512
 
-    def is_leak(self, score: Column, item_words: Column) -> Column:
-        """Whether an alignment with this score is a leak of an item of that length."""
-        needed = F.least(item_words * self.min_similarity, F.lit(self.enough_words))
-        return score >= MATCH * F.least(item_words, F.greatest(needed, F.lit(self.min_words)))
-
-
-def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The best local alignment's score, and where it starts and ends in ``passage``.
-
-    Each cell carries the start of its alignment below its score, so one row is all the memory
-    needed. Among equal scores the latest start wins, and then the first end found.
-    """
-    unit = 1 << _START_BITS
-    fresh = np.arange(len(passage) + 1)
-    slope, row, best, end = fresh * GAP * unit, fresh, 0, 0
-    for word in item:
-        paired = row[:-1] + np.where(passage == word, MATCH * unit, MISMATCH * unit)
-        row = np.maximum(fresh, row + GAP * unit)
-        np.maximum(row[1:], paired, out=row[1:])
-        row = np.maximum.accumulate(row - slope) + slope
-        if row[column := row.argmax()] > best:
-            best, end = int(row[column]), int(column)
-    return *divmod(best, unit), end
-
-
-def _slots(keys: np.ndarray, probe: int, size: int) -> np.ndarray:
-    return ((scramble(keys + probe) if probe else keys) & (size - 1)).view(np.int64)
-
-
-def _build_screen(keys: DataFrame) -> Broadcast:
-    """A table that gives each ``key`` at least its ``level``, and most other keys 0."""
-    wanted = max(keys.count() * _SLOTS_PER_KEY, _SLOTS_PER_PAGE)
-    size = min(1 << (wanted.bit_length() - 1), _MAX_SLOTS)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for probe in range(_PROBES):
-                slots = _slots(batch["key"].to_numpy().view(np.uint64), probe, size)
-                pages, slots = np.divmod(slots, _SLOTS_PER_PAGE)
-                yield pa.record_batch({"page": pages, "slot": slots, "level": batch["level"]})
-
-    def fill(page: pa.Table) -> pa.Table:
-        levels = np.zeros(_SLOTS_PER_PAGE, np.uint8)
-        levels[page["slot"].to_numpy()] = page["level"].to_numpy()
-        return pa.table({"page": page["page"][:1], "levels": [levels.tobytes()]})
-
-    placed = keys.mapInArrow(place, "page bigint, slot bigint, level int")
-    highest = placed.groupBy("page", "slot").agg(F.max("level").alias("level"))
-    screen = np.zeros((size // _SLOTS_PER_PAGE, _SLOTS_PER_PAGE), np.uint8)
-    pages = highest.groupBy("page").applyInArrow(fill, "page bigint, levels binary")
-    for page, levels in pages.collect():
-        screen[page] = np.frombuffer(levels, np.uint8)
-    return keys.sparkSession.sparkContext.broadcast(screen.ravel())
-
-
-def _screened(keys: np.ndarray, screen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the keys that pass the screen, and their levels."""
-    levels = screen[_slots(keys, 0, len(screen))]
-    passing = np.flatnonzero(levels)
-    levels = levels[passing]
-    for probe in range(1, _PROBES):
-        levels = np.minimum(levels, screen[_slots(keys[passing], probe, len(screen))])
-    return passing[levels > 0], levels[levels > 0]
+def _words(texts: pa.Array) -> Words:
+    return Words.split_any_script(texts).bare()
 
 
 def _word_hashes(texts: pa.Array) -> pa.Array:
-    words = Words.split(texts).bare()
+    words = _words(texts)
     return as_lists(words.hashes(), words.offsets)
 
 
-def _segments(words: Column, length: int) -> Column:
-    """Runs of ``length`` words that overlap by half and cover all; one run if they are fewer."""
-    step, last = max(length // 2, 1), F.greatest(F.size(words) - length, F.lit(0))
-    starts = F.sequence(F.lit(0), last + step - 1, F.lit(step))
-    return F.transform(starts, lambda start: F.slice(words, F.least(start, last) + 1, length))
-
-
-def _word_rarity(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """``word, bits``: the surprisal of the items' words, by their counts in the whole corpus.
+def _word_rarity(texts: DataFrame, items: DataFrame) -> tuple[DataFrame, float]:
+    """``word, bits``: the surprisal of the items' words, and that of a word that occurs once.
 
-    The same scan counts all words, under the null word.
+    Both follow from counts in the whole corpus. The scan counts all words under the null word.
     """
     vocabulary = items.select(F.explode("words").alias("key"), F.lit(1).alias("level")).distinct()
-    screen = _build_screen(store(vocabulary))
+    screen = build_screen(store(vocabulary))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in portions(batches):
-            words = Words.split(part["text"]).bare()
+            words = _words(part["text"])
             hashes = hash_strings(words.vocabulary)
-            wanted, _ = _screened(hashes, screen.value)
+            wanted, _ = screened(hashes, screen.value)
             counts = np.bincount(words.codes, minlength=len(hashes))[wanted]
             yield pa.record_batch({"word": hashes[wanted].view(np.int64), "n": counts})
             yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "n": [len(words.codes)]})
@@ -168,66 +73,83 @@ def _word_rarity(texts: DataFrame, items: DataFrame) -> DataFrame:
     counts = texts.select("text").mapInArrow(count, "word bigint, n bigint")
     counts = store(counts.groupBy("word").agg(F.sum("n").alias("n")))
     total = counts.where(F.isnull("word")).agg(F.sum("n")).first()[0] or 1
-    return counts.dropna().select("word", F.log2(total / F.col("n")).alias("bits"))
+    bits = F.log2(total / F.col("n")).alias("bits")
+    return counts.dropna().select("word", bits), math.log2(total)
 
 
-def _choose_seeds(items: DataFrame, rarity: DataFrame, rule: LeakRule) -> DataFrame:
-    """``gram, item, item_words`` for the seeds of each item."""
+def _cut_pieces(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
+    """``item, item_words, offset, piece, words, seeds`` for the ``pieces`` of every item."""
+    rarity, corpus_bits = _word_rarity(texts, items)
 
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = batch["words"].value_lengths().to_numpy().astype(np.int64)
-            hashes = batch["words"].flatten().to_numpy()
-            owners, places = expand(sizes - rule.seed_words + 1)
-            firsts = offsets_of(sizes)[owners] + places
-            runs = {
-                "gram": hash_runs(hashes.view(np.uint64), rule.seed_words)[firsts].view(np.int64),
-                "item": batch["item"].take(owners),
-                "item_place": places,
-                "item_words": sizes[owners],
-            }
-            for step in range(rule.seed_words):
-                yield pa.record_batch(runs | {"word": hashes[firsts + step]})
-
-    columns = ["gram", "item", "item_place", "item_words"]
-    spelled = items.mapInArrow(grams, ", ".join(f"{name} bigint" for name in [*columns, "word"]))
-    # A run with a word that the corpus lacks cannot be hit.
-    runs = store(
-        lookup(spelled, rarity, "word", "inner")
-        .groupBy(*columns)
-        .agg(F.round(F.sum("bits"), 6).alias("bits"), F.count("*").alias("known"))
-        .where(F.col("known") == rule.seed_words)
-    )
-    rarest = Window.partitionBy("item").orderBy(F.desc("bits"), "item_place")
-    in_order = Window.partitionBy("item").orderBy("item_place")
-    reach = max(rule.min_words - rule.seed_words, 0)
-    ahead, behind = in_order.rangeBetween(0, reach), in_order.rangeBetween(-reach, 0)
-    # The bits of the rarest run in the ``min_words`` words from here, if the corpus has them all.
-    peak = F.when(F.count("*").over(ahead) > reach, F.max("bits").over(ahead))
-    ranked = runs.withColumns({"rank": F.row_number().over(rarest), "peak": peak})
-    ranked = ranked.withColumn("lowest_peak", F.min("peak").over(behind))
-    is_rare = F.col("bits") >= F.least("lowest_peak", F.lit(rule.seed_bits))
-    chosen = ranked.where(is_rare | (F.col("rank") <= rule.min_seeds))
-    return store(chosen.select("gram", "item", "item_words").distinct())
-
-
-def _cut_passages(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
-    """The words around possible seeds, reaching twice the length of their items each way."""
-    level = F.ceil(F.log2(2 * F.col("item_words"))).cast("int").alias("level")
-    screen = _build_screen(seeds.select(F.col("gram").alias("key"), level))
+            rows = []
+            for item, spelled in zip(batch["item"].to_pylist(), batch["spelled"]):
+                _, words, bits, holders = (own.to_numpy(False) for own in spelled.values.flatten())
+                holders = holders[: max(len(words) - rule.seed_words + 1, 0)]
+                for start, end, own in pieces(words.view("u8"), bits, holders, corpus_bits, rule):
+                    rows.append((item, len(words), start, words[start:end], own.view(np.int64)))
+            if rows:
+                yield pa.record_batch(list(map(list, zip(*rows))), list(columns))
+
+    run = F.xxhash64(F.slice("words", F.col("place") + 1, rule.seed_words)).alias("run")
+    placed = items.select("item", "words", F.posexplode("words").alias("place", "word"))
+    placed = placed.select("item", "place", "word", run)
+    holders = store(placed.groupBy("run").agg(F.count_distinct("item").alias("holders")))
+    spelled = F.sort_array(F.collect_list(F.struct("place", "word", "bits", "holders")))
+    by_item = lookups(placed, word=rarity, run=holders).groupBy("item")
+    described = by_item.agg(spelled.alias("spelled"))
+    columns = dict.fromkeys(["item", "item_words", "offset"], "bigint")
+    columns |= dict.fromkeys(["words", "seeds"], "array<bigint>")
+    found = described.mapInArrow(cut, ", ".join(map(" ".join, columns.items())))
+    return store(found.withColumn("piece", F.xxhash64("words")))
+
+
+def _seeds(cut: DataFrame) -> DataFrame:
+    """``gram, piece, n_words``. Words that many pieces hold in a weak shape are not rare."""
+    listed = cut.select(F.explode("seeds"), "piece", F.size("words"))
+    seeds = store(listed.toDF("gram", "piece", "n_words").distinct())
+    weak = seeds.where(F.col("gram") < 0).groupBy("gram").count()
+    return store(seeds.join(weak.where(F.col("count") > FEW_ITEMS), "gram", "left_anti"))
+
+
+def _hits(
+    words: Words, hashes: np.ndarray, screen: np.ndarray, shapes: Sequence[tuple]
+) -> Iterator[tuple]:
+    """For each shape, the places, texts, grams and levels that pass the screen."""
+    for shape, is_weak, is_whole in shapes:
+        found = grams(hashes, shape, is_weak)
+        found = as_whole_text(found) if is_whole else found
+        places, levels = screened(found, screen)
+        owners = np.searchsorted(words.offsets, places, "right") - 1
+        fits = places + shape[-1] < words.offsets[owners + 1]
+        if is_whole:
+            fits &= words.sizes[owners] == len(shape)
+        yield places[fits], owners[fits], found[places[fits]].view(np.int64), levels[fits]
+
+
+def _cut_passages(texts: DataFrame, seeds: DataFrame, rule: LeakRule) -> DataFrame:
+    """The words around possible seeds, reaching twice the length of their pieces each way."""
+    level = F.ceil(F.log2(2 * F.col("n_words"))).cast("int").alias("level")
+    screen = build_screen(seeds.select(F.col("gram").alias("key"), level))
+    short = seeds.select("n_words").where(F.col("n_words") < rule.seed_words).distinct().collect()
+    shapes = [(rule.shapes[0], False, False), *((shape, True, False) for shape in rule.shapes)]
+    shapes += [(range(n), False, is_whole) for (n,) in short for is_whole in (False, True)]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in portions(batches):
-            words = Words.split(part["text"]).bare()
+            words = _words(part["text"])
             hashes = words.hashes()
-            grams = hash_runs(hashes, seed_words)
-            hits, levels = _screened(grams, screen.value)
-            owners = np.searchsorted(words.offsets, hits, "right") - 1
-            inside = hits + seed_words <= words.offsets[owners + 1]
-            hits, owners, reach = hits[inside], owners[inside], 1 << levels[inside].astype(np.int64)
+            found = np.hstack(list(map(np.stack, _hits(words, hashes, screen.value, shapes))))
+            hits, owners, own_grams, levels = found = found[:, np.argsort(found[0])]
+            is_close = np.diff(hits) <= 1 << np.minimum(levels[1:], levels[:-1])
+            is_believed = own_grams >= 0
+            is_believed[1:] |= is_close
+            is_believed[:-1] |= is_close
+            hits, owners, own_grams, levels = found[:, is_believed]
             if not len(hits):
                 continue
-            places = hits - words.offsets[owners]
+            places, reach = hits - words.offsets[owners], 1 << levels
             firsts = np.flatnonzero(np.diff(hits - places % _STRIDE, prepend=-1))
             own = owners[firsts]
             starts = np.maximum(np.minimum.reduceat(hits - reach, firsts), words.offsets[own])
@@ -239,7 +161,7 @@ def _cut_passages(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFr
                     "row": part["row"].take(own),
                     "start": starts - words.offsets[own],
                     "content": as_lists(content, offsets_of(ends - starts)),
-                    "gram": as_lists(grams[hits], groups),
+                    "gram": as_lists(own_grams.copy(), groups),
                 }
             )
 
@@ -249,50 +171,134 @@ def _cut_passages(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFr
     return store(numbered)
 
 
-def _align_pairs(items: pa.Array, passages: pa.Array) -> pa.Array:
-    found = [align(np.asarray(a.values), np.asarray(b.values)) for a, b in zip(items, passages)]
-    return pa.StructArray.from_arrays(np.array(found).T.copy(), ["score", "start", "end"])
+def _best_chain(links: Column) -> Column:
+    """The best chain of alignments, given in the order of their segments in the item.
 
+    One that starts inside the chain's text and ends beyond it adds its score in proportion to its
+    new words. That is exact for an exact copy, and close for an edited one.
+    """
+
+    def add(state: Column, link: Column) -> Column:
+        chain, new_words = state.chain, F.greatest(link.end - state.chain.end, F.lit(0))
+        added = F.round(link.score * new_words / (link.end - link.start)).cast("bigint")
+        longer = chain.withField("score", F.greatest(chain.score + added, link.score))
+        longer = longer.withField("end", chain.end + new_words)
+        chain = F.when(link.start.between(chain.start, chain.end), longer).otherwise(link)
+        return F.struct(chain.alias("chain"), F.greatest(chain, state.best).alias("best"))
+
+    return F.aggregate(links, F.struct(links[0].alias("chain"), links[0].alias("best")), add).best
 
-@tidy
-def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """The best alignment of every document with each ``item_id, text`` item that leaks into it.
 
-    The columns are ``row``, ``doc_id``, ``item_id``, ``score``, ``similarity`` (1 for an exact
-    copy), and the alignment's ``first_word``, from 0, and ``n_words``, counting the words that have
-    a letter or digit. Null and wordless texts match nothing, null ids are reported as null, and
-    repeated rows of either table give one row. Other columns are not read.
+@dataclass(frozen=True)
+class LeakSearch:
+    """Each document's best ``alignments`` with pieces, and the ``members`` that each piece is of.
+
+    Null and wordless texts match nothing, and neither does an empty table on either side. Null ids
+    are reported as null, and repeated rows of either table count once. Other columns are not read.
     """
-    texts = docs.select(row_key(), whole_text())
-    words = text_function(_word_hashes, "array<bigint>")(whole_text()).alias("words")
-    named = benchmark.select("item_id", words).where(F.size("words") >= rule.seed_words)
-    named = named.withColumn("words", F.explode(_segments(F.col("words"), rule.segment_words)))
-    named = store(named.withColumn("item", F.xxhash64("words")))
-    items = store(named.select("item", "words").dropDuplicates(["item"]))
-    seeds = _choose_seeds(items, _word_rarity(texts, items), rule)
-    passages = _cut_passages(texts, seeds, rule.seed_words)
-
-    hits = passages.select("passage", F.explode(F.array_distinct("gram")).alias("gram"))
-    pairs = store(lookup(hits, seeds, "gram", "inner").select("passage", "item").distinct())
-    pairs = lookup(pairs, items, "item", "inner").join(passages.drop("gram"), "passage")
-    aligner = F.arrow_udf(_align_pairs, "score bigint, start bigint, end bigint")
-    aligned = pairs.withColumn("found", aligner.asNondeterministic()("words", "content"))
-
-    found, item_words = F.col("found"), F.size("words")
-    alignment = F.struct(
-        found.score.alias("score"),
-        (found.score / (MATCH * item_words)).alias("similarity"),
-        (F.col("start") + found.start).alias("first_word"),
-        (found.end - found.start).alias("n_words"),
-    )
-    leaks = aligned.where(rule.is_leak(found.score, item_words))
-    leaks = store(leaks.select("row", "item", alignment.alias("alignment")))
-    leaks = lookup(leaks, store(named.select("item", "item_id").distinct()), "item", "inner")
-    best = leaks.groupBy("row", "item_id").agg(F.max("alignment").alias("best"))
-    return store(best.select("row", "row.doc_id", "item_id", "best.*"))
 
+    alignments: DataFrame
+    members: DataFrame
+    rule: LeakRule
+
+    @classmethod
+    def of(cls, docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> LeakSearch:
+        """Search for the ``item_id, text`` rows of ``benchmark``.
+
+        An alignment is kept if it leaks its piece's ``leader``: the shortest of its items, which
+        needs the lowest score and gets the highest similarity.
+        """
+        texts = docs.select(row_key(), whole_text())
+        words = text_function(_word_hashes, "array<bigint>")(whole_text()).alias("words")
+        named = benchmark.select("item_id", words).where(F.size("words") > 0)
+        named = store(named.withColumn("item", F.xxhash64("words")))
+        cut = _cut_pieces(texts, store(named.drop("item_id").dropDuplicates(["item"])), rule)
+        members = store(cut.drop("words", "seeds").join(named.drop("words").distinct(), "item"))
+        leader = F.max(F.struct(-F.col("item_words"), "item_id", "item", "item_words", "offset"))
+        distinct = members.groupBy("piece").agg(leader.alias("leader"), F.count("*").alias("size"))
+        distinct = store(distinct.join(cut.select("piece", "words").distinct(), "piece"))
+        seeds = _seeds(cut)
+        passages = _cut_passages(texts, seeds, rule)
+
+        hits = passages.select("passage", F.explode(F.array_distinct("gram")).alias("gram"))
+        pairs = lookup(hits, seeds, "gram", "inner").groupBy("passage", "piece")
+        pairs = pairs.agg(((F.max("gram") >= 0) | (F.count("*") > 1)).alias("is_believed"))
+        pairs = lookup(store(pairs.where("is_believed")), distinct, "piece", "inner")
+        aligner = F.arrow_udf(align_pairs, "score bigint, start bigint, end bigint")
+        aligned = pairs.join(passages.drop("gram"), "passage").withColumn(
+            "found", aligner.asNondeterministic()("words", "content")
+        )
+        found, start = F.col("found"), F.col("start")
+        in_text = found.withField("start", start + found.start).withField("end", start + found.end)
+        leaking = aligned.where(rule.is_leak(found.score, F.col("leader.item_words")))
+        best = leaking.groupBy("row", "piece", "leader", "size").agg(F.max(in_text).alias("found"))
+        return cls(store(best), members, rule)
+
+    def leaks(self) -> DataFrame:
+        """The best alignment of every document with each item that leaks into it.
+
+        The columns are ``row``, ``doc_id``, ``item_id``, ``score``, ``similarity`` (1 for an exact
+        copy of the whole item), and the alignment's ``first_word``, from 0, and ``n_words``,
+        counting the words that have a letter or digit.
+        """
+        return self._chained(self._credited(self.alignments))
+
+    def summary(self) -> DataFrame:
+        """``row, n_items, best`` for each document with a leak: the most similar of its ``leaks``.
+
+        Documents are never paired with all items of a widely shared piece. Those items are listed
+        once for each distinct set of such pieces, however many documents hold that set.
+        """
+        is_shared, item = F.col("size") > FEW_ITEMS, F.struct("item_id").alias("id")
+        shared = self.alignments.where(is_shared)
+        own = store(self._credited(self.alignments.where(~is_shared)))
+        columns = "row", "item_id", "item", "item_words", "offset", "found"
+        rivals = own.select(*columns).union(shared.select("*", "leader.*").select(*columns))
+        best = F.max(F.struct("similarity", "score", "item_id", "first_word", "n_words"))
+        ranked = self._chained(rivals).groupBy("row").agg(best.alias("best"))
+
+        ample = F.lit(MATCH * max(self.rule.enough_words, self.rule.min_words))
+        capped = F.struct(F.least("found.score", ample).alias("score"))
+        held = F.struct("piece", capped.alias("found"))
+        sets = shared.groupBy("row").agg(F.sort_array(F.collect_list(held)).alias("held"))
+        sets = store(sets.withColumn("set", F.xxhash64("held")))
+        listed = self._credited(sets.dropDuplicates(["set"]).select("set", F.inline("held")))
+        listed = store(listed.select("set", F.struct("set", item).alias("entry")).distinct())
+        in_sets = lookup(sets, store(listed.groupBy("set").count()), "set").select("row", "count")
+        others = own.join(sets.drop("held"), "row", "left")
+        others = others.select("row", F.struct("set", item).alias("entry")).distinct()
+        counts = lookup(others, listed, "entry", "left_anti").groupBy("row").count().union(in_sets)
+        return store(counts.groupBy("row").agg(F.sum("count").alias("n_items")).join(ranked, "row"))
+
+    def _credited(self, alignments: DataFrame) -> DataFrame:
+        """Each alignment with every member of its piece that it is a leak of."""
+        joined = lookup(alignments, self.members, "piece", "inner")
+        return joined.where(self.rule.is_leak(F.col("found.score"), F.col("item_words")))
+
+    def _chained(self, credited: DataFrame) -> DataFrame:
+        pair = "row", "item_id", "item", "item_words"
+        links = credited.groupBy(*pair, "offset").agg(F.max("found").alias("found"))
+        in_order = F.sort_array(F.collect_list(F.struct("offset", "found")))["found"]
+        chains = links.groupBy(*pair).agg(_best_chain(in_order).alias("chain"))
+        chain, perfect = F.col("chain"), MATCH * F.col("item_words")
+        alignment = F.struct(
+            F.least(chain.score, perfect).alias("score"),
+            F.least(chain.score / perfect, F.lit(1.0)).alias("similarity"),
+            chain.start.alias("first_word"),
+            (chain.end - chain.start).alias("n_words"),
+        )
+        best = chains.groupBy("row", "item_id").agg(F.max(alignment).alias("best"))
+        return best.select("row", "row.doc_id", "item_id", "best.*")
+
+
+@tidy
+def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+    """The stored ``leaks`` of a ``LeakSearch``."""
+    return store(LeakSearch.of(docs, benchmark, rule).leaks())
 
+
+@tidy
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """The rows in which ``find_leaks`` finds nothing, unchanged and with all their repeats."""
-    leaking = store(find_leaks(docs, benchmark, rule).select("row").distinct())
-    return join_findings(docs, leaking, "left_anti").select("doc.*")
+    """The rows in which a ``LeakSearch`` finds nothing, unchanged and with all their repeats."""
+    leaking = LeakSearch.of(docs, benchmark, rule).alignments.select("row").distinct()
+    return join_findings(docs, store(leaking), "left_anti").select("doc.*")

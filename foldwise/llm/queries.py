@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm.credentials import DETECTORS, SecretScan
-from foldwise.llm.decontamination import find_leaks
+from foldwise.llm.decontamination import LeakSearch
 from foldwise.llm.documents import is_held_out, read_corpus_table, read_documents, row_key
 from foldwise.llm.language import LanguageProfiles
 from foldwise.llm.line_chunks import remove_repeated_chunks
+from foldwise.llm.manifest import Manifest
 from foldwise.llm.mixing import SizedCorpus, Source, capped_targets
 from foldwise.llm.near_duplicates import duplicate_classes
+from foldwise.llm.periodic_runs import collapse_runs
 from foldwise.llm.quality_rules import (
     base_rules,
     first_rejection,
@@ -23,14 +25,17 @@ from foldwise.llm.quality_rules import (
     text_measures,
 )
 from foldwise.llm.quality_votes import QualityVoters
+from foldwise.llm.token_ledger import TokenLedger, Tokenizer
 from foldwise.llm.toxicity import ToxicityModel
 from foldwise.llm.warc import PAGE_ID_HEADER, read_archives, write_archives
 from foldwise.llm.words import split_words
 from foldwise.operators.joins import lookup, plain_lookup
 from foldwise.session import new_folder, small_table, spread, store, tidy
+from foldwise.sources.outputs import Run
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
+TOKENIZERS = ("byte_bpe_50k", "byte_bpe_multi_50k")
 
 
 def standard_targets(corpus: SizedCorpus) -> dict[Source, float]:
@@ -141,9 +146,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a benchmark item leaks into each document, and the best such alignment."""
     docs = read_documents(spark, data_dir)
-    leaks = find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
-    best = F.max(F.struct("similarity", "score", "item_id", "first_word", "n_words"))
-    by_document = store(leaks.groupBy("row").agg(F.count("*").alias("n_items"), best.alias("best")))
+    by_document = LeakSearch.of(docs, read_corpus_table(spark, data_dir, "benchmark")).summary()
     return (
         plain_lookup(docs.select(row_key()), by_document, "row")
         .select("row.doc_id", F.isnotnull("best").alias("contaminated"), "n_items", "best.*")
@@ -180,3 +183,25 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*alone)), 256).alias("base_sha256"),
         listed(spans).alias("spans"),
     )
+
+
+@tidy
+def token_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Start a token ``ledger`` from the documents, and give its totals."""
+    run = Run.over_tables(spark, "token_counts", out_dir, data_dir, "documents")
+    ledger = TokenLedger(spark, run.path("ledger"), list(map(Tokenizer.read, TOKENIZERS)))
+    ledger.commit("documents", upserts=read_documents(spark, data_dir))
+    return ledger.totals()
+
+
+@tidy
+def document_proofs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the documents' Merkle ``manifest``, and give each one's proof."""
+    run = Run.over_tables(spark, "document_proofs", out_dir, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
+    return run.saved("manifest", Manifest, lambda: Manifest.build(docs)).proofs()
+
+
+def collapsed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without its back-to-back repeats, and the runs in which they stood."""
+    return collapse_runs(read_documents(spark, data_dir).select("doc_id", "text"))

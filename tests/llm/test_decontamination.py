@@ -1,10 +1,15 @@
+import random
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from foldwise.llm import queries
-from foldwise.llm.decontamination import align, drop_leaking, find_leaks
+from foldwise.llm.alignment import align, align_pairs
+from foldwise.llm.decontamination import LeakSearch, drop_leaking, find_leaks
 from foldwise.llm.documents import SCHEMAS
 from foldwise.session import small_table
 from tests.llm import made_up
@@ -98,7 +103,7 @@ def test_odd_rows_on_both_sides(spark, odd_docs):
     benchmark = made_up.with_clashing_columns(items(spark, [*rows, (7, rows[0][1])]))
     found = find_leaks(odd_docs, benchmark).select("doc_id", "item_id", "first_word", "n_words")
     at_end = [(5, item_id, len(long_words) - 25, 25) for item_id in (1, 7)]
-    expected = [*at_end, (6, None, 0, 80), (7, 4, 0, 80), (None, 6, 0, 30)]
+    expected = [(4, 5, 0, 2), *at_end, (6, None, 0, 80), (7, 4, 0, 80), (None, 6, 0, 30)]
     assert sorted(map(tuple, found.collect()), key=str) == expected
 
     given_rows = odd_docs.collect()
@@ -108,9 +113,16 @@ def test_odd_rows_on_both_sides(spark, odd_docs):
 
 def test_a_very_long_item_that_leaks_whole_is_aligned_in_segments(spark):
     item = made_up.words(20_000, "book")
-    docs = made_up.documents(spark, [(1, hidden(item, 1)), (2, hidden(item[-20:], 2))])
+    edited = ["other" if i % 10 == 5 else word for i, word in enumerate(item[:3000])]
+    passages = [item, item[-20:], item[700:1900], edited]
+    docs = made_up.documents(spark, [(i, hidden(own, i)) for i, own in enumerate(passages, 1)])
     found = find_leaks(docs, items(spark, [(1, " ".join(item))]))
-    assert sorted(found.select("doc_id", "similarity").collect()) == [(1, 1.0), (2, 20 / 512)]
+    assert sorted(found.select("doc_id", "similarity", "first_word", "n_words").collect()) == [
+        (1, 1.0, 240, 20_000),
+        (2, 20 / 20_000, 240, 20),
+        (3, 1200 / 20_000, 240, 1200),
+        (4, pytest.approx((2 * 2700 - 300) / 40_000, rel=0.01), 240, 3000),
+    ]
 
 
 def test_empty_tables_give_no_leaks(spark, no_docs):
@@ -128,3 +140,68 @@ def test_the_report_marks_the_documents_that_contain_an_item(spark, medium_dir):
         assert (found[doc_id]["item_id"], found[doc_id]["similarity"]) == (item_id, 1)
     marked = sum(row["contaminated"] for row in found.values())
     assert marked == pytest.approx(len(verbatim), rel=0.2) and marked > 10
+
+
+def test_pairs_of_any_lengths_are_aligned_together_as_they_are_alone():
+    rng = np.random.default_rng(0)
+    sides = [[rng.integers(2, 6, rng.integers(1, 60)) for _ in range(300)] for _ in range(2)]
+    together = align_pairs(*map(pa.array, sides)).to_pylist()
+    for found, alone in zip(together, map(align, *sides)):
+        assert found["score"] == alone[0] and (not alone[0] or tuple(found.values()) == alone)
+
+
+def test_short_and_unspaced_items_are_found_but_common_words_are_no_leak(spark):
+    # Random characters, made up for the test.
+    unspaced = "".join(random.Random(0).choices([chr(0x4E00 + i) for i in range(500)], k=300))
+    rows = [(1, unspaced[100:130]), (2, "Zyx Wvu"), (3, "to be"), (4, "Qwerty"), (5, "to")]
+    texts = [(1, unspaced), (2, hidden(["zyx", "wvu"], 2)), (3, "To be!"), (4, "to be " * 500)]
+    texts += [(5, hidden(["qwerty", "to", "be", "wvu"], 5)), (6, unspaced[:110] + unspaced[112:])]
+    found = find_leaks(made_up.documents(spark, texts), items(spark, rows))
+    found = found.select("doc_id", "item_id", "n_words")
+    assert sorted(found.collect()) == [(1, 1, 30), (2, 2, 2), (3, 3, 2), (5, 4, 1), (6, 1, 28)]
+
+
+def test_the_seeds_find_nearly_all_that_aligning_every_pair_finds(spark):
+    edits = {
+        "replace every third": lambda i, word, rng: ["other" if i % 3 == 2 else word],
+        "replace every second": lambda i, word, rng: ["other" if i % 2 else word],
+        "delete every third": lambda i, word, rng: [word][: i % 3],
+        "insert after each": lambda i, word, rng: [word, "other"],
+        "replace at random": lambda i, word, rng: ["other" if rng.random() < 0.45 else word],
+    }
+    questions, rng = np.array([made_up.words(60, f"item {i}") for i in range(20)]), random.Random(0)
+    copies = [
+        (name, [new for i, word in enumerate(own) for new in edit(i, word, rng)])
+        for name, edit in edits.items()
+        for own in questions
+    ]
+    texts = [(i, hidden(copy, i, before=3 * i)) for i, (_, copy) in enumerate(copies)]
+    expected = {
+        (doc_id, item_id, score)
+        for doc_id, text in texts
+        for item_id, score in enumerate(align(questions, np.tile(text.split(), (20, 1)))[0])
+        if score >= 26
+    }
+    benchmark = items(spark, enumerate(map(" ".join, questions)))
+    found = find_leaks(made_up.documents(spark, texts), benchmark)
+    found = set(found.select("doc_id", "item_id", "score").collect())
+    ours, theirs = (Counter(copies[row[0]][0] for row in rows) for rows in (found, expected))
+    assert found <= expected and all(ours[name] >= 0.9 * theirs[name] > 0 for name in edits)
+
+
+def test_a_shared_prompt_is_aligned_once_and_the_summary_counts_its_items(spark):
+    prompts = [made_up.words(15, "prompt"), made_up.words(10, "short prompt")]
+    rows = [prompts[0] + made_up.words(5 + i % 30, i) for i in range(200)]
+    rows += [prompts[1] + made_up.words(i % 30, -i) + prompts[0] * (i % 2) for i in range(1, 61)]
+    passages = [prompts[0]] * 50 + [prompts[1], prompts[1] + rows[7], rows[3], rows[211], []]
+    texts = [(i, hidden(own, 1000 + i)) for i, own in enumerate(passages)]
+    benchmark = items(spark, enumerate(map(" ".join, rows)))
+    search = LeakSearch.of(made_up.documents(spark, texts), benchmark)
+    assert search.alignments.count() <= 2 * len(texts)
+
+    leaks = search.leaks().collect()
+    found = {row["doc_id"]: (n_items, best) for row, n_items, best in search.summary().collect()}
+    assert [found[i][0] for i in (0, 50, 52)] == [230, 16, 230] and 54 not in found
+    for doc_id, figures in found.items():
+        own = [(row[4], row[3], row[2], *row[5:]) for row in leaks if row["doc_id"] == doc_id]
+        assert figures == (len(own), max(own))
