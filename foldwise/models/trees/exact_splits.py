@@ -14,8 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.operators.cells import ValueCells, midpoint
+from foldwise.operators.cells import FEW_VALUES, ValueCells, midpoint
 from foldwise.session import materialize, small_table, tidy
+from foldwise.sources.datasets import is_malignant
 
 # Cuts that come this close to the best one in floating point are compared exactly.
 _NEARLY = 1 - 1e-9
@@ -46,7 +47,7 @@ def best_splits(
     counts: Sequence[tuple[int, int]],
     n_features: int,
     min_leaf: int,
-    few_values: int,
+    few_values: int = FEW_VALUES,
 ) -> dict[int, Split]:
     """For each node that has one, the split with the largest positive decrease in Gini impurity.
 
@@ -81,6 +82,26 @@ def best_splits(
         cells = cells.refine(hopeful.where("is_open"))
 
 
+def split_each_feature(samples: DataFrame, n_features: int, min_leaf: int) -> DataFrame:
+    """``feature_no, threshold, n_below, n_malignant_below, gini_decrease`` of each feature alone.
+
+    A feature has no row if none of its splits lowers the impurity.
+    """
+    counts = tuple(samples.agg(F.count_if(~is_malignant()), F.count_if(is_malignant())).first())
+    values = samples.select(is_malignant().alias("marked"), F.posexplode("features"))
+    alone = values.select("marked", F.array("pos").alias("nodes"), F.array("col").alias("features"))
+    rows = []
+    for feature, split in best_splits(alone, [counts] * n_features, 1, min_leaf).items():
+        decrease = float(2 * _exact_gain(counts, split) / sum(counts) ** 2)
+        rows.append((feature + 1, split.threshold, sum(split.below), split.below[1], decrease))
+    return small_table(
+        samples.sparkSession,
+        rows,
+        "feature_no int, threshold double, n_below bigint, n_malignant_below bigint, "
+        "gini_decrease double",
+    )
+
+
 def _hopeful_cells(cells: DataFrame, min_leaf: int) -> DataFrame:
     """The cells after which a node's best cut may lie, ``is_top``, or within which, ``is_open``."""
     before, size = F.col("before"), F.col("size")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 from functools import reduce
 
 import pyarrow as pa
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 from foldwise.functions.numeric import comparable
 from foldwise.models.trees.binning import Binning, bin_matrix
 from foldwise.models.trees.finished import GrownPlot
-from foldwise.models.trees.forest import ForestOptions, summed_support, winner
+from foldwise.models.trees.forest import ForestOptions, fit_forests, summed_support, winner
 from foldwise.models.trees.growth import Grove
 from foldwise.models.trees.nodes import GrowthRule
+from foldwise.models.trees.out_of_bag import OutOfBag
 from foldwise.models.trees.plots import Plot, in_plots, plan_stands
 from foldwise.operators.batches import as_vectors
-from foldwise.operators.evaluation import mark_best, resample_summary
+from foldwise.operators.evaluation import accuracy, mark_best, resample_summary
 from foldwise.operators.sampling import bootstrap_weights
 from foldwise.session import materialize, parallelism, small_table, tidy
 from foldwise.sources.outputs import Run, list_names, publish
@@ -86,6 +88,29 @@ def tune_forest(
     return mark_best(grid.join(summary, "mtry", "left"), [comparable("accuracy").desc(), "mtry"])
 
 
+def tune_out_of_bag(
+    train: DataFrame,
+    n_features: int,
+    mtrys: Sequence[int] = MTRY_GRID,
+    options: ForestOptions = ForestOptions(),
+) -> DataFrame:
+    """``mtry, n_judged, oob_accuracy, is_best``, from one forest per value and no resamples.
+
+    All forests draw the same bootstrap samples, so they differ only in ``mtry``.
+    """
+    forests = fit_forests(train, n_features, mtrys, options)
+
+    @tidy
+    def judge_next() -> tuple:
+        judged = OutOfBag.of(next(forests), train).predictions().where(F.col("n_judges") > 0)
+        return tuple(judged.agg(F.count("*"), accuracy()).first())
+
+    with closing(forests):
+        rows = [(mtry, *judge_next()) for mtry in mtrys]
+    table = small_table(train.sparkSession, rows, "mtry int, n_judged bigint, oob_accuracy double")
+    return mark_best(table, [F.desc("oob_accuracy"), "mtry"])
+
+
 def _confusion(rows: DataFrame, groves: Sequence[Grove], options: ForestOptions) -> DataFrame:
     """``resample, label, predicted, count`` over the rows that each resample leaves out."""
 

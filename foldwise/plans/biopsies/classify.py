@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.models.centroids import Centres, fit_kmeans
-from foldwise.models.knn import knn_classify, list_neighbors, tune_knn
+from foldwise.models.knn import knn_classify, list_neighbors, tune_knn, votes_of_others
 from foldwise.models.logistic import (
     PENALTY_GRID,
     LogisticModel,
@@ -214,6 +214,19 @@ def knn_tuned_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return knn_classify(sets.train, sets.test, k).withColumn("k", F.lit(k))
 
 
+@tidy
+def label_noise_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the samples whose diagnosis hardly any of their eleven nearest other samples share.
+
+    Ties with the eleventh count too. A sample ``is_suspect`` if at most a tenth of them agree.
+    """
+    voted = votes_of_others(read_scaled_samples(spark, data_dir), N_NEIGHBORS)
+    n_agreeing = F.try_element_at("votes", "diagnosis").alias("n_agreeing")
+    counted = voted.select("sample_id", "diagnosis", "n_neighbors", n_agreeing).fillna(0)
+    is_suspect = F.col("n_neighbors") >= F.greatest(10 * F.col("n_agreeing"), F.lit(1))
+    return counted.withColumn("is_suspect", is_suspect)
+
+
 @tidy
 def approx_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find about the eleven nearest train samples of each test sample, searching fewer cells."""

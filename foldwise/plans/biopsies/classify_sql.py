@@ -72,3 +72,14 @@ KNN_CROSS_VALIDATION = f"""
 KNN_TUNED_PREDICTIONS = f"""
     WITH best AS MATERIALIZED (SELECT k FROM ({KNN_CROSS_VALIDATION}) WHERE is_best)
     SELECT *, (FROM best) AS k FROM ({_votes("(FROM best)")})"""
+
+LABEL_NOISE_SCREENING = f"""
+    WITH {SAMPLE_TABLES},
+    neighbours AS (
+        SELECT a.sample_id, a.diagnosis, b.diagnosis AS vote
+        FROM scaled a LEFT JOIN scaled b ON a.sample_id <> b.sample_id QUALIFY {_NEARNESS} <= 11
+    )
+    SELECT sample_id, diagnosis, count(vote) AS n_neighbors,
+        count(*) FILTER (vote = diagnosis) AS n_agreeing,
+        n_neighbors > 0 AND 10 * n_agreeing <= n_neighbors AS is_suspect
+    FROM neighbours GROUP BY sample_id, diagnosis"""

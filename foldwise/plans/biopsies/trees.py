@@ -1,4 +1,4 @@
-"""Judging a forest and sizing a tree from their training samples alone."""
+"""What trees can learn from each feature, and judging them on their training samples alone."""
 
 from __future__ import annotations
 
@@ -8,17 +8,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.models.scaling import Scaler
-from foldwise.models.trees.decision_tree import DecisionTree
+from foldwise.models.trees.binning import Binning
+from foldwise.models.trees.decision_tree import DecisionTree, TreeRule
+from foldwise.models.trees.exact_splits import split_each_feature
 from foldwise.models.trees.forest import Forest, fit_forest
 from foldwise.models.trees.out_of_bag import OutOfBag
 from foldwise.models.trees.pruning import PruningStudy
+from foldwise.models.trees.tuning import tune_out_of_bag
 from foldwise.plans.biopsies.classify import DEFAULT_MTRY, write_predictions
-from foldwise.plans.biopsies.samples import FOLDS, SampleSets, read_samples
+from foldwise.plans.biopsies.samples import FOLDS, SampleSets, read_samples, read_scaled_sets
 from foldwise.session import materialize, spread, tidy
-from foldwise.sources.datasets import MALIGNANT
+from foldwise.sources.datasets import MALIGNANT, is_malignant
 from foldwise.sources.outputs import Run
 from foldwise.sources.tables import N_FEATURES
 
+REPORT_BINS = 20
+
+
+@tidy
+def feature_rank_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut each feature by rank into twenty bins of about equal size, and count their diagnoses.
+
+    Equal values share the bin of their middle rank, so a feature with many ties has fewer bins.
+    """
+    samples = read_samples(spark, data_dir)
+    cells = Binning.fit(samples, N_FEATURES, REPORT_BINS).cells(samples)
+    return cells.groupBy("feature_no", "bin_no").agg(
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.count("*").alias("n_samples"),
+        F.count_if(is_malignant()).alias("n_malignant"),
+    )
+
+
+@tidy
+def best_feature_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give for each feature, in its own units, the one threshold that best parts the diagnoses."""
+    return split_each_feature(read_samples(spark, data_dir), N_FEATURES, TreeRule().min_leaf)
+
+
+@tidy
+def forest_out_of_bag_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose a forest's features per split by out-of-bag accuracy, from one forest per value."""
+    return tune_out_of_bag(read_scaled_sets(spark, data_dir).train, N_FEATURES)
+
 
 @tidy
 def forest_out_of_bag_study(
