@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foldwise.models.trees.binning import bin_column, bin_matrix
+from foldwise.models.trees.binning import bin_matrix
 from foldwise.models.trees.finished import GrownPlot, variants
 from foldwise.models.trees.forest import Forest, winner
 from foldwise.models.trees.nodes import draws
@@ -28,7 +28,6 @@ ALL = "all"
 
 # Features are shuffled within random circles of about this many samples.
 _CIRCLE_ROWS = 256
-_ROWS_AT_ONCE = 1024
 _ABSTAINS = -1
 
 
@@ -110,32 +109,33 @@ class OutOfBag:
         )
 
     def with_donors(self) -> DataFrame:
-        """The rows, with the ids and bins of the next in their circle: ``donor_ids, donors``.
+        """The rows, once for each ``donor_id, donor`` that some of their judges, ``trees``, use.
 
-        For each tree, a judged sample takes a feature from the next one that this tree judges too.
-        That permutes exactly the judged samples. A row carries as many donors as any tree needs,
-        which grows only with the logarithm of the number of trees.
+        For each tree, a judged sample takes a feature from the next one in its circle that this
+        tree judges too. That permutes exactly the judged samples, and a sample's donors grow only
+        with the logarithm of the number of trees.
         """
         seeds = self.forest.seeds
 
         def pass_round(circle: pa.Table) -> pa.Table:
             circle = circle.take(np.argsort(scramble(~circle["sample_id"].to_numpy())))
             ids, size = circle["sample_id"].to_numpy(), len(circle)
-            judges = draws(ids, seeds) == 0
-            seats = np.where(np.tile(judges, 2), np.arange(2 * size), 2 * size)
-            following = np.minimum.accumulate(seats[:, ::-1], axis=1)[:, ::-1][:, 1 : size + 1]
-            needed = np.where(judges, following - np.arange(size), 1).max(axis=0)
-            offsets = np.append(0, np.cumsum(needed)).astype(np.int32)
-            starts = np.repeat(np.arange(size) + 1 - offsets[:-1], needed)
-            donors = (starts + np.arange(offsets[-1])) % size
-            own = circle.drop_columns("circle")
-            own = own.append_column("donor_ids", pa.ListArray.from_arrays(offsets, ids[donors]))
-            return own.append_column("donors", bin_column(bin_matrix(circle)[donors], offsets))
+            tree, row = np.nonzero(draws(ids, seeds) == 0)
+            donor = np.roll(row, -1)
+            donor[np.diff(tree, append=-1) != 0] = row[np.diff(tree, prepend=-1) != 0]
+            order = np.argsort(pair := row * size + donor, kind="stable")
+            starts = np.flatnonzero(np.diff(pair[order], prepend=-1))
+            row, donor = np.divmod(pair[order[starts]], size)
+            offsets, trees = (own.astype(np.int32) for own in (np.append(starts, len(tree)), tree))
+            own = circle.drop_columns("circle").take(row).append_column("donor_id", [ids[donor]])
+            own = own.append_column("donor", circle["bins"].take(donor))
+            return own.append_column("trees", pa.ListArray.from_arrays(offsets, trees[order]))
 
         n_circles = max(math.ceil(self.n_rows / _CIRCLE_ROWS), 1)
         seated = self.rows.withColumn("circle", F.pmod(F.xxhash64("sample_id"), F.lit(n_circles)))
         tasks = max(self.rows.rdd.getNumPartitions(), parallelism(self.rows.sparkSession))
-        schema = f"{self.rows.schema.toNullable().toDDL()}, donor_ids array<bigint>, donors binary"
+        added = StructType.fromDDL("donor_id bigint, donor binary, trees array<int>")
+        schema = StructType([*self.rows.schema.toNullable(), *added])
         circles = seated.repartition(tasks, "circle").groupBy("circle")
         return circles.applyInArrow(pass_round, schema)
 
@@ -169,12 +169,11 @@ class OutOfBag:
 
     def _marks(self) -> DataFrame:
         """``n_judged`` and ``n_right`` by tree, class and shuffled feature; feature 0 is none."""
-        shape = len(self.forest.binning.thresholds) + 1, len(self.forest.classes)
+        n_classes = len(self.forest.classes)
 
         def mark(plots: list[GrownPlot], rows: pa.Table) -> Iterator[pa.Table]:
             for plot in plots:
-                counts = sum(_mark(plot, part, shape[1]) for part in rows.to_batches(_ROWS_AT_ONCE))
-                counts = counts.reshape(shape[0], len(plot.seeds), shape[1], 2)
+                counts = _mark(plot, rows, n_classes)
                 feature_no, tree, label = found = np.nonzero(counts.any(axis=3))
                 figures = counts[found].sum(axis=1), counts[found][:, 1].copy()
                 yield pa.table([tree + plot.first_tree, label, feature_no, *figures], names)
@@ -183,18 +182,19 @@ class OutOfBag:
         schema = StructType.fromDDL(schema)
         names = schema.names
         sums = (F.sum(name).alias(name) for name in ("n_judged", "n_right"))
-        return self.forest.gather(materialize(self.with_donors()), mark, schema, *sums)
+        paired = self.with_donors().drop("sample_id", "donor_id")
+        return self.forest.gather(materialize(paired, drop_shuffle_files=True), mark, schema, *sums)
 
 
-def _mark(plot: GrownPlot, rows: pa.RecordBatch, n_classes: int) -> np.ndarray:
-    """For each variant, the plot's wrong and right votes by tree and class, in one line."""
-    tree, row = np.nonzero(draws(rows["sample_id"].to_numpy(), plot.seeds) == 0)
-    donor_ids, n_donors = rows["donor_ids"].flatten().to_numpy(), rows["donor_ids"].value_lengths()
-    lines = np.where(draws(donor_ids, plot.seeds) == 0, np.arange(len(donor_ids)), len(donor_ids))
-    donor = np.minimum.reduceat(lines, np.cumsum(n_donors) - n_donors, axis=1)[tree, row]
+def _mark(plot: GrownPlot, rows: pa.Table, n_classes: int) -> np.ndarray:
+    """The plot's wrong and right votes, by variant, tree and class."""
+    judges = rows["trees"].combine_chunks()
+    tree, row = judges.flatten().to_numpy() - plot.first_tree, judges.value_parent_indices()
+    is_here = (0 <= tree) & (tree < len(plot.seeds))
+    tree, row = tree[is_here], row.to_numpy()[is_here]
     labels, counts = rows["label"].to_numpy()[row], []
-    for variant, (_, bins) in enumerate(variants(rows)):
-        votes = plot.votes(bins, donor if variant else row, tree)
+    for bins in variants(rows):
+        votes = plot.votes(bins, row, tree)
         cells = 2 * (tree * n_classes + labels) + (votes == labels)
         counts.append(np.bincount(cells[votes >= 0], minlength=2 * len(plot.seeds) * n_classes))
-    return np.stack(counts)
+    return np.reshape(counts, (-1, len(plot.seeds), n_classes, 2))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,18 @@ def as_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel()))
 
 
+def joined_batches(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of about ``n_bytes``, none of them empty."""
+    waiting, size = [], 0
+    for batch in filter(len, batches):
+        if waiting and size + batch.nbytes > n_bytes:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+        waiting, size = [*waiting, batch], size + batch.nbytes
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def pack(rows: pa.RecordBatch | pa.Table) -> bytes:
     """Many rows as one binary value, which Spark moves without touching each row."""
     sink = pa.BufferOutputStream()

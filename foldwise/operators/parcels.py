@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from foldwise.operators.batches import pack, unpack
+from foldwise.operators.batches import joined_batches, pack, unpack
 from foldwise.operators.joins import broadcast_limit, lookup, measured_bytes
 from foldwise.session import materialize, parallelism
 
@@ -31,10 +31,10 @@ _ROWS_AT_ONCE = 20_000
 
 
 def make_parcels(rows: DataFrame, route: Route) -> DataFrame:
-    """``host, rows``: the packed rows that each batch has for each host."""
+    """``host, rows``: the packed rows that each lane's worth of input has for each host."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        for batch in joined_batches(batches, _LANE_BYTES):
             for host, positions in route(batch):
                 yield pa.record_batch({"host": [host], "rows": [pack(batch.take(positions))]})
 
