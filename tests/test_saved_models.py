@@ -8,7 +8,7 @@ import pytest
 
 from foldwise.models.centroids import Centres
 from foldwise.models.factors.model import FactorModel
-from foldwise.models.trees.forest import Forest
+from foldwise.models.trees.stand import Stand
 from foldwise.operators.evaluation import roc_table
 from foldwise.plans import vectors
 from foldwise.plans.biopsies import classify, lab
@@ -54,7 +54,7 @@ def test_sheets_are_classified_by_the_saved_models(spark, medium_dir, tmp_path,
         patch.setattr(lab, "classify_by_forest", stop)
         with pytest.raises(InterruptedError):
             lab.saved_models_lab_report(spark, medium_dir, tmp_path)
-    monkeypatch.setattr(Forest, "fit", stop)
+    monkeypatch.setattr(Stand, "grow", stop)
     found = lab.saved_models_lab_report(spark, medium_dir, tmp_path).collect()
 
     sheets = scaled_sheets(medium_dir)
