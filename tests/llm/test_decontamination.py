@@ -108,7 +108,7 @@ def test_odd_rows_on_both_sides(spark, odd_docs):
 
     given_rows = odd_docs.collect()
     kept = sorted(drop_leaking(odd_docs, benchmark).collect(), key=str)
-    assert kept == sorted((given_rows[i] for i in (0, 1, 2, 3, 6, 10)), key=str)
+    assert kept == sorted((given_rows[i] for i in (0, 1, 2, 6, 10)), key=str)
 
 
 def test_a_very_long_item_that_leaks_whole_is_aligned_in_segments(spark):
