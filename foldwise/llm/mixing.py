@@ -88,7 +88,8 @@ class SizedCorpus:
 
     Null is a source like any other, and the last one in ``source_sizes``, which is in code point
     order. A null text has no words. Rows with null or repeated ids each count, under a ``serial``
-    of their own. Other columns are not read.
+    of their own. Other columns are not read. An empty table has no sources and gives an empty mix,
+    and more than ``MAX_SOURCES`` sources are refused with an error.
     """
 
     rows: DataFrame

@@ -6,6 +6,7 @@ The true records are those that this chain reaches from offset 0. Pointer jumpin
 logarithmically many steps: first within each range, then between the ranges.
 
 Tasks open the files through ``pyarrow.fs``, so the folder must be one that every executor reaches.
+That takes its credentials from the executors' environment, not from the session's Hadoop settings.
 """
 
 from __future__ import annotations
