@@ -66,7 +66,9 @@ def best_splits(
         schema = "node int, n_rows double, n_malignant double, reached double"
         table = cells.table().withColumn("node", F.expr(f"int(group div {n_features})"))
         table = table.join(F.broadcast(small_table(rows.sparkSession, figures, schema)), "node")
-        hopeful = materialize(_hopeful_cells(table, min_leaf))
+        hopeful = _hopeful_cells(table, min_leaf)
+        if max(map(sum, counts)) > few_values:
+            hopeful = materialize(hopeful, drop_shuffle_files=True)
 
         malignant = F.col("marked_before") + F.col("n_marked")
         below = F.col("before") + F.col("size") - malignant, malignant

@@ -2,6 +2,7 @@
 
 Whether a tree drew a sample follows from the tree's seed and the sample's id, so no table of
 bootstrap samples is ever made. A sample is sent once to each host that it reaches, for all trees.
+A shared crown has seen every sample, but only in nodes so large that no one of them moves a split.
 """
 
 from __future__ import annotations
