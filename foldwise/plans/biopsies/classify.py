@@ -39,8 +39,8 @@ from foldwise.sources.tables import N_FEATURES
 N_NEIGHBORS = 11
 DEFAULT_MTRY = 5
 # The share of the safe search radius within which the approximate neighbour search looks.
-# This one finds about 98% of the true neighbours.
-APPROXIMATE_REACH = 0.4
+# This one finds about 99% of the true neighbours.
+APPROXIMATE_REACH = 0.5
 
 _PREDICTION_COLUMNS = ("sample_id", "diagnosis", "p_malignant", "predicted")
 
