@@ -2,7 +2,7 @@
 
 Whether a tree drew a sample follows from the tree's seed and the sample's id, so no table of
 bootstrap samples is ever made. A sample is sent once to each host that it reaches, for all trees.
-A shared crown has seen every sample, but only in nodes so large that no one of them moves a split.
+A shared crown has seen every sample, but only in nodes so large that a single one hardly counts.
 """
 
 from __future__ import annotations
@@ -177,11 +177,11 @@ class OutOfBag:
                 counts = _mark(plot, rows, n_classes)
                 feature_no, tree, label = found = np.nonzero(counts.any(axis=3))
                 figures = counts[found].sum(axis=1), counts[found][:, 1].copy()
-                yield pa.table([tree + plot.first_tree, label, feature_no, *figures], names)
+                yield pa.table([tree + plot.first_tree, label, feature_no, *figures], schema.names)
 
-        schema = "tree int, label int, feature_no int, n_judged bigint, n_right bigint"
-        schema = StructType.fromDDL(schema)
-        names = schema.names
+        schema = StructType.fromDDL(
+            "tree int, label int, feature_no int, n_judged bigint, n_right bigint"
+        )
         sums = (F.sum(name).alias(name) for name in ("n_judged", "n_right"))
         paired = self.with_donors().drop("sample_id", "donor_id")
         return self.forest.gather(materialize(paired, drop_shuffle_files=True), mark, schema, *sums)
