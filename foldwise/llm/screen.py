@@ -14,9 +14,9 @@ from foldwise.operators.batches import scramble
 
 # The screen has a byte per slot, 64 MB at most. With more keys it only lets more others through.
 _MAX_SLOTS = 1 << 26
-_SLOTS_PER_KEY = 1 << 12
+_SLOTS_PER_KEY = 1 << 8
 _SLOTS_PER_PAGE = 1 << 16
-_PROBES = 3
+_PROBES = 6
 
 
 def _slots(keys: np.ndarray, probe: int, size: int) -> np.ndarray:
@@ -56,4 +56,5 @@ def screened(keys: np.ndarray, screen: np.ndarray) -> tuple[np.ndarray, np.ndarr
     levels = levels[passing]
     for probe in range(1, _PROBES):
         levels = np.minimum(levels, screen[_slots(keys[passing], probe, len(screen))])
-    return passing[levels > 0], levels[levels > 0]
+        passing, levels = passing[levels > 0], levels[levels > 0]
+    return passing, levels
