@@ -10,7 +10,8 @@ A bucket may hold any share of the corpus, so its pairs are never listed:
 3. A node of another bucket can only have a further link if enough of its shingles occur outside its
    component. Counting that rules out the texts that merely share boilerplate. The shingles that
    are private to either text count against a pair, so one of the two must be *plain*: have so few
-   that it could link to another like itself.
+   that it could link to another like itself. They also limit how long a partner may be, so a node
+   leaves every bucket in which no text has a fitting length.
 4. The remaining nodes are compared in bounded tiles, which emit only a spanning forest. Nodes of a
    bucket's main component are not compared with each other, and nor are those that are not plain.
 """
@@ -105,7 +106,11 @@ def _in_unsettled_buckets(members: DataFrame) -> DataFrame:
 
 
 def _linkable(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """``node, bytes, is_plain`` of the texts of which other components hold enough for a link."""
+    """The texts of which other components hold enough for a link.
+
+    The columns are ``node, bytes, weight, room, is_plain``. The ``room`` is the greatest weight
+    that a partner may have, even if it holds all those shingles.
+    """
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in portions(batches):
@@ -115,12 +120,21 @@ def _linkable(texts: DataFrame, likeness: Likeness) -> DataFrame:
     sized = texts.select("node", "component", F.octet_length("text").alias("bytes"), "text")
     units = sized.mapInArrow(shingle, "node bigint, component bigint, bytes int, unit bigint")
     spread = units.groupBy("unit").agg((F.min("component") != F.max("component")).alias("shared"))
-    share = F.count("shared") / F.count("*")
-    marked = lookup(units, store(spread.where("shared")), "unit")
-    shares = marked.groupBy("node", "bytes").agg(share.alias("share"))
-    share, least = F.col("share"), likeness.threshold - _ROUNDING
-    is_plain = (share >= least * (2 - share)).alias("is_plain")
-    return shares.where(share >= least).select("node", "bytes", is_plain)
+    marked = lookup(units, store(spread.where("shared")), "unit").groupBy("node", "bytes")
+    counted = marked.agg(F.count("shared").alias("shared"), F.count("*").alias("weight"))
+    shared, weight, least = F.col("shared"), F.col("weight"), likeness.threshold - _ROUNDING
+    room = (shared / max(least, _ROUNDING) - (weight - shared)).alias("room")
+    linkable = counted.where(shared >= least * weight)
+    return linkable.select("node", "bytes", "weight", room, (room >= weight).alias("is_plain"))
+
+
+def _with_fitting_partner(members: DataFrame) -> DataFrame:
+    """The members that have room for their bucket's lightest text, and fit its roomiest."""
+    limits = members.groupBy("band").agg(
+        F.min("weight").alias("lightest"), F.max("room").alias("roomiest"), F.count("*").alias("n")
+    )
+    placed = lookup(members, store(limits.where("n > 1").drop("n")), "band", "inner")
+    return store(placed.where("room >= lightest AND weight <= roomiest").select(*members.columns))
 
 
 def _tiles(members: DataFrame, block_bytes: int) -> DataFrame:
@@ -201,7 +215,7 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFr
     if members.isEmpty():
         return components
     texts = materialize(texts.join(members.select("node", "component").distinct(), "node"))
-    members = store(members.join(_linkable(texts, likeness), "node"))
+    members = _with_fitting_partner(store(members.join(_linkable(texts, likeness), "node")))
     if members.isEmpty():
         return components
     tiles = plain_lookup(_tiles(members, likeness.block_bytes), texts, "node", "inner")

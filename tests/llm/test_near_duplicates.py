@@ -158,3 +158,34 @@ def test_tiles_pair_only_texts_of_which_one_is_plain_and_one_outside_the_main_co
         return len(seats)
 
     assert met(400) <= 4 * met(100)
+
+
+def form_letter(number):
+    """110 words, of which three are filled in. All are made up for the test."""
+    words = made_up.words(110, "form")
+    for place in random.Random(number).sample(range(110), 3):
+        words[place] = f"name{number}"
+    return " ".join(words)
+
+
+def test_form_letters_without_room_for_any_partner_enter_no_tile(spark, monkeypatch):
+    compare, seated = near_duplicates._tile_links, []
+
+    def counting(tiles, likeness):
+        seated.append(tiles.select("node").distinct().count())
+        return compare(tiles, likeness)
+
+    monkeypatch.setattr(near_duplicates, "_tile_links", counting)
+    rows = [(i, form_letter(i)) for i in range(600)]
+    expected = plain_classes(rows)
+    assert len(set(expected.values())) < len(rows)
+    assert class_ids(made_up.documents(spark, rows)) == expected
+    assert 0 < sum(seated) < len(rows) / 4
+
+
+def test_form_letters_still_meet_the_shorter_texts_that_they_have_room_for(spark):
+    texts = [form_letter(i) for i in range(200)]
+    texts += [" ".join(text.replace("name", "other").split()[:100]) for text in texts]
+    texts += [" ".join(word for word in text.split() if "name" not in word) for text in texts[:200]]
+    rows = list(enumerate(texts))
+    assert class_ids(made_up.documents(spark, rows)) == plain_classes(rows)
