@@ -5,8 +5,8 @@ So it lists every candidate in its byte range, with the offset at which its succ
 The true records are those that this chain reaches from offset 0. Pointer jumping finds them in
 logarithmically many steps: first within each range, then between the ranges.
 
-Tasks open the files through ``pyarrow.fs``, so the folder must be one that every executor reaches.
-That takes its credentials from the executors' environment, not from the session's Hadoop settings.
+Tasks open the files themselves, with the session's ``Storage`` settings, so the folder must be one
+that every executor reaches. A scheme that they cannot open is refused before any work starts.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from foldwise.llm import warc_records as records
 from foldwise.llm.documents import id_order
+from foldwise.llm.storage import Storage
 from foldwise.operators.joins import lookup
 from foldwise.session import materialize, parallelism, store, tidy
 from foldwise.sources.outputs import make_folder, publishing
@@ -38,14 +39,6 @@ RECORD_SCHEMA = (
 )
 
 
-def _file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system behind a qualified Hadoop path, and the path in its terms."""
-    scheme, authority, rest = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", path).groups()
-    scheme = "s3" if scheme == "s3a" else scheme
-    files, root = fs.FileSystem.from_uri(f"{scheme}://{authority or ''}/")
-    return files, root.rstrip("/") + rest
-
-
 def _record_id(page_id: int | None, url: str, content: bytes) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {content.hex()} {url}').urn}>"
 
@@ -93,6 +86,7 @@ def write_archives(
     columns are not read. The folder appears whole or not at all, and is empty without pages.
     """
     spark, payload = pages.sparkSession, F.coalesce("html", F.lit("")).cast("binary")
+    storage = Storage.of(spark, folder)
     pages = pages.select(
         "page_id",
         F.make_valid_utf8(F.coalesce("url", F.lit("about:blank"))).alias("url"),
@@ -106,7 +100,7 @@ def write_archives(
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (head := next(batches, None)) is None:
             return
-        files, parent = _file_system(draft)
+        files, parent = storage.open(draft)
         name = f"part-{TaskContext.get().partitionId():05d}.warc{'.gz' if compress else ''}"
         # Readers skip this name. A task that runs again replaces its earlier file as a whole.
         attempt = f"{parent}/_attempt-{uuid.uuid4().hex}"
@@ -124,9 +118,11 @@ def write_archives(
 
 
 @contextmanager
-def _open_range(path: str, start: int, end: int) -> Iterator[tuple[bytes, records.Reader]]:
+def _open_range(
+    path: str, start: int, end: int, storage: Storage
+) -> Iterator[tuple[bytes, records.Reader]]:
     """A byte range, and a reader that only goes back to the file for what lies outside it."""
-    files, location = _file_system(path)
+    files, location = storage.open(path)
     with files.open_input_file(location) as file:
         content, size = file.read_at(end - start, start), file.size()
 
@@ -138,9 +134,11 @@ def _open_range(path: str, start: int, end: int) -> Iterator[tuple[bytes, record
         yield content, read
 
 
-def find_candidates(path: str, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+def find_candidates(
+    path: str, start: int, end: int, storage: Storage = Storage()
+) -> tuple[np.ndarray, np.ndarray]:
     """The offsets in a range at which a well-formed record seems to start, and its successor's."""
-    with _open_range(path, start, end) as (content, read):
+    with _open_range(path, start, end, storage) as (content, read):
         if read(0, len(records.GZIP_MAGIC)) == records.GZIP_MAGIC:
             magic, record_end = records.GZIP_MAGIC, records.gzip_record_end
         else:
@@ -165,9 +163,9 @@ def follow_chains(
     return successors[jump], reached
 
 
-def _scan_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan_ranges(storage: Storage, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for span in chain.from_iterable(batch.to_pylist() for batch in batches):
-        offsets, successors = find_candidates(**span)
+        offsets, successors = find_candidates(**span, storage=storage)
         exits, _ = follow_chains(offsets, successors)
         found = span | {"offsets": offsets, "successors": successors, "exits": exits}
         yield pa.record_batch({name: [value] for name, value in found.items()})
@@ -204,6 +202,7 @@ def read_archives(
     whose chain breaks off is an error; with ``allow_damage`` it gives the records before the break.
     Empty files and folders give no rows.
     """
+    storage = Storage.of(spark, path)
     listing = spark.read.format("binaryFile").load(path)
     files = materialize(listing.where(F.col("length") > 0).select("path", "length"))
     per_file = F.ceil(F.col("length") / range_bytes)
@@ -215,7 +214,7 @@ def read_archives(
     tasks = max(parallelism(spark), total * range_bytes >> 27)
     lists = ", ".join(f"{name} array<bigint>" for name in ("offsets", "successors", "exits"))
     scanned = ranges.repartition(tasks).mapInArrow(
-        _scan_ranges, f"path string, start bigint, end bigint, {lists}"
+        partial(_scan_ranges, storage), f"path string, start bigint, end bigint, {lists}"
     )
     candidates = materialize(scanned)
 
@@ -226,7 +225,7 @@ def read_archives(
 
     def read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for span in chain.from_iterable(batch.to_struct_array() for batch in batches):
-            rows = _verified_records(**span.as_py(), allow_damage=allow_damage)
+            rows = _verified_records(**span.as_py(), allow_damage=allow_damage, storage=storage)
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
     return entered.repartition(tasks).mapInArrow(read_records, RECORD_SCHEMA)
@@ -240,13 +239,14 @@ def _verified_records(
     successors: list[int],
     offset: int,
     allow_damage: bool,
+    storage: Storage,
 ) -> Iterator[tuple]:
     """The candidates of a range that the chain reaches from ``offset``, decoded."""
     links = np.array([offsets, successors], np.int64)
     links = links[:, follow_chains(*links, offset)[1]]
     if (last := links[1].max(initial=offset)) < end and not allow_damage:
         raise ValueError(f"no WARC record starts at byte {last} of {path}")
-    with _open_range(path, start, end) as (_, read):
+    with _open_range(path, start, end, storage) as (_, read):
         for first, after in links.T.tolist():
             headers, payload = records.decode_record(read(first, after - first))
             yield path, first, headers, payload, records.payload_digest(payload)
