@@ -9,6 +9,7 @@ from foldwise.functions.vectors import euclidean, vector_literal
 from foldwise.models.feature_tree import FeatureDistances
 from foldwise.models.pca import PrincipalComponents
 from foldwise.models.scaling import Scaler, feature_values
+from foldwise.operators.distance_moments import DistanceMoments
 from foldwise.operators.distance_sums import distance_sums
 from foldwise.operators.joins import lookup
 from foldwise.operators.neighbors import PointIndex
@@ -93,6 +94,38 @@ def class_distances(samples: DataFrame) -> DataFrame:
     return summed.select("sample_id", "diagnosis", *means)
 
 
+def enclosed_class_distances(samples: DataFrame) -> DataFrame:
+    """Estimates of the ``class_distances``, each with the ``least`` and ``most`` that it can be."""
+    class_no = is_malignant().cast("int")
+    moments = DistanceMoments.fit(samples, "sample_id", class_no, n_classes=2)
+    sizes = dict(samples.groupBy(class_no).count().collect())
+    means = {}
+    for number, name in enumerate(["benign", "malignant"]):
+        others = sizes.get(number, 0) - (class_no == number).cast("int")
+        for prefix, figure in {"mean": "estimate", "least": "least", "most": "most"}.items():
+            means[f"{prefix}_to_{name}"] = F.try_divide(F.col("sums")[figure][number], others)
+    summed = samples.select("sample_id", "diagnosis", moments.sums(F.col("features")).alias("sums"))
+    return summed.withColumns(means).drop("sums")
+
+
+def close_vectors(samples: DataFrame, radius: float) -> DataFrame:
+    """The ``distance`` of each pair of distinct vectors within ``radius``.
+
+    Each side, ``_a`` and ``_b``, has its first ``sample``, its ``copies`` and how many of them are
+    ``malignant``. A vector with several copies is also paired with itself, in one row.
+    """
+    figures = {
+        "sample": F.min("sample_id"),
+        "copies": F.count("*"),
+        "malignant": F.count_if(is_malignant()),
+    }
+    vectors = materialize(samples.groupBy("features").agg(*figures.values()))
+    a, b = (vectors.toDF("features", *(f"{name}_{side}" for name in figures)) for side in "ab")
+    index = PointIndex.build(b, "sample_b")
+    pairs = index.within(spread(a, "sample_a"), radius, ordered=("sample_a", "sample_b"))
+    return pairs.where("sample_a < sample_b OR copies_a > 1")
+
+
 def close_pairs(samples: DataFrame, radius: float) -> DataFrame:
     """``sample_a, sample_b, distance, same_diagnosis`` of the pairs within ``radius``.
 
@@ -170,6 +203,18 @@ def sample_class_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_distances(read_scaled_samples(spark, data_dir))
 
 
+@tidy
+def approx_class_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate every sample's mean distance to each class in linear time, with sure bounds."""
+    return enclosed_class_distances(read_scaled_samples(spark, data_dir))
+
+
+@tidy
+def close_vector_pairs(spark: SparkSession, data_dir: str, radius: float = 1.0) -> DataFrame:
+    """List the distinct vectors within ``radius`` of each other, with their copies counted."""
+    return close_vectors(read_scaled_samples(spark, data_dir), radius)
+
+
 @tidy
 def close_sample_pairs(spark: SparkSession, data_dir: str, radius: float = 1.0) -> DataFrame:
     """List the pairs of samples within ``radius`` in z-scores, and whether diagnoses agree."""

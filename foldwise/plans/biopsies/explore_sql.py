@@ -41,6 +41,19 @@ CLOSE_SAMPLE_PAIRS = f"""
         a.diagnosis = b.diagnosis AS same_diagnosis
     FROM scaled a JOIN scaled b ON a.sample_id < b.sample_id WHERE distance <= 1"""
 
+CLOSE_VECTOR_PAIRS = f"""
+    WITH {SAMPLE_TABLES},
+    distinct_vectors AS (
+        SELECT z, min(sample_id) AS first_id, count(*) AS copies,
+            count(*) FILTER (diagnosis = 'M') AS malignant
+        FROM scaled GROUP BY z
+    )
+    SELECT a.first_id AS sample_a, a.copies AS copies_a, a.malignant AS malignant_a,
+        b.first_id AS sample_b, b.copies AS copies_b, b.malignant AS malignant_b,
+        list_distance(a.z, b.z) AS distance
+    FROM distinct_vectors a JOIN distinct_vectors b ON a.first_id <= b.first_id
+    WHERE distance <= 1 AND (a.first_id < b.first_id OR a.copies > 1)"""
+
 FEATURE_DISTANCE_HEATMAP = f"""
     WITH {SAMPLE_TABLES},
     distances AS (
