@@ -8,6 +8,7 @@ rest on few ratings towards zero. Predictions are not clipped, and are null for
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,13 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.operators.evaluation import mark_best, rmse
-from foldwise.operators.joins import lookup, lookups
-from foldwise.session import materialize, small_table
+from foldwise.operators.joins import Placement, lookup, lookups
+from foldwise.session import cached, materialize, parallelism, small_table
 from foldwise.sources.outputs import publish_together
 
 DEFAULT_LAM = 4.75
 LAM_GRID = tuple(step / 4 for step in range(41))
 
+# Larger partitions need fewer partial sums per id.
+_RATINGS_PER_REFIT_TASK = 16_000_000
+
 
 def shrunk_mean(total: Column, count: Column, lam: float) -> Column:
     """A mean pulled towards zero, as if ``lam`` more values of zero had been seen."""
@@ -252,28 +256,41 @@ def fit_converged_bias(
     This minimises the squared error plus ``lam`` times the squared effects, with ``mu`` fixed.
     Plain alternation crawls in one direction: raising all movies while lowering all users leaves
     the predictions alone. The best such shift has a closed form, so each iteration applies it.
+
+    The ratings are placed once by user and once by movie. Iterations move only effects and sums.
     """
     ratings = ratings.select("user_id", "movie_id", "rating")
     start = MovieEffects.fit(ratings)
+    tasks = _task_count(start, _RATINGS_PER_REFIT_TASK)
+    by_user, by_movie = (Placement.of(ratings, key, tasks) for key in ("user_id", "movie_id"))
 
-    def refit(key: str, name: str, other: DataFrame) -> DataFrame:
-        other_key, other_effect = other.columns
+    def refit(key: str, name: str, placed: Placement, other: DataFrame) -> DataFrame:
+        _, other_effect = other.columns
         deviation = F.sum(F.col("rating") - start.mean() - F.col(other_effect))
-        grouped = lookup(ratings, other, other_key).groupBy(key)
+        grouped = placed.lookup(other).groupBy(key)
         count = F.count("*")
         return grouped.agg(count.alias("n_ratings"), shrunk_mean(deviation, count, lam).alias(name))
 
     movies = start.totals.select("movie_id", "n_ratings", start.effect(lam).alias("b_i"))
-    for _ in range(max_iterations):
-        users = materialize(refit("user_id", "b_u", movies.select("movie_id", "b_i")))
-        answers = refit("movie_id", "answer", users.select("user_id", "b_u"))
-        compared = materialize(answers.join(movies.drop("n_ratings"), "movie_id"))
-        gaps = compared.select(F.abs(F.col("answer") - F.col("b_i")).alias("gap"), "answer")
-        both_sides = gaps.union(users.select(F.lit(0.0), -F.col("b_u")))
-        largest_gap, excess = both_sides.agg(F.max("gap"), F.avg("answer")).collect()[0]
-        if (largest_gap or 0.0) <= tolerance:
-            return BiasModel(start.mu, lam, movies, users)
-        count = F.col("n_ratings")
-        shifted = F.col("answer") - shrunk_mean(count * excess, count, lam)
-        movies = compared.select("movie_id", "n_ratings", shifted.alias("b_i"))
+    with cached(by_user.rows), cached(by_movie.rows):
+        # Only a cache that is already filled tells the planner how it is partitioned.
+        by_user.rows.count()
+        by_movie.rows.count()
+        for _ in range(max_iterations):
+            users = materialize(refit("user_id", "b_u", by_movie, movies.select("movie_id", "b_i")))
+            answers = refit("movie_id", "answer", by_user, users.select("user_id", "b_u"))
+            compared = materialize(answers.join(movies.drop("n_ratings"), "movie_id"))
+            gaps = compared.select(F.abs(F.col("answer") - F.col("b_i")).alias("gap"), "answer")
+            both_sides = gaps.union(users.select(F.lit(0.0), -F.col("b_u")))
+            largest_gap, excess = both_sides.agg(F.max("gap"), F.avg("answer")).collect()[0]
+            if (largest_gap or 0.0) <= tolerance:
+                return BiasModel(start.mu, lam, movies, users)
+            count = F.col("n_ratings")
+            shifted = F.col("answer") - shrunk_mean(count * excess, count, lam)
+            movies = compared.select("movie_id", "n_ratings", shifted.alias("b_i"))
     raise RuntimeError(f"the effects did not agree within {max_iterations} iterations")
+
+
+def _task_count(movies: MovieEffects, ratings_per_task: int) -> int:
+    cores = parallelism(movies.totals.sparkSession)
+    return cores * max(math.ceil(movies.n_ratings / (cores * ratings_per_task)), 1)
