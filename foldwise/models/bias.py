@@ -23,6 +23,11 @@ from foldwise.sources.outputs import publish_together
 DEFAULT_LAM = 4.75
 LAM_GRID = tuple(step / 4 for step in range(41))
 
+# Each task that sees a user sends one sum per shrinkage, which can approach one per rating. Beyond
+# a few shrinkages and this many sums, it is cheaper to bring each user's ratings together first.
+_FEW_LAMS = 3
+_SCATTERED_SUMS = 1 << 25
+_RATINGS_PER_PATH_TASK = 2_000_000
 # Larger partitions need fewer partial sums per id.
 _RATINGS_PER_REFIT_TASK = 16_000_000
 
@@ -166,6 +171,9 @@ class BiasPath:
             for i, (deviation, lam) in enumerate(zip(deviations, lams))
         ]
         rows = movies.attach(ratings.select("user_id", "movie_id", "rating"))
+        if len(lams) > _FEW_LAMS and len(lams) * movies.n_ratings > _SCATTERED_SUMS:
+            tasks = _task_count(movies, _RATINGS_PER_PATH_TASK)
+            rows = Placement.of(rows.drop("movie_id"), "user_id", tasks, source=ratings).rows
         users = rows.groupBy("user_id").agg(count.alias("n_ratings"), *effects)
         return cls(tuple(lams), movies, materialize(users))
 
