@@ -6,7 +6,8 @@ from pyspark.sql.types import StructType
 
 from foldwise.operators.batches import pack
 from foldwise.operators.parcels import PARCEL_SCHEMA, visit_hosts
-from foldwise.session import small_table
+from foldwise.session import materialize, session_settings, small_table
+from tests.metrics import recorded_tasks
 
 
 def test_a_long_lane_streams_past_a_host_that_is_opened_once(spark, no_broadcast):
@@ -22,3 +23,16 @@ def test_a_long_lane_streams_past_a_host_that_is_opened_once(spark, no_broadcast
     turns, ids = zip(*sorted(visits.collect()))
     assert turns == tuple(range(1, 11)) and set(map(len, ids)) == {1000}
     assert sorted(np.concatenate(ids)) == list(range(10_000))
+
+
+def test_hosts_too_large_to_broadcast_are_shuffled_once(spark, tmp_path):
+    rng, n_hosts, size = np.random.default_rng(0), 20, 100_000
+    contents = [(host, rng.bytes(size)) for host in range(n_hosts)]
+    hosts = materialize(small_table(spark, contents, "host bigint, content binary"))
+    packed = [(host, pack(pa.table({"id": [host]}))) for host in range(n_hosts)]
+    parcels = small_table(spark, packed, PARCEL_SCHEMA).coalesce(1)
+    threshold = {"spark.sql.autoBroadcastJoinThreshold": "64k"}
+    with session_settings(spark, threshold), recorded_tasks(spark, tmp_path) as tasks:
+        visits = visit_hosts(parcels, hosts, lambda *own: own[2:], StructType.fromDDL("id bigint"))
+        assert sorted(visits.collect()) == [(host,) for host in range(n_hosts)]
+    assert tasks.total("Shuffle Write Metrics", "Shuffle Bytes Written") < 1.2 * n_hosts * size
