@@ -1,77 +1,5 @@
-"""Files that tasks open themselves, in the storage that the session is set up for.
+"""The storage in which tasks open archives."""
 
-Python workers cannot reach Hadoop's file systems and use Arrow's instead. The session's settings
-are read once and travel with the tasks, so both look at the same store under the same account.
-"""
+from foldwise.sources.storage import SCHEMES, Storage
 
-from __future__ import annotations
-
-import re
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-
-from pyarrow import fs
-from pyspark.sql import SparkSession
-
-from foldwise.session import locate
-
-SCHEMES = ("file", "hdfs", "viewfs", "s3", "s3a", "gs")
-
-# Hadoop's settings under ``fs.s3a.``, and what Arrow calls them.
-_S3_OPTIONS = {
-    "access.key": "access_key",
-    "secret.key": "secret_key",
-    "session.token": "session_token",
-    "endpoint": "endpoint_override",
-    "endpoint.region": "region",
-}
-
-
-def _parts(path: str) -> tuple[str, str, str]:
-    """The scheme, the authority and the rest of a qualified Hadoop path."""
-    return re.fullmatch(r"([\w+.-]+):(?://([^/]*))?(.*)", path).groups("")
-
-
-@dataclass(frozen=True)
-class Storage:
-    """The Hadoop settings that a task needs to open files. They may hold keys, and never print."""
-
-    settings: Mapping[str, str] = field(default_factory=dict, repr=False)
-
-    @classmethod
-    def of(cls, spark: SparkSession, path: str) -> Storage:
-        """The session's settings for ``path``. A scheme that tasks cannot open is refused."""
-        named = re.match(r"([\w+.-]+):/", str(path))
-        scheme = named[1] if named else locate(spark, path)[0].getUri().getScheme()
-        if scheme not in SCHEMES:
-            raise ValueError(f"tasks cannot open {scheme} paths; use one of {', '.join(SCHEMES)}")
-        hadoop, settings = spark._jsparkSession.sessionState().newHadoopConf(), {}
-        prefixes = {"hdfs": ["dfs."], "viewfs": ["dfs.", "fs.viewfs."]}
-        prefixes |= dict.fromkeys(["s3", "s3a"], ["fs.s3a."])
-        for prefix in prefixes.get(scheme, []):
-            own = hadoop.getPropsWithPrefix(prefix)
-            settings |= {prefix + name: own[name] for name in own}
-        return cls(settings)
-
-    def open(self, path: str) -> tuple[fs.FileSystem, str]:
-        """The Arrow file system behind a qualified Hadoop path, and the path in its terms.
-
-        What the settings do not give, such as any ``gs`` account, is the executor's default.
-        """
-        scheme, authority, rest = _parts(path)
-        if scheme in ("s3", "s3a"):
-            return fs.S3FileSystem(**self._s3_options(authority)), authority + rest
-        if scheme in ("hdfs", "viewfs"):
-            host = f"{scheme}://{authority}" if authority else "default"
-            return fs.HadoopFileSystem(host, 0, extra_conf=dict(self.settings)), rest
-        files, root = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
-        return files, root.rstrip("/") + rest
-
-    def _s3_options(self, bucket: str) -> dict[str, str]:
-        def setting(name: str) -> str | None:
-            general = self.settings.get(f"fs.s3a.{name}")
-            return self.settings.get(f"fs.s3a.bucket.{bucket}.{name}", general)
-
-        options = {ours: setting(name) for name, ours in _S3_OPTIONS.items() if setting(name)}
-        is_plain = setting("connection.ssl.enabled") == "false"
-        return options | {"scheme": "http" if is_plain else "https"}
+__all__ = ["SCHEMES", "Storage"]
